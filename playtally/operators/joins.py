@@ -1,0 +1,17 @@
+"""Joining many rows to one looked-up row when a single key may hold a large share of them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution can split over tasks.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just
+    aggregated by the join key needs none, which would leave the hot key in one task. Joining on the key's
+    hash as well gives that side a shuffle of its own, and both sides a cheap sort key.
+    """
+    hashed = {"key_hash": F.xxhash64(*key)}
+    return rows.withColumns(hashed).join(lookup.withColumns(hashed), ["key_hash", *key], how).drop("key_hash")
