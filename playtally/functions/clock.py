@@ -5,7 +5,7 @@ zone and move those that fall into a daylight-saving gap. Nothing here does, so
 in every session.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,13 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
+def time_literal(time: datetime) -> Column:
+    """A Python time, UTC unless it has a zone, as a literal."""
+    if time.tzinfo is not None:
+        time = time.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def shift(time: Column | str, by: timedelta) -> Column:
     """The time moved by a fixed length."""
     return _column(time) + interval(by)

@@ -45,19 +45,3 @@ def mask_to_minutes(mask: str) -> Column:
               filter(sequence(0, 23), h -> {mask}[h] != 0),
               h -> filter(sequence(h * 60, h * 60 + 59), m -> getbit({mask}[h], m % 60) = 1)))"""
     )
-
-
-def mask_to_hex(mask: str) -> Column:
-    """A day mask as 180 bytes of hexadecimal text; minute ``m`` is bit ``m % 8`` of byte ``m // 8``.
-
-    An hour word is exactly 15 digits. Reversing them puts the day's digits in minute order, and
-    swapping each pair then writes every byte with its high digit first.
-    """
-    digits = _each_hour(f"reverse(lpad(hex({mask}[{{h}}]), 15, '0'))")
-    return F.lower(F.regexp_replace(F.expr(f"concat({digits})"), "(.)(.)", "$2$1"))
-
-
-def hex_to_mask(text: str) -> Column:
-    """The day mask that ``mask_to_hex`` wrote."""
-    hours = f"regexp_extract_all(regexp_replace({text}, '(.)(.)', '$2$1'), '.{{15}}', 0)"
-    return F.expr(f"transform({hours}, digits -> bigint(conv(reverse(digits), 16, 10)))")

@@ -9,11 +9,11 @@ from playtally import schemas
 from playtally.functions.clock import date_of
 from playtally.operators import records, saved_state
 from playtally.operators.events import complete_events, incomplete_events
-from playtally.operators.minutes import daily_minutes, with_closed_flag
+from playtally.operators.minutes import activity_masks, daily_minutes, merge_activity_masks, with_closed_flag
 from playtally.session import persisted
 from playtally.sources import layouts
 from playtally.sources.keyed_table import KeyedTable
-from playtally.sources.parquet import read_parquet, replace_partitions
+from playtally.sources.parquet import read_parquet, replace_partitions, spread_if_small
 from playtally.sources.topic import read_topic, write_topic
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def publish(spark: SparkSession, events: str, topic: str) -> int:
     """Publish play events to the topic, keyed by user. Returns the number of rows that had no user."""
     rows = read_parquet(spark, events, schemas.PLAY_EVENTS)
-    write_topic(records.encode_events(rows), topic)
+    write_topic(records.encode_events(spread_if_small(rows, events, "event_time")), topic)
     keyless = rows.where(F.col("user_id").isNull()).count()
     if keyless:
         log.warning("%d events have no user_id and were not published", keyless)
@@ -58,6 +58,20 @@ def backfill(spark: SparkSession, events: str, table: str, quarantine: str) -> K
     return daily
 
 
+def add_to_masks(spark: SparkSession, output: str, events: str | None = None, topic: str | None = None) -> KeyedTable:
+    """Set the minutes of event files, of the topic, or of both in the stored activity masks.
+
+    Earlier events are not read again, and adding the same events twice changes nothing.
+    """
+    masks = KeyedTable(spark, output, layouts.ACTIVITY_MASKS)
+    if events is not None:
+        played = complete_events(read_parquet(spark, events, schemas.PLAY_EVENTS))
+        masks.merge(activity_masks(played), merge_activity_masks)
+    if topic is not None:
+        masks.merge(activity_masks(records.decode_events(read_topic(spark, topic))), merge_activity_masks)
+    return masks
+
+
 def take_over_state(spark: SparkSession, states: str, topic: str, output: str, quarantine: str) -> KeyedTable:
     """Restore a running processor's saved minute sets, add the topic's minutes, and save the result.
 

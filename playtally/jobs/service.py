@@ -4,15 +4,16 @@ import datetime
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtally import schemas
+from playtally.functions.clock import time_literal
 from playtally.operators import lookup
-from playtally.operators.cache import refreshed, warm_entries
+from playtally.operators.cache import refreshed, unexpired, warm_entries
 from playtally.operators.daily_reports import block_list
 from playtally.operators.limit_checks import answer_from_table
 from playtally.operators.requests import invalid_limit_checks, limit_checks, play_time_requests
 from playtally.rules import DEFAULT_LIMITS, Limits
+from playtally.session import persisted
 from playtally.sources import layouts
 from playtally.sources.cache_table import CacheTable
 from playtally.sources.daily_store import read_daily_table
@@ -28,9 +29,9 @@ def _log_and_its_days(
     return log, read_daily_table(spark, table, dates_in(log, "as_of_date"), database_options)
 
 
-def _write_back(asked: DataFrame, daily: DataFrame, entries: DataFrame, new_cache: str) -> CacheTable:
-    snapshot = CacheTable(asked.sparkSession, new_cache, layouts.REFRESHED_CACHE)
-    snapshot.put(refreshed(entries, lookup.served_from_table(asked, daily, entries)))
+def _write_back(served: DataFrame, entries: DataFrame, new_cache: str) -> CacheTable:
+    snapshot = CacheTable(served.sparkSession, new_cache, layouts.REFRESHED_CACHE)
+    snapshot.put(refreshed(entries, served))
     return snapshot
 
 
@@ -47,8 +48,9 @@ def answer_play_time(
     log, daily = _log_and_its_days(spark, requests, table, database_options)
     asked, entries = play_time_requests(log), read_parquet(spark, cache, schemas.CACHE_ENTRIES)
     answers = KeyedTable(spark, output, layouts.PLAY_TIME_ANSWERS)
-    answers.upsert(lookup.look_up(asked, daily, entries))
-    _write_back(asked, daily, entries, new_cache)
+    with persisted(lookup.look_up(asked, daily, entries)) as found:
+        answers.upsert(found)
+        _write_back(lookup.last_served(found), entries, new_cache)
     return answers
 
 
@@ -62,7 +64,8 @@ def refresh_cache(
 ) -> CacheTable:
     """Write the cache as it stands after the play-time requests, without producing their answers."""
     log, daily = _log_and_its_days(spark, requests, table, database_options)
-    return _write_back(play_time_requests(log), daily, read_parquet(spark, cache, schemas.CACHE_ENTRIES), new_cache)
+    entries = read_parquet(spark, cache, schemas.CACHE_ENTRIES)
+    return _write_back(lookup.served_from_table(play_time_requests(log), daily, entries), entries, new_cache)
 
 
 def warm_cache(
@@ -74,11 +77,17 @@ def warm_cache(
     database_options: Mapping[str, str] | None = None,
 ) -> CacheTable:
     """Rebuild the service's cache entries for one day, as if written at ``load_time`` (UTC unless zoned)."""
-    if load_time.tzinfo is not None:
-        load_time = load_time.astimezone(datetime.UTC).replace(tzinfo=None)
     rows = read_daily_table(spark, table, [day.isoformat()], database_options)
     snapshot = CacheTable(spark, cache)
-    snapshot.put(warm_entries(rows, F.lit(load_time.isoformat()).cast("timestamp_ntz")))
+    snapshot.put(warm_entries(rows, time_literal(load_time)))
+    return snapshot
+
+
+def evict_expired(spark: SparkSession, cache: str, new_cache: str, now: datetime.datetime | None = None) -> CacheTable:
+    """Copy the cache without the entries that have expired by ``now`` (UTC unless zoned; by default the present)."""
+    entries = read_parquet(spark, cache, schemas.CACHE_ENTRIES)
+    snapshot = CacheTable(spark, new_cache)
+    snapshot.put(unexpired(entries, time_literal(now or datetime.datetime.now(datetime.UTC))))
     return snapshot
 
 

@@ -40,6 +40,14 @@ REACHES_LIMIT = Outcome("reached_limit", horizon_days=7, eligible="true", event=
 LAPSES = Outcome("lapsed", horizon_days=14, eligible="minutes > 0", event="minutes > 0", by_absence=True)
 
 
+def outcome_named(name: str) -> Outcome:
+    """The outcome whose label column has this name."""
+    for outcome in (REACHES_LIMIT, LAPSES):
+        if outcome.name == name:
+            return outcome
+    raise ValueError(f"there is no outcome {name!r}")
+
+
 def user_days(daily: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The daily table as one row per user and date, with ``minutes`` and ``at_limit``."""
     return user_totals(daily, limits).select(

@@ -70,12 +70,11 @@ def with_cached_minutes(requests: DataFrame, cache: DataFrame) -> DataFrame:
     entries = cache.where(F.col("cache_key").startswith(SERVICE_KEY_PREFIX)).select(
         "cache_key", "expires_at", _service_minutes().alias("minutes")
     )
-    names_game = F.col("game_id").isNotNull()
-    keyed = requests.where(names_game).withColumn("cache_key", cache_key(SERVICE_KEY_PREFIX, "as_of_date"))
-    looked_up = lookup_join(keyed, entries, ["cache_key"]).select(
+    # A request for no game has no key. Its id matches no entry either, and spreads such requests over tasks.
+    key = F.coalesce(cache_key(SERVICE_KEY_PREFIX, "as_of_date"), F.col("request_id").cast("string"))
+    return lookup_join(requests.withColumn("cache_key", key), entries, ["cache_key"]).select(
         *requests.columns, F.when(is_live("expires_at", "requested_at"), F.col("minutes")).alias("cached_minutes")
     )
-    return looked_up.unionByName(requests.where(~names_game), allowMissingColumns=True)
 
 
 def refreshed(cache: DataFrame, served: DataFrame) -> DataFrame:

@@ -73,16 +73,21 @@ def date_summary(daily: DataFrame) -> DataFrame:
 
 
 def block_list(daily: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The users who may no longer play some or all games on a date."""
-    total = F.sum("distinct_minutes")
+    """The users who may no longer play some or all games on a date.
+
+    Building lists costs far more than summing, so only the few rows at the game limit go into one.
+    """
+    games = daily.where(_at_game_limit(limits)).groupBy(USER_DAY).agg(F.collect_list("game_id").alias("games"))
     return (
-        daily.groupBy(USER_DAY)
-        .agg(
-            total.alias("total_play_time"),
-            (total >= limits.per_day).alias("all_games_blocked"),
-            F.sort_array(F.collect_list(F.when(_at_game_limit(limits), F.col("game_id")))).alias("games_at_limit"),
+        user_totals(daily, limits)
+        .where(reached_a_limit(limits))
+        .join(games, USER_DAY, "left")
+        .select(
+            *USER_DAY,
+            "total_play_time",
+            (F.col("total_play_time") >= limits.per_day).alias("all_games_blocked"),
+            F.coalesce(F.sort_array("games"), F.array()).alias("games_at_limit"),
         )
-        .where("all_games_blocked OR size(games_at_limit) > 0")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
-from playtally.operators.minutes import daily_minutes, event_bit, with_play_date
+from playtally.operators.minutes import daily_minutes, event_bit, with_closed_flag, with_play_date
 from playtally.rules import CLOSING_GRACE_SECONDS
 from playtally.schemas import DAILY_KEY, RECORD_POSITION
 from playtally.sources.scratch import materialize
@@ -112,6 +112,21 @@ def minutes_lost(events: DataFrame, grace_seconds: Sequence[int] = CANDIDATE_GRA
     )
 
 
+def _on_time(events: DataFrame, time: str, grace_seconds: int) -> DataFrame:
+    return with_late_flags(events, {time: {"is_late": grace_seconds}}).where("NOT is_late")
+
+
+def final_rows_as_arrived(events: DataFrame, grace_seconds: int = CLOSING_GRACE_SECONDS) -> DataFrame:
+    """The closed days by event time, without late events. Unlike a stream's, they depend on no batch borders."""
+    daily = daily_minutes(_on_time(events, "event_time", grace_seconds))
+    return with_closed_flag(daily, events, grace_seconds).where("is_closed").drop("is_closed")
+
+
+def running_rows_as_arrived(events: DataFrame) -> DataFrame:
+    """All days by record time, without the records that came after one of a later day."""
+    return daily_minutes(_on_time(events, "record_time", grace_seconds=0), "record_time", label_hours=0)
+
+
 def recount_late_keys(events: DataFrame, grace_seconds: int = CLOSING_GRACE_SECONDS) -> DataFrame:
     """Full daily rows, late events included, for just the keys that have a late event."""
     late = with_late_flags(events, {"event_time": {"is_late": grace_seconds}}).where("is_late")

@@ -4,8 +4,6 @@ A request for a game that has no row that day is answered like a request for no
 all the user's games. ``match_kind`` says which way a request went.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +13,6 @@ from playtally.operators.joins import lookup_join
 _ASKED = ["user_id", "game_id", "as_of_date"]
 
 
-def stored_rows(daily: DataFrame, user_id: str, date: datetime.date, game_id: str | None = None) -> DataFrame:
-    """One user's rows of one date, or just that of one game. The filters reach the files or the database."""
-    rows = daily.where((F.col("user_id") == user_id) & (F.col("play_date") == date))
-    if game_id is not None:
-        rows = rows.where(F.col("game_id") == game_id)
-    return rows
-
-
 def _by_request_date(daily: DataFrame) -> DataFrame:
     return daily.select("user_id", "game_id", F.col("play_date").alias("as_of_date"), "distinct_minutes")
 
@@ -53,14 +43,20 @@ def look_up(requests: DataFrame, daily: DataFrame, cache: DataFrame | None = Non
     return _answer(with_cached_minutes(requests, cache), daily)
 
 
+def last_served(answers: DataFrame) -> DataFrame:
+    """The stored rows among ``look_up``'s answers, each with the last ``requested_at`` at which it was served."""
+    from_table = answers.where(F.col("match_kind") != "cache")
+    return from_table.groupBy(*_ASKED, "distinct_minutes").agg(F.max("requested_at").alias("requested_at"))
+
+
 def served_from_table(requests: DataFrame, daily: DataFrame, cache: DataFrame) -> DataFrame:
-    """The stored rows that the requests make the service write to its cache, with ``requested_at``.
+    """``last_served`` for callers that do not need the answers themselves.
 
     Only the last miss of each user, game and date can leave a trace, so the others are dropped before a
     request is multiplied by its user's games.
     """
     misses = with_cached_minutes(requests, cache).where(F.col("cached_minutes").isNull())
-    return look_up(misses.groupBy(_ASKED).agg(F.max("requested_at").alias("requested_at")), daily)
+    return last_served(look_up(misses.groupBy(_ASKED).agg(F.max("requested_at").alias("requested_at")), daily))
 
 
 def responses(requests: DataFrame, daily: DataFrame) -> DataFrame:

@@ -98,17 +98,22 @@ def minute_sets(events: DataFrame) -> DataFrame:
 
 
 def _as_hex(user_days: DataFrame) -> DataFrame:
+    day_bytes = F.substring("bitmap", 1, clock.MINUTES_PER_DAY // 8)
     return user_days.select(
-        *USER_DAY, masks.mask_to_hex("mask").alias("mask_hex"), masks.mask_size("mask").alias("active_minutes")
+        *USER_DAY, F.lower(F.hex(day_bytes)).alias("mask_hex"), F.bitmap_count(day_bytes).alias("active_minutes")
     )
 
 
 def activity_masks(events: DataFrame) -> DataFrame:
-    """Each user's day over all games as 1,440 bits of hexadecimal text."""
-    return _as_hex(day_masks(with_play_date(events), USER_DAY))
+    """Each user's day over all games as hexadecimal text; local minute ``m`` is bit ``m % 8`` of byte ``m // 8``.
+
+    That is the layout of Spark's bitmaps. They take 4 KB each, so they are only built after the last shuffle.
+    """
+    hours = active_hours(events, USER_DAY).withColumn("hour", clock.local_hour("hour")).repartition(*USER_DAY)
+    return _as_hex(each_minute(hours).groupBy(USER_DAY).agg(F.bitmap_construct_agg("minute").alias("bitmap")))
 
 
 def merge_activity_masks(stored: DataFrame, later: DataFrame) -> DataFrame:
     """The ``activity_masks`` of two sets of events together, from their masks alone."""
-    both = stored.unionByName(later).withColumn("mask", masks.hex_to_mask("mask_hex"))
-    return _as_hex(both.groupBy(USER_DAY).agg(masks.united_masks("mask").alias("mask")))
+    both = stored.unionByName(later).repartition(*USER_DAY)
+    return _as_hex(both.groupBy(USER_DAY).agg(F.bitmap_or_agg(F.unhex("mask_hex")).alias("bitmap")))

@@ -9,6 +9,15 @@ from playtally.schemas import RECORD_POSITION
 
 EVENT_MEMBERS = "struct<user_id:string, role_id:string, game_id:string, event_time:string>"
 
+# Nearly all records look like this: the four members in order, plain ids, and a time that is real in any year.
+_PLAIN_ID = r'"[\w:.-]*"'
+_DATE_IN_ANY_YEAR = r"2\d{3}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
+_PLAINLY_USABLE = (
+    rf'\A\{{"user_id": ?{_PLAIN_ID}, ?"role_id": ?{_PLAIN_ID}, ?"game_id": ?{_PLAIN_ID}, ?'
+    rf'"event_time": ?"{_DATE_IN_ANY_YEAR}T{_TIME_OF_DAY}"\}}\z'
+)
+
 
 def encode_events(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """One JSON record, keyed and partitioned by user, for each event that has a user."""
@@ -49,8 +58,12 @@ def decode_events(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that ``decode_events`` leaves out, untouched, with the first reason that applies."""
+    """The records that ``decode_events`` leaves out, untouched, with the first reason that applies.
+
+    Only doubtful records are parsed; a pattern clears the others at less than half the cost.
+    """
     value = F.col("record_value")
+    doubtful = records.where(value.isNull() | ~value.rlike(_PLAINLY_USABLE))
     reason = (
         F.when(value.isNull() | value.rlike(r"\A[ \t\r\n]*\z"), "empty")
         .when(F.col("members").isNull(), "bad_json")
@@ -59,7 +72,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .otherwise("bad_event_time")
     )
     return (
-        _parsed(records)
+        _parsed(doubtful)
         .where(~_holds_event())
         .select(*RECORD_POSITION, "record_time", "record_key", "record_value", reason.alias("reason"))
     )

@@ -7,6 +7,7 @@ from playtally.functions import clock, masks
 from playtally.functions.keys import state_key, state_key_pieces
 from playtally.functions.text import strict_json, with_parsed
 from playtally.operators.merge import latest_per_key
+from playtally.operators.minutes import daily_minutes
 
 
 def _with_minutes(states: DataFrame) -> DataFrame:
@@ -32,6 +33,22 @@ def live_states(log: DataFrame) -> DataFrame:
     )
 
 
+def damaged_keys(events: DataFrame) -> DataFrame:
+    """The pairs of user and game that do not survive being joined into a state key and split again.
+
+    A processor that splits its keys has booked their minutes on ``booked_user_id`` and ``booked_game_id``,
+    so these are the stored rows to clean up after taking over from one.
+    """
+    pieces = state_key_pieces()
+    affected = events.withColumn("state_key", state_key()).where(F.size(pieces) > 2)
+    return (
+        daily_minutes(affected, "record_time")
+        .groupBy("user_id", "game_id", state_key().alias("state_key"))
+        .agg(F.count("*").alias("days"), F.sum("distinct_minutes").alias("minutes"))
+        .withColumns({"booked_user_id": F.get(pieces, 0), "booked_game_id": F.get(pieces, 1)})
+    )
+
+
 def saved_days(log: DataFrame) -> DataFrame:
     """The newest live log row per key and ``play_date``; ``minutes`` is null where it cannot be read."""
     dated = log.withColumn("play_date", clock.date_of("window_start"))

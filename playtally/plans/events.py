@@ -49,6 +49,13 @@ def daily_minute_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     return minutes.activity_masks(played(spark, data_dir))
 
 
+def merged_minute_masks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored masks of the event feed after the topic's events have been merged into them."""
+    (output,) = new_locations(spark, "masks")
+    feed, topic = table_path(data_dir, "play_events"), table_path(data_dir, "topic_records")
+    return ingest.add_to_masks(spark, output, feed, topic).read()
+
+
 def minutes_beyond_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played minutes, split into those that strict enforcement would have allowed and the excess."""
     return limit_effects.allowed_and_excess(played(spark, data_dir))

@@ -7,8 +7,9 @@ from playtally.operators.events import complete_events
 from playtally.operators.records import decode_events
 from playtally.sources import layouts
 from playtally.sources.keyed_table import KeyedTable
-from playtally.sources.parquet import read_table
-from playtally.sources.scratch import new_folder
+from playtally.sources.parquet import read_table, table_path
+from playtally.sources.scratch import materialize, new_folder
+from playtally.sources.topic import read_topic
 
 
 def played(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +17,19 @@ def played(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_events(read_table(spark, data_dir, "play_events"))
 
 
+def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the topic, ready for decoding."""
+    return read_topic(spark, table_path(data_dir, "topic_records"))
+
+
 def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events in the topic, once per delivery."""
-    return decode_events(read_table(spark, data_dir, "topic_records"))
+    return decode_events(topic_records(spark, data_dir))
+
+
+def stored_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``topic_events`` without roles, decoded once for operators that read them several times."""
+    return materialize(topic_events(spark, data_dir).drop("role_id"), "events")
 
 
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:

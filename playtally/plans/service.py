@@ -43,6 +43,13 @@ def cache_warm(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.withColumn("row", F.from_json("cache_value", cache.SERVICE_VALUE)).select(*entries.columns, "row.*")
 
 
+def cache_eviction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache without the entries that had expired when the last logged request came in."""
+    (new_cache,) = new_locations(spark, "cache")
+    now = read_table(spark, data_dir, "service_requests").agg(F.max("requested_at")).first()[0]
+    return service.evict_expired(spark, table_path(data_dir, "cache_entries"), new_cache, now).read()
+
+
 def cache_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cached count of both writers, checked against the stored table."""
     return cache.staleness_audit(read_table(spark, data_dir, "cache_entries"), inputs.daily(spark, data_dir))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.jobs import ingest
 from playtally.operators import estimates, lateness, saved_state, topic_health
-from playtally.plans.inputs import new_locations, topic_events
+from playtally.plans.inputs import new_locations, stored_topic_events, topic_events, topic_records
 from playtally.sources.parquet import read_table, table_path
-from playtally.sources.scratch import materialize
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +22,22 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that either processor would drop as late."""
-    return lateness.late_events(materialize(topic_events(spark, data_dir).drop("role_id"), "events"))
+    return lateness.late_events(stored_topic_events(spark, data_dir))
 
 
 def late_minutes_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play time lost to lateness under each candidate grace period."""
-    return lateness.minutes_lost(materialize(topic_events(spark, data_dir).drop("role_id", "record_time"), "events"))
+    return lateness.minutes_lost(stored_topic_events(spark, data_dir))
+
+
+def on_time_final_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed days of a final processor that judges lateness record by record, rebuilt in batch."""
+    return lateness.final_rows_as_arrived(stored_topic_events(spark, data_dir))
+
+
+def on_time_running_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of a running processor that judges lateness record by record, rebuilt in batch."""
+    return lateness.running_rows_as_arrived(stored_topic_events(spark, data_dir))
 
 
 def time_basis_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +47,7 @@ def time_basis_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets in each partition from which one day can be rebuilt."""
-    return topic_health.replay_ranges(read_table(spark, data_dir, "topic_records"))
+    return topic_health.replay_ranges(topic_records(spark, data_dir))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +70,11 @@ def saved_state_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_state.live_states(read_table(spark, data_dir, "window_states"))
 
 
+def state_key_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and games in the topic whose minutes a hyphen-joined state key books on other ids."""
+    return saved_state.damaged_keys(topic_events(spark, data_dir))
+
+
 def resume_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each minute set as it was saved, and after the topic has been added to it."""
     output, quarantine = new_locations(spark, "states", "quarantine")

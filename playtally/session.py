@@ -19,11 +19,14 @@ def is_single_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the caller's values back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply SQL settings inside the block and put the caller's values back afterwards.
+
+    A setting that already has the wanted value is left alone, so blocks in several threads may overlap.
+    """
+    before = {name: value for name in settings if (value := spark.conf.get(name, None)) != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():
@@ -39,7 +42,9 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    # Without this, a cached result keeps every shuffle partition, however few rows it has.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -41,6 +41,11 @@ def read_daily_table(
     return rows if dates is None else rows.where(F.col("play_date").isin([F.lit(date).cast("date") for date in dates]))
 
 
+def today() -> datetime.date:
+    """The date that play counts towards right now."""
+    return datetime.datetime.now(datetime.UTC).date()
+
+
 def latest_date(daily: DataFrame) -> datetime.date:
-    """The latest ``play_date``, or today's UTC date if there are no rows."""
-    return daily.agg(F.max("play_date")).first()[0] or datetime.datetime.now(datetime.UTC).date()
+    """The latest ``play_date``, or today if there are no rows."""
+    return daily.agg(F.max("play_date")).first()[0] or today()

@@ -16,7 +16,7 @@ from playtally.session import is_single_process
 from playtally.sources.sql_dialects import COLUMNS, LABELS, VALUES, dialect_for, quoted
 
 INTEGER_RANGE = (-(2**31), 2**31 - 1)
-DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "10000"}
+DEFAULT_OPTIONS = {"dbtable": "daily_play_time", "numPartitions": "16", "batchsize": "10000", "fetchsize": "10000"}
 
 
 def embedded_database(spark: SparkSession) -> str:
@@ -31,16 +31,14 @@ def embedded_database(spark: SparkSession) -> str:
 class DatabaseTable:
     """The daily table under its primary key. ``options`` are Spark JDBC options, such as user and password.
 
-    ``numPartitions`` among them caps the connections that a write opens.
+    Among them, ``dbtable`` names the table and ``numPartitions`` caps the connections that a write opens.
     """
 
-    def __init__(
-        self, spark: SparkSession, url: str, name: str = "daily_play_time", options: Mapping[str, str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.url = url
-        self.name = quoted(name)
         self.options = {**DEFAULT_OPTIONS, **(options or {})}
+        self.name = ".".join(map(quoted, self.options.pop("dbtable").split(".")))
         self.dialect = dialect_for(url)
 
     def create(self) -> None:

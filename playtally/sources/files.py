@@ -29,6 +29,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files at or under this path, which may be a pattern."""
+        matches = self._system.globStatus(self._path) or []
+        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

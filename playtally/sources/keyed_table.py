@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.operators.merge import upserted, without_keys_of
-from playtally.session import persisted
+from playtally.session import is_single_process, persisted, session_settings
 from playtally.sources.files import Location
-from playtally.sources.parquet import replace_partitions
+from playtally.sources.parquet import append_partitions, replace_partitions
 from playtally.sources.scratch import ScratchFolder
 
 _REWRITES = "_rewrites"
 _READY = "_READY"
 _RECOVERED = "_RECOVERED"
+# Spark lists many folders with a job of its own, which gains nothing without executors.
+_LIST_WITHOUT_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
 @dataclass(frozen=True)
@@ -67,11 +69,12 @@ class KeyedTable:
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         folders = [f"{self.path}/{self.layout.date_column}={date}" for date in sorted(wanted)]
-        return reader.parquet(*([self.path] if wanted == stored else folders)).select(self._schema.names)
+        with session_settings(self.spark, _LIST_WITHOUT_TASKS if is_single_process(self.spark) else {}):
+            return reader.parquet(*([self.path] if wanted == stored else folders)).select(self._schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the key, for logs whose readers are indifferent to repeats."""
-        self._arranged(rows).write.mode("append").partitionBy(self.layout.date_column).parquet(self.path)
+        append_partitions(self._arranged(rows), self.path, self.layout.date_column)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. No stored file is rewritten."""

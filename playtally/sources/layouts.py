@@ -12,6 +12,7 @@ SAVED_STATES = Layout(
     f"{schemas.WINDOW_STATES}, play_date date, saved_minutes bigint, distinct_minutes bigint",
     ["state_key", "play_date"],
 )
+ACTIVITY_MASKS = Layout("user_id string, play_date date, mask_hex string, active_minutes bigint", USER_DAY)
 
 DECODED_EVENTS = Layout(
     f"partition_no int, record_offset bigint, record_time timestamp_ntz, {schemas.PLAY_EVENTS}, record_date date",
@@ -40,7 +41,6 @@ PLAY_TIME_ANSWERS = Layout(
     "request_id bigint, user_id string, game_id string, distinct_minutes bigint, match_kind string, as_of_date date",
     ["request_id"],
     date_column="as_of_date",
-    gather=False,
 )
 LIMIT_ANSWERS = Layout(
     "request_id bigint, user_id string, game_id string, as_of_date date, "

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import schemas
+from playtally.session import session_settings
 from playtally.sources.files import Location
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Opening a file per partition takes time even for few rows, so small writes are not merged into one task.
+_PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def column_names(schema: str) -> list[str]:
     """The columns of a declared schema, in order."""
@@ -28,6 +33,16 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path).select(column_names(schema))
 
 
+def spread_if_small(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Deal the rows read from ``path`` out by a column, if its files are too small to give every core a task.
+
+    This pays before work that costs far more than reading, such as JSON. Large inputs are not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, column) if Location(spark, path).size() < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps one of the input tables."""
     return posixpath.join(data_dir, f"{table}.parquet")
@@ -44,6 +59,13 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Add rows to a folder that is partitioned by a column."""
+    with session_settings(rows.sparkSession, _PARALLEL_WRITES):
+        rows.write.mode("append").partitionBy(column).parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Write rows partitioned by a column, replacing only the partitions that they fall into."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    with session_settings(rows.sparkSession, _PARALLEL_WRITES):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.functions.clock import MILLISECOND, cut_to, from_instant
 from playtally.sources.files import Location
-from playtally.sources.parquet import read_parquet, stream_parquet
+from playtally.sources.parquet import read_parquet, spread_if_small, stream_parquet
 
-# Consumers start at the oldest record; producers wait for all replicas, compress and retry.
-CONSUMER_OPTIONS = {"startingOffsets": "earliest"}
+# Consumers start at the oldest record, and cut the topic's few partitions into as many tasks as they need.
+CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
+# Producers wait for all replicas, compress and retry.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.compression.type": "snappy", "kafka.retries": "3"}
 
 
@@ -67,14 +68,14 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
     """All records that the topic holds now."""
     if is_kafka(location):
         return from_kafka(spark.read.format("kafka").options(**consumer_options(location)).load())
-    return read_parquet(spark, location, schemas.TOPIC_RECORDS)
+    return spread_if_small(read_parquet(spark, location, schemas.TOPIC_RECORDS), location, "record_offset")
 
 
 def stream_topic(spark: SparkSession, location: str) -> DataFrame:
     """The topic as a stream, from its earliest record or from a query's saved progress."""
     if is_kafka(location):
         return from_kafka(spark.readStream.format("kafka").options(**consumer_options(location)).load())
-    return stream_parquet(spark, location, schemas.TOPIC_RECORDS)
+    return spread_if_small(stream_parquet(spark, location, schemas.TOPIC_RECORDS), location, "record_offset")
 
 
 def write_topic(records: DataFrame, location: str) -> None:
@@ -96,4 +97,5 @@ def write_topic(records: DataFrame, location: str) -> None:
 def _next_offset(spark: SparkSession, folder: str) -> int:
     if not Location(spark, folder).exists():
         return 0
-    return read_topic(spark, folder).agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()[0]
+    records = read_parquet(spark, folder, schemas.TOPIC_RECORDS)
+    return records.agg(F.zeroifnull(F.max("record_offset") + 1)).first()[0]

@@ -15,7 +15,7 @@ from playtally.sources import layouts
 from playtally.sources.daily_store import read_daily_table
 from playtally.sources.keyed_table import KeyedTable, dates_in
 from playtally.sources.parquet import stream_parquet
-from playtally.streaming.runtime import Flow, batch_flow, idle_batches, with_watermark
+from playtally.streaming.runtime import WAIT_FOR_DATA, Flow, batch_flow, with_watermark
 from playtally.streaming.updates import stream_updates
 
 # Offline play is sent up to four days late.
@@ -55,9 +55,9 @@ def answer_checks(
 
     def write(batch: DataFrame, _: int) -> None:
         fresh = batch.where(F.col("update_id").isNotNull())
-        history.append(last_update_per_moment(fresh))
         asked = batch.where(F.col("request_id").isNotNull()).select(_CHECK_COLUMNS)
-        with persisted(asked.unionByName(overtaken_checks(fresh)).distinct()) as checks:
+        with persisted(batch), persisted(asked.unionByName(overtaken_checks(fresh)).distinct()) as checks:
+            history.append(last_update_per_moment(fresh))
             answers.upsert(answer_from_updates(checks, history.read(dates_in(checks, "as_of_date")), limits))
 
     both = _stream_checks(spark, requests).unionByName(stream_updates(spark, updates), allowMissingColumns=True)
@@ -95,9 +95,10 @@ def watch_denials(
     rates = KeyedTable(spark, output, layouts.DENIAL_RATES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        daily = read_daily_table(spark, table, dates_in(batch, "as_of_date"))
-        added = hourly_denials(batch, daily, limits).withColumn("last_batch_id", F.lit(batch_id))
-        rates.merge(_with_denial_rate(added), _add_denials)
+        with persisted(batch):
+            daily = read_daily_table(spark, table, dates_in(batch, "as_of_date"))
+            added = hourly_denials(batch, daily, limits).withColumn("last_batch_id", F.lit(batch_id))
+            rates.merge(_with_denial_rate(added), _add_denials)
 
     return [batch_flow("denial_rates", _distinct_checks(spark, requests, lateness), write)]
 
@@ -130,4 +131,4 @@ def match_play_after_checks(
         .select("request_id", "user_id", "game_id", "event_time", delay_ms.alias("delay_ms"))
     )
     writer = matches.writeStream.format("parquet").option("path", output)
-    return [Flow("play_after_checks", spark, writer, idle_batches(False))]
+    return [Flow("play_after_checks", spark, writer, WAIT_FOR_DATA)]

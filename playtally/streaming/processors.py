@@ -17,11 +17,13 @@ from playtally.operators.minutes import daily_rows, day_masks, with_play_date
 from playtally.operators.records import decode_events, rejected_records
 from playtally.rules import CLOSING_GRACE_SECONDS
 from playtally.schemas import DAILY_KEY
+from playtally.session import persisted
 from playtally.sources import layouts
 from playtally.sources.cache_table import CacheTable
 from playtally.sources.daily_store import open_daily_table
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.topic import stream_topic
+from playtally.streaming import runtime
 from playtally.streaming.runtime import Flow, batch_flow, with_watermark
 
 _FINAL_COUNTS = "final_counts"
@@ -59,7 +61,8 @@ def final_processor(
     records = stream_topic(spark, topic)
     daily = open_daily_table(spark, table, database_options)
     closed_days = daily_rows(windowed_masks(decode_events(records), "event_time", grace_seconds))
-    counting = batch_flow(_FINAL_COUNTS, closed_days, lambda batch, _: daily.upsert(batch), closes=True)
+    settings = runtime.SINGLE_STATEFUL_STEP | runtime.ACT_ON_WATERMARK
+    counting = batch_flow(_FINAL_COUNTS, closed_days, lambda batch, _: daily.upsert(batch), "append", settings)
     return [counting, *quarantine_flows(records, quarantine)]
 
 
@@ -82,11 +85,13 @@ def running_processor(
     stamped = counts.withColumn("written_at", clock.from_instant(F.current_timestamp()))
 
     def write(batch: DataFrame, _: int) -> None:
-        daily.upsert(batch, update=["distinct_minutes"])
-        if cache is not None:
-            CacheTable(spark, cache).put(one_per_cache_key(with_processor_entry(batch, "written_at")))
+        with persisted(batch):
+            daily.upsert(batch, update=["distinct_minutes"])
+            if cache is not None:
+                CacheTable(spark, cache).put(one_per_cache_key(with_processor_entry(batch, "written_at")))
 
-    counting = batch_flow("running_counts", stamped, write, mode="update", closes=True)
+    settings = runtime.SINGLE_STATEFUL_STEP | runtime.WAIT_FOR_DATA
+    counting = batch_flow("running_counts", stamped, write, "update", settings)
     return [counting, *quarantine_flows(records, quarantine)]
 
 

@@ -4,7 +4,6 @@ Read as one backlog, history has no late records and no restarts. To see what a
 at the time, its records are handed to it delivery by delivery.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,10 @@ from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.scratch import materialize, new_folder
 from playtally.sources.topic import read_topic
 from playtally.streaming.processors import final_processor, running_processor
-from playtally.streaming.runtime import run_flows
+from playtally.streaming.runtime import WAIT_FOR_DATA, run_flows
+
+# Small row groups let many tasks share a delivery that lies in few files.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 class Replay:
@@ -27,23 +29,28 @@ class Replay:
         folder = new_folder(records.sparkSession, "replay")
         self._waiting, self._delivered = folder / "waiting", folder / "delivered"
         self._delivered.make_folder()
-        records.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
+        writer = records.withColumn("delivery", delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(self._waiting.path)
+        names = (name for name in self._waiting.names() if name.startswith("delivery="))
+        self.deliveries = sorted(int(name.removeprefix("delivery=")) for name in names)
         self.topic = (self._delivered / "*").path
         self.progress = (folder / "progress").path
 
-    def deliveries(self) -> Iterator[int]:
-        """Put one delivery after another into ``topic``, yielding its number each time."""
-        names = [name for name in self._waiting.names() if name.startswith("delivery=")]
-        for number in sorted(int(name.removeprefix("delivery=")) for name in names):
-            (self._waiting / f"delivery={number}").move_to(self._delivered / str(number))
-            yield number
+    def deliver(self, number: int) -> None:
+        """Put one of the ``deliveries`` into ``topic``."""
+        (self._waiting / f"delivery={number}").move_to(self._delivered / str(number))
 
 
 def replay_by_day(spark: SparkSession, topic: str, table: str) -> KeyedTable:
     """Run the final processor over one delivery per date of arrival, dropping what comes too late."""
     replay = Replay(read_topic(spark, topic), F.unix_date(clock.date_of("record_time")))
-    for _ in replay.deliveries():
-        run_flows(final_processor(spark, replay.topic, table), replay.progress)
+    for number in replay.deliveries:
+        replay.deliver(number)
+        flows = final_processor(spark, replay.topic, table)
+        if number != replay.deliveries[-1]:
+            # The next delivery follows at once, and its batch writes the days that this one closes.
+            flows = [flow.with_settings(WAIT_FOR_DATA) for flow in flows]
+        run_flows(flows, replay.progress)
     return KeyedTable(spark, table, layouts.DAILY)
 
 
@@ -57,7 +64,8 @@ def rehearse_restart(spark: SparkSession, topic: str, table: str, hours_before_e
     replay = Replay(records, F.when(F.col("record_time") < stop_time, 1).otherwise(2))
     daily = KeyedTable(spark, table, layouts.DAILY)
     at_stop = daily.read(dates=[])
-    for run in replay.deliveries():
+    for run in replay.deliveries:
+        replay.deliver(run)
         run_flows(running_processor(spark, replay.topic, table), replay.progress)
         if run == 1:
             at_stop = materialize(daily.read(), "counts-at-stop")

@@ -4,7 +4,7 @@ import posixpath
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A moved watermark is followed at once by a batch that acts on it, or that is left to the next batch with data.
+ACT_ON_WATERMARK = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+WAIT_FOR_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# For chains of stateful steps, Spark judges lateness by the watermark of one batch ago. One step needs no such lag.
+SINGLE_STATEFUL_STEP = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 _POLL_SECONDS = 0.5
 
 
@@ -33,28 +39,26 @@ class Flow:
     writer: DataStreamWriter
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    def with_settings(self, settings: Mapping[str, str]) -> "Flow":
+        """The same flow with some settings overridden."""
+        return replace(self, settings={**self.settings, **settings})
+
 
 def batch_flow(
-    name: str, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append", closes: bool = False
+    name: str,
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    settings: Mapping[str, str] = WAIT_FOR_DATA,
 ) -> Flow:
-    """A flow that hands each micro-batch, cached, and its id to ``write``, which must tolerate replays.
-
-    With ``closes``, every move of the watermark is followed at once by a batch that acts on it. Other flows
-    leave that to their next batch with data.
-    """
+    """A flow that hands each micro-batch and its id to ``write``, which must tolerate replays."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Stateful streams turn adaptive execution off, but the joins and writes of a batch rely on it.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), persisted(batch):
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             write(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
-    return Flow(name, stream.sparkSession, writer, idle_batches(closes))
-
-
-def idle_batches(enabled: bool) -> dict[str, str]:
-    """The setting that decides whether a moved watermark alone starts a batch."""
-    return {"spark.sql.streaming.noDataMicroBatches.enabled": str(enabled).lower()}
+    return Flow(name, stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_batch), settings)
 
 
 def with_watermark(stream: DataFrame, time: str, delay: str, name: str = "stream_time") -> DataFrame:
