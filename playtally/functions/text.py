@@ -1,5 +1,7 @@
 """Strict reading and writing of the JSON and ISO time text found in records, cache values and state."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +17,25 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# A member name that no sender can know, so that no text can pass itself off as the envelope around it.
+_SEAL = f"seal_{secrets.token_hex(4)}"
 
 
 def strict_json(text: Column, data_type: str) -> Column:
     """The text as a value of ``data_type``, or null unless it is exactly one such JSON value.
 
     On its own ``from_json`` ignores whatever follows the first value and keeps the readable members
-    of a damaged one. Parsing the text inside an envelope exposes both: the envelope's last member is
-    only reached if the text ends where its value does.
+    of a damaged one. Parsing the text inside an envelope exposes both: the envelope's seal directly
+    follows the text only if the text ends where its value does.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values array<{data_type}>, complete boolean, damage string",
+    parsed = F.from_json(
+        F.concat(F.lit(f'{{"{_SEAL}":{{"text":['), text, F.lit(f'],"{_SEAL}":null}}}}')),
+        f"{_SEAL} map<string, array<{data_type}>>, damage string",
         _STRICT_JSON,
     )
-    is_sound = envelope["complete"] & envelope["damage"].isNull() & (F.size(envelope["values"]) == 1)
-    return F.when(is_sound, F.get(envelope["values"], 0))
+    envelope = parsed[_SEAL]
+    is_sealed = parsed["damage"].isNull() & (F.map_keys(envelope) == F.lit(["text", _SEAL]))
+    return F.when(is_sealed & (F.size(envelope["text"]) == 1), F.get(envelope["text"], 0))
 
 
 def parse_iso_time(text: Column) -> Column:

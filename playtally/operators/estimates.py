@@ -10,7 +10,7 @@ from playtally.functions.clock import week_start
 PERCENTILES = (50, 90, 99)
 # The rank of a percentile estimate is off by at most one in this many values.
 PERCENTILE_ACCURACY = 2_000
-# 2**14 registers: at most about 8 KB per summary, with a standard error of 0.8%.
+# 2**14 one-byte registers: at most about 16 KB per summary, with a standard error of 0.8%.
 PLAYER_SKETCH_BITS = 14
 ACTIVE_PERIOD_DAYS = (1, 7, 28)
 # With this many counters a key's estimate is off by less than 0.05% of all rows.

@@ -46,13 +46,14 @@ def upserted(
     update: Sequence[str] | None = None,
     version: str | None = None,
 ) -> DataFrame:
-    """The stored rows after applying changes that have the same columns.
+    """The stored rows after applying changes, which may lack some of their columns.
 
     A new key is inserted whole. By default the changes of a stored key replace all its rows. With
     ``update``, only these columns are replaced. With ``version``, a change only applies if that column
-    is higher than the stored one, so old changes can be replayed. Both need one change per key.
+    is higher than the stored one, so old changes can be replayed. Only the default, with all columns,
+    allows several rows per key.
     """
-    if update is None and version is None:
+    if update is None and version is None and changes.columns == stored.columns:
         return without_keys_of(stored, changes, key).unionByName(changes)
 
     old = stored.withColumn("present", F.lit(True)).alias("old")
@@ -63,6 +64,8 @@ def upserted(
         applies &= F.coalesce(F.col(f"new.{version}") > F.col(f"old.{version}"), F.lit(True))
 
     def merged(name: str) -> Column:
+        if name not in changes.columns:
+            return F.col(f"old.{name}")
         takes_new = applies if update is None or name in update or name == version else inserts
         return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
 

@@ -59,7 +59,7 @@ class DatabaseTable:
         """The whole table or the given dates, with one task per date."""
         dates = self._dates_in(self.name) if dates is None else dates
         predicates = [self.dialect.on_date(date) for date in dates] or ["1 = 0"]
-        rows = self.spark.read.jdbc(
+        rows = self.spark.read.option("pushDownPredicate", self.dialect.compares_text_exactly).jdbc(
             self.url, self.dialect.rows_with_text_labels(self.name), predicates=predicates, properties=self.options
         )
         labels = {name: F.col(name).cast("timestamp_ntz") for name in LABELS}

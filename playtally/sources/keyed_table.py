@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from playtally.operators.merge import upserted, without_keys_of
 from playtally.session import is_single_process, persisted, session_settings
 from playtally.sources.files import Location
-from playtally.sources.parquet import append_partitions, replace_partitions
+from playtally.sources.parquet import append_partitions, column_names, replace_partitions
 from playtally.sources.scratch import ScratchFolder
 
 _REWRITES = "_rewrites"
@@ -32,12 +32,15 @@ class Layout:
     With ``gather``, a write first brings each date's rows together and sorts them by key, which gives
     few files whose statistics let a reader skip other users. Tables as large as the event feed go
     without, to save that shuffle.
+
+    ``kept`` declares columns that other writers of the same table fill. An upsert leaves them as they are.
     """
 
     schema: str
     key: Sequence[str]
     date_column: str = "play_date"
     gather: bool = True
+    kept: Sequence[str] = ()
 
 
 def dates_in(rows: DataFrame, column: str = "play_date") -> list[str]:
@@ -53,7 +56,8 @@ class KeyedTable:
         self.path = path
         self.layout = layout
         self._folder = Location(spark, path)
-        self._schema = StructType.fromDDL(layout.schema)
+        self._schema = StructType.fromDDL(", ".join([layout.schema, *layout.kept]))
+        self._columns = column_names(layout.schema)
 
     def dates(self) -> list[str]:
         """The dates that hold rows, as ISO text."""
@@ -62,6 +66,9 @@ class KeyedTable:
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given dates without listing the files of any other."""
+        return self._read_with_kept(dates).select(self._columns)
+
+    def _read_with_kept(self, dates: Iterable[str] | None) -> DataFrame:
         stored = set(self.dates())
         wanted = stored if dates is None else stored.intersection(dates)
         if not wanted:
@@ -113,12 +120,13 @@ class KeyedTable:
         with persisted(rows):
             dates = dates_in(rows, self.layout.date_column)
             if stored_dates.intersection(dates):
-                self._rewrite(combine(self.read(dates), rows.select(self._schema.names)))
+                self._rewrite(combine(self._read_with_kept(dates), rows.select(self._columns)))
             elif dates:
                 self._replace_dates(self._arranged(rows))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        written = {*self._columns, *rows.columns}
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema if field.name in written])
         if not self.layout.gather:
             return rows
         # Rebalancing, unlike repartitioning, splits a large date over many tasks.

@@ -4,10 +4,13 @@ from playtally import schemas
 from playtally.schemas import DAILY_KEY, RECORD_POSITION, USER_DAY
 from playtally.sources.keyed_table import Layout
 
-DAILY = Layout(schemas.DAILY_PLAY_TIME, DAILY_KEY)
-# Remembering the last update applied makes older ones harmless. Files written as DAILY read as null there.
-VERSIONED_DAILY = Layout(f"{schemas.DAILY_PLAY_TIME}, last_update_id bigint", DAILY_KEY)
-BACKFILLED_DAILY = Layout(f"{schemas.DAILY_PLAY_TIME}, is_closed boolean", DAILY_KEY)
+# Jobs that share the daily table see it with or without two further columns: the last update applied, which
+# makes older ones harmless, and whether the day was closed when it was backfilled.
+_VERSION, _CLOSED = "last_update_id bigint", "is_closed boolean"
+DAILY = Layout(schemas.DAILY_PLAY_TIME, DAILY_KEY, kept=[_VERSION, _CLOSED])
+VERSIONED_DAILY = Layout(f"{DAILY.schema}, {_VERSION}", DAILY_KEY, kept=[_CLOSED])
+BACKFILLED_DAILY = Layout(f"{DAILY.schema}, {_CLOSED}", DAILY_KEY, kept=[_VERSION])
+
 SAVED_STATES = Layout(
     f"{schemas.WINDOW_STATES}, play_date date, saved_minutes bigint, distinct_minutes bigint",
     ["state_key", "play_date"],

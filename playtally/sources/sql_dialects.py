@@ -28,16 +28,20 @@ class Dialect:
     id_type: str
     longest_id_bytes: int
     table_exists_state: str
+    compares_text_exactly: bool
 
     def _columns(self, label_type: str) -> str:
         types = [self.id_type, self.id_type, "DATE", "INTEGER", label_type, label_type]
         return ", ".join(f"{quoted(name)} {sql_type} NOT NULL" for name, sql_type in zip(COLUMNS, types, strict=True))
 
+    def _staged_columns(self) -> str:
+        return self._columns("VARCHAR(32)")
+
     def create_table(self, table: str) -> str:
         return f"CREATE TABLE {table} ({self._columns('TIMESTAMP')}, PRIMARY KEY ({_listed(KEY)}))"
 
     def create_staging(self, table: str) -> str:
-        return f"CREATE TABLE {table} ({self._columns('VARCHAR(32)')})"
+        return f"CREATE TABLE {table} ({self._staged_columns()})"
 
     def on_date(self, date: str, column: str = '"play_date"') -> str:
         return f"{column} = CAST('{datetime.date.fromisoformat(date)}' AS DATE)"
@@ -58,6 +62,7 @@ class PostgreSql(Dialect):
     # Both ids must fit one entry of the key's index.
     longest_id_bytes = 1_300
     table_exists_state = "42P07"
+    compares_text_exactly = True
 
     def merge(self, table: str, staging: str, dates: Sequence[str], update: Sequence[str]) -> Iterator[str]:
         assignments = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in update)
@@ -79,6 +84,7 @@ class Derby(Dialect):
     longest_id_bytes = 4_000
     id_type = f"VARCHAR({longest_id_bytes})"
     table_exists_state = "X0Y32"
+    compares_text_exactly = False
 
     def create_table(self, table: str) -> str:
         return (
@@ -93,7 +99,10 @@ class Derby(Dialect):
         same_key = " AND ".join(f't."{name}" = {value}' for name, value in key.items())
         assignments = ", ".join(f'"{name}" = {_staged(name)}' for name in update)
         if update:
-            yield f"MERGE INTO {table} t USING {staging} s ON {same_key} WHEN MATCHED THEN UPDATE SET {assignments}"
+            # MERGE refuses a source with repeated rows, and takes no subquery in its place.
+            yield f"DECLARE GLOBAL TEMPORARY TABLE once ({self._staged_columns()}) ON COMMIT PRESERVE ROWS NOT LOGGED"
+            yield f"INSERT INTO SESSION.once SELECT DISTINCT * FROM {staging}"
+            yield f"MERGE INTO {table} t USING SESSION.once s ON {same_key} WHEN MATCHED THEN UPDATE SET {assignments}"
         yield (
             f"INSERT INTO {table} SELECT DISTINCT {', '.join([*map(_staged, COLUMNS), *lengths.values()])} "
             f"FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"

@@ -2,6 +2,7 @@
 
 import posixpath
 import threading
+import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
@@ -27,7 +28,7 @@ WAIT_FOR_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # For chains of stateful steps, Spark judges lateness by the watermark of one batch ago. One step needs no such lag.
 SINGLE_STATEFUL_STEP = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-_POLL_SECONDS = 0.5
+_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -61,14 +62,14 @@ def batch_flow(
     return Flow(name, stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_batch), settings)
 
 
-def with_watermark(stream: DataFrame, time: str, delay: str, name: str = "stream_time") -> DataFrame:
+def with_watermark(stream: DataFrame, column: str, delay: str, name: str = "stream_time") -> DataFrame:
     """Add a zoned copy of a time column and declare the watermark on it.
 
     A new stream's watermark stands at 1970, so earlier times, as from a reset device clock, would be late
     before anything had arrived. In the copy they are moved up to just after that.
     """
     earliest = F.timestamp_seconds(F.lit(1))
-    return stream.withColumn(name, F.greatest(to_instant(time), earliest)).withWatermark(name, delay)
+    return stream.withColumn(name, F.greatest(to_instant(column), earliest)).withWatermark(name, delay)
 
 
 def _start(flow: Flow, progress: str, every: str | None) -> StreamingQuery:
@@ -83,6 +84,18 @@ def _start(flow: Flow, progress: str, every: str | None) -> StreamingQuery:
         return flow.writer.option("checkpointLocation", posixpath.join(progress, flow.name)).trigger(**trigger).start()
 
 
+def _stop_after_batch(query: StreamingQuery) -> None:
+    """Stop a query once its batch in progress is done; stopping at once would interrupt that batch's write."""
+
+    def last_report() -> str | None:
+        return query.lastProgress and query.lastProgress.timestamp
+
+    before = last_report()
+    while query.isActive and query.status["isTriggerActive"] and last_report() == before:
+        time.sleep(_POLL_SECONDS)
+    query.stop()
+
+
 def run_flows(
     flows: Sequence[Flow], progress: str, every: str | None = None, stop: threading.Event | None = None
 ) -> None:
@@ -95,6 +108,6 @@ def run_flows(
         running = []
         for flow in flows:
             running.append(_start(flow, progress, every))
-            stack.callback(running[-1].stop)
+            stack.callback(_stop_after_batch, running[-1])
         while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
