@@ -60,7 +60,9 @@ def with_actuals(forecasts: DataFrame, totals: DataFrame) -> DataFrame:
         forecasts.join(totals, key, "left")
         .join(week_before, key, "left")
         .select(
-            *forecasts.columns, F.zeroifnull("minutes").alias("actual_minutes"), F.zeroifnull("old").alias("week_before")
+            *forecasts.columns,
+            F.zeroifnull("minutes").alias("actual_minutes"),
+            F.zeroifnull("old").alias("week_before"),
         )
     )
 

@@ -107,8 +107,8 @@ def train(past: DataFrame) -> LogisticRegressionModel:
         F.lit(0.001).alias("weight"),
     )
     rows = past.select("values", "label", F.lit(1.0).alias("weight")).unionByName(prior)
-    regression = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=30, tol=1e-5)
-    return regression.fit(rows.select(array_to_vector("values").alias("features"), F.col("label").cast("int"), "weight"))
+    weighted = rows.select(array_to_vector("values").alias("features"), F.col("label").cast("int"), "weight")
+    return LogisticRegression(weightCol="weight", regParam=0.003, maxIter=30, tol=1e-5).fit(weighted)
 
 
 def score(model: LogisticRegressionModel, users: DataFrame) -> DataFrame:

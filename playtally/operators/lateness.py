@@ -106,10 +106,10 @@ def minutes_lost(events: DataFrame, grace_seconds: Sequence[int] = CANDIDATE_GRA
         .groupBy(DAILY_KEY)
         .agg(*(F.sum(name).alias(name) for name in ["minutes", *graces]))
     )
-    return row_per_grace(late_records, late_events="count_if({})").join(
-        row_per_grace(lost_per_key, all_minutes="sum(minutes)", lost_minutes="sum({})", affected_keys="count_if({} > 0)"),
-        "grace_seconds",
+    losses = row_per_grace(
+        lost_per_key, all_minutes="sum(minutes)", lost_minutes="sum({})", affected_keys="count_if({} > 0)"
     )
+    return row_per_grace(late_records, late_events="count_if({})").join(losses, "grace_seconds")
 
 
 def _on_time(events: DataFrame, time: str, grace_seconds: int) -> DataFrame:

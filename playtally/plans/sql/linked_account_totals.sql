@@ -2,10 +2,12 @@ WITH played AS (
     SELECT * FROM kept_events JOIN grouped_accounts USING (user_id) WHERE group_size > 1
 ), alone AS (
     SELECT group_id, play_date, user_id, max(minutes) >= 60 OR sum(minutes) >= 120 AS reached
-    FROM (SELECT group_id, play_date, user_id, game_id, count(DISTINCT clock_minute) AS minutes FROM played GROUP BY ALL)
+    FROM (SELECT group_id, play_date, user_id, game_id, count(DISTINCT clock_minute) AS minutes
+          FROM played GROUP BY ALL)
     GROUP BY ALL
 ), together AS (
-    SELECT group_id, play_date, sum(minutes)::BIGINT AS group_minutes, max(minutes) >= 60 OR sum(minutes) >= 120 AS reached
+    SELECT group_id, play_date, sum(minutes)::BIGINT AS group_minutes,
+           max(minutes) >= 60 OR sum(minutes) >= 120 AS reached
     FROM (SELECT group_id, play_date, game_id, count(DISTINCT clock_minute) AS minutes FROM played GROUP BY ALL)
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH in_game AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id, play_date, game_id ORDER BY clock_minute) <= 60 AS under_game_limit
+    SELECT *, row_number() OVER (PARTITION BY user_id, play_date, game_id ORDER BY clock_minute) <= 60
+                  AS under_game_limit
     FROM (SELECT DISTINCT user_id, game_id, play_date, clock_minute FROM kept_events)
 ), in_day AS (
     SELECT *, under_game_limit AND row_number() OVER (

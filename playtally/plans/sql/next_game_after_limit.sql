@@ -1,5 +1,6 @@
 WITH reached AS (
-    SELECT user_id, game_id, play_date, list(began_at ORDER BY began_at)[60] AS reached_at, count(*) - 60 AS minutes_after
+    SELECT user_id, game_id, play_date, list(began_at ORDER BY began_at)[60] AS reached_at,
+           count(*) - 60 AS minutes_after
     FROM (SELECT user_id, game_id, play_date, clock_minute, min(event_time) AS began_at FROM kept_events GROUP BY ALL)
     GROUP BY user_id, game_id, play_date
     HAVING count(*) >= 60

@@ -12,4 +12,5 @@ SELECT user_id, game_id, play_date, distinct_minutes::BIGINT AS stored_minutes,
 FROM daily_play_time
 FULL JOIN recounted USING (user_id, game_id, play_date)
 WHERE distinct_minutes IS DISTINCT FROM recounted_minutes
-  AND play_date BETWEEN (SELECT min(record_time)::DATE FROM topic_records) AND (SELECT max(play_date) FROM daily_play_time)
+  AND play_date BETWEEN (SELECT min(record_time)::DATE FROM topic_records)
+                    AND (SELECT max(play_date) FROM daily_play_time)

@@ -7,7 +7,8 @@ WITH ranges AS (
 )
 SELECT r.partition_no, r.play_date, first_offset, last_offset, day_events,
        count(*) FILTER (record_offset BETWEEN first_offset AND last_offset) AS records_in_range,
-       min(record_offset) FILTER (reason IS NULL AND event_time >= r.play_date + INTERVAL 86405 SECOND) AS closing_offset
+       min(record_offset) FILTER (reason IS NULL AND event_time >= r.play_date + INTERVAL 86405 SECOND)
+           AS closing_offset
 FROM ranges r
 JOIN parsed_records p ON p.partition_no = r.partition_no
 GROUP BY r.partition_no, r.play_date, first_offset, last_offset, day_events

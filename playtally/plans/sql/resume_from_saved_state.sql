@@ -7,6 +7,7 @@ WITH saved AS (
     UNION ALL
     SELECT user_id || '-' || game_id, record_time::DATE, local_minute, false FROM parsed_records WHERE reason IS NULL
 )
-SELECT state_key, play_date, count(*) FILTER (was_saved) AS saved_minutes, count(DISTINCT local_minute) AS distinct_minutes
+SELECT state_key, play_date, count(*) FILTER (was_saved) AS saved_minutes,
+       count(DISTINCT local_minute) AS distinct_minutes
 FROM sightings
 GROUP BY ALL

@@ -2,7 +2,8 @@
 WITH objects AS (
     SELECT *, CASE WHEN json_valid(record_value) AND regexp_matches(record_value, '^\s*\{')
                     -- DuckDB's parser also takes trailing commas and NaN, which JSON does not allow.
-                    AND NOT regexp_matches(regexp_replace(record_value, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[}\]]|NaN|Inf')
+                    AND NOT regexp_matches(regexp_replace(record_value, '"([^"\\]|\\.)*"', '""', 'g'),
+                                           ',\s*[}\]]|NaN|Inf')
                    THEN record_value END AS object
     FROM (SELECT DISTINCT * FROM topic_records)
 ), members AS (

@@ -9,5 +9,6 @@ WITH delivered AS (
 SELECT user_id, game_id, play_date, count(DISTINCT clock_minute) AS distinct_minutes
 FROM delivered
 JOIN deliveries USING (delivery)
-WHERE (play_date + INTERVAL 86405 SECOND <= seen_before) IS NOT TRUE AND play_date + INTERVAL 86405 SECOND <= seen_at_end
+WHERE (play_date + INTERVAL 86405 SECOND <= seen_before) IS NOT TRUE
+  AND play_date + INTERVAL 86405 SECOND <= seen_at_end
 GROUP BY ALL

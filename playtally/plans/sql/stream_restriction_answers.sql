@@ -6,6 +6,7 @@ WITH in_force AS (
     GROUP BY request_id, u.game_id
 )
 SELECT request_id, coalesce(sum(minutes) FILTER (is_requested), 0)::BIGINT AS current_game_time,
-       coalesce(sum(minutes), 0)::BIGINT AS total_play_time, current_game_time < 60 AND total_play_time < 120 AS can_play
+       coalesce(sum(minutes), 0)::BIGINT AS total_play_time,
+       current_game_time < 60 AND total_play_time < 120 AS can_play
 FROM in_force
 GROUP BY request_id

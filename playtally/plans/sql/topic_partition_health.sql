@@ -1,7 +1,9 @@
 WITH records AS (
     SELECT *, date_trunc('hour', record_time) AS hour_start,
-           record_offset > min(record_offset) OVER (PARTITION BY partition_no, record_key, record_value, record_time) AS is_retry,
-           count(record_key) OVER (PARTITION BY partition_no, date_trunc('hour', record_time), record_key) AS key_records
+           record_offset > min(record_offset) OVER (PARTITION BY partition_no, record_key, record_value, record_time)
+               AS is_retry,
+           count(record_key) OVER (PARTITION BY partition_no, date_trunc('hour', record_time), record_key)
+               AS key_records
     FROM (SELECT *, count(*) AS deliveries FROM topic_records GROUP BY ALL)
 )
 SELECT partition_no, hour_start, sum(deliveries)::BIGINT AS delivered_rows, count(*) AS records,

@@ -10,7 +10,8 @@ WITH counts AS (
 )
 SELECT request_id, r.user_id, r.game_id,
        coalesce(sum(minutes) FILTER (d.game_id = r.game_id), 0)::BIGINT AS current_game_time,
-       coalesce(sum(minutes), 0)::BIGINT AS total_play_time, current_game_time < 60 AND total_play_time < 120 AS can_play
+       coalesce(sum(minutes), 0)::BIGINT AS total_play_time,
+       current_game_time < 60 AND total_play_time < 120 AS can_play
 FROM limit_checks r
 LEFT JOIN upserted d ON d.user_id = r.user_id AND d.play_date = r.as_of_date
 GROUP BY request_id, r.user_id, r.game_id

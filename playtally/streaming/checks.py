@@ -21,9 +21,7 @@ from playtally.streaming.updates import stream_updates
 # Offline play is sent up to four days late.
 DEFAULT_LATENESS = "4 days"
 AUDIT_SPAN = 10 * clock.MINUTE
-MATCHES_SCHEMA = (
-    "request_id bigint, user_id string, game_id string, event_time timestamp_ntz, delay_ms bigint"
-)
+MATCHES_SCHEMA = "request_id bigint, user_id string, game_id string, event_time timestamp_ntz, delay_ms bigint"
 
 _CHECK_COLUMNS = ["request_id", "user_id", "game_id", "as_of_date", "requested_at"]
 
@@ -112,9 +110,8 @@ def match_play_after_checks(
     partitions and lets a row meet only those of the other stream that are near it in time.
     """
     first_slot = clock.slot_number("requested_at", AUDIT_SPAN)
-    checks = _distinct_checks(spark, requests, lateness).select(
-        "request_id", "user_id", "game_id", "requested_at", "asked", F.explode(F.array(first_slot, first_slot + 1)).alias("slot")
-    )
+    both_slots = F.explode(F.array(first_slot, first_slot + 1))
+    checks = _distinct_checks(spark, requests, lateness).drop("as_of_date").withColumn("slot", both_slots)
     played = complete_events(stream_parquet(spark, events, schemas.PLAY_EVENTS)).drop("role_id")
     played = with_watermark(played, "event_time", lateness, name="played").dropDuplicates()
     played = played.withColumn("slot", clock.slot_number("event_time", AUDIT_SPAN))

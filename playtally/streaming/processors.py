@@ -101,10 +101,7 @@ def open_days(spark: SparkSession, progress: str) -> DataFrame:
     # The saved value is the aggregate's buffer: the 24 hour words in order, all under the same name.
     words = [f"hour_{hour}" for hour in masks.HOURS]
     value = F.col("value").cast(f"struct<{', '.join(f'{word}: bigint' for word in words)}>")
-    return (
-        state.select("key.*", value.alias("words"))
-        .withColumn("mask", F.array(*(f"words.{word}" for word in words)))
-        .select(
-            *DAILY_KEY, masks.mask_to_minutes("mask").alias("minutes"), masks.mask_size("mask").alias("distinct_minutes")
-        )
+    days = state.select("key.*", F.array(*(value[word] for word in words)).alias("mask"))
+    return days.select(
+        *DAILY_KEY, masks.mask_to_minutes("mask").alias("minutes"), masks.mask_size("mask").alias("distinct_minutes")
     )

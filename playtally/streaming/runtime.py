@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtally.functions.clock import to_instant
-from playtally.session import is_single_process, persisted, session_settings
+from playtally.session import is_single_process, session_settings
 
 # State lives on disk, so it may outgrow the heap, and each batch uploads only its changes.
 STATE_DEFAULTS = {

@@ -18,7 +18,7 @@ from playtally.sources import layouts
 from playtally.sources.cache_table import CacheTable
 from playtally.sources.daily_store import read_daily_table
 from playtally.sources.keyed_table import KeyedTable, dates_in
-from playtally.sources.parquet import stream_parquet
+from playtally.sources.parquet import column_names, stream_parquet
 from playtally.streaming.runtime import Flow, batch_flow
 
 
@@ -32,7 +32,7 @@ def cache_counts(spark: SparkSession, updates: str, cache: str) -> list[Flow]:
     table = CacheTable(spark, cache, layouts.VERSIONED_CACHE)
 
     def write(batch: DataFrame, _: int) -> None:
-        entries = with_processor_entry(batch, "emitted_at").select("cache_key", "cache_value", "expires_at", "update_id")
+        entries = with_processor_entry(batch, "emitted_at").select(*column_names(schemas.CACHE_ENTRIES), "update_id")
         table.put(latest_per_key(entries, ["cache_key"], "update_id"), version="update_id")
 
     return [batch_flow("cache_counts", stream_updates(spark, updates), write)]

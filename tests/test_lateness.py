@@ -17,9 +17,9 @@ def arrivals(spark, records):
 
 @pytest.mark.parametrize(("second", "late_by_event_time"), [("00:00:04.999", False), ("00:00:05", True)])
 def test_only_event_time_has_five_seconds_of_grace(spark, second, late_by_event_time):
-    events = arrivals(spark, [record(1, on(DAY_1, "10:00")), record(2, on(DAY_2, second)), record(3, on(DAY_1, "11:00"))])
+    records = [record(1, on(DAY_1, "10:00")), record(2, on(DAY_2, second)), record(3, on(DAY_1, "11:00"))]
 
-    assert bag(lateness.late_events(events)) == bag([(0, 3, "u1", "g1", late_by_event_time, True)])
+    assert bag(lateness.late_events(arrivals(spark, records))) == bag([(0, 3, "u1", "g1", late_by_event_time, True)])
 
 
 def test_other_partitions_and_disorder_within_a_day_make_nothing_late(spark):

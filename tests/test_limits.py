@@ -35,9 +35,9 @@ def checks_of(spark, requests):
 
 
 def test_a_limit_that_is_used_up_exactly_denies(spark):
-    checks = checks_of(spark, [request(case, "restriction", f"u{case}", game) for case, (_, game, _) in enumerate(CASES)])
+    requests = [request(case, "restriction", f"u{case}", game) for case, (_, game, _) in enumerate(CASES)]
 
-    answers = answer_from_table(checks, frame(spark, schemas.DAILY_PLAY_TIME, STORED))
+    answers = answer_from_table(checks_of(spark, requests), frame(spark, schemas.DAILY_PLAY_TIME, STORED))
 
     expected = [(case, f"u{case}", game, DAY_1, *answer) for case, (_, game, answer) in enumerate(CASES)]
     assert bag(answers) == bag(expected)

@@ -65,7 +65,8 @@ def test_the_processors_entries_and_those_for_no_game_are_never_used(spark):
 
 
 def test_answering_writes_the_same_cache_as_refreshing_alone(spark, data_dirs, at):
-    inputs = [f"{data_dirs['awkward']}/{name}.parquet" for name in ("service_requests", "cache_entries", "daily_play_time")]
+    tables = ("service_requests", "cache_entries", "daily_play_time")
+    inputs = [f"{data_dirs['awkward']}/{table}.parquet" for table in tables]
 
     service.answer_play_time(spark, *inputs, at("answers"), at("after_answers"))
     refreshed = service.refresh_cache(spark, *inputs, at("refreshed"))

@@ -88,7 +88,8 @@ def test_the_forecast_keeps_up_with_last_week_and_owes_nothing_to_the_held_out_o
     keys = {(game, first_day + timedelta(step)) for game, day in totals if day < first_day for step in range(7)}
 
     judged = learning.judge_forecast(spark, f"{data_dirs['sample']}/daily_play_time.parquet", at("judged"))
-    altered = learning.judge_forecast(spark, at.add("daily_play_time", with_other_held_out_minutes(daily, 7)), at("other"))
+    altered_table = at.add("daily_play_time", with_other_held_out_minutes(daily, 7))
+    altered = learning.judge_forecast(spark, altered_table, at("altered"))
 
     assert bag(judged.drop("forecast_minutes")) == bag([(*key, totals[key]) for key in keys])
     error = sum(abs(row.forecast_minutes - row.actual_minutes) for row in judged.collect())

@@ -1,5 +1,5 @@
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from playtally import schemas
 from playtally.operators.records import decode_events, encode_events, rejected_records
@@ -8,7 +8,8 @@ from tests.support import DAY_1, bag, event, frame, on, raw_record
 
 
 def value(**members):
-    return json.dumps({"user_id": "u1", "role_id": "r1", "game_id": "g1", "event_time": "2024-01-01T10:00:00"} | members)
+    usual = {"user_id": "u1", "role_id": "r1", "game_id": "g1", "event_time": "2024-01-01T10:00:00"}
+    return json.dumps(usual | members)
 
 
 def records_of(spark, values):
@@ -94,7 +95,7 @@ def test_unusable_records_are_rejected_untouched_with_the_first_reason(spark):
 
 def test_a_date_is_rejected_exactly_if_the_calendar_lacks_it(spark):
     days = [f"{year}-{month:02}-{day:02}" for year in (2023, 2024) for month in range(14) for day in range(33)]
-    real = {str(date.fromordinal(number)) for number in range(date(2023, 1, 1).toordinal(), date(2025, 1, 1).toordinal())}
+    real = {str(date(2023, 1, 1) + timedelta(step)) for step in range(365 + 366)}
     records = records_of(spark, [value(event_time=f"{day}T23:59:59.000001") for day in days])
 
     def days_in(rows):
