@@ -39,15 +39,23 @@ def with_service_entry(counts: DataFrame, written_at: Column | str, date: str =
     )
 
 
+def _with_bare_count(counts: DataFrame, written_at: Column | str) -> DataFrame:
+    return counts.withColumns(
+        {"cache_value": F.col("distinct_minutes").cast("string"), "expires_at": clock.shift(written_at, TTL)}
+    )
+
+
 def with_processor_entry(counts: DataFrame, written_at: Column | str) -> DataFrame:
     """Add the entry that the running processor writes for each count: the bare number."""
-    return counts.withColumns(
-        {
-            "cache_key": cache_key(PROCESSOR_KEY_PREFIX),
-            "cache_value": F.col("distinct_minutes").cast("string"),
-            "expires_at": clock.shift(written_at, TTL),
-        }
+    return _with_bare_count(counts.withColumn("cache_key", cache_key(PROCESSOR_KEY_PREFIX)), written_at)
+
+
+def entries_from_updates(updates: DataFrame) -> DataFrame:
+    """Per cache key, the running processor's entry for the highest ``update_id``, written when that was sent."""
+    newest = updates.groupBy(cache_key(PROCESSOR_KEY_PREFIX).alias("cache_key")).agg(
+        *(F.max_by(name, "update_id").alias(name) for name in ("update_id", "distinct_minutes", "emitted_at"))
     )
+    return _with_bare_count(newest, "emitted_at")
 
 
 def one_per_cache_key(entries: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from playtally.operators.merge import without_keys_of
 from playtally.rules import DEFAULT_LIMITS, Limits
 from playtally.schemas import DAILY_KEY, USER_DAY
 
-GRAINS = ("day", "week", "month")
-
 
 def _played(daily: DataFrame) -> DataFrame:
     return daily.where("distinct_minutes > 0")
@@ -141,32 +139,31 @@ def top_players(daily: DataFrame, places: int = 10, limits: Limits = DEFAULT_LIM
 
 
 def rollup(daily: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Minutes and players by day, week and month, per game and, with a null game, over all games."""
-    sums = [F.sum(name).alias(name) for name in ("total_minutes", "player_days", "rows_at_game_limit")]
-    in_one_game = _played(daily).select(
-        *USER_DAY,
-        "game_id",
-        F.col("distinct_minutes").alias("total_minutes"),
-        F.lit(1).alias("player_days"),
-        _at_game_limit(limits).cast("int").alias("rows_at_game_limit"),
-    )
-    in_any_game = in_one_game.groupBy(USER_DAY).agg(*sums).withColumn("player_days", F.lit(1))
-    days = in_one_game.unionByName(in_any_game, allowMissingColumns=True)
+    """Minutes and players by day, week and month, per game and, with a null game, over all games.
 
-    # A day already has one row per player; the longer periods are first reduced to that.
+    One shuffle by user serves all the steps that tell players apart, so only small sums cross the second.
+    """
     period = ["grain", "period_start", "game_id"]
-    by_day = days.withColumn("grain", F.lit("day")).withColumnRenamed("play_date", "period_start")
-    by_longer_period = (
-        days.withColumn("grain", F.explode(F.lit(list(GRAINS[1:]))))
-        .withColumn("period_start", F.expr("trunc(play_date, grain)"))
-        .groupBy(*period, "user_id")
-        .agg(*sums)
+    figures = ("total_minutes", "player_days", "rows_at_game_limit")
+    minutes, days, at_limit = (F.sum(name).alias(name) for name in figures)
+    each_period = F.expr(
+        "stack(3, 'day', play_date, 'week', trunc(play_date, 'week'), 'month', trunc(play_date, 'month'))"
     )
     return (
-        by_day.unionByName(by_longer_period)
+        _played(daily)
+        .repartition("user_id")
+        .withColumn("game_id", F.explode(F.array("game_id", F.lit(None))))
+        .groupBy(DAILY_KEY)
+        .agg(
+            F.sum("distinct_minutes").alias("total_minutes"),
+            F.lit(1).alias("player_days"),
+            F.count_if(_at_game_limit(limits)).alias("rows_at_game_limit"),
+        )
+        .select("*", each_period.alias("grain", "period_start"))
+        .groupBy(*period, "user_id")
+        .agg(minutes, days, at_limit)
         .groupBy(period)
-        .agg(F.count("*").alias("players"), *sums)
-        .select(*period, "total_minutes", "players", "player_days", "rows_at_game_limit")
+        .agg(minutes, F.count("*").alias("players"), days, at_limit)
     )
 
 

@@ -63,6 +63,8 @@ def responses(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """One nested response per request, straight from the table; ``games`` is empty if nothing is found."""
     days = (
         _by_request_date(daily)
+        # Partial lists would be no smaller than their rows, so the rows are shuffled first.
+        .repartition("user_id", "as_of_date")
         .groupBy("user_id", "as_of_date")
         .agg(F.sort_array(F.collect_list(F.struct("game_id", "distinct_minutes"))).alias("all_games"))
     )

@@ -23,6 +23,11 @@ def _same_key(key: Sequence[str]) -> list[Column]:
     return [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``."""
+    return rows.alias("old").join(others.select(*key).alias("new"), _same_key(key), "left_semi")
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
     return rows.alias("old").join(others.select(*key).alias("new"), _same_key(key), "left_anti")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.operators.merge import upserted, without_keys_of
+from playtally.operators.merge import upserted, with_keys_of, without_keys_of
 from playtally.session import is_single_process, persisted, session_settings
 from playtally.sources.files import Location
 from playtally.sources.parquet import append_partitions, column_names, replace_partitions
@@ -91,7 +91,9 @@ class KeyedTable:
             return
         with persisted(rows):
             if dates := dates_in(rows, self.layout.date_column):
-                self.append(without_keys_of(rows, self.read(dates), self.layout.key))
+                # Asked this way round, a few new rows are checked against many stored ones without shuffling those.
+                known = with_keys_of(self.read(dates), rows, self.layout.key)
+                self.append(without_keys_of(rows, known, self.layout.key))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the table hold just these rows. A stored date without any is left empty."""

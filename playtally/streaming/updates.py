@@ -7,9 +7,8 @@ themselves therefore remember the update that each row came from, and ignore old
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import schemas
-from playtally.operators.cache import with_processor_entry
+from playtally.operators.cache import entries_from_updates
 from playtally.operators.daily_reports import totals_after_updates
-from playtally.operators.merge import latest_per_key
 from playtally.operators.updates import has_key, net_row_updates
 from playtally.rules import DEFAULT_LIMITS, Limits
 from playtally.schemas import USER_DAY
@@ -18,7 +17,7 @@ from playtally.sources import layouts
 from playtally.sources.cache_table import CacheTable
 from playtally.sources.daily_store import read_daily_table
 from playtally.sources.keyed_table import KeyedTable, dates_in
-from playtally.sources.parquet import column_names, stream_parquet
+from playtally.sources.parquet import stream_parquet
 from playtally.streaming.runtime import Flow, batch_flow
 
 
@@ -32,8 +31,7 @@ def cache_counts(spark: SparkSession, updates: str, cache: str) -> list[Flow]:
     table = CacheTable(spark, cache, layouts.VERSIONED_CACHE)
 
     def write(batch: DataFrame, _: int) -> None:
-        entries = with_processor_entry(batch, "emitted_at").select(*column_names(schemas.CACHE_ENTRIES), "update_id")
-        table.put(latest_per_key(entries, ["cache_key"], "update_id"), version="update_id")
+        table.put(entries_from_updates(batch), version="update_id")
 
     return [batch_flow("cache_counts", stream_updates(spark, updates), write)]
 
