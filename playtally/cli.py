@@ -24,7 +24,7 @@ from playtally.plans.catalog import run_query
 from playtally.rules import DEFAULT_LIMITS, Limits
 from playtally.session import build_session
 from playtally.streaming import checks, events, processors, replay, updates
-from playtally.streaming.runtime import run_flows
+from playtally.streaming.runtime import ProgressLog, run_flows
 
 BATCH_JOBS = {
     "publish": ingest.publish,
@@ -56,6 +56,7 @@ BATCH_JOBS = {
 STREAMS = {
     "final-processor": processors.final_processor,
     "running-processor": processors.running_processor,
+    "publisher": events.publish_events,
     "archive-events": events.archive_events,
     "limit-alerts": events.raise_limit_alerts,
     "live-players": events.count_live_players,
@@ -81,7 +82,7 @@ _HELP = {
     "updates": "Parquet files of count updates",
     "requests": "Parquet files of the request log",
     "states": "Parquet files of the saved-state log",
-    "cache": "Parquet files of cache entries",
+    "cache": "Parquet files of cache entries; the running processor and warm-cache also take a redis:// URL",
     "new_cache": "folder for the changed copy of the cache",
     "quarantine": "folder for input that cannot be used",
     "state": "folder for the table in which the stream remembers earlier input",
@@ -159,6 +160,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
     result = options.job(spark, **values)
     if options.command in STREAMS:
+        spark.streams.addListener(ProgressLog())
         run_flows(result, options.progress, options.every, _stop_on_signal() if options.every else None)
     elif options.command in QUESTIONS:
         _print_rows(result)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.functions.clock import date_of
-from playtally.operators import records, saved_state
+from playtally.operators import minutes, records, saved_state
 from playtally.operators.events import complete_events, incomplete_events
-from playtally.operators.minutes import activity_masks, daily_minutes, merge_activity_masks, with_closed_flag
 from playtally.session import persisted
 from playtally.sources import layouts
 from playtally.sources.keyed_table import KeyedTable
@@ -20,9 +19,14 @@ log = logging.getLogger(__name__)
 
 
 def publish(spark: SparkSession, events: str, topic: str) -> int:
-    """Publish play events to the topic, keyed by user. Returns the number of rows that had no user."""
+    """Publish files of play events to the topic, keyed by user."""
     rows = read_parquet(spark, events, schemas.PLAY_EVENTS)
-    write_topic(records.encode_events(spread_if_small(rows, events, "event_time")), topic)
+    return publish_rows(spread_if_small(rows, events, "event_time"), topic)
+
+
+def publish_rows(rows: DataFrame, topic: str) -> int:
+    """Publish play events. Returns the number of rows that had no user and so no key."""
+    write_topic(records.encode_events(rows), topic)
     keyless = rows.where(F.col("user_id").isNull()).count()
     if keyless:
         log.warning("%d events have no user_id and were not published", keyless)
@@ -52,9 +56,9 @@ def backfill(spark: SparkSession, events: str, table: str, quarantine: str) -> K
     """Build the daily table from files of play events, marking the days that are closed."""
     rows = read_parquet(spark, events, schemas.PLAY_EVENTS)
     replace_partitions(incomplete_events(rows).hint("rebalance", "reason"), quarantine, "reason")
-    kept = complete_events(rows)
     daily = KeyedTable(spark, table, layouts.BACKFILLED_DAILY)
-    daily.upsert(with_closed_flag(daily_minutes(kept), kept))
+    with persisted(minutes.daily_minutes_and_last_event(complete_events(rows))) as counts:
+        daily.upsert(minutes.with_closed_flag(counts, seen=counts))
     return daily
 
 
@@ -66,9 +70,10 @@ def add_to_masks(spark: SparkSession, output: str, events: str | None = None, to
     masks = KeyedTable(spark, output, layouts.ACTIVITY_MASKS)
     if events is not None:
         played = complete_events(read_parquet(spark, events, schemas.PLAY_EVENTS))
-        masks.merge(activity_masks(played), merge_activity_masks)
+        masks.merge(minutes.activity_masks(played), minutes.merge_activity_masks)
     if topic is not None:
-        masks.merge(activity_masks(records.decode_events(read_topic(spark, topic))), merge_activity_masks)
+        played = records.decode_events(read_topic(spark, topic))
+        masks.merge(minutes.activity_masks(played), minutes.merge_activity_masks)
     return masks
 
 

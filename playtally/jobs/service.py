@@ -15,6 +15,7 @@ from playtally.operators.requests import invalid_limit_checks, limit_checks, pla
 from playtally.rules import DEFAULT_LIMITS, Limits
 from playtally.session import persisted
 from playtally.sources import layouts
+from playtally.sources.cache_server import open_cache
 from playtally.sources.cache_table import CacheTable
 from playtally.sources.daily_store import read_daily_table
 from playtally.sources.keyed_table import KeyedTable, dates_in
@@ -75,12 +76,10 @@ def warm_cache(
     day: datetime.date,
     load_time: datetime.datetime,
     database_options: Mapping[str, str] | None = None,
-) -> CacheTable:
+) -> None:
     """Rebuild the service's cache entries for one day, as if written at ``load_time`` (UTC unless zoned)."""
     rows = read_daily_table(spark, table, [day.isoformat()], database_options)
-    snapshot = CacheTable(spark, cache)
-    snapshot.put(warm_entries(rows, time_literal(load_time)))
-    return snapshot
+    open_cache(spark, cache).put(warm_entries(rows, time_literal(load_time)))
 
 
 def evict_expired(spark: SparkSession, cache: str, new_cache: str, now: datetime.datetime | None = None) -> CacheTable:

@@ -1,11 +1,14 @@
 """Estimates from mergeable summaries of bounded size, built in every task before the shuffle."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.clock import week_start
+from playtally.session import shuffle_partitions
+from playtally.sources.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 # The rank of a percentile estimate is off by at most one in this many values.
@@ -13,8 +16,8 @@ PERCENTILE_ACCURACY = 2_000
 # 2**14 one-byte registers: at most about 16 KB per summary, with a standard error of 0.8%.
 PLAYER_SKETCH_BITS = 14
 ACTIVE_PERIOD_DAYS = (1, 7, 28)
-# With this many counters a key's estimate is off by less than 0.05% of all rows.
-TRACKED_KEYS = 10_000
+# With this many counters for each key that could be hot, an estimate is off by under an eighth of the hot share.
+COUNTERS_PER_HOT_KEY = 30
 
 
 def percentiles(rows: DataFrame, key: Sequence[str], value: str, count_as: str) -> DataFrame:
@@ -35,18 +38,25 @@ def minutes_percentiles(daily: DataFrame) -> DataFrame:
 
 
 def hot_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
-    """The record keys that hold about ``share`` of the keyed rows or more, in one pass with no keyed shuffle.
+    """The record keys that hold about ``share`` of the keyed rows or more, in one pass that shuffles no row.
 
     Keys are reported from three quarters of that share, so that no estimation error can hide a hot one.
+    A large scan makes too many summaries for one task, so several merge them and their estimates are added up.
     """
-    reported_share = 0.75 * share
-    most_keys = int(1 / reported_share) + 1
-    summary = records.where(F.col("record_key").isNotNull()).agg(
-        F.expr(f"approx_top_k(record_key, {most_keys}, {max(TRACKED_KEYS, 20 * most_keys)})").alias("top"),
-        F.count("*").alias("total_rows"),
+    counters = math.ceil(COUNTERS_PER_HOT_KEY / share)
+    summaries = materialize(
+        records.where(F.col("record_key").isNotNull())
+        .withColumn("merger", F.spark_partition_id() % shuffle_partitions(records.sparkSession))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k(record_key, {counters}, {counters}) AS top"), F.count("*").alias("keyed_rows")),
+        "key-summaries",
     )
-    return summary.select(F.inline("top").alias("record_key", "estimated_rows"), "total_rows").where(
-        F.col("estimated_rows") >= F.col("total_rows") * reported_share
+    return (
+        summaries.select(F.inline("top").alias("record_key", "rows"))
+        .groupBy("record_key")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .withColumn("total_rows", summaries.agg(F.sum("keyed_rows")).scalar())
+        .where(F.col("estimated_rows") >= F.col("total_rows") * 0.75 * share)
     )
 
 

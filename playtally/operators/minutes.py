@@ -53,12 +53,12 @@ def minute_beginnings(events: DataFrame) -> DataFrame:
     )
 
 
-def day_masks(events: DataFrame, key: Sequence[Column | str]) -> DataFrame:
-    """One row per key; ``mask`` holds the local minutes of day of its events. Works on streams."""
+def day_masks(events: DataFrame, key: Sequence[Column | str], *measures: Column) -> DataFrame:
+    """One row per key with the measures; ``mask`` holds the local minutes of day of its events. Works on streams."""
     return (
         events.withColumns({"hour": clock.local_hour(F.hour("event_time")), "word": event_bit()})
         .groupBy(*key)
-        .agg(masks.day_mask("hour", "word").alias("mask"))
+        .agg(masks.day_mask("hour", "word").alias("mask"), *measures)
     )
 
 
@@ -82,9 +82,14 @@ def daily_minutes(events: DataFrame, time: str = "event_time", label_hours: int
     return daily_rows(day_masks(with_play_date(events, time), DAILY_KEY), label_hours)
 
 
-def with_closed_flag(daily: DataFrame, events: DataFrame, grace_seconds: int = CLOSING_GRACE_SECONDS) -> DataFrame:
-    """Add ``is_closed``: whether the latest of the events lies past the day's end and its grace."""
-    latest = events.agg(F.max("event_time")).scalar()
+def daily_minutes_and_last_event(events: DataFrame) -> DataFrame:
+    """``daily_minutes`` with each key's latest ``event_time``, which spares ``with_closed_flag`` a second scan."""
+    return daily_rows(day_masks(with_play_date(events), DAILY_KEY, F.max("event_time").alias("event_time")))
+
+
+def with_closed_flag(daily: DataFrame, seen: DataFrame, grace_seconds: int = CLOSING_GRACE_SECONDS) -> DataFrame:
+    """Add ``is_closed``: whether the latest ``event_time`` in ``seen`` lies past the day's end and its grace."""
+    latest = seen.agg(F.max("event_time")).scalar()
     return daily.withColumn("is_closed", clock.day_is_closed("play_date", latest, grace_seconds))
 
 

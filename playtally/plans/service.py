@@ -9,6 +9,7 @@ from playtally.jobs import service
 from playtally.operators import cache, limit_checks, lookup
 from playtally.plans import inputs
 from playtally.plans.inputs import new_locations
+from playtally.sources.cache_table import CacheTable
 from playtally.sources.daily_store import latest_date
 from playtally.sources.parquet import read_table, table_path
 
@@ -39,7 +40,8 @@ def cache_warm(spark: SparkSession, data_dir: str) -> DataFrame:
     (snapshot,) = new_locations(spark, "cache")
     day = latest_date(inputs.daily(spark, data_dir))
     noon = datetime.datetime.combine(day, datetime.time(12))
-    entries = service.warm_cache(spark, table_path(data_dir, "daily_play_time"), snapshot, day, noon).read()
+    service.warm_cache(spark, table_path(data_dir, "daily_play_time"), snapshot, day, noon)
+    entries = CacheTable(spark, snapshot).read()
     return entries.withColumn("row", F.from_json("cache_value", cache.SERVICE_VALUE)).select(*entries.columns, "row.*")
 
 

@@ -29,10 +29,13 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in all files at or under this path, which may be a pattern."""
-        matches = self._system.globStatus(self._path) or []
-        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
+    def is_smaller_than(self, size: int) -> bool:
+        """Whether the files at or under this path, which may be a pattern, hold fewer bytes. Stops listing early."""
+        for match in self._system.globStatus(self._path) or []:
+            files = self._system.listFiles(match.getPath(), True)
+            while size > 0 and files.hasNext():
+                size -= files.next().getLen()
+        return size > 0
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -40,7 +40,8 @@ def spread_if_small(rows: DataFrame, path: str, column: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, column) if Location(spark, path).size() < cores * _SMALLEST_SPLIT_BYTES else rows
+    is_small = Location(spark, path).is_smaller_than(cores * _SMALLEST_SPLIT_BYTES)
+    return rows.repartition(cores, column) if is_small else rows
 
 
 def table_path(data_dir: str, table: str) -> str:

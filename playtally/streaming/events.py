@@ -1,4 +1,4 @@
-"""Streams over single events: the archive, limit alerts and live player counts.
+"""Streams over single events: the publisher, the archive, limit alerts and live player counts.
 
 Offline play arrives days late, so these jobs have no watermark and drop nothing. What they must remember
 lies in tables partitioned by date, and a micro-batch reads only the dates that it touches.
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.functions import clock
+from playtally.jobs.ingest import publish_rows
 from playtally.operators.events import complete_events
 from playtally.operators.limit_effects import first_beginnings, limit_alerts
 from playtally.operators.minutes import active_hours, with_play_date
@@ -31,6 +32,15 @@ def _stream_events(spark: SparkSession, events: str) -> DataFrame:
     return complete_events(stream_parquet(spark, events, schemas.PLAY_EVENTS)).drop("role_id")
 
 
+def publish_events(spark: SparkSession, events: str, topic: str) -> list[Flow]:
+    """Publish files of play events to the topic as they arrive.
+
+    After a crash, the last batch may be published again. To consumers that is a sender retry and changes no count.
+    """
+    feed = stream_parquet(spark, events, schemas.PLAY_EVENTS)
+    return [batch_flow("publisher", feed, lambda batch, _: publish_rows(batch, topic))]
+
+
 def archive_events(spark: SparkSession, topic: str, output: str, quarantine: str | None = None) -> list[Flow]:
     """Append each different event of the topic to an archive once, however often it is sent or delivered."""
     records = stream_topic(spark, topic)

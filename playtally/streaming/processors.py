@@ -19,7 +19,7 @@ from playtally.rules import CLOSING_GRACE_SECONDS
 from playtally.schemas import DAILY_KEY
 from playtally.session import persisted
 from playtally.sources import layouts
-from playtally.sources.cache_table import CacheTable
+from playtally.sources.cache_server import open_cache
 from playtally.sources.daily_store import open_daily_table
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.topic import stream_topic
@@ -88,7 +88,7 @@ def running_processor(
         with persisted(batch):
             daily.upsert(batch, update=["distinct_minutes"])
             if cache is not None:
-                CacheTable(spark, cache).put(one_per_cache_key(with_processor_entry(batch, "written_at")))
+                open_cache(spark, cache).put(one_per_cache_key(with_processor_entry(batch, "written_at")))
 
     settings = runtime.SINGLE_STATEFUL_STEP | runtime.WAIT_FOR_DATA
     counting = batch_flow("running_counts", stamped, write, "update", settings)

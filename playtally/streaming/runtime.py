@@ -1,5 +1,6 @@
 """Starting, awaiting and stopping the streaming queries of a job."""
 
+import logging
 import posixpath
 import threading
 import time
@@ -9,10 +10,12 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener, listener
 
 from playtally.functions.clock import to_instant
-from playtally.session import is_single_process, session_settings
+from playtally.session import is_single_process, session_settings, shuffle_partitions
+
+log = logging.getLogger(__name__)
 
 # State lives on disk, so it may outgrow the heap, and each batch uploads only its changes.
 STATE_DEFAULTS = {
@@ -72,12 +75,28 @@ def with_watermark(stream: DataFrame, column: str, delay: str, name: str = "stre
     return stream.withColumn(name, F.greatest(to_instant(column), earliest)).withWatermark(name, delay)
 
 
+class ProgressLog(StreamingQueryListener):
+    """Logs one line for each micro-batch, as a warning if late input was dropped."""
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        log.info("stream %s started", event.id)
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        batch = event.progress
+        late = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+        figures = f"{batch.numInputRows} rows in {batch.batchDuration} ms, {late} dropped as late after combining"
+        log.log(logging.WARNING if late else logging.INFO, "stream %s, batch %d: %s", batch.id, batch.batchId, figures)
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        log.info("stream %s ended", event.id)
+
+
 def _start(flow: Flow, progress: str, every: str | None) -> StreamingQuery:
     spark = flow.spark
     settings = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
     if is_single_process(spark):
         # Every partition commits a state store per batch, so more of them than threads only costs time.
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     with session_settings(spark, {**settings, **flow.settings}):

@@ -5,6 +5,7 @@ from playtally import schemas
 from playtally.jobs import one_user, service
 from playtally.operators.lookup import look_up
 from playtally.operators.requests import play_time_requests
+from playtally.sources.cache_table import CacheTable
 from tests.support import DAY_1, DAY_2, bag, daily_row, frame, on, request
 
 STORED = [daily_row(10), daily_row(0, game="g2")]
@@ -78,9 +79,9 @@ def test_warming_loads_one_day_and_gives_a_shared_key_to_the_first_user(spark, a
     table = at.add("daily_play_time", [daily_row(1, "a:b", "c"), daily_row(2, "a", "b:c"), daily_row(3, day=DAY_2)])
     local_evening = on(DAY_1, "19:00").replace(tzinfo=timezone(timedelta(hours=7)))
 
-    cache = service.warm_cache(spark, table, at("cache"), DAY_1, local_evening)
+    service.warm_cache(spark, table, at("cache"), DAY_1, local_evening)
 
-    assert bag(cache.read()) == bag([service_entry(2, on(DAY_2, "12:00"), "a", "b:c")])
+    assert bag(CacheTable(spark, at("cache")).read()) == bag([service_entry(2, on(DAY_2, "12:00"), "a", "b:c")])
 
 
 def test_eviction_keeps_only_entries_that_expire_later(spark, at):

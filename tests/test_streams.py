@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.plans import plain_sql
+from playtally.sources.topic import read_topic
 from playtally.streaming import checks, events, updates
 from playtally.streaming.runtime import run_flows
 from tests.awkward_tables import awkward_tables
@@ -96,3 +97,11 @@ def test_live_counts_follow_an_event_into_the_windows_of_the_neighbouring_hour(s
     assert bag(spark.read.parquet(at("output")).select("window_start", "players")) == bag(
         [(on(DAY_1, start), count) for start, count in players.items()]
     )
+
+
+def test_the_publisher_sends_each_file_once(spark, at):
+    for user in ("u1", None, "u2"):
+        feed = at.add("play_events", [event(on(DAY_1), user)])
+        run_flows(events.publish_events(spark, feed, at("topic")), at("progress"))
+
+    assert bag(read_topic(spark, at("topic")).select("record_key")) == bag([("u1",), ("u2",)])
