@@ -15,7 +15,7 @@ import typing
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.text import json_object
 from playtally.jobs import daily_table, deployment, ingest, learning, one_user, service
@@ -24,7 +24,7 @@ from playtally.plans.catalog import run_query
 from playtally.rules import DEFAULT_LIMITS, Limits
 from playtally.session import build_session
 from playtally.streaming import checks, events, processors, replay, updates
-from playtally.streaming.runtime import ProgressLog, run_flows
+from playtally.streaming.runtime import ProgressLog, request_stop, run_flows
 
 BATCH_JOBS = {
     "publish": ingest.publish,
@@ -52,6 +52,7 @@ BATCH_JOBS = {
     "segment-players": learning.segment_players,
     "summarize-players": learning.summarize_players,
     "query": run_query,
+    "stop": request_stop,
 }
 STREAMS = {
     "final-processor": processors.final_processor,
@@ -119,9 +120,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=_READERS.get(kind, str), help=_HELP.get(parameter.name), **presence)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="playtally", description=__doc__)
+def _build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="playtally", description="Count play time and check daily limits.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in (BATCH_JOBS | STREAMS | QUESTIONS).items():
         description = inspect.getdoc(job).replace("``", "")
@@ -148,19 +148,34 @@ def _print_rows(rows: DataFrame) -> None:
         print(line)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    options = build_parser().parse_args(arguments)
+def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+    """The command and its options. Exits with a usage message if they are wrong."""
+    parser = _build_parser()
+    options = parser.parse_args(arguments)
     if "game_limit" in options:
-        options.limits = Limits(options.game_limit, options.daily_limit)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("playtally").setLevel(logging.INFO)
+        try:
+            options.limits = Limits(options.game_limit, options.daily_limit)
+        except ValueError as error:
+            parser.error(str(error))
+    return options
 
-    spark = build_session(f"playtally {options.command}", dict(options.conf))
+
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a parsed command in a session."""
     values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
     result = options.job(spark, **values)
     if options.command in STREAMS:
-        spark.streams.addListener(ProgressLog())
         run_flows(result, options.progress, options.every, _stop_on_signal() if options.every else None)
     elif options.command in QUESTIONS:
         _print_rows(result)
+
+
+def main() -> None:
+    """Run the command of this process in a session of its own."""
+    options = parse()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("playtally").setLevel(logging.INFO)
+    with build_session(f"playtally {options.command}", dict(options.conf)) as spark:
+        if options.command in STREAMS:
+            spark.streams.addListener(ProgressLog())
+        run(spark, options)

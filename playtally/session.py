@@ -5,10 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Jobs open no web page unless asked to, and do not record a Python stack trace for every column they build.
+SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for one job. Master, memory and partition counts come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """A session for one job. Master, memory and partition counts come from spark-submit or from ``settings``."""
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -4,6 +4,7 @@ import logging
 import posixpath
 import threading
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQue
 
 from playtally.functions.clock import to_instant
 from playtally.session import is_single_process, session_settings, shuffle_partitions
+from playtally.sources.files import Location
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,8 @@ WAIT_FOR_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 SINGLE_STATEFUL_STEP = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 _POLL_SECONDS = 0.05
+_STOP_CHECK_SECONDS = 2
+_STOP_REQUESTS = "stop_requests"
 
 
 @dataclass(frozen=True)
@@ -115,18 +119,28 @@ def _stop_after_batch(query: StreamingQuery) -> None:
     query.stop()
 
 
+def request_stop(spark: SparkSession, progress: str) -> None:
+    """Ask the stream that is running on this saved progress to stop, wherever it runs."""
+    (Location(spark, progress) / _STOP_REQUESTS / uuid.uuid4().hex).touch()
+
+
 def run_flows(
     flows: Sequence[Flow], progress: str, every: str | None = None, stop: threading.Event | None = None
 ) -> None:
     """Run flows side by side from the progress saved under ``progress``.
 
     By default they take everything that has arrived as one micro-batch and end. With ``every``, such as
-    ``"1 minute"``, they run until ``stop`` is set. If one fails, all are stopped and its error is raised.
+    ``"1 minute"``, they run until ``stop`` is set or ``request_stop`` is called. If one fails, all are stopped
+    and its error is raised.
     """
+    stop = stop or threading.Event()
+    stop_requests = Location(flows[0].spark, progress) / _STOP_REQUESTS
+    earlier_requests = stop_requests.names()
     with ExitStack() as stack:
         running = []
         for flow in flows:
             running.append(_start(flow, progress, every))
             stack.callback(_stop_after_batch, running[-1])
-        while running and not (stop and stop.is_set()):
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        while running := [query for query in running if not query.awaitTermination(_POLL_SECONDS)]:
+            if every and (stop.wait(_STOP_CHECK_SECONDS) or stop_requests.names() != earlier_requests):
+                break

@@ -8,30 +8,40 @@ from playtally.sources.daily_store import read_daily_table
 from playtally.sources.database import embedded_database
 from tests.support import DAY_1, bag, daily_row, event, on
 
-pytestmark = pytest.mark.usefixtures("spark")
 
+@pytest.fixture
+def run(spark):
+    def run_command(command, **options):
+        flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        cli.run(spark, cli.parse([command, *flags]))
 
-def run(command, **options):
-    cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    return run_command
 
 
 @pytest.mark.parametrize("command", cli.BATCH_JOBS | cli.STREAMS | cli.QUESTIONS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stopped:
-        cli.main([command, "--help"])
+        cli.parse([command, "--help"])
 
     assert stopped.value.code == 0
     assert f"usage: playtally {command}" in capsys.readouterr().out
 
 
-def test_a_stream_does_not_start_without_a_place_for_its_progress(capsys):
+def test_a_stream_does_not_start_without_a_place_for_its_progress(run, capsys):
     with pytest.raises(SystemExit):
         run("final-processor", topic="topic", table="table")
 
     assert "--progress" in capsys.readouterr().err
 
 
-def test_published_events_reach_the_answers(at, capsys):
+def test_an_impossible_limit_is_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit):
+        run("export-block-list", table="table", output="output", daily_limit=0)
+
+    assert "at least one minute" in capsys.readouterr().err
+
+
+def test_published_events_reach_the_answers(run, at, capsys):
     events = at.add("play_events", [event(on(DAY_1) + timedelta(minutes=minute)) for minute in [*range(45), 2_000]])
     question = {"table": at("daily"), "user_id": "u1", "game_id": "g1", "day": DAY_1}
 
@@ -48,7 +58,7 @@ def test_published_events_reach_the_answers(at, capsys):
     ]
 
 
-def test_database_options_come_from_a_file(spark, at):
+def test_database_options_come_from_a_file(spark, run, at):
     url = embedded_database(spark)
     (at.folder / "options.json").write_text('{"dbtable": "minutes", "numPartitions": 2}')
 
@@ -57,7 +67,7 @@ def test_database_options_come_from_a_file(spark, at):
     assert bag(read_daily_table(spark, url, options={"dbtable": "minutes"})) == bag([daily_row(5)])
 
 
-def test_a_query_is_run_by_name(spark, data_dirs, at):
+def test_a_query_is_run_by_name(spark, run, data_dirs, at):
     run("query", name="limit_what_if", data_dir=data_dirs["awkward"], output=at("rows"))
 
     assert spark.read.parquet(at("rows")).count() == 16

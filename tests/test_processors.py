@@ -11,7 +11,7 @@ from playtally.sources.cache_table import CacheTable
 from playtally.sources.daily_store import open_daily_table
 from playtally.sources.topic import stream_topic
 from playtally.streaming.processors import final_processor, open_days, running_processor
-from playtally.streaming.runtime import batch_flow, run_flows
+from playtally.streaming.runtime import batch_flow, request_stop, run_flows
 from tests.support import DAY_1, DAY_2, DAY_3, bag, daily_row, on, raw_record, record
 
 
@@ -78,7 +78,7 @@ def test_a_crash_between_write_and_commit_doubles_nothing(spark, at, run):
     assert bag(spark.read.parquet(at("quarantine")).select("record_offset", "reason")) == bag([(2, "empty")])
 
 
-def test_a_processor_with_an_interval_runs_until_it_is_told_to_stop(spark, at):
+def test_a_processor_with_an_interval_runs_until_a_new_request_to_stop(spark, at):
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
         while not (at.folder / "progress" / "running_counts" / "commits" / str(number)).exists():
@@ -86,15 +86,15 @@ def test_a_processor_with_an_interval_runs_until_it_is_told_to_stop(spark, at):
             time.sleep(0.1)
 
     flows = running_processor(spark, at.add("topic_records", [record(1, on(DAY_1, "10:00"))]), at("daily"))
-    stop = threading.Event()
+    request_stop(spark, at("progress"))
     with ThreadPoolExecutor(max_workers=1) as pool:
-        job = pool.submit(run_flows, flows, at("progress"), "200 milliseconds", stop)
+        job = pool.submit(run_flows, flows, at("progress"), "200 milliseconds")
         try:
             wait_for_batch(0)
             at.add("topic_records", [record(2, on(DAY_1, "10:01"))])
             wait_for_batch(1)
         finally:
-            stop.set()
+            request_stop(spark, at("progress"))
         job.result()
 
     assert not spark.streams.active
