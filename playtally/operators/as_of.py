@@ -1,58 +1,33 @@
 """Reading a user's counts as they stood at the moment of each request."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.clock import slot_number
+from playtally.operators.hot_keys import salted
 from playtally.schemas import DAILY_KEY, USER_DAY
 
-SLOT = timedelta(minutes=15)
-_SCOPES = {"game": DAILY_KEY, "total": USER_DAY}
 
-
-def sums_at_request_time(
-    checks: DataFrame, changes: DataFrame, measures: Sequence[str], slot: timedelta = SLOT
-) -> DataFrame:
+def sums_at_request_time(checks: DataFrame, changes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add to each check the sums of its user's changes on its date up to and including ``requested_at``.
 
     ``changes`` has the daily key, a time ``at`` and the measures. Each measure gives two columns:
     ``game_<measure>`` for the requested game and ``total_<measure>`` for all games.
 
-    Joining checks to changes would be quadratic in a shared account, and one running sum per user and day
-    would sort that account's day in one task. So the running sum covers one time slot only, and what came
-    before the slot is added from a second, small running sum over slot totals.
+    Joining checks to changes would be quadratic in a shared account, so both go on one timeline under a running
+    sum. The clock bounds a day's changes but not its checks, so a day with very many is cut into several timelines.
     """
     asked = checks.withColumns({"play_date": F.col("as_of_date"), "at": F.col("requested_at")})
-    timeline = (
-        changes.select(*DAILY_KEY, "at", *measures)
-        .unionByName(asked, allowMissingColumns=True)
-        .withColumn("slot", slot_number("at", slot))
-    )
-    sums = {f"{scope}_{measure}": (measure, key) for scope, key in _SCOPES.items() for measure in measures}
-
-    def within_slot(measure: str, key: list[str]) -> Column:
-        return F.sum(measure).over(Window.partitionBy(*key, "slot").orderBy("at"))
-
-    def before_slot(measure: str, key: list[str]) -> Column:
-        earlier = Window.partitionBy(*key).orderBy("slot").rangeBetween(Window.unboundedPreceding, -1)
-        return F.sum(measure).over(earlier)
-
-    recent = (
-        timeline.repartition(*USER_DAY, "slot")
-        .withColumns({name: within_slot(*how) for name, how in sums.items()})
+    asked, changed = salted(asked, changes.select(*DAILY_KEY, "at", *measures), USER_DAY)
+    sums = [
+        F.zeroifnull(F.sum(measure).over(Window.partitionBy(*key, "salt").orderBy("at"))).alias(f"{scope}_{measure}")
+        for scope, key in {"game": DAILY_KEY, "total": USER_DAY}.items()
+        for measure in measures
+    ]
+    return (
+        changed.unionByName(asked, allowMissingColumns=True)
+        .repartition(*USER_DAY, "salt")
+        .select(*checks.columns, *sums)
         .where(F.col("request_id").isNotNull())
     )
-    carried = (
-        timeline.groupBy(*DAILY_KEY, "slot")
-        .agg(F.count("request_id").alias("checks"), *(F.sum(measure).alias(measure) for measure in measures))
-        .repartition(*USER_DAY)
-        .withColumns({f"carried_{name}": before_slot(*how) for name, how in sums.items()})
-        .where("checks > 0")
-        .drop("checks", *measures)
-    )
-    return recent.join(carried, [*DAILY_KEY, "slot"]).select(
-        *checks.columns, *((F.zeroifnull(name) + F.zeroifnull(f"carried_{name}")).alias(name) for name in sums)
-    )

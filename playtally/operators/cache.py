@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.functions.keys import cache_key
 from playtally.functions.text import json_object, strict_json, with_parsed
-from playtally.operators.joins import lookup_join
+from playtally.operators.hot_keys import lookup_join
 from playtally.operators.merge import latest_per_key
 from playtally.rules import CACHE_TTL_SECONDS, PROCESSOR_KEY_PREFIX, SERVICE_KEY_PREFIX
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import lookup_join
+from playtally.operators.hot_keys import lookup_join
 from playtally.sources.scratch import materialize
 
 LINKS_PER_TASK = 500_000

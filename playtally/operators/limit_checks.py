@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.operators.as_of import sums_at_request_time
-from playtally.operators.joins import lookup_join
+from playtally.operators.hot_keys import lookup_join
 from playtally.operators.minutes import minute_beginnings, with_play_date
 from playtally.operators.updates import count_changes
 from playtally.rules import DEFAULT_LIMITS, Limits

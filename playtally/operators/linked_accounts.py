@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import masks
 from playtally.operators.components import connected_components
-from playtally.operators.joins import lookup_join
+from playtally.operators.hot_keys import lookup_join
 from playtally.operators.minutes import day_masks, with_play_date
 from playtally.rules import DEFAULT_LIMITS, Limits
 from playtally.schemas import DAILY_KEY

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.cache import with_cached_minutes
-from playtally.operators.joins import lookup_join
+from playtally.operators.hot_keys import lookup_join
 
 _ASKED = ["user_id", "game_id", "as_of_date"]
 

@@ -7,12 +7,14 @@ per date. Rows never pass through the submitting process, and a write that faile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.session import is_single_process
+from playtally.sources.scratch import new_folder, shared_root
 from playtally.sources.sql_dialects import COLUMNS, LABELS, VALUES, dialect_for, quoted
 
 INTEGER_RANGE = (-(2**31), 2**31 - 1)
@@ -20,12 +22,13 @@ DEFAULT_OPTIONS = {"dbtable": "daily_play_time", "numPartitions": "16", "batchsi
 
 
 def embedded_database(spark: SparkSession) -> str:
-    """The URL of a new in-memory Derby database, for trials. Only this session's own JVM can see it."""
-    if not is_single_process(spark):
-        raise RuntimeError("executors cannot reach an embedded database; give the JDBC URL of a database server")
+    """The URL of a new Derby database in scratch space, for trials. Only this session's own JVM can see it."""
+    if not is_single_process(spark) or urlsplit(shared_root(spark)).scheme not in ("", "file"):
+        raise RuntimeError("an embedded database needs one process and local files; give the JDBC URL of a server")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:playtally_{uuid.uuid4().hex};create=true"
+    folder = new_folder(spark, "database") / "derby"
+    return f"jdbc:derby:{urlsplit(folder.path).path};create=true"
 
 
 class DatabaseTable:

@@ -1,6 +1,7 @@
 """The statements that keep the daily table in each supported database."""
 
 import datetime
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
 KEY = ["play_date", "user_id", "game_id"]
@@ -22,7 +23,7 @@ def _staged(name: str) -> str:
     return f'CAST(s."{name}" AS TIMESTAMP)' if name in LABELS else f's."{name}"'
 
 
-class Dialect:
+class Dialect(ABC):
     """Statements that the databases have in common."""
 
     id_type: str
@@ -50,9 +51,9 @@ class Dialect:
         columns = (f'CAST("{name}" AS VARCHAR(32)) AS "{name}"' if name in LABELS else quoted(name) for name in COLUMNS)
         return f"(SELECT {', '.join(columns)} FROM {table}) r"
 
+    @abstractmethod
     def merge(self, table: str, staging: str, dates: Sequence[str], update: Sequence[str]) -> Iterator[str]:
-        """Statements that merge staged rows in. A retried task may have staged a row twice."""
-        raise NotImplementedError
+        """Statements that merge staged rows in, in key order. A retried task may have staged a row twice."""
 
 
 class PostgreSql(Dialect):
@@ -71,7 +72,7 @@ class PostgreSql(Dialect):
             yield (
                 f"INSERT INTO {table} ({_listed(COLUMNS)}) "
                 f"SELECT DISTINCT {', '.join(map(_staged, COLUMNS))} FROM {staging} s WHERE {self.on_date(date)} "
-                f"ON CONFLICT ({_listed(KEY)}) {action}"
+                f"ORDER BY {_listed(KEY)} ON CONFLICT ({_listed(KEY)}) {action}"
             )
 
 
@@ -105,7 +106,7 @@ class Derby(Dialect):
             yield f"MERGE INTO {table} t USING SESSION.once s ON {same_key} WHEN MATCHED THEN UPDATE SET {assignments}"
         yield (
             f"INSERT INTO {table} SELECT DISTINCT {', '.join([*map(_staged, COLUMNS), *lengths.values()])} "
-            f"FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
+            f"FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key}) ORDER BY {_listed(KEY)}"
         )
 
 

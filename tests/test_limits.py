@@ -1,17 +1,15 @@
 from collections import Counter
-from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from playtally import Limits, schemas
 from playtally.jobs import one_user, service
-from playtally.operators.as_of import sums_at_request_time
 from playtally.operators.limit_checks import answer_from_table, answer_from_updates
 from playtally.operators.limit_effects import allowed_and_excess
-from playtally.operators.minutes import minute_beginnings
 from playtally.operators.requests import limit_checks
 from playtally.plans import inputs, plain_sql
+from playtally.plans.service import restriction_at_request_time
+from playtally.session import session_settings
 from tests.awkward_tables import awkward_tables
 from tests.support import DAY_1, DAY_2, bag, daily_row, frame, on, request, run_sql, update
 
@@ -86,17 +84,12 @@ def test_an_update_that_was_overtaken_never_comes_into_force(spark):
     assert bag(answers.select("request_id", "current_game_time")) == bag([(0, 0), (1, 10), (2, 60), (3, 60)])
 
 
-@pytest.mark.parametrize("slot", [timedelta(seconds=1), timedelta(days=400)])
-def test_sums_at_request_time_do_not_depend_on_the_slot(spark, data_dirs, slot):
-    folder = data_dirs["awkward"]
-    changes = minute_beginnings(inputs.played(spark, folder)).withColumns({"at": F.col("began_at"), "used": F.lit(1)})
+@pytest.mark.parametrize("tasks", [1, 300])
+def test_answers_at_request_time_do_not_depend_on_the_salting(spark, data_dirs, tasks):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        answers = bag(restriction_at_request_time(spark, data_dirs["awkward"]))
 
-    sums = sums_at_request_time(inputs.limit_checks(spark, folder), changes, ["used"], slot)
-
-    expected = run_sql(folder, plain_sql.statement("restriction_at_request_time"))
-    assert bag(sums.select("request_id", "game_used", "total_used")) == bag(
-        expected.select(["request_id", "current_game_time", "total_play_time"])
-    )
+    assert answers == bag(run_sql(data_dirs["awkward"], plain_sql.statement("restriction_at_request_time")))
 
 
 @pytest.mark.parametrize("limits", [Limits(), Limits(10, 25), Limits(30, 20)])

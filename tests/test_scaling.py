@@ -47,8 +47,9 @@ def largest_share(rows):
         lookup.look_up,
         lookup.responses,
         lambda asked, daily: cache.with_cached_minutes(asked, cache.warm_entries(daily, F.localtimestamp())),
+        lambda asked, daily: limit_checks.answer_from_events(asked, daily.withColumn("event_time", daily.window_start)),
     ],
-    ids=["limit checks", "play time", "responses", "cache"],
+    ids=["limit checks", "play time", "responses", "cache", "at request time"],
 )
 def test_the_requests_of_a_shared_account_are_spread_over_tasks(cluster, operator):
     asked = with_one_hot_key(
