@@ -12,7 +12,7 @@ from playtally.operators.events import complete_events, incomplete_events
 from playtally.session import persisted
 from playtally.sources import layouts
 from playtally.sources.keyed_table import KeyedTable
-from playtally.sources.parquet import read_parquet, replace_partitions, spread_if_small
+from playtally.sources.parquet import read_parquet, replace_partitions
 from playtally.sources.topic import read_topic, write_topic
 
 log = logging.getLogger(__name__)
@@ -20,8 +20,7 @@ log = logging.getLogger(__name__)
 
 def publish(spark: SparkSession, events: str, topic: str) -> int:
     """Publish files of play events to the topic, keyed by user."""
-    rows = read_parquet(spark, events, schemas.PLAY_EVENTS)
-    return publish_rows(spread_if_small(rows, events, "event_time"), topic)
+    return publish_rows(read_parquet(spark, events, schemas.PLAY_EVENTS), topic)
 
 
 def publish_rows(rows: DataFrame, topic: str) -> int:

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
-from playtally.operators.minutes import daily_minutes, event_bit, with_closed_flag, with_play_date
+from playtally.operators.minutes import (
+    daily_minutes,
+    daily_rows,
+    day_masks,
+    event_bit,
+    with_closed_flag,
+    with_play_date,
+)
 from playtally.rules import CLOSING_GRACE_SECONDS
 from playtally.schemas import DAILY_KEY, RECORD_POSITION
 from playtally.sources.scratch import materialize
@@ -129,9 +136,9 @@ def running_rows_as_arrived(events: DataFrame) -> DataFrame:
 
 def recount_late_keys(events: DataFrame, grace_seconds: int = CLOSING_GRACE_SECONDS) -> DataFrame:
     """Full daily rows, late events included, for just the keys that have a late event."""
-    late = with_late_flags(events, {"event_time": {"is_late": grace_seconds}}).where("is_late")
-    keys = materialize(with_play_date(late).select(DAILY_KEY).distinct(), "late-keys")
-    return daily_minutes(with_play_date(events).join(keys, DAILY_KEY, "left_semi"))
+    flagged = with_play_date(with_late_flags(events, {"event_time": {"is_late": grace_seconds}}))
+    days = day_masks(flagged, DAILY_KEY, F.bool_or("is_late").alias("is_affected"))
+    return daily_rows(days.where("is_affected").drop("is_affected"))
 
 
 def time_basis_differences(events: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def _by_request_date(daily: DataFrame) -> DataFrame:
 
 
 def _answer(requests: DataFrame, daily: DataFrame) -> DataFrame:
-    """Answer requests that already carry their ``cached_minutes``."""
+    """Answer requests that already carry their ``cached_minutes``, in one pass over them."""
     rows = _by_request_date(daily)
     match_kind = (
         F.when(F.col("game_id").isNull(), "all")
@@ -26,14 +26,18 @@ def _answer(requests: DataFrame, daily: DataFrame) -> DataFrame:
         .when(F.col("distinct_minutes").isNotNull(), "exact")
         .otherwise("fallback_all")
     )
-    matched = (
-        lookup_join(requests, rows, _ASKED)
-        .withColumns({"match_kind": match_kind, "distinct_minutes": F.coalesce("cached_minutes", "distinct_minutes")})
-        .drop("cached_minutes")
+    found = F.coalesce("cached_minutes", "distinct_minutes")
+    matched = lookup_join(requests, rows, _ASKED).withColumns({"match_kind": match_kind, "wants_all": found.isNull()})
+
+    # Joining on the flag as well lets the answered requests pass without meeting their user's other games.
+    all_games = rows.withColumnsRenamed({"game_id": "listed_game", "distinct_minutes": "listed_minutes"})
+    return (
+        lookup_join(matched, all_games.withColumn("wants_all", F.lit(True)), ["user_id", "as_of_date", "wants_all"])
+        .withColumn("game_id", F.coalesce("listed_game", "game_id"))
+        .withColumn("distinct_minutes", F.coalesce("listed_minutes", found))
+        .where(F.col("distinct_minutes").isNotNull())
+        .drop("cached_minutes", "wants_all", "listed_game", "listed_minutes")
     )
-    is_answered = F.col("distinct_minutes").isNotNull()
-    unanswered = matched.where(~is_answered).drop("game_id", "distinct_minutes")
-    return matched.where(is_answered).unionByName(lookup_join(unanswered, rows, ["user_id", "as_of_date"], "inner"))
 
 
 def look_up(requests: DataFrame, daily: DataFrame, cache: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from playtally import schemas
 from playtally.session import session_settings
 from playtally.sources.files import Location
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Opening a file per partition takes time even for few rows, so small writes are not merged into one task.
 _PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
@@ -33,17 +32,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path).select(column_names(schema))
 
 
-def spread_if_small(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Deal the rows read from ``path`` out by a column, if its files are too small to give every core a task.
-
-    This pays before work that costs far more than reading, such as JSON. Large inputs are not shuffled.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Location(spark, path).is_smaller_than(cores * _SMALLEST_SPLIT_BYTES)
-    return rows.repartition(cores, column) if is_small else rows
-
-
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps one of the input tables."""
     return posixpath.join(data_dir, f"{table}.parquet")

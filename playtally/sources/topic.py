@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.functions.clock import MILLISECOND, cut_to, from_instant
 from playtally.sources.files import Location
-from playtally.sources.parquet import read_parquet, spread_if_small, stream_parquet
+from playtally.sources.parquet import read_parquet, stream_parquet
 
 # Consumers start at the oldest record, and cut the topic's few partitions into as many tasks as they need.
 CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
 # Producers wait for all replicas, compress and retry.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.compression.type": "snappy", "kafka.retries": "3"}
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def is_kafka(location: str) -> bool:
     return location.startswith("kafka://")
@@ -64,18 +66,29 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
 
 
+def _spread_if_small(records: DataFrame, path: str) -> DataFrame:
+    """Deal records out if their files are too small to give every core a task. Large topics are not shuffled.
+
+    Decoding a record costs ten times as much as reading it, so idle cores cost more than this shuffle.
+    """
+    spark = records.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = Location(spark, path).is_smaller_than(cores * _SMALLEST_SPLIT_BYTES)
+    return records.repartition(cores, "record_offset") if is_small else records
+
+
 def read_topic(spark: SparkSession, location: str) -> DataFrame:
     """All records that the topic holds now."""
     if is_kafka(location):
         return from_kafka(spark.read.format("kafka").options(**consumer_options(location)).load())
-    return spread_if_small(read_parquet(spark, location, schemas.TOPIC_RECORDS), location, "record_offset")
+    return _spread_if_small(read_parquet(spark, location, schemas.TOPIC_RECORDS), location)
 
 
 def stream_topic(spark: SparkSession, location: str) -> DataFrame:
     """The topic as a stream, from its earliest record or from a query's saved progress."""
     if is_kafka(location):
         return from_kafka(spark.readStream.format("kafka").options(**consumer_options(location)).load())
-    return spread_if_small(stream_parquet(spark, location, schemas.TOPIC_RECORDS), location, "record_offset")
+    return _spread_if_small(stream_parquet(spark, location, schemas.TOPIC_RECORDS), location)
 
 
 def write_topic(records: DataFrame, location: str) -> None:

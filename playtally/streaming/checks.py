@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.functions import clock
 from playtally.operators.events import complete_events
+from playtally.operators.hot_keys import lookup_join
 from playtally.operators.limit_checks import DENIAL_COUNTS, answer_from_updates, hourly_denials
 from playtally.operators.requests import is_limit_check
 from playtally.operators.updates import last_update_per_moment
@@ -48,7 +49,7 @@ def answer_checks(
 
     def overtaken_checks(fresh: DataFrame) -> DataFrame:
         since = fresh.groupBy("user_id", F.col("play_date").alias("as_of_date")).agg(F.min("emitted_at").alias("since"))
-        stored = answers.read(dates_in(fresh)).join(since, ["user_id", "as_of_date"])
+        stored = lookup_join(answers.read(dates_in(fresh)), since, ["user_id", "as_of_date"], "inner")
         return stored.where("requested_at >= since").select(_CHECK_COLUMNS)
 
     def write(batch: DataFrame, _: int) -> None:

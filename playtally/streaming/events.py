@@ -66,14 +66,19 @@ def raise_limit_alerts(
     return [batch_flow("limit_alerts", _stream_events(spark, events), write)]
 
 
-def _hour_number(date: Column | str, hour: Column) -> Column:
-    return F.unix_date(date) * 24 + hour
+def _hour_number(date: str = "play_date", hour: str = "hour") -> str:
+    return f"unix_date({date}) * 24 + {hour}"
+
+
+def _is_among(hour_number: str, hours: set[int]) -> Column:
+    # As SQL text, a long backlog's hours reach Spark in one call instead of one each.
+    return F.expr(f"{hour_number} IN ({', '.join(map(str, hours))})")
 
 
 def _overlaps(hours: set[int]) -> Column:
     """Whether a window has a minute in one of the numbered hours."""
-    first, last = F.col("window_start"), clock.shift("window_end", -clock.MINUTE)
-    starts_in, ends_in = (_hour_number(clock.date_of(time), F.hour(time)).isin(hours) for time in (first, last))
+    first_and_last = ("window_start", "window_end - INTERVAL 1 MINUTE")
+    starts_in, ends_in = (_is_among(_hour_number(f"date({time})", f"hour({time})"), hours) for time in first_and_last)
     return starts_in | ends_in
 
 
@@ -81,14 +86,15 @@ def count_live_players(spark: SparkSession, events: str, output: str, state: str
     """Keep exact player counts per game and sliding window, recounting the hours that new events fall in."""
     counts = KeyedTable(spark, output, layouts.LIVE_PLAYERS)
     seen = KeyedTable(spark, state, layouts.ACTIVE_HOURS_LOG)
-    hour_number = _hour_number("play_date", F.col("hour"))
 
     def write(batch: DataFrame, _: int) -> None:
         with persisted(active_hours(batch)) as fresh:
-            touched = {row[0] for row in fresh.select(hour_number).distinct().collect()}
+            touched = {row[0] for row in fresh.selectExpr(_hour_number()).distinct().collect()}
+            if not touched:
+                return
             needed = {hour + step for hour in touched for step in (-1, 0, 1)}
             dates = {(datetime.date(1970, 1, 1) + hour // 24 * clock.DAY).isoformat() for hour in needed}
-            earlier = seen.read(dates).where(hour_number.isin(needed))
+            earlier = seen.read(dates).where(_is_among(_hour_number(), needed))
             windows = sliding_players(fresh.unionByName(earlier)).where(_overlaps(touched))
             counts.upsert(windows.withColumn("window_date", clock.date_of("window_start")))
             seen.append(fresh)

@@ -27,6 +27,8 @@ from playtally.streaming import runtime
 from playtally.streaming.runtime import Flow, batch_flow, with_watermark
 
 _FINAL_COUNTS = "final_counts"
+# Room for 16,384 state partitions with 67 million changed counts each, and for 8 million batches.
+_PARTITION_BITS, _RANK_BITS = 14, 26
 
 
 def windowed_masks(events: DataFrame, time: str, grace_seconds: int) -> DataFrame:
@@ -66,29 +68,44 @@ def final_processor(
     return [counting, *quarantine_flows(records, quarantine)]
 
 
+def _with_update_id(counts: DataFrame, batch_id: int) -> DataFrame:
+    """Number a batch's counts above those of all earlier batches, and alike if the batch is replayed.
+
+    From the top, an id holds the batch, the state partition and the key's rank within that partition.
+    """
+    partition = F.shiftleft(F.spark_partition_id().cast("bigint"), _RANK_BITS)
+    rank = F.monotonically_increasing_id() % 2**_RANK_BITS
+    first_id = batch_id << (_PARTITION_BITS + _RANK_BITS)
+    return counts.sortWithinPartitions(DAILY_KEY).withColumn("update_id", first_id + partition + rank)
+
+
 def running_processor(
     spark: SparkSession,
     topic: str,
     table: str,
     cache: str | None = None,
     quarantine: str | None = None,
+    updates: str | None = None,
     database_options: Mapping[str, str] | None = None,
 ) -> list[Flow]:
     """Count minutes by record time and write every changed count to the table and the cache.
 
     There is no grace: once a record of a later day has been processed, those of earlier days are dropped.
+    With ``updates``, the counts are also appended to a log in that folder, which other streams can follow.
     """
     records = stream_topic(spark, topic)
     daily = open_daily_table(spark, table, database_options)
     counts = daily_rows(windowed_masks(decode_events(records), "record_time", grace_seconds=0), label_hours=0)
     # In a stream this is the time of the micro-batch, which a replay repeats.
-    stamped = counts.withColumn("written_at", clock.from_instant(F.current_timestamp()))
+    stamped = counts.withColumn("emitted_at", clock.from_instant(F.current_timestamp()))
 
-    def write(batch: DataFrame, _: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
             daily.upsert(batch, update=["distinct_minutes"])
             if cache is not None:
-                open_cache(spark, cache).put(one_per_cache_key(with_processor_entry(batch, "written_at")))
+                open_cache(spark, cache).put(one_per_cache_key(with_processor_entry(batch, "emitted_at")))
+            if updates is not None:
+                _with_update_id(batch, batch_id).write.mode("append").parquet(updates)
 
     settings = runtime.SINGLE_STATEFUL_STEP | runtime.WAIT_FOR_DATA
     counting = batch_flow("running_counts", stamped, write, "update", settings)

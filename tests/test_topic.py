@@ -62,6 +62,15 @@ def test_publishing_reports_keyless_events_and_appends_after_earlier_records(spa
     assert len(set(offsets())) == 4
 
 
+def test_a_stand_in_topic_keeps_the_order_of_the_published_file(spark, at):
+    users = [f"u{minute}" for minute in range(60)]
+    events = at.add("play_events", [event(on(DAY_1, f"10:{minute:02}"), user) for minute, user in enumerate(users)])
+
+    ingest.publish(spark, events, at("topic"))
+
+    assert [row.record_key for row in topic.read_topic(spark, at("topic")).orderBy("record_offset").collect()] == users
+
+
 def test_decoding_and_quarantining_again_add_only_new_records(spark, at):
     first = [record(1, on(DAY_1)), raw_record(2, "")]
     for delivery in (first * 2, [*first, record(3, on(DAY_1)), raw_record(4, "")]):
