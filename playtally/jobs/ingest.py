@@ -12,7 +12,7 @@ from playtally.operators.events import complete_events, incomplete_events
 from playtally.session import persisted
 from playtally.sources import layouts
 from playtally.sources.keyed_table import KeyedTable
-from playtally.sources.parquet import read_parquet, replace_partitions
+from playtally.sources.parquet import append_missing, read_parquet
 from playtally.sources.topic import read_topic, write_topic
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def quarantine_topic(spark: SparkSession, topic: str, quarantine: str) -> KeyedT
 def backfill(spark: SparkSession, events: str, table: str, quarantine: str) -> KeyedTable:
     """Build the daily table from files of play events, marking the days that are closed."""
     rows = read_parquet(spark, events, schemas.PLAY_EVENTS)
-    replace_partitions(incomplete_events(rows).hint("rebalance", "reason"), quarantine, "reason")
+    append_missing(incomplete_events(rows), quarantine)
     daily = KeyedTable(spark, table, layouts.BACKFILLED_DAILY)
     with persisted(minutes.daily_minutes_and_last_event(complete_events(rows))) as counts:
         daily.upsert(minutes.with_closed_flag(counts, seen=counts))

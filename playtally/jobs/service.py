@@ -114,7 +114,7 @@ def export_block_list(
     limits: Limits = DEFAULT_LIMITS,
     database_options: Mapping[str, str] | None = None,
 ) -> KeyedTable:
-    """Write each day's blocked users, so that game servers need not ask about every one."""
+    """Write each day's blocked users to a new folder, so that game servers need not ask about every one."""
     blocked = KeyedTable(spark, output, layouts.BLOCK_LIST)
-    blocked.replace_all(block_list(read_daily_table(spark, table, options=database_options), limits))
+    blocked.create(block_list(read_daily_table(spark, table, options=database_options), limits))
     return blocked

@@ -18,12 +18,16 @@ def _is_database(location: str) -> bool:
 
 
 def open_daily_table(
-    spark: SparkSession, location: str, options: Mapping[str, str] | None = None
+    spark: SparkSession, location: str, options: Mapping[str, str] | None = None, quarantine: str | None = None
 ) -> KeyedTable | DatabaseTable:
-    """The daily table for writing. A database table is created if it is absent."""
+    """The daily table for writing. A database table is created if it is absent.
+
+    With ``quarantine``, rows that a database cannot hold go to the folder ``_refused_rows`` in it.
+    """
     if not _is_database(location):
         return KeyedTable(spark, location, layouts.DAILY)
-    table = DatabaseTable(spark, location, options=options)
+    refused = KeyedTable(spark, f"{quarantine}/_refused_rows", layouts.DAILY) if quarantine else None
+    table = DatabaseTable(spark, location, options, refused)
     table.create()
     return table
 

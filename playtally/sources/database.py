@@ -13,7 +13,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.session import is_single_process
+from playtally.session import is_single_process, persisted
+from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.scratch import new_folder, shared_root
 from playtally.sources.sql_dialects import COLUMNS, LABELS, VALUES, dialect_for, quoted
 
@@ -35,14 +36,18 @@ class DatabaseTable:
     """The daily table under its primary key. ``options`` are Spark JDBC options, such as user and password.
 
     Among them, ``dbtable`` names the table and ``numPartitions`` caps the connections that a write opens.
+    A row that the columns cannot hold fails its write, unless there is a table for ``refused`` rows.
     """
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, refused: KeyedTable | None = None
+    ) -> None:
         self.spark = spark
         self.url = url
-        self.options = {**DEFAULT_OPTIONS, **(options or {})}
-        self.name = ".".join(map(quoted, self.options.pop("dbtable").split(".")))
+        self.refused = refused
         self.dialect = dialect_for(url)
+        self.options = {**DEFAULT_OPTIONS, "driver": self.dialect.jdbc_class, **(options or {})}
+        self.name = ".".join(map(quoted, self.options.pop("dbtable").split(".")))
 
     def create(self) -> None:
         """Create the table with its not-null columns and primary key, unless it exists."""
@@ -55,8 +60,12 @@ class DatabaseTable:
 
     def accepts(self) -> Column:
         """Whether a daily row fits the table's column types."""
-        ids_fit = [F.octet_length(name) <= self.dialect.longest_id_bytes for name in ("user_id", "game_id")]
-        return F.coalesce(ids_fit[0] & ids_fit[1] & F.col("distinct_minutes").between(*INTEGER_RANGE), F.lit(False))
+        fits = F.col("distinct_minutes").between(*INTEGER_RANGE)
+        for name in ("user_id", "game_id"):
+            fits &= F.octet_length(name) <= self.dialect.longest_id_bytes
+            for character in self.dialect.refused_characters:
+                fits &= ~F.col(name).contains(character)
+        return F.coalesce(fits, F.lit(False))
 
     def read(self, dates: Iterable[str] | None = None) -> DataFrame:
         """The whole table or the given dates, with one task per date."""
@@ -74,6 +83,14 @@ class DatabaseTable:
 
     def upsert(self, rows: DataFrame, update: Sequence[str] | None = None) -> None:
         """Insert new keys, and replace the ``update`` columns (by default all) of stored ones."""
+        if self.refused is None:
+            self._merge(rows, update)
+            return
+        with persisted(rows):
+            self.refused.upsert(rows.where(~self.accepts()))
+            self._merge(rows.where(self.accepts()), update)
+
+    def _merge(self, rows: DataFrame, update: Sequence[str] | None) -> None:
         staging = quoted(f"staging_{uuid.uuid4().hex}")
         with self._connection() as execute:
             execute(self.dialect.create_staging(staging))
@@ -102,7 +119,9 @@ class DatabaseTable:
         settings = java.util.Properties()
         for name, value in self.options.items():
             settings.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, settings)
+        # Only the thread's own class loader sees the jars that were given to spark-submit.
+        jdbc = java.lang.Thread.currentThread().getContextClassLoader().loadClass(self.options["driver"])
+        connection = jdbc.newInstance().connect(self.url, settings)
         try:
             yield connection.createStatement().execute
         finally:

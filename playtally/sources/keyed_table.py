@@ -68,16 +68,11 @@ class KeyedTable:
         """The whole table, or the given dates without listing the files of any other."""
         return self._read_with_kept(dates).select(self._columns)
 
-    def _read_with_kept(self, dates: Iterable[str] | None) -> DataFrame:
-        stored = set(self.dates())
-        wanted = stored if dates is None else stored.intersection(dates)
-        if not wanted:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        folders = [f"{self.path}/{self.layout.date_column}={date}" for date in sorted(wanted)]
-        with session_settings(self.spark, _LIST_WITHOUT_TASKS if is_single_process(self.spark) else {}):
-            return reader.parquet(*([self.path] if wanted == stored else folders)).select(self._schema.names)
+    def create(self, rows: DataFrame) -> None:
+        """Write a table that must not exist yet, for snapshots in which a missing row means something."""
+        if self._folder.names():
+            raise FileExistsError(f"{self.path} is in use; write to a new folder")
+        self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the key, for logs whose readers are indifferent to repeats."""
@@ -85,7 +80,7 @@ class KeyedTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. No stored file is rewritten."""
-        self._finish_interrupted_rewrites()
+        self._prepare_write()
         if not self.dates():
             self.append(rows)
             return
@@ -95,16 +90,6 @@ class KeyedTable:
                 known = with_keys_of(self.read(dates), rows, self.layout.key)
                 self.append(without_keys_of(rows, known, self.layout.key))
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make the table hold just these rows. A stored date without any is left empty."""
-        self._finish_interrupted_rewrites()
-        stored_dates = self.dates()
-        self._replace_dates(self._arranged(rows))
-        if stored_dates:
-            nothing = self.read(dates=[]).drop(self.layout.date_column)
-            for date in set(stored_dates).difference(dates_in(rows, self.layout.date_column)):
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{self.layout.date_column}={date}")
-
     def upsert(self, rows: DataFrame, update: Sequence[str] | None = None, version: str | None = None) -> None:
         """Insert new keys and change stored ones; see ``upserted`` for ``update`` and ``version``."""
         self.merge(rows, lambda stored, changes: upserted(stored, changes, self.layout.key, update, version))
@@ -114,7 +99,7 @@ class KeyedTable:
 
         Where nothing is stored on any of these dates, the rows are written as they are.
         """
-        self._finish_interrupted_rewrites()
+        self._prepare_write()
         stored_dates = set(self.dates())
         if not stored_dates:
             self._replace_dates(self._arranged(rows))
@@ -126,6 +111,23 @@ class KeyedTable:
             elif dates:
                 self._replace_dates(self._arranged(rows))
 
+    def _read_with_kept(self, dates: Iterable[str] | None) -> DataFrame:
+        stored = set(self.dates())
+        wanted = stored if dates is None else stored.intersection(dates)
+        if not wanted:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        folders = [f"{self.path}/{self.layout.date_column}={date}" for date in sorted(wanted)]
+        with session_settings(self.spark, _LIST_WITHOUT_TASKS if is_single_process(self.spark) else {}):
+            return reader.parquet(*([self.path] if wanted == stored else folders)).select(self._schema.names)
+
+    def _prepare_write(self) -> None:
+        """Refuse a folder that holds anything but this table's dates, and complete what a crashed writer left."""
+        if any(not name.startswith((f"{self.layout.date_column}=", "_", ".")) for name in self._folder.names()):
+            raise ValueError(f"{self.path} is not partitioned by {self.layout.date_column}; write to a new folder")
+        self._finish_interrupted_rewrites()
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         written = {*self._columns, *rows.columns}
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema if field.name in written])

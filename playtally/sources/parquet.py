@@ -48,6 +48,14 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_missing(rows: DataFrame, path: str) -> None:
+    """Add rows that have no key to a folder, leaving out as many copies of each as it holds already."""
+    spark = rows.sparkSession
+    if Location(spark, path).exists():
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(path))
+    rows.hint("rebalance").write.mode("append").parquet(path)
+
+
 def append_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Add rows to a folder that is partitioned by a column."""
     with session_settings(rows.sparkSession, _PARALLEL_WRITES):

@@ -26,8 +26,10 @@ def _staged(name: str) -> str:
 class Dialect(ABC):
     """Statements that the databases have in common."""
 
+    jdbc_class: str
     id_type: str
     longest_id_bytes: int
+    refused_characters = ""
     table_exists_state: str
     compares_text_exactly: bool
 
@@ -59,9 +61,11 @@ class Dialect(ABC):
 class PostgreSql(Dialect):
     """PostgreSQL and the databases built on it."""
 
+    jdbc_class = "org.postgresql.Driver"
     id_type = "TEXT"
     # Both ids must fit one entry of the key's index.
     longest_id_bytes = 1_300
+    refused_characters = "\0"
     table_exists_state = "42P07"
     compares_text_exactly = True
 
@@ -77,11 +81,12 @@ class PostgreSql(Dialect):
 
 
 class Derby(Dialect):
-    """Apache Derby, which ships with Spark.
+    """Embedded Apache Derby, which ships with Spark.
 
     It ignores trailing spaces when it compares text, so the lengths of the ids are part of the key.
     """
 
+    jdbc_class = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
     longest_id_bytes = 4_000
     id_type = f"VARCHAR({longest_id_bytes})"
     table_exists_state = "X0Y32"

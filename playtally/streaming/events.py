@@ -66,36 +66,34 @@ def raise_limit_alerts(
     return [batch_flow("limit_alerts", _stream_events(spark, events), write)]
 
 
-def _hour_number(date: str = "play_date", hour: str = "hour") -> str:
-    return f"unix_date({date}) * 24 + {hour}"
+def _hour_number(time: Column) -> Column:
+    return F.unix_date(clock.date_of(time)) * 24 + F.hour(time)
 
 
-def _is_among(hour_number: str, hours: set[int]) -> Column:
+def _in_hours(rows: DataFrame, hours: set[int], *times: Column) -> DataFrame:
+    """The rows for which one of the times lies in one of the numbered hours."""
+    numbers = {f"hour_number_{place}": _hour_number(time) for place, time in enumerate(times)}
     # As SQL text, a long backlog's hours reach Spark in one call instead of one each.
-    return F.expr(f"{hour_number} IN ({', '.join(map(str, hours))})")
-
-
-def _overlaps(hours: set[int]) -> Column:
-    """Whether a window has a minute in one of the numbered hours."""
-    first_and_last = ("window_start", "window_end - INTERVAL 1 MINUTE")
-    starts_in, ends_in = (_is_among(_hour_number(f"date({time})", f"hour({time})"), hours) for time in first_and_last)
-    return starts_in | ends_in
+    listed = ", ".join(map(str, hours))
+    return rows.withColumns(numbers).where(" OR ".join(f"{name} IN ({listed})" for name in numbers)).drop(*numbers)
 
 
 def count_live_players(spark: SparkSession, events: str, output: str, state: str) -> list[Flow]:
     """Keep exact player counts per game and sliding window, recounting the hours that new events fall in."""
     counts = KeyedTable(spark, output, layouts.LIVE_PLAYERS)
     seen = KeyedTable(spark, state, layouts.ACTIVE_HOURS_LOG)
+    hour_start = clock.at_minute("play_date", F.col("hour") * 60)
+    first_minute, last_minute = F.col("window_start"), clock.shift("window_end", -clock.MINUTE)
 
     def write(batch: DataFrame, _: int) -> None:
         with persisted(active_hours(batch)) as fresh:
-            touched = {row[0] for row in fresh.selectExpr(_hour_number()).distinct().collect()}
+            touched = {row[0] for row in fresh.select(_hour_number(hour_start)).distinct().collect()}
             if not touched:
                 return
             needed = {hour + step for hour in touched for step in (-1, 0, 1)}
             dates = {(datetime.date(1970, 1, 1) + hour // 24 * clock.DAY).isoformat() for hour in needed}
-            earlier = seen.read(dates).where(_is_among(_hour_number(), needed))
-            windows = sliding_players(fresh.unionByName(earlier)).where(_overlaps(touched))
+            earlier = _in_hours(seen.read(dates), needed, hour_start)
+            windows = _in_hours(sliding_players(fresh.unionByName(earlier)), touched, first_minute, last_minute)
             counts.upsert(windows.withColumn("window_date", clock.date_of("window_start")))
             seen.append(fresh)
 

@@ -61,7 +61,7 @@ def final_processor(
     Events of a day that has been written are dropped.
     """
     records = stream_topic(spark, topic)
-    daily = open_daily_table(spark, table, database_options)
+    daily = open_daily_table(spark, table, database_options, quarantine)
     closed_days = daily_rows(windowed_masks(decode_events(records), "event_time", grace_seconds))
     settings = runtime.SINGLE_STATEFUL_STEP | runtime.ACT_ON_WATERMARK
     counting = batch_flow(_FINAL_COUNTS, closed_days, lambda batch, _: daily.upsert(batch), "append", settings)
@@ -94,7 +94,7 @@ def running_processor(
     With ``updates``, the counts are also appended to a log in that folder, which other streams can follow.
     """
     records = stream_topic(spark, topic)
-    daily = open_daily_table(spark, table, database_options)
+    daily = open_daily_table(spark, table, database_options, quarantine)
     counts = daily_rows(windowed_masks(decode_events(records), "record_time", grace_seconds=0), label_hours=0)
     # In a stream this is the time of the micro-batch, which a replay repeats.
     stamped = counts.withColumn("emitted_at", clock.from_instant(F.current_timestamp()))

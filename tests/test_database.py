@@ -73,6 +73,16 @@ def test_both_processors_write_to_a_database_that_the_service_reads(spark, at, u
     assert bag(one_user.can_play(spark, url, "u1", "g1", DAY_1)) == bag([("u1", 1, 1, True)])
 
 
+def test_an_id_too_long_for_the_database_does_not_stop_a_processor(spark, at, url):
+    long_id = "u" * 5_000
+    topic = at.add("topic_records", [record(1, on(DAY_1)), record(2, on(DAY_1), long_id)])
+
+    run_flows(running_processor(spark, topic, url, quarantine=at("quarantine")), at("progress"))
+
+    assert bag(read_daily_table(spark, url)) == bag([daily_row(1, label="00:00")])
+    assert bag(read_daily_table(spark, at("quarantine/_refused_rows"))) == bag([daily_row(1, long_id, label="00:00")])
+
+
 def test_a_question_about_one_user_does_not_match_ids_with_trailing_spaces(spark, at, url):
     daily_table.load(spark, at.add("daily_play_time", [daily_row(1), daily_row(200, "u1 ")]), url)
 

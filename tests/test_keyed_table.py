@@ -34,6 +34,13 @@ def test_a_repeated_key_or_a_null_refuses_the_whole_load(spark, at, offender):
     assert not at.data_files("daily")
 
 
+def test_a_folder_of_other_files_is_not_written_to(spark, at):
+    history = at.add("daily_play_time", STORED)
+
+    with pytest.raises(ValueError, match="not partitioned by play_date"):
+        daily_table.load(spark, history, history)
+
+
 def test_one_date_is_read_without_the_files_of_others(table):
     day = table.read([str(DAY_2), str(DAY_3)])
 

@@ -65,13 +65,16 @@ def test_answering_again_with_other_limits_replaces_the_answers(spark, at):
     assert bag(spark.read.parquet(at("invalid")).select("request_id")) == bag([(2,)])
 
 
-def test_a_new_block_list_frees_users_who_are_no_longer_blocked(spark, at):
+def test_a_block_list_is_never_mixed_with_an_earlier_one(spark, at):
     table = at.add("daily_play_time", [daily_row(60), daily_row(90, day=DAY_2), daily_row(60, "u2", day=DAY_2)])
 
     assert service.export_block_list(spark, table, at("blocked")).read().count() == 3
-    blocked = service.export_block_list(spark, table, at("blocked"), Limits(per_game=90))
+    with pytest.raises(FileExistsError):
+        service.export_block_list(spark, table, at("blocked"), Limits(per_game=90))
+    blocked = service.export_block_list(spark, table, at("fewer"), Limits(per_game=90))
 
     assert bag(blocked.read()) == bag([("u1", DAY_2, 90, False, ["g1"])])
+    assert blocked.dates() == [str(DAY_2)]
 
 
 def test_an_update_that_was_overtaken_never_comes_into_force(spark):
