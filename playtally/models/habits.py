@@ -31,8 +31,10 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
+    # Unlike the block solver, this one copes with fewer different profiles than segments.
+    k_means = KMeans(k=segments, solver="row", maxIter=50, tol=1e-3, predictionCol="segment")
     for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
             break
     return model.transform(points).drop("features")

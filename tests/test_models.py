@@ -130,6 +130,16 @@ def test_players_are_in_the_segment_whose_centre_is_nearest(spark, data_dirs, at
     assert np.array([row.centre for row in saved]) == pytest.approx(centres)
 
 
+@pytest.mark.parametrize("clocks", [["10:00"], ["10:00", "10:30", "20:00"]])
+def test_fewer_habits_than_segments_get_one_segment_each(spark, at, clocks):
+    events = at.add("play_events", [event(on(DAY_1, clock), user=clock) for clock in clocks])
+
+    players = learning.segment_players(spark, events, at("segments")).collect()
+
+    assert [row.distance for row in players] == [0] * len(clocks)
+    assert len({row.segment for row in players}) == len({clock[:2] for clock in clocks})
+
+
 def test_each_sign_of_automation_is_flagged_and_ordinary_play_is_not(spark):
     chance = random.Random(4)
 
