@@ -6,7 +6,8 @@ from playtally.operators import requests
 from playtally.operators.events import complete_events
 from playtally.operators.records import decode_events
 from playtally.sources import layouts
-from playtally.sources.keyed_table import KeyedTable
+from playtally.sources.daily_store import read_daily_table
+from playtally.sources.keyed_table import KeyedTable, dates_in
 from playtally.sources.parquet import read_table, table_path
 from playtally.sources.scratch import materialize, new_folder
 from playtally.sources.topic import read_topic
@@ -37,6 +38,12 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_play_time")
 
 
+def requested_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows of all dates that the request log asks about."""
+    dates = dates_in(read_table(spark, data_dir, "service_requests"), "as_of_date")
+    return read_daily_table(spark, table_path(data_dir, "daily_play_time"), dates)
+
+
 def limit_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid limit checks of the request log."""
     return requests.limit_checks(read_table(spark, data_dir, "service_requests"))

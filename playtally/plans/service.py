@@ -26,7 +26,7 @@ def play_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_time_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested response per play-time request, without the cache."""
-    return lookup.responses(inputs.play_time_requests(spark, data_dir), inputs.daily(spark, data_dir))
+    return lookup.responses(inputs.play_time_requests(spark, data_dir), inputs.requested_days(spark, data_dir))
 
 
 def cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def restriction_missed_by_delay(spark: SparkSession, data_dir: str) -> DataFrame
 
 def limit_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many logged checks and users each candidate pair of limits would deny."""
-    return limit_checks.what_if(inputs.limit_checks(spark, data_dir), inputs.daily(spark, data_dir))
+    return limit_checks.what_if(inputs.limit_checks(spark, data_dir), inputs.requested_days(spark, data_dir))
 
 
 def daily_block_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Jobs open no web page unless asked to, and do not record a Python stack trace for every column they build.
-SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python stack trace for every column slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Files of repeated ids shrink about tenfold, so by their size alone far too large tables would be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
+}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -28,7 +28,7 @@ def _run(spark, query, data_dir):
 def runs(request, spark, data_dirs):
     """The selected cases, run ahead in a few threads because a small query mostly waits for its planning."""
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["query"], case["data"]): pool.submit(_run, spark.newSession(), case["query"], data_dirs[case["data"]])
         for case in cases
