@@ -36,7 +36,9 @@ BATCH_JOBS = {
     "load": daily_table.load,
     "merge-counts": daily_table.merge_counts,
     "upsert-database": daily_table.upsert_into_database,
+    "reconcile": daily_table.reconcile,
     "repair": daily_table.repair_late_days,
+    "export-open-days": processors.export_open_days,
     "replay-by-day": replay.replay_by_day,
     "answer-play-time": service.answer_play_time,
     "answer-limit-checks": service.answer_limit_checks,

@@ -10,11 +10,6 @@ from playtally.schemas import DAILY_KEY, USER_DAY
 from playtally.sources.scratch import materialize
 
 
-def _minutes_by_user_day(events: DataFrame) -> DataFrame:
-    """Active minutes, partitioned by user and date. They cross the shuffle packed as hour words."""
-    return each_minute(active_hours(events).repartition(*USER_DAY))
-
-
 def allowed_and_excess(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Split each game's minutes into those that strict enforcement would have allowed and the rest.
 
@@ -24,7 +19,7 @@ def allowed_and_excess(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
     in_game = Window.partitionBy(*USER_DAY, "game_id").orderBy("minute")
     in_day = Window.partitionBy(USER_DAY).orderBy("minute", "game_id")
     return (
-        _minutes_by_user_day(events)
+        each_minute(active_hours(events).repartition(*USER_DAY))
         .withColumn("eligible", F.row_number().over(in_game) <= limits.per_game)
         .withColumn("allowed", F.col("eligible") & (F.count_if("eligible").over(in_day) <= limits.per_day))
         .groupBy(DAILY_KEY)
@@ -34,18 +29,28 @@ def allowed_and_excess(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
 
 
 def simultaneous_play(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The days on which a user was in several games in one minute, which the daily limit counts twice."""
+    """The days on which a user was in several games in one minute, which the daily limit counts twice.
+
+    Bit counts tell which hours have any overlap, and only those are looked at minute by minute.
+    """
+    games_by_minute = F.expr("transform(sequence(0, 59), m -> aggregate(words, 0L, (n, word) -> n + getbit(word, m)))")
     overlap_decides = (F.col("summed_minutes") >= limits.per_day) & (F.col("clock_minutes") < limits.per_day)
     return (
-        _minutes_by_user_day(events)
-        .groupBy(*USER_DAY, "minute")
-        .agg(F.count("*").alias("games"))
+        active_hours(events)
+        .repartition(*USER_DAY)
+        .groupBy(*USER_DAY, "hour")
+        .agg(
+            F.sum(F.bit_count("word")).alias("summed"),
+            F.bit_count(F.bit_or("word")).alias("clock"),
+            F.collect_list("word").alias("words"),
+        )
+        .withColumn("overlaps", F.when(F.col("summed") > F.col("clock"), F.filter(games_by_minute, lambda n: n > 1)))
         .groupBy(USER_DAY)
         .agg(
-            F.sum("games").alias("summed_minutes"),
-            F.count("*").alias("clock_minutes"),
-            F.count_if(F.col("games") > 1).alias("overlap_minutes"),
-            F.max("games").alias("most_games_at_once"),
+            F.sum("summed").alias("summed_minutes"),
+            F.sum("clock").alias("clock_minutes"),
+            F.sum(F.array_size("overlaps")).alias("overlap_minutes"),
+            F.max(F.array_max("overlaps")).alias("most_games_at_once"),
         )
         .where("overlap_minutes > 0")
         .withColumn("blocked_by_overlap", overlap_decides)

@@ -9,6 +9,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python stack trace for every column slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for the generated classes of whole micro-batches, which the next ones need again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Files of repeated ids shrink about tenfold, so by their size alone far too large tables would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
 }

@@ -74,7 +74,7 @@ def _spread_if_small(records: DataFrame, path: str) -> DataFrame:
     spark = records.sparkSession
     cores = spark.sparkContext.defaultParallelism
     is_small = Location(spark, path).is_smaller_than(cores * _SMALLEST_SPLIT_BYTES)
-    return records.repartition(cores, "record_offset") if is_small else records
+    return records.repartition(cores) if is_small else records
 
 
 def read_topic(spark: SparkSession, location: str) -> DataFrame:

@@ -22,6 +22,7 @@ from playtally.sources import layouts
 from playtally.sources.cache_server import open_cache
 from playtally.sources.daily_store import open_daily_table
 from playtally.sources.keyed_table import KeyedTable
+from playtally.sources.parquet import write_new
 from playtally.sources.topic import stream_topic
 from playtally.streaming import runtime
 from playtally.streaming.runtime import Flow, batch_flow, with_watermark
@@ -122,3 +123,8 @@ def open_days(spark: SparkSession, progress: str) -> DataFrame:
     return days.select(
         *DAILY_KEY, masks.mask_to_minutes("mask").alias("minutes"), masks.mask_size("mask").alias("distinct_minutes")
     )
+
+
+def export_open_days(spark: SparkSession, progress: str, output: str) -> DataFrame:
+    """Write the final processor's open days, which the table does not show yet, to a new folder."""
+    return write_new(open_days(spark, progress), output)

@@ -6,7 +6,7 @@ import pytest
 from playtally import cli
 from playtally.sources.daily_store import read_daily_table
 from playtally.sources.database import embedded_database
-from tests.support import DAY_1, bag, daily_row, event, on
+from tests.support import DAY_1, DAY_2, bag, daily_row, event, on, record, request
 
 
 @pytest.fixture
@@ -58,6 +58,30 @@ def test_published_events_reach_the_answers(run, at, capsys):
     ]
 
 
+def test_what_the_table_lacks_is_what_the_final_processor_holds_open(spark, run, at):
+    topic = at.add("topic_records", [record(1, on(DAY_1)), record(2, on(DAY_2, "10:00"))])
+    run("load", history=at.add("daily_play_time", [daily_row(0, day=DAY_2)]), table=at("daily"))
+    run("final-processor", topic=topic, table=at("daily"), progress=at("progress"))
+
+    run("reconcile", topic=topic, table=at("daily"), output=at("differences"))
+    run("export-open-days", progress=at("progress"), output=at("open"))
+
+    assert bag(spark.read.parquet(at("differences"))) == bag([("u1", "g1", DAY_2, 0, 1, "stored_lower")])
+    assert bag(spark.read.parquet(at("open"))) == bag([("u1", "g1", DAY_2, [1020], 1)])
+
+
+def test_the_whole_deployment_can_run_again_as_the_topic_grows(spark, run, at):
+    history = at.add("daily_play_time", [daily_row(70), daily_row(5, game="g2")])
+    requests = at.add("service_requests", [request(1, "restriction")])
+
+    for minutes, arrivals in [(1, [record(1, on(DAY_1))]), (1, []), (2, [record(2, on(DAY_1, "00:01"))])]:
+        topic = at.add("topic_records", arrivals)
+        run("topic-to-answers", topic=topic, history=history, requests=requests, output=at("all"))
+
+        answers = spark.read.parquet(at("all/answers")).select("current_game_time", "total_play_time")
+        assert bag(answers) == bag([(minutes, minutes + 5)])
+
+
 def test_database_options_come_from_a_file(spark, run, at):
     url = embedded_database(spark)
     (at.folder / "options.json").write_text('{"dbtable": "minutes", "numPartitions": 2}')
