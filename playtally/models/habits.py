@@ -1,5 +1,6 @@
 """Segmenting players by the local hours in which they play."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -27,7 +28,10 @@ def hour_profiles(events: DataFrame) -> DataFrame:
 
 
 def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add each user's k-means ``segment``. A fit that leaves one of its centres without users is redone."""
+    """Add each user's k-means ``segment``, numbered in the order of the segments' peak hours.
+
+    A fit that leaves one of its centres without users is redone.
+    """
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
@@ -37,7 +41,8 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
             break
-    return model.transform(points).drop("features")
+    numbers = np.argsort(np.argsort([centre.argmax() for centre in model.clusterCenters()])).tolist()
+    return model.transform(points).withColumn("segment", F.get(F.lit(numbers), "segment")).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

@@ -14,18 +14,28 @@ def allowed_and_excess(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
     """Split each game's minutes into those that strict enforcement would have allowed and the rest.
 
     Going through a day minute by minute comes down to two rankings: a game's first minutes up to its limit
-    are eligible, and the first eligible minutes up to the daily limit are allowed.
+    are eligible, and the first eligible minutes up to the daily limit are allowed. Most days stay within the
+    daily limit, and for those the order does not matter.
     """
+    minutes = F.sum(F.bit_count("word"))
+    is_long_day = minutes.over(Window.partitionBy(USER_DAY)) > limits.per_day
+    hours = active_hours(events).repartition(*USER_DAY).withColumn("is_long_day", is_long_day)
+    short_days = (
+        hours.where("NOT is_long_day")
+        .groupBy(DAILY_KEY)
+        .agg(minutes.alias("played_minutes"), F.least(minutes, F.lit(limits.per_game)).alias("allowed_minutes"))
+    )
+
     in_game = Window.partitionBy(*USER_DAY, "game_id").orderBy("minute")
     in_day = Window.partitionBy(USER_DAY).orderBy("minute", "game_id")
-    return (
-        each_minute(active_hours(events).repartition(*USER_DAY))
+    long_days = (
+        each_minute(hours.where("is_long_day"))
         .withColumn("eligible", F.row_number().over(in_game) <= limits.per_game)
         .withColumn("allowed", F.col("eligible") & (F.count_if("eligible").over(in_day) <= limits.per_day))
         .groupBy(DAILY_KEY)
         .agg(F.count("*").alias("played_minutes"), F.count_if("allowed").alias("allowed_minutes"))
-        .withColumn("excess_minutes", F.col("played_minutes") - F.col("allowed_minutes"))
     )
+    return short_days.unionByName(long_days).withColumn("excess_minutes", F.expr("played_minutes - allowed_minutes"))
 
 
 def simultaneous_play(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

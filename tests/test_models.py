@@ -128,6 +128,7 @@ def test_players_are_in_the_segment_whose_centre_is_nearest(spark, data_dirs, at
     assert np.mean(own <= distances.min(axis=1)) >= 0.95
     saved = spark.read.parquet(at("segments/centres")).orderBy("segment").collect()
     assert np.array([row.centre for row in saved]) == pytest.approx(centres)
+    assert [row.peak_hour for row in saved] == sorted(row.peak_hour for row in saved)
 
 
 @pytest.mark.parametrize("clocks", [["10:00"], ["10:00", "10:30", "20:00"]])
