@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.sources import layouts
 from playtally.sources.database import DatabaseTable
-from playtally.sources.keyed_table import KeyedTable
+from playtally.sources.keyed_table import KeyedTable, on_dates
 from playtally.sources.parquet import read_parquet
 
 
@@ -39,10 +39,10 @@ def read_daily_table(
     if _is_database(location):
         return DatabaseTable(spark, location, options=options).read(dates)
     table = KeyedTable(spark, location, layouts.DAILY)
-    if table.dates():
+    if table.exists():
         return table.read(dates)
     rows = read_parquet(spark, location, schemas.DAILY_PLAY_TIME)
-    return rows if dates is None else rows.where(F.col("play_date").isin([F.lit(date).cast("date") for date in dates]))
+    return rows if dates is None else rows.where(on_dates(dates))
 
 
 def today() -> datetime.date:

@@ -5,10 +5,10 @@ was. That is what lets a failed job, or a replayed micro-batch, simply run again
 at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,11 @@ def dates_in(rows: DataFrame, column: str = "play_date") -> list[str]:
     return sorted(row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect())
 
 
+def on_dates(dates: Collection[str], column: str = "play_date") -> Column:
+    """Whether a column holds one of the dates, given as ISO text."""
+    return F.col(column).isin([F.lit(date).cast("date") for date in dates])
+
+
 class KeyedTable:
     """A table in a folder. It reads as empty until the first write."""
 
@@ -64,9 +69,21 @@ class KeyedTable:
         prefix = f"{self.layout.date_column}="
         return [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
 
-    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or the given dates without listing the files of any other."""
-        return self._read_with_kept(dates).select(self._columns)
+    def exists(self) -> bool:
+        """Whether the folder holds a partitioned table."""
+        return bool(self.dates() or self._unfinished_rewrites())
+
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or the given dates without listing the files of any other.
+
+        Dates whose rewrite is unfinished come from its copy, so a crashed writer never makes rows go missing.
+        """
+        rows, date = self._read_with_kept(dates), self.layout.date_column
+        for copy in self._unfinished_rewrites():
+            copied = self._read_copy(copy)
+            wanted = copied if dates is None else copied.where(on_dates(dates, date))
+            rows = rows.where(~on_dates(dates_in(copied, date), date)).unionByName(wanted)
+        return rows.select(self._columns)
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that must not exist yet, for snapshots in which a missing row means something."""
@@ -111,7 +128,7 @@ class KeyedTable:
             elif dates:
                 self._replace_dates(self._arranged(rows))
 
-    def _read_with_kept(self, dates: Iterable[str] | None) -> DataFrame:
+    def _read_with_kept(self, dates: Collection[str] | None) -> DataFrame:
         stored = set(self.dates())
         wanted = stored if dates is None else stored.intersection(dates)
         if not wanted:
@@ -126,7 +143,9 @@ class KeyedTable:
         """Refuse a folder that holds anything but this table's dates, and complete what a crashed writer left."""
         if any(not name.startswith((f"{self.layout.date_column}=", "_", ".")) for name in self._folder.names()):
             raise ValueError(f"{self.path} is not partitioned by {self.layout.date_column}; write to a new folder")
-        self._finish_interrupted_rewrites()
+        for copy in self._unfinished_rewrites():
+            self._replace_dates(self._read_copy(copy))
+            (copy / _RECOVERED).touch()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         written = {*self._columns, *rows.columns}
@@ -150,17 +169,14 @@ class KeyedTable:
         copy = ScratchFolder(self._folder / _REWRITES, "copy")
         self._arranged(rows).write.parquet(copy.path)
         (copy / _READY).touch()
-        self._restore(copy)
+        self._replace_dates(self._read_copy(copy))
         copy.remove_file(_READY)
         copy.remove()
 
-    def _restore(self, copy: Location) -> None:
-        self._replace_dates(self.spark.read.schema(self._schema).parquet(copy.path))
+    def _read_copy(self, copy: Location) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(copy.path)
 
-    def _finish_interrupted_rewrites(self) -> None:
+    def _unfinished_rewrites(self) -> list[Location]:
         rewrites = self._folder / _REWRITES
-        for name in rewrites.names():
-            copy = rewrites / name
-            if (copy / _READY).exists() and not (copy / _RECOVERED).exists():
-                self._restore(copy)
-                (copy / _RECOVERED).touch()
+        copies = (rewrites / name for name in rewrites.names())
+        return [copy for copy in copies if (copy / _READY).exists() and not (copy / _RECOVERED).exists()]

@@ -4,6 +4,7 @@ from playtally import schemas
 from playtally.jobs import daily_table
 from playtally.operators.merge import ConstraintError
 from playtally.sources import keyed_table, layouts
+from playtally.sources.daily_store import read_daily_table
 from playtally.sources.keyed_table import KeyedTable
 from tests.support import DAY_1, DAY_2, DAY_3, bag, daily_row, frame, update
 
@@ -59,7 +60,7 @@ def test_an_upsert_replaces_the_chosen_columns_and_leaves_other_dates_alone(spar
     assert at.data_files(f"daily/play_date={DAY_2}") == other_date
 
 
-def test_a_write_that_died_after_dropping_a_date_is_finished_by_the_next(spark, at, table, monkeypatch):
+def test_a_write_that_died_after_dropping_a_date_hides_no_rows_and_is_finished_later(spark, at, table, monkeypatch):
     def drop_the_date_and_die(*_):
         for path in at.data_files(f"daily/play_date={DAY_1}"):
             path.unlink()
@@ -69,6 +70,10 @@ def test_a_write_that_died_after_dropping_a_date_is_finished_by_the_next(spark,
         patch.setattr(keyed_table, "replace_partitions", drop_the_date_and_die)
         table.upsert(rows(spark, daily_row(5)))
 
+    assert bag(read_daily_table(spark, at("daily"))) == bag([daily_row(5), *STORED[1:]])
+    assert bag(table.read([str(DAY_1)])) == bag([daily_row(5), STORED[1]])
+    assert bag(table.read([str(DAY_2)])) == bag(STORED[2:])
+
     for minutes in (6, 7):
         KeyedTable(spark, at("daily"), layouts.DAILY).upsert(rows(spark, daily_row(minutes, f"u{minutes}")))
 
