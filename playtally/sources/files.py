@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import posixpath
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, posixpath.join(self.path, name))
 
+    def uri(self) -> str:
+        """The full URI, which names the file system even where the path leaves it out."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -41,7 +46,11 @@ class Location:
         self._system.mkdirs(self._path)
 
     def touch(self) -> None:
-        self._system.create(self._path).close()
+        self.write_bytes(b"")
+
+    def write_bytes(self, content: bytes) -> None:
+        with closing(self._system.create(self._path)) as stream:
+            stream.write(content, 0, len(content))
 
     def move_to(self, target: "Location") -> None:
         if not self._system.rename(self._path, target._path):

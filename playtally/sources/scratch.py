@@ -1,14 +1,21 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import itertools
 import posixpath
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from playtally.session import is_single_process
+from playtally.session import is_single_process, session_settings
 from playtally.sources.files import Location
-from playtally.sources.parquet import write_new
+
+# Once a result is written, the shuffles that led to it need not wait for garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small row groups let many tasks share a table that few have written.
+_SCRATCH_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 * 2**20}
 
 
 class ScratchFolder(Location):
@@ -47,10 +54,31 @@ def new_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
+class Workbench:
+    """Intermediate tables in a scratch folder of their own. As a context manager, it removes them afterwards."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = new_folder(spark, purpose)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
 
-    This cuts the lineage in a way that survives lost executors. It also gives the planner the true
-    size, so the result is broadcast to a join when it is small enough and shuffled when it is not.
-    """
-    return write_new(rows, (new_folder(rows.sparkSession, purpose) / "rows").path)
+    def table(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+        """Write rows and read them back.
+
+        This cuts the lineage in a way that survives lost executors. It also gives the planner the true
+        size, so the result is broadcast to a join when it is small enough and shuffled when it is not.
+        """
+        spark, path = rows.sparkSession, (self._folder / str(next(self._numbers))).path
+        with session_settings(spark, FREE_SHUFFLE_FILES):
+            rows.write.options(**_SCRATCH_FILES).parquet(path)
+        return spark.read.schema(read_as or rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """A ``Workbench.table`` that lasts until the application ends."""
+    return Workbench(rows.sparkSession, purpose).table(rows)
