@@ -1,12 +1,11 @@
 """Connected components of a graph given as a table of links.
 
 Passes of the large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014) settle chains of any length in a number of passes that grows with its logarithm, and treat
-a node with very many links by aggregates and joins only. Between them, each task also joins up the links
-that it holds, which settles most short chains at once.
+Beyond", 2014) settle chains of any length in a number of passes that grows with its logarithm. The small-star
+step brings each node's links to one task, which joins up all that it holds. Tasks do the same before that
+shuffle, so a node with very many links sends one from each of them.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,45 +15,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.hot_keys import lookup_join
+from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
-LINKS_PER_TASK = 500_000
 
-
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node but the roots; a component's root is its smallest node.
 
-    ``links`` has two text columns. Throughout, a link points from a node to a smaller ``root``.
+    ``links`` has two columns of text or of integers. Throughout, a link points from a node to a smaller ``root``.
     """
     ends = links.columns
-    directed = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = directed.where("node != root").distinct()
-    tasks = max(1, math.ceil(directed.count() / links_per_task))
+    links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
     while True:
-        links = materialize(_join_up_within_tasks(links, tasks), "links")
+        links = materialize(_small_star(links), "links")
         if _is_settled(links):
             return links
-        links = _small_star(_large_star(links))
-
-
-def _smallest_root(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+        links = _large_star(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on to the smallest node that its root links to."""
-    onward = _smallest_root(links).withColumnRenamed("node", "root")
-    return lookup_join(links, onward, ["root"]).select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
+    return lookup_join(links, onward, ["root"]).select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each node only its smallest root, and link its other roots to that one."""
-    other_end = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return (
-        lookup_join(links, _smallest_root(links), ["node"], "inner")
-        .select(other_end.alias("node"), F.col("smallest").alias("root"))
-        .distinct()
-    )
+    """Link each node and all its roots to the smallest of them."""
+    tasks = shuffle_partitions(links.sparkSession)
+    return _join_up_within_tasks(_join_up_within_tasks(links).repartition(tasks, "node"))
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -64,8 +52,8 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.where("has_root AND links > 1").isEmpty()
 
 
-def _join_up_within_tasks(links: DataFrame, tasks: int) -> DataFrame:
-    """Spread the links evenly, and point each node at the smallest one that its task connects it to."""
+def _join_up_within_tasks(links: DataFrame) -> DataFrame:
+    """Point each node at the smallest one that its task connects it to."""
 
     # Defined here so that it travels with the task and executors need not import this package.
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,4 +71,4 @@ def _join_up_within_tasks(links: DataFrame, tasks: int) -> DataFrame:
         nodes = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(nodes), "root": names.take(root[nodes])})
 
-    return links.repartition(tasks, "node", "root").mapInArrow(join_up, "node string, root string")
+    return links.mapInArrow(join_up, links.schema.toNullable())

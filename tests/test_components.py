@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from playtally.operators.components import LINKS_PER_TASK, connected_components
+from playtally.operators.components import connected_components
 from tests.awkward_tables import USERS
 from tests.support import bag, frame
 
@@ -25,9 +25,16 @@ GRAPHS = {
 }
 
 
-@pytest.mark.parametrize("links_per_task", [40, LINKS_PER_TASK])
 @pytest.mark.parametrize("graph", GRAPHS)
-def test_every_node_finds_the_smallest_of_its_component(spark, graph, links_per_task):
-    roots = connected_components(frame(spark, "one string, other string", GRAPHS[graph]), links_per_task)
+def test_every_node_finds_the_smallest_of_its_component(spark, graph):
+    roots = connected_components(frame(spark, "one string, other string", GRAPHS[graph]))
 
     assert bag(roots) == bag(roots_by_brute_force(GRAPHS[graph]))
+
+
+def test_nodes_may_be_integers(spark):
+    links = list(pairwise(_chance.sample(range(-1000, 1000), 2000)))
+
+    roots = connected_components(frame(spark, "one bigint, other bigint", _chance.sample(links, len(links))))
+
+    assert bag(roots) == bag([(node, -1000) for node in range(-999, 1000)])
