@@ -12,6 +12,7 @@ _SECONDS_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
 _MILLISECONDS_LENGTH = len("yyyy-MM-ddTHH:mm:ss.SSS")
 _MICROSECONDS_LENGTH = len("yyyy-MM-ddTHH:mm:ss.SSSSSS")
 
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,6 +39,14 @@ def strict_json(text: Column, data_type: str) -> Column:
     return F.when(is_sealed & (F.size(envelope["text"]) == 1), F.get(envelope["text"], 0))
 
 
+def with_quoted_numbers(text: Column) -> Column:
+    """JSON text whose numeric members are strings, so that ``1.50`` is not read back as ``1.5``.
+
+    A quote that follows a letter or digit is neither escaped nor the start of a string, so no string is touched.
+    """
+    return F.regexp_replace(text, rf'("(?<=\w")\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+
+
 def parse_iso_time(text: Column) -> Column:
     """ISO text as a time cut to milliseconds; null for any other form and for impossible times."""
     return F.when(

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.text import format_iso_time, json_object, parse_iso_time, strict_json, with_parsed
+from playtally.functions.text import (
+    format_iso_time,
+    json_object,
+    parse_iso_time,
+    strict_json,
+    with_parsed,
+    with_quoted_numbers,
+)
 from playtally.rules import TOPIC_PARTITIONS
 from playtally.schemas import RECORD_POSITION
 
@@ -31,7 +38,7 @@ def encode_events(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Data
 
 def with_members(records: DataFrame) -> DataFrame:
     """Add ``members``: the four event members as text, or null if the value is no JSON object."""
-    return with_parsed(records, "members", strict_json(F.col("record_value"), EVENT_MEMBERS))
+    return with_parsed(records, "members", strict_json(with_quoted_numbers(F.col("record_value")), EVENT_MEMBERS))
 
 
 def _parsed(records: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Files of repeated ids shrink about tenfold, so by their size alone far too large tables would be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # Decoding a record costs ten times as much as reading it, so even a small row group is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -23,6 +23,11 @@ USABLE = {
     value(extra=[1, {"user_id": None}], long="x" * 20_000): event(TEN),
     value(user_id="u-1", game_id="", role_id=None): event(TEN, "u-1", "", None),
     value(user_id=True, game_id=42, role_id=-7): event(TEN, "true", "42", "-7"),
+    **{
+        value().replace('"u1"', number).replace('"g1"', f"\n{number} "): event(TEN, number, number)
+        for number in ["0.0001", "1.50", "1e3", "-0", "1E+400", "9" * 30]
+    },
+    value(user_id='a":1,', game_id=":2}"): event(TEN, 'a":1,', ":2}"),
     value(user_id='"\\🎮 ', game_id="null"): event(TEN, '"\\🎮 ', "null"),
     value(event_time="2024-01-01T10:00"): event(TEN),
     value(event_time="2024-01-01T10:00:00.5"): event(on(DAY_1, "10:00:00.500")),
@@ -51,6 +56,7 @@ UNUSABLE = {
     value().replace('"', "'"): "bad_json",
     value().replace("u1", "u\t1"): "bad_json",
     value(extra=float("nan")): "bad_json",
+    **{value().replace('"u1"', number): "bad_json" for number in ["01", "1.", "+1", "1e"]},
     "{}": "missing_user_id",
     value(user_id=None, game_id=None): "missing_user_id",
     value().replace("user_id", "User_Id"): "missing_user_id",
