@@ -40,7 +40,8 @@ def train_risk_model(
     """
     daily = read_daily_table(spark, table)
     held_out = _first_of_last_days(daily, outcome.horizon_days)
-    cutoffs = [held_out, *player_risk.training_cutoffs(outcome, held_out)]
+    first_day = daily.agg(F.min("play_date")).first()[0] or held_out
+    cutoffs = [held_out, *player_risk.training_cutoffs(outcome, first_day, held_out)]
     examples = materialize(player_risk.examples(player_risk.user_days(daily, limits), outcome, cutoffs), "examples")
     model = player_risk.train(examples.where(F.col("cutoff") < held_out))
     model.save(posixpath.join(output, "model"))

@@ -6,15 +6,17 @@ to a player: events as regular as a timer, days longer than a person lasts, and
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
 from playtally.operators.minutes import event_bit, with_play_date
 from playtally.schemas import DAILY_KEY, USER_DAY
 
-# Two successive pauses that differ by less than this look like a timer.
-TIMER_TOLERANCE = timedelta(milliseconds=500)
+# A pause looks like a timer's if it differs from the one before by less than this part of its length. The shortest
+# do not: in a crowd's events, they are equal because clocks tick in steps.
+TIMER_TOLERANCE = 0.01
+SHORTEST_TIMER = timedelta(milliseconds=20)
 # Each sign is 0 up to its first value, which ordinary play reaches, and 1 from its second.
 TIMED_SHARE_RANGE = (0.1, 0.7)
 DAY_MINUTES_RANGE = (360, 960)
@@ -32,19 +34,37 @@ def _cautious_share(part: str, whole: str, padding: int) -> Column:
     return F.sum(part) / (F.sum(whole) + padding)
 
 
-def _hourly_rhythm(events: DataFrame) -> DataFrame:
-    """Per user, game and hour: the hour word, and how many pauses were as long as the one before.
+def _is_timed(order: WindowSpec) -> Column:
+    pause = F.col("time") - F.lag("time").over(order)
+    earlier_pause = F.lag("time").over(order) - F.lag("time", 2).over(order)
+    is_regular = (F.abs(pause - earlier_pause) < TIMER_TOLERANCE * pause) & (pause >= SHORTEST_TIMER // clock.MICROSECOND)
+    return F.when(earlier_pause.isNotNull(), is_regular)
+
 
-    Pauses are compared within the hour only, so no task sorts more than one hour of one game.
+def timed_events(events: DataFrame) -> DataFrame:
+    """The different events, each with whether it ``is_timed``; null for the first two of a user, game and day.
+
+    A busy account's events are never sorted as a whole. Each minute is judged on its own, and only its first two
+    and last two events meet those of other minutes.
     """
-    hour_key = [*DAILY_KEY, "hour"]
-    by_time = Window.partitionBy(hour_key).orderBy("time")
-    change_of_pause = F.abs(F.col("time") - 2 * F.lag("time").over(by_time) + F.lag("time", 2).over(by_time))
+    in_slice = Window.partitionBy(*DAILY_KEY, "slice").orderBy("time")
+    is_inside = F.lag("time", 2).over(in_slice).isNotNull() & F.lead("time", 2).over(in_slice).isNotNull()
+    position = {"slice": clock.minute_of_day("event_time"), "time": clock.slot_number("event_time", clock.MICROSECOND)}
     return (
         with_play_date(events.select("user_id", "game_id", "event_time").distinct())
-        .withColumns({"hour": F.hour("event_time"), "time": clock.slot_number("event_time", clock.MILLISECOND)})
-        .withColumn("is_timed", change_of_pause < TIMER_TOLERANCE // clock.MILLISECOND)
-        .groupBy(hour_key)
+        .withColumns(position)
+        .withColumns({"is_timed": _is_timed(in_slice), "is_inside": is_inside})
+        .withColumn("slice", F.when(F.col("is_inside"), F.col("slice")))
+        .withColumn("is_timed", F.coalesce("is_timed", _is_timed(in_slice)))
+        .drop("slice", "time", "is_inside")
+    )
+
+
+def _hourly_rhythm(events: DataFrame) -> DataFrame:
+    """Per user, game and hour: the hour word, and how many pauses were as long as the one before."""
+    return (
+        timed_events(events)
+        .groupBy(*DAILY_KEY, F.hour("event_time").alias("hour"))
         .agg(
             F.bit_or(event_bit()).alias("word"),
             F.count("is_timed").alias("compared"),

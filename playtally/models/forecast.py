@@ -1,6 +1,7 @@
 """Forecasting each game's total minutes as its recent level times a weekday factor.
 
-The factors are shared by all games, because most games are too small to show a weekly shape of their own.
+The factors are shared by all games, because most games are too small to show a weekly shape of their own. All
+history takes part, and its weight in the level halves every ``HALF_LIFE_DAYS``.
 """
 
 import datetime
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 7
-HISTORY_DAYS = 56
 HALF_LIFE_DAYS = 14
 
 
@@ -22,12 +22,11 @@ def forecast(totals: DataFrame, first_day: datetime.date) -> DataFrame:
     """``forecast_minutes`` for the week from ``first_day``, for each game known before it."""
     age = F.datediff(F.lit(first_day), "play_date")
     history = totals.where(age > 0)
-    weight = F.when(age <= HISTORY_DAYS, F.pow(0.5, age / HALF_LIFE_DAYS)).otherwise(0.0)
+    weight = F.pow(0.5, age / HALF_LIFE_DAYS)
 
     # Only dates with rows take part, so a date that is missing from the table does not count as idle.
     weekdays = (
-        history.where(age <= HISTORY_DAYS)
-        .groupBy("play_date")
+        history.groupBy("play_date")
         .agg(F.sum("minutes").alias("minutes"))
         .groupBy(F.weekday("play_date").alias("weekday"))
         .agg(F.avg("minutes").alias("factor"), F.sum(weight).alias("weight"))

@@ -1,7 +1,7 @@
 """Predicting, from a user's last four weeks, whether they will reach a limit or stop playing.
 
 An example is a user at a *cutoff* date: the features describe the days before it, and the label the days
-from it on. A model learns from several cutoffs in the past and can then score any later one.
+from it on. A model learns from a cutoff in every past week and can then score any later one.
 """
 
 import datetime
@@ -17,7 +17,6 @@ from playtally.operators.daily_reports import reached_a_limit, user_totals
 from playtally.rules import DEFAULT_LIMITS, Limits
 
 HISTORY_DAYS = 28
-TRAINING_CUTOFFS = 3
 _ROC_BINS = 10_000
 
 
@@ -74,14 +73,15 @@ def _features() -> list[Column]:
 
 
 def examples(days: DataFrame, outcome: Outcome, cutoffs: Sequence[datetime.date]) -> DataFrame:
-    """``values`` and ``label`` of each eligible user at each cutoff."""
-    earliest = min(cutoffs) - datetime.timedelta(days=HISTORY_DAYS)
+    """``values`` and ``label`` of each eligible user at each cutoff. The cutoffs fall on the same weekday."""
     happens = F.expr(f"bool_or(age <= 0 AND ({outcome.event}))")
+    # A day meets only the few cutoffs that look back or ahead to it, however many there are.
+    youngest = F.pmod(F.datediff(F.lit(cutoffs[0]), "play_date") + outcome.horizon_days - 1, F.lit(7))
+    ages = F.sequence(youngest + 1 - outcome.horizon_days, F.lit(HISTORY_DAYS), F.lit(7))
     return (
-        days.where(F.col("play_date") >= earliest)
-        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .withColumn("age", F.datediff("cutoff", "play_date"))
-        .where(F.col("age").between(1 - outcome.horizon_days, HISTORY_DAYS))
+        days.withColumn("age", F.explode(ages))
+        .withColumn("cutoff", F.date_add("play_date", "age"))
+        .where(F.col("cutoff").isin(list(cutoffs)))
         .groupBy("user_id", "cutoff")
         .agg(
             F.array(*_features()).alias("values"),
@@ -93,9 +93,12 @@ def examples(days: DataFrame, outcome: Outcome, cutoffs: Sequence[datetime.date]
     )
 
 
-def training_cutoffs(outcome: Outcome, known_until: datetime.date) -> list[datetime.date]:
-    """Cutoffs a week apart whose labels are settled by the days before ``known_until``."""
-    return [known_until - datetime.timedelta(days=outcome.horizon_days, weeks=back) for back in range(TRAINING_CUTOFFS)]
+def training_cutoffs(outcome: Outcome, first_day: datetime.date, known_until: datetime.date) -> list[datetime.date]:
+    """Cutoffs a week apart, back from the last that is settled before ``known_until`` until no day is left unused."""
+    cutoffs = [known_until - datetime.timedelta(days=outcome.horizon_days)]
+    while (cutoffs[-1] - first_day).days > HISTORY_DAYS:
+        cutoffs.append(cutoffs[-1] - datetime.timedelta(weeks=1))
+    return cutoffs
 
 
 def train(past: DataFrame) -> LogisticRegressionModel:

@@ -8,7 +8,7 @@ import pytest
 from playtally import schemas
 from playtally.jobs import learning
 from playtally.models.automation import account_scores
-from playtally.models.player_risk import LAPSES, REACHES_LIMIT
+from playtally.models.player_risk import LAPSES, REACHES_LIMIT, training_cutoffs
 from tests.support import DAY_1, bag, daily_row, event, frame, on, run_sql
 
 
@@ -160,3 +160,26 @@ def test_each_sign_of_automation_is_flagged_and_ordinary_play_is_not(spark):
         "tireless": "day_length",
         "shared": "simultaneous_games",
     }
+
+
+def test_a_crowd_is_no_timer_and_pauses_are_compared_across_minutes(spark):
+    chance = random.Random(2)
+    crowd = [event(on(DAY_1) + timedelta(milliseconds=chance.randrange(3_600_000)), "crowd") for _ in range(20_000)]
+    timers = [event(on(DAY_1) + timedelta(seconds=step * n), str(step)) for step in (7, 25, 400) for n in range(182)]
+
+    scores = account_scores(frame(spark, schemas.PLAY_EVENTS, crowd + timers))
+
+    shares = {row.user_id: row.timed_share for row in scores.collect()}
+    assert shares.pop("crowd") < 0.02
+    assert shares == dict.fromkeys(["7", "25", "400"], 180 / 200)
+
+
+def test_the_oldest_days_still_reach_the_forecast_and_the_classifiers(spark, at):
+    last_day = DAY_1 + timedelta(days=70)
+    table = at.add("daily_play_time", [daily_row(1_000, game="old"), daily_row(1_000, day=last_day)])
+
+    week = learning.forecast_next_week(spark, table, at("week"))
+
+    assert week.where("game_id = 'old' AND forecast_minutes > 0").count() == 7
+    for outcome in (REACHES_LIMIT, LAPSES):
+        assert min(training_cutoffs(outcome, DAY_1, last_day + timedelta(days=300))) <= DAY_1 + timedelta(days=28)
