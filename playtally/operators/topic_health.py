@@ -21,9 +21,12 @@ OFFSET_BLOCK_BITS = 20
 def partition_health(records: DataFrame) -> DataFrame:
     """Hourly load, repeated deliveries, sender retries and key skew of each partition.
 
-    A sender retry repeats key, value and time under a new offset, so each such group holds one original.
+    A sender retry repeats key, value and time under a new offset, so each such group holds one original. Values are
+    reduced to a digest and a length before any shuffle.
     """
-    sent = records.groupBy("partition_no", "record_time", "record_key", "record_value").agg(
+    digest = F.unhex(F.sha2("record_value", 256)).alias("digest")
+    size = F.zeroifnull(F.octet_length("record_value")).alias("size")
+    sent = records.groupBy("partition_no", "record_time", "record_key", digest, size).agg(
         F.count("*").alias("delivered_rows"), F.count_distinct("record_offset").alias("records")
     )
     hour_start = clock.cut_to("record_time", clock.HOUR).alias("hour_start")
@@ -31,7 +34,7 @@ def partition_health(records: DataFrame) -> DataFrame:
         F.sum("delivered_rows").alias("delivered_rows"),
         F.sum("records").alias("records"),
         F.count("*").alias("originals"),
-        F.sum(F.col("records") * F.coalesce(F.octet_length("record_value"), F.lit(0))).alias("value_bytes"),
+        F.sum(F.col("records") * F.col("size")).alias("value_bytes"),
     )
     keyless = F.col("record_key").isNull()
     return per_key.groupBy("partition_no", "hour_start").agg(
