@@ -1,11 +1,13 @@
 """The daily table in a SQL database, reached over JDBC.
 
-Executors write the rows to a staging table in parallel, and the database merges them in with one statement
-per date. Rows never pass through the submitting process, and a write that failed can simply be repeated.
+Executors write the rows to a staging table in parallel, and the database merges them in all at once.
+Rows never pass through the submitting process, and a write that failed can simply be repeated.
 """
 
+import hashlib
+import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from playtally.session import is_single_process, persisted
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.scratch import new_folder, shared_root
-from playtally.sources.sql_dialects import COLUMNS, LABELS, VALUES, dialect_for, quoted
+from playtally.sources.sql_dialects import COLUMNS, DIGESTS, LABELS, VALUES, dialect_for, quoted
 
 INTEGER_RANGE = (-(2**31), 2**31 - 1)
 DEFAULT_OPTIONS = {"dbtable": "daily_play_time", "numPartitions": "16", "batchsize": "10000", "fetchsize": "10000"}
@@ -35,7 +37,7 @@ def embedded_database(spark: SparkSession) -> str:
 class DatabaseTable:
     """The daily table under its primary key. ``options`` are Spark JDBC options, such as user and password.
 
-    Among them, ``dbtable`` names the table and ``numPartitions`` caps the connections that a write opens.
+    Among them, ``dbtable`` names the table and ``numPartitions`` the connections that share a write or a read.
     A row that the columns cannot hold fails its write, unless there is a table for ``refused`` rows.
     """
 
@@ -61,21 +63,31 @@ class DatabaseTable:
     def accepts(self) -> Column:
         """Whether a daily row fits the table's column types."""
         fits = F.col("distinct_minutes").between(*INTEGER_RANGE)
-        for name in ("user_id", "game_id"):
-            fits &= F.octet_length(name) <= self.dialect.longest_id_bytes
+        for name in DIGESTS.values():
+            fits &= F.col(name).isNotNull()
             for character in self.dialect.refused_characters:
                 fits &= ~F.col(name).contains(character)
         return F.coalesce(fits, F.lit(False))
 
-    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
-        """The whole table or the given dates, with one task per date."""
-        dates = self._dates_in(self.name) if dates is None else dates
-        predicates = [self.dialect.on_date(date) for date in dates] or ["1 = 0"]
-        rows = self.spark.read.option("pushDownPredicate", self.dialect.compares_text_exactly).jdbc(
-            self.url, self.dialect.rows_with_text_labels(self.name), predicates=predicates, properties=self.options
+    def read(self, dates: Sequence[str] | None = None) -> DataFrame:
+        """The whole table or the given dates. With fewer dates than connections, each is divided by its users."""
+        dates = self._dates() if dates is None else dates
+        users = self.dialect.user_ranges(math.ceil(int(self.options["numPartitions"]) / max(len(dates), 1)))
+        return self._read([f"{self.dialect.on_date(date)} AND {some}" for date in dates for some in users] or ["1 = 0"])
+
+    def read_user(self, user_id: str, date: str) -> DataFrame:
+        """One user's rows of one date, found through the primary key."""
+        digest = hashlib.sha256(user_id.encode()).hexdigest()
+        return self._read([f"{self.dialect.on_date(date)} AND \"user_digest\" = '{digest}'"])
+
+    def _read(self, conditions: list[str]) -> DataFrame:
+        """The rows that meet the conditions, with one task for each."""
+        source = self.dialect.rows_with_text_labels(self.name)
+        rows = self.spark.read.option("pushDownPredicate", False).jdbc(
+            self.url, source, predicates=conditions, properties=self.options
         )
-        labels = {name: F.col(name).cast("timestamp_ntz") for name in LABELS}
-        return rows.withColumns({"distinct_minutes": F.col("distinct_minutes").cast("bigint"), **labels})
+        types = {"distinct_minutes": "bigint", **dict.fromkeys(LABELS, "timestamp_ntz")}
+        return rows.select(COLUMNS).withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
@@ -96,8 +108,7 @@ class DatabaseTable:
             execute(self.dialect.create_staging(staging))
             try:
                 self._stage(rows, staging)
-                changed = VALUES if update is None else update
-                for statement in self.dialect.merge(self.name, staging, self._dates_in(staging), changed):
+                for statement in self.dialect.merge(self.name, staging, VALUES if update is None else update):
                     execute(statement)
             finally:
                 execute(f"DROP TABLE {staging}")
@@ -106,10 +117,12 @@ class DatabaseTable:
         # Labels travel as text, because JDBC would shift timestamps by the time zone of the JVM.
         as_stored = {name: F.col(name).cast("string") for name in LABELS}
         as_stored["distinct_minutes"] = F.col("distinct_minutes").cast("int")
+        as_stored |= {digest: F.sha2(name, 256) for digest, name in DIGESTS.items()}
         rows.select(COLUMNS).withColumns(as_stored).write.jdbc(self.url, staging, "append", self.options)
 
-    def _dates_in(self, table: str) -> list[str]:
-        dates = self.spark.read.jdbc(self.url, f'(SELECT DISTINCT "play_date" FROM {table}) d', properties=self.options)
+    def _dates(self) -> list[str]:
+        source = f'(SELECT DISTINCT "play_date" FROM {self.name}) d'
+        dates = self.spark.read.jdbc(self.url, source, properties=self.options)
         return sorted(row[0] for row in dates.select(F.col("play_date").cast("string")).collect())
 
     @contextmanager

@@ -1,13 +1,21 @@
-"""The statements that keep the daily table in each supported database."""
+"""The statements that keep the daily table in each supported database.
+
+Ids are text of any length, which no index can hold and which databases compare by rules of their own. The primary key
+is therefore the date and the SHA-256 of each id, in hexadecimal.
+"""
 
 import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
-KEY = ["play_date", "user_id", "game_id"]
+DIGESTS = {"user_digest": "user_id", "game_digest": "game_id"}
+KEY = ["play_date", *DIGESTS]
 LABELS = ["window_start", "window_end"]
 VALUES = ["distinct_minutes", *LABELS]
 COLUMNS = ["user_id", "game_id", "play_date", *VALUES]
+STORED = [*COLUMNS, *DIGESTS]
+
+_TEXT_LABEL = "VARCHAR(32)"
 
 
 def quoted(name: str) -> str:
@@ -28,34 +36,37 @@ class Dialect(ABC):
 
     jdbc_class: str
     id_type: str
-    longest_id_bytes: int
     refused_characters = ""
     table_exists_state: str
-    compares_text_exactly: bool
-
-    def _columns(self, label_type: str) -> str:
-        types = [self.id_type, self.id_type, "DATE", "INTEGER", label_type, label_type]
-        return ", ".join(f"{quoted(name)} {sql_type} NOT NULL" for name, sql_type in zip(COLUMNS, types, strict=True))
 
-    def _staged_columns(self) -> str:
-        return self._columns("VARCHAR(32)")
+    def _columns(self, label_type: str, names: Sequence[str] = STORED) -> str:
+        types = {"play_date": "DATE", "distinct_minutes": "INTEGER"}
+        types |= dict.fromkeys(LABELS, label_type) | dict.fromkeys(DIGESTS, "CHAR(64)")
+        return ", ".join(f"{quoted(name)} {types.get(name, self.id_type)} NOT NULL" for name in names)
 
     def create_table(self, table: str) -> str:
         return f"CREATE TABLE {table} ({self._columns('TIMESTAMP')}, PRIMARY KEY ({_listed(KEY)}))"
 
     def create_staging(self, table: str) -> str:
-        return f"CREATE TABLE {table} ({self._staged_columns()})"
+        return f"CREATE TABLE {table} ({self._columns(_TEXT_LABEL)})"
 
-    def on_date(self, date: str, column: str = '"play_date"') -> str:
-        return f"{column} = CAST('{datetime.date.fromisoformat(date)}' AS DATE)"
+    def on_date(self, date: str) -> str:
+        return f"\"play_date\" = CAST('{datetime.date.fromisoformat(date)}' AS DATE)"
+
+    def user_ranges(self, parts: int) -> list[str]:
+        """Conditions that divide the users evenly. Within a date, each is one stretch of the primary key."""
+        bounds = [f"{part * 16**8 // parts:08x}" for part in range(1, parts)]
+        lower = ["1 = 1", *(f"\"user_digest\" >= '{bound}'" for bound in bounds)]
+        upper = [*(f"\"user_digest\" < '{bound}'" for bound in bounds), "1 = 1"]
+        return [" AND ".join(ends) for ends in zip(lower, upper, strict=True)]
 
     def rows_with_text_labels(self, table: str) -> str:
-        columns = (f'CAST("{name}" AS VARCHAR(32)) AS "{name}"' if name in LABELS else quoted(name) for name in COLUMNS)
+        columns = (f'CAST("{name}" AS {_TEXT_LABEL}) AS "{name}"' if name in LABELS else quoted(name) for name in STORED)
         return f"(SELECT {', '.join(columns)} FROM {table}) r"
 
     @abstractmethod
-    def merge(self, table: str, staging: str, dates: Sequence[str], update: Sequence[str]) -> Iterator[str]:
-        """Statements that merge staged rows in, in key order. A retried task may have staged a row twice."""
+    def merge(self, table: str, staging: str, update: Sequence[str]) -> Iterator[str]:
+        """Statements that merge staged rows in. A retried task may have staged a row twice."""
 
 
 class PostgreSql(Dialect):
@@ -63,55 +74,40 @@ class PostgreSql(Dialect):
 
     jdbc_class = "org.postgresql.Driver"
     id_type = "TEXT"
-    # Both ids must fit one entry of the key's index.
-    longest_id_bytes = 1_300
     refused_characters = "\0"
     table_exists_state = "42P07"
-    compares_text_exactly = True
 
-    def merge(self, table: str, staging: str, dates: Sequence[str], update: Sequence[str]) -> Iterator[str]:
+    def merge(self, table: str, staging: str, update: Sequence[str]) -> Iterator[str]:
         assignments = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in update)
         action = f"DO UPDATE SET {assignments}" if update else "DO NOTHING"
-        for date in dates:
-            yield (
-                f"INSERT INTO {table} ({_listed(COLUMNS)}) "
-                f"SELECT DISTINCT {', '.join(map(_staged, COLUMNS))} FROM {staging} s WHERE {self.on_date(date)} "
-                f"ORDER BY {_listed(KEY)} ON CONFLICT ({_listed(KEY)}) {action}"
-            )
+        yield (
+            f"INSERT INTO {table} ({_listed(STORED)}) SELECT DISTINCT {', '.join(map(_staged, STORED))} "
+            f"FROM {staging} s ORDER BY {_listed(KEY)} ON CONFLICT ({_listed(KEY)}) {action}"
+        )
 
 
 class Derby(Dialect):
-    """Embedded Apache Derby, which ships with Spark.
-
-    It ignores trailing spaces when it compares text, so the lengths of the ids are part of the key.
-    """
+    """Embedded Apache Derby, which ships with Spark. It cannot compare long text, so repeats are told by their keys."""
 
     jdbc_class = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
-    longest_id_bytes = 4_000
-    id_type = f"VARCHAR({longest_id_bytes})"
+    id_type = "CLOB"
     table_exists_state = "X0Y32"
-    compares_text_exactly = False
-
-    def create_table(self, table: str) -> str:
-        return (
-            f"CREATE TABLE {table} ({self._columns('TIMESTAMP')}, "
-            '"user_id_length" INTEGER NOT NULL, "game_id_length" INTEGER NOT NULL, '
-            f'PRIMARY KEY ({_listed(KEY)}, "user_id_length", "game_id_length"))'
-        )
 
-    def merge(self, table: str, staging: str, dates: Sequence[str], update: Sequence[str]) -> Iterator[str]:
-        lengths = {f"{name}_length": f'LENGTH(s."{name}")' for name in ("user_id", "game_id")}
-        key = {**{name: _staged(name) for name in KEY}, **lengths}
-        same_key = " AND ".join(f't."{name}" = {value}' for name, value in key.items())
-        assignments = ", ".join(f'"{name}" = {_staged(name)}' for name in update)
+    def merge(self, table: str, staging: str, update: Sequence[str]) -> Iterator[str]:
+        same_key = " AND ".join(f't."{name}" = s."{name}"' for name in KEY)
         if update:
             # MERGE refuses a source with repeated rows, and takes no subquery in its place.
-            yield f"DECLARE GLOBAL TEMPORARY TABLE once ({self._staged_columns()}) ON COMMIT PRESERVE ROWS NOT LOGGED"
-            yield f"INSERT INTO SESSION.once SELECT DISTINCT * FROM {staging}"
+            columns = self._columns(_TEXT_LABEL, [*KEY, *VALUES])
+            assignments = ", ".join(f'"{name}" = {_staged(name)}' for name in update)
+            yield f"DECLARE GLOBAL TEMPORARY TABLE once ({columns}) ON COMMIT PRESERVE ROWS NOT LOGGED"
+            yield f"INSERT INTO SESSION.once SELECT DISTINCT {_listed([*KEY, *VALUES])} FROM {staging}"
             yield f"MERGE INTO {table} t USING SESSION.once s ON {same_key} WHEN MATCHED THEN UPDATE SET {assignments}"
+        yield f"ALTER TABLE {staging} ADD COLUMN place BIGINT GENERATED ALWAYS AS IDENTITY"
+        yield f"ALTER TABLE {staging} ADD UNIQUE ({_listed(KEY)}, place)"
         yield (
-            f"INSERT INTO {table} SELECT DISTINCT {', '.join([*map(_staged, COLUMNS), *lengths.values()])} "
-            f"FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key}) ORDER BY {_listed(KEY)}"
+            f"INSERT INTO {table} SELECT {', '.join(map(_staged, STORED))} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key}) "
+            f"AND NOT EXISTS (SELECT 1 FROM {staging} t WHERE {same_key} AND t.place < s.place)"
         )
 
 

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.jobs import daily_table, one_user
@@ -73,14 +74,28 @@ def test_both_processors_write_to_a_database_that_the_service_reads(spark, at, u
     assert bag(one_user.can_play(spark, url, "u1", "g1", DAY_1)) == bag([("u1", 1, 1, True)])
 
 
-def test_an_id_too_long_for_the_database_does_not_stop_a_processor(spark, at, url):
-    long_id = "u" * 5_000
-    topic = at.add("topic_records", [record(1, on(DAY_1)), record(2, on(DAY_1), long_id)])
+def test_ids_of_any_length_survive_as_history_as_updates_and_through_a_processor(spark, at, url):
+    user, game = "u" * 50_000, "🎲" * 1_250
+    history = at.add("daily_play_time", [daily_row(1, user), daily_row(2, user + " ")])
+    log = at.add("daily_updates", [update(1, 3, user=user), update(2, 4, game=game)])
+    topic = at.add("topic_records", [record(1, on(DAY_1), user, game)])
 
+    daily_table.upsert_into_database(spark, history, log, url, at("refused"))
     run_flows(running_processor(spark, topic, url, quarantine=at("quarantine")), at("progress"))
 
-    assert bag(read_daily_table(spark, url)) == bag([daily_row(1, label="00:00")])
-    assert bag(read_daily_table(spark, at("quarantine/_refused_rows"))) == bag([daily_row(1, long_id, label="00:00")])
+    assert bag(read_daily_table(spark, url)) == bag(
+        [daily_row(3, user), daily_row(2, user + " "), daily_row(4, game=game), daily_row(1, user, game, label="00:00")]
+    )
+
+
+def test_one_date_is_read_over_many_connections(spark, url):
+    rows, table = [daily_row(1, str(user)) for user in range(400)], open_daily_table(spark, url)
+    table.upsert(frame(spark, schemas.DAILY_PLAY_TIME, rows))
+
+    day = table.read([str(DAY_1)])
+
+    assert bag(day) == bag(rows)
+    assert max(bag(day.select(F.spark_partition_id())).values()) < 50
 
 
 def test_a_question_about_one_user_does_not_match_ids_with_trailing_spaces(spark, at, url):

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from playtally.sources.sql_dialects import VALUES, PostgreSql, quoted
+from playtally.sources.sql_dialects import COLUMNS, VALUES, PostgreSql, quoted
 from tests.support import DAY_1, DAY_2, bag, daily_row
 
 
@@ -16,13 +16,13 @@ def test_a_conflict_changes_only_the_chosen_columns(update, conflicting):
     with duckdb.connect() as database:
         database.execute(dialect.create_table("daily"))
         database.execute(dialect.create_staging("staging"))
-        database.execute("INSERT INTO daily VALUES (?, ?, ?, ?, ?, ?)", daily_row(1))
-        database.executemany("INSERT INTO staging VALUES (?, ?, ?, ?, ?, ?)", [daily_row(2, label="00:00"), *new] * 2)
+        for table, rows in {"daily": [daily_row(1)], "staging": [daily_row(2, label="00:00"), *new] * 2}.items():
+            database.executemany(f"INSERT INTO {table} VALUES ($1, $2, $3, $4, $5, $6, sha256($1), sha256($2))", rows)
 
-        for statement in dialect.merge("daily", "staging", [str(DAY_1), str(DAY_2)], update):
+        for statement in dialect.merge("daily", "staging", update):
             database.execute(statement)
 
-        assert bag(database.sql("FROM daily").fetchall()) == bag([conflicting, *new])
+        assert bag(database.table("daily").select(*COLUMNS).fetchall()) == bag([conflicting, *new])
 
 
 def test_names_and_dates_cannot_carry_sql():
