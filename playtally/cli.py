@@ -23,7 +23,8 @@ from playtally.models.player_risk import Outcome, outcome_named
 from playtally.plans.catalog import run_query
 from playtally.rules import DEFAULT_LIMITS, Limits
 from playtally.session import build_session
-from playtally.streaming import checks, events, processors, replay, updates
+from playtally.sources.keyed_table import unused_parts
+from playtally.streaming import checks, events, play_time, processors, replay, updates
 from playtally.streaming.runtime import ProgressLog, request_stop, run_flows
 
 BATCH_JOBS = {
@@ -59,6 +60,8 @@ BATCH_JOBS = {
 STREAMS = {
     "final-processor": processors.final_processor,
     "running-processor": processors.running_processor,
+    "count-updates": processors.log_count_updates,
+    "serve-play-time": play_time.serve_play_time,
     "publisher": events.publish_events,
     "archive-events": events.archive_events,
     "limit-alerts": events.raise_limit_alerts,
@@ -69,7 +72,7 @@ STREAMS = {
     "watch-denials": checks.watch_denials,
     "play-after-checks": checks.match_play_after_checks,
 }
-QUESTIONS = {"play-time": one_user.play_time, "can-play": one_user.can_play}
+QUESTIONS = {"play-time": one_user.play_time, "can-play": one_user.can_play, "unused-parts": unused_parts}
 
 _READERS = {
     int: int,
@@ -85,7 +88,7 @@ _HELP = {
     "updates": "Parquet files of count updates",
     "requests": "Parquet files of the request log",
     "states": "Parquet files of the saved-state log",
-    "cache": "Parquet files of cache entries; the running processor and warm-cache also take a redis:// URL",
+    "cache": "a folder of cache entries or, unless the whole cache is copied or evicted, a redis:// URL",
     "new_cache": "folder for the changed copy of the cache",
     "quarantine": "folder for input that cannot be used",
     "state": "folder for the table in which the stream remembers earlier input",

@@ -34,6 +34,11 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
+def now() -> datetime:
+    """The present time in UTC."""
+    return datetime.now(UTC)
+
+
 def time_literal(time: datetime) -> Column:
     """A Python time, UTC unless it has a zone, as a literal."""
     if time.tzinfo is not None:

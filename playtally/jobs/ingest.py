@@ -11,8 +11,8 @@ from playtally.operators import minutes, records, saved_state
 from playtally.operators.events import complete_events, incomplete_events
 from playtally.session import persisted
 from playtally.sources import layouts
-from playtally.sources.keyed_table import KeyedTable
-from playtally.sources.parquet import append_missing, read_parquet
+from playtally.sources.keyed_table import KeyedTable, read_rows
+from playtally.sources.parquet import append_missing, column_names, read_parquet
 from playtally.sources.topic import read_topic, write_topic
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,8 @@ def take_over_state(spark: SparkSession, states: str, topic: str, output: str, q
     The output can be given as ``states`` to the next run.
     """
     united = KeyedTable(spark, output, layouts.SAVED_STATES)
-    with persisted(saved_state.saved_days(read_parquet(spark, states, schemas.WINDOW_STATES))) as saved:
+    changes = read_rows(spark, states, layouts.SAVED_STATES).select(column_names(schemas.WINDOW_STATES))
+    with persisted(saved_state.saved_days(changes)) as saved:
         KeyedTable(spark, quarantine, layouts.UNREADABLE_STATES).insert_new(saved.where("minutes IS NULL"))
         united.upsert(saved_state.united_states(saved, records.decode_events(read_topic(spark, topic))))
     return united

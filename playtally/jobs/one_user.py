@@ -9,15 +9,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions import clock
+from playtally.operators.cache import with_service_key, written_back
+from playtally.operators.lookup import look_up
 from playtally.rules import DEFAULT_LIMITS, Limits
-from playtally.sources.daily_store import read_daily_table, today
-
-
-def _games_of(
-    spark: SparkSession, table: str, user_id: str, day: datetime.date | None, options: Mapping[str, str] | None
-) -> DataFrame:
-    rows = read_daily_table(spark, table, [(day or today()).isoformat()], options)
-    return rows.where(F.col("user_id") == user_id).select("user_id", "game_id", "distinct_minutes")
+from playtally.sources.cache_server import open_cache
+from playtally.sources.daily_store import read_user_day, today
+from playtally.sources.scratch import materialize
 
 
 def play_time(
@@ -26,12 +24,30 @@ def play_time(
     user_id: str,
     game_id: str | None = None,
     day: datetime.date | None = None,
+    cache: str | None = None,
+    now: datetime.datetime | None = None,
     database_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Tell how long a user has played a game on a day (by default today), or else all their games."""
-    games = _games_of(spark, table, user_id, day, database_options)
-    requested = games.where(F.col("game_id") == game_id).limit(1)
-    return requested if game_id and not requested.isEmpty() else games
+    """Tell how long a user has played a game on a day (by default today), or else all their games.
+
+    With a ``cache``, an entry that is live ``now`` comes first, and rows served from the table are written to it.
+    """
+    day = day or today()
+    request = spark.range(1, numPartitions=1).select(
+        F.col("id").alias("request_id"),
+        F.lit(user_id).alias("user_id"),
+        F.lit(game_id or None).cast("string").alias("game_id"),
+        F.lit(day).alias("as_of_date"),
+        clock.time_literal(now or clock.now()).alias("requested_at"),
+    )
+    games = read_user_day(spark, table, user_id, day, database_options)
+    if cache is None:
+        answer = look_up(request, games)
+    else:
+        live_cache = open_cache(spark, cache)
+        answer = materialize(look_up(request, games, live_cache.get(with_service_key(request))), "answer")
+        live_cache.put(written_back(answer), version="expires_at")
+    return answer.select("user_id", "game_id", "distinct_minutes")
 
 
 def can_play(
@@ -45,7 +61,7 @@ def can_play(
 ) -> DataFrame:
     """Tell whether a user may still play a game on a day (by default today)."""
     minutes = F.col("distinct_minutes")
-    used = _games_of(spark, table, user_id, day, database_options).agg(
+    used = read_user_day(spark, table, user_id, day or today(), database_options).agg(
         F.lit(user_id).alias("user_id"),
         F.zeroifnull(F.sum(F.when(F.col("game_id") == game_id, minutes))).alias("current_game_time"),
         F.zeroifnull(F.sum(minutes)).alias("total_play_time"),

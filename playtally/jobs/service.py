@@ -6,9 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import schemas
-from playtally.functions.clock import time_literal
+from playtally.functions import clock
 from playtally.operators import lookup
-from playtally.operators.cache import refreshed, unexpired, warm_entries
+from playtally.operators.cache import refreshed, unexpired, warm_entries, with_service_key, written_back
 from playtally.operators.daily_reports import block_list
 from playtally.operators.limit_checks import answer_from_table
 from playtally.operators.requests import invalid_limit_checks, limit_checks, play_time_requests
@@ -42,16 +42,22 @@ def answer_play_time(
     cache: str,
     table: str,
     output: str,
-    new_cache: str,
+    new_cache: str | None = None,
     database_options: Mapping[str, str] | None = None,
 ) -> KeyedTable:
-    """Answer all play-time requests, cache first, and write what the table served to a copy of the cache."""
+    """Answer all play-time requests from the cache as it is now, else from the table, and cache what the table served.
+
+    With ``new_cache``, the cache is only read, so it may be a dump, and a refilled copy is written there.
+    """
     log, daily = _log_and_its_days(spark, requests, table, database_options)
-    asked, entries = play_time_requests(log), read_parquet(spark, cache, schemas.CACHE_ENTRIES)
-    answers = KeyedTable(spark, output, layouts.PLAY_TIME_ANSWERS)
+    asked, answers = play_time_requests(log), KeyedTable(spark, output, layouts.PLAY_TIME_ANSWERS)
+    entries = CacheTable(spark, cache).read() if new_cache else open_cache(spark, cache).get(with_service_key(asked))
     with persisted(lookup.look_up(asked, daily, entries)) as found:
         answers.upsert(found)
-        _write_back(lookup.last_served(found), entries, new_cache)
+        if new_cache:
+            _write_back(lookup.last_served(found), entries, new_cache)
+        else:
+            open_cache(spark, cache).put(written_back(found), version="expires_at")
     return answers
 
 
@@ -65,7 +71,7 @@ def refresh_cache(
 ) -> CacheTable:
     """Write the cache as it stands after the play-time requests, without producing their answers."""
     log, daily = _log_and_its_days(spark, requests, table, database_options)
-    entries = read_parquet(spark, cache, schemas.CACHE_ENTRIES)
+    entries = CacheTable(spark, cache).read()
     return _write_back(lookup.served_from_table(play_time_requests(log), daily, entries), entries, new_cache)
 
 
@@ -79,15 +85,19 @@ def warm_cache(
 ) -> None:
     """Rebuild the service's cache entries for one day, as if written at ``load_time`` (UTC unless zoned)."""
     rows = read_daily_table(spark, table, [day.isoformat()], database_options)
-    open_cache(spark, cache).put(warm_entries(rows, time_literal(load_time)))
+    open_cache(spark, cache).put(warm_entries(rows, clock.time_literal(load_time)))
 
 
-def evict_expired(spark: SparkSession, cache: str, new_cache: str, now: datetime.datetime | None = None) -> CacheTable:
-    """Copy the cache without the entries that have expired by ``now`` (UTC unless zoned; by default the present)."""
-    entries = read_parquet(spark, cache, schemas.CACHE_ENTRIES)
-    snapshot = CacheTable(spark, new_cache)
-    snapshot.put(unexpired(entries, time_literal(now or datetime.datetime.now(datetime.UTC))))
-    return snapshot
+def evict_expired(
+    spark: SparkSession, cache: str, new_cache: str | None = None, now: datetime.datetime | None = None
+) -> CacheTable:
+    """Evict the entries that have expired by ``now`` (UTC unless zoned; by default the present).
+
+    The others keep all their columns. With ``new_cache``, the cache is only read and they replace what is there.
+    """
+    live = unexpired(CacheTable(spark, cache, layouts.ANY_CACHE).read(), clock.time_literal(now or clock.now()))
+    CacheTable(spark, new_cache or cache, layouts.ANY_CACHE).replace_all(live)
+    return CacheTable(spark, new_cache or cache)
 
 
 def answer_limit_checks(

@@ -1,10 +1,11 @@
-"""Reading a user's counts as they stood at the moment of each request."""
+"""Reading counts and other values as they stood at the moment of each request."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.functions import clock
 from playtally.operators.hot_keys import salted
 from playtally.schemas import DAILY_KEY, USER_DAY
 
@@ -31,3 +32,30 @@ def sums_at_request_time(checks: DataFrame, changes: DataFrame, measures: Sequen
         .select(*checks.columns, *sums)
         .where(F.col("request_id").isNotNull())
     )
+
+
+def highest_before(requests: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``highest``: the largest ``value`` that the history has for a request's key before the request.
+
+    ``history`` has the key, ``value``, a time ``at`` and the ``request_id`` that caused the row, if one did. Rows of
+    the same time count for the requests with higher ids, and without an id for all.
+
+    Both sides may be large for one key, so a timeline is cut into seconds. Each is sorted on its own, and only one row
+    per second meets in a window over the whole key.
+    """
+    timeline = (
+        requests.withColumn("at", F.col("requested_at"))
+        .unionByName(history, allowMissingColumns=True)
+        .withColumn("second", clock.slot_number("at", clock.SECOND))
+    )
+    so_far = Window.unboundedPreceding, -1
+    earlier_seconds = Window.partitionBy(*key).orderBy("second").rowsBetween(*so_far)
+    carried = timeline.groupBy(*key, "second").agg(F.max(F.max("value")).over(earlier_seconds).alias("carried"))
+    is_history = F.col("value").isNotNull()
+    same_second = Window.partitionBy(*key, "second").orderBy("at", "request_id", is_history).rowsBetween(*so_far)
+    return (
+        timeline.withColumn("recent", F.max("value").over(same_second))
+        .where(~is_history)
+        .join(carried.where("carried IS NOT NULL"), [*key, "second"], "left")
+        .select(*requests.columns, F.greatest("carried", "recent").alias("highest"))
+    )

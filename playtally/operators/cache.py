@@ -15,6 +15,7 @@ from playtally.operators.merge import latest_per_key
 from playtally.rules import CACHE_TTL_SECONDS, PROCESSOR_KEY_PREFIX, SERVICE_KEY_PREFIX
 
 TTL = CACHE_TTL_SECONDS * clock.SECOND
+ENTRY = ["cache_key", "cache_value", "expires_at"]
 SERVICE_VALUE = "struct<user_id:string, game_id:string, distinct_minutes:bigint>"
 
 
@@ -45,9 +46,12 @@ def _with_bare_count(counts: DataFrame, written_at: Column | str) -> DataFrame:
     )
 
 
-def with_processor_entry(counts: DataFrame, written_at: Column | str) -> DataFrame:
-    """Add the entry that the running processor writes for each count: the bare number."""
-    return _with_bare_count(counts.withColumn("cache_key", cache_key(PROCESSOR_KEY_PREFIX)), written_at)
+def processor_entries(counts: DataFrame, written_at: str) -> DataFrame:
+    """The entries that the running processor writes: bare counts, the highest where ids with colons share a key."""
+    highest = counts.groupBy(cache_key(PROCESSOR_KEY_PREFIX).alias("cache_key")).agg(
+        *(F.max(name).alias(name) for name in ("distinct_minutes", written_at))
+    )
+    return _with_bare_count(highest, written_at).select(ENTRY)
 
 
 def entries_from_updates(updates: DataFrame) -> DataFrame:
@@ -58,25 +62,32 @@ def entries_from_updates(updates: DataFrame) -> DataFrame:
     return _with_bare_count(newest, "emitted_at")
 
 
-def one_per_cache_key(entries: DataFrame) -> DataFrame:
-    """Where ids with colons give several rows the same key, keep the row of the first user."""
+def warm_entries(day_rows: DataFrame, load_time: Column) -> DataFrame:
+    """The service's entries for daily rows, all written at ``load_time``. A shared key goes to the first user."""
     first = F.min(F.struct("user_id", "cache_value", "expires_at")).alias("first")
-    return entries.groupBy("cache_key").agg(first).select("cache_key", "first.cache_value", "first.expires_at")
+    entries = with_service_entry(day_rows, load_time).groupBy("cache_key").agg(first)
+    return entries.select("cache_key", "first.cache_value", "first.expires_at")
 
 
-def warm_entries(day_rows: DataFrame, load_time: Column) -> DataFrame:
-    """The service's entries for the given daily rows, all written at ``load_time``."""
-    return one_per_cache_key(with_service_entry(day_rows, load_time))
+def written_back(answers: DataFrame) -> DataFrame:
+    """The entries that answers leave behind: per key, the row that the last request was served from the table."""
+    writes = with_service_entry(answers.where("match_kind != 'cache'"), "requested_at", "as_of_date")
+    return latest_per_key(writes.select(*ENTRY, "request_id"), ["cache_key"], "expires_at", "request_id").select(ENTRY)
+
+
+def with_service_key(requests: DataFrame) -> DataFrame:
+    """The rows that name a game, with the ``cache_key`` under which the service keeps it."""
+    return requests.where("game_id IS NOT NULL").withColumn("cache_key", cache_key(SERVICE_KEY_PREFIX, "as_of_date"))
 
 
-def _service_minutes() -> Column:
+def service_minutes() -> Column:
     return strict_json(F.col("cache_value"), "struct<distinct_minutes:bigint>")["distinct_minutes"]
 
 
 def with_cached_minutes(requests: DataFrame, cache: DataFrame) -> DataFrame:
     """Add ``cached_minutes``: the count in the live, readable service entry of the requested game, if any."""
     entries = cache.where(F.col("cache_key").startswith(SERVICE_KEY_PREFIX)).select(
-        "cache_key", "expires_at", _service_minutes().alias("minutes")
+        "cache_key", "expires_at", service_minutes().alias("minutes")
     )
     # A request for no game has no key. Its id matches no entry either, and spreads such requests over tasks.
     key = F.coalesce(cache_key(SERVICE_KEY_PREFIX, "as_of_date"), F.col("request_id").cast("string"))
@@ -110,7 +121,7 @@ def _play_time_entries(cache: DataFrame) -> DataFrame:
 def staleness_audit(cache: DataFrame, daily: DataFrame) -> DataFrame:
     """Check each cached count against the stored one. Keys are matched whole, as ids may hold colons."""
     value = F.col("cache_value")
-    cached = F.when(F.col("writer") == "service", _service_minutes()).when(
+    cached = F.when(F.col("writer") == "service", service_minutes()).when(
         value.rlike(r"\A\d{1,18}\z"), value.try_cast("bigint")
     )
     entries = with_parsed(_play_time_entries(cache), "cached_minutes", cached)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from playtally.functions import clock
 from playtally.operators.as_of import sums_at_request_time
 from playtally.operators.hot_keys import lookup_join
+from playtally.operators.lookup import games_by_day
 from playtally.operators.minutes import minute_beginnings, with_play_date
 from playtally.operators.updates import count_changes
 from playtally.rules import DEFAULT_LIMITS, Limits
 from playtally.schemas import DAILY_KEY
 
 CANDIDATE_LIMITS = tuple(Limits(*pair) for pair in product((30, 60, 90, 120), (60, 120, 180, 240)))
-DENIAL_COUNTS = ["requests", "at_game_limit", "at_total_limit", "denied"]
 
 _ASKED = ["user_id", "game_id", "as_of_date"]
 
@@ -23,16 +23,18 @@ _ASKED = ["user_id", "game_id", "as_of_date"]
 def with_stored_minutes(checks: DataFrame, daily: DataFrame) -> DataFrame:
     """Add ``current_game_time`` and ``total_play_time`` from the daily table, 0 where it has no rows.
 
-    Both joins find at most one row per check, so a shared account's checks are never multiplied, and
+    The one join finds at most one row per check, so a shared account's checks are never multiplied, and
     adaptive execution can split them over tasks.
     """
-    games = daily.select(
-        "user_id", "game_id", F.col("play_date").alias("as_of_date"), F.col("distinct_minutes").alias("game")
+    days = games_by_day(daily, "distinct_minutes").select(
+        "user_id",
+        "as_of_date",
+        F.map_from_entries("all_games").alias("by_game"),
+        F.expr("aggregate(all_games.distinct_minutes, 0L, (total, minutes) -> total + minutes) AS total"),
     )
-    totals = games.groupBy("user_id", "as_of_date").agg(F.sum("game").alias("total"))
-    return lookup_join(lookup_join(checks, games, _ASKED), totals, ["user_id", "as_of_date"]).select(
+    return lookup_join(checks, days, ["user_id", "as_of_date"]).select(
         *checks.columns,
-        F.zeroifnull("game").alias("current_game_time"),
+        F.zeroifnull(F.try_element_at("by_game", "game_id")).alias("current_game_time"),
         F.zeroifnull("total").alias("total_play_time"),
     )
 
@@ -86,20 +88,17 @@ def missed_by_delay(checks: DataFrame, events: DataFrame, limits: Limits = DEFAU
     )
 
 
-def hourly_denials(checks: DataFrame, daily: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Per hour and game, the ``DENIAL_COUNTS``. They add up over separate sets of checks."""
-    hour_start = clock.cut_to("requested_at", clock.HOUR).alias("hour_start")
-    asked = checks.groupBy(hour_start, *_ASKED).agg(F.count("*").alias("checks"))
-    conditions = {
-        "requests": F.lit(True),
-        "at_game_limit": F.col("current_game_time") >= limits.per_game,
-        "at_total_limit": F.col("total_play_time") >= limits.per_day,
-        "denied": limits.reached("current_game_time", "total_play_time"),
-    }
+def hourly_denials(judged: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Per ``hour_start`` and game, how many checks ``with_stored_minutes`` are denied, and by which limit."""
     return (
-        with_stored_minutes(asked, daily)
-        .groupBy("hour_start", "game_id")
-        .agg(*(F.sum(F.when(conditions[name], F.col("checks")).otherwise(0)).alias(name) for name in DENIAL_COUNTS))
+        judged.groupBy("hour_start", "game_id")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("current_game_time") >= limits.per_game).alias("at_game_limit"),
+            F.count_if(F.col("total_play_time") >= limits.per_day).alias("at_total_limit"),
+            F.count_if(limits.reached("current_game_time", "total_play_time")).alias("denied"),
+        )
+        .withColumn("denial_rate", F.col("denied") / F.col("requests"))
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
+from playtally.operators.hot_keys import lookup_join
 from playtally.operators.minutes import active_hours, each_minute, minute_beginnings, with_play_date
 from playtally.rules import DEFAULT_LIMITS, LOCAL_OFFSET_HOURS, Limits
 from playtally.schemas import DAILY_KEY, USER_DAY
@@ -92,63 +93,38 @@ def local_day_totals(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
     )
 
 
-def _game_limit_minutes(hours: DataFrame, limit: int) -> DataFrame:
-    """For each game that reaches the limit on a day, the ``limit_minute`` and the ``minutes_after`` it."""
-    whole_day = Window.partitionBy(DAILY_KEY)
-    minutes = F.bit_count("word")
-    active_bits = F.filter(F.sequence(F.lit(0), F.lit(59)), lambda bit: F.getbit("word", bit) == 1)
-    return (
-        hours.withColumns(
-            {
-                "still_needed": limit - (F.sum(minutes).over(whole_day.orderBy("hour")) - minutes),
-                "minutes_after": F.sum(minutes).over(whole_day) - limit,
-            }
-        )
-        .where(F.col("still_needed").between(1, minutes))
-        .select(
-            *DAILY_KEY,
-            (F.col("hour") * 60 + F.get(active_bits, F.col("still_needed").cast("int") - 1)).alias("limit_minute"),
-            "minutes_after",
-        )
-    )
-
-
-def _with_next_minute(reached: DataFrame, hours: DataFrame) -> DataFrame:
-    """Add ``next_minute``: the user's first active minute in another game after the ``limit_minute``."""
-    passed_bits = "least(greatest(limit_minute + 1 - hour * 60, 0), 60)"
-    later_bits = F.expr(f"if(other_game != game_id, word & shiftleft(-1L, {passed_bits}), 0L)")
-    first_later_minute = F.expr("if(later != 0, hour * 60 + bit_count((later & -later) - 1), NULL)")
-    return (
-        reached.join(hours.withColumnRenamed("game_id", "other_game"), USER_DAY)
-        .withColumn("later", later_bits)
-        .groupBy(reached.columns)
-        .agg(F.min(first_later_minute).alias("next_minute"))
-    )
-
-
 def next_game_after_limit(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """When each game limit was reached, how long the game went on, and which other game came next.
 
-    Hour words tell which two minutes matter. Only the events of those are read to the microsecond.
+    The moments at which a user reaches limits cut their day into stretches, and only a game's first event in each can
+    come next. Events are joined to one row per user and day, and reduced to those before any further shuffle.
     """
-    hours = active_hours(events)
-    reached = _with_next_minute(_game_limit_minutes(hours, limits.per_game), hours)
-    wanted = reached.withColumn("minute", F.explode(F.array_compact(F.array("limit_minute", "next_minute"))))
-    moments = with_play_date(events).select(
-        *USER_DAY, clock.minute_of_day("event_time").alias("minute"), F.col("game_id").alias("played"), "event_time"
+    reached_at = F.get(F.sort_array(F.collect_list("began_at")), limits.per_game - 1).alias("reached_at")
+    days = materialize(
+        minute_beginnings(events)
+        .repartition(*USER_DAY)
+        .groupBy(DAILY_KEY)
+        .agg(reached_at, (F.count("*") - limits.per_game).alias("minutes_after"))
+        .where("minutes_after >= 0")
+        .groupBy(USER_DAY)
+        .agg(F.collect_list(F.struct("game_id", "reached_at", "minutes_after")).alias("reached")),
+        "reached-limits",
     )
-
-    in_same_game = F.col("played") == F.col("game_id")
-    reached_at = F.min(F.when(in_same_game, F.col("event_time"))).over(Window.partitionBy(DAILY_KEY))
-    comes_next = ~in_same_game & (F.col("event_time") > F.col("reached_at"))
+    stretch = F.expr("size(filter(moments, moment -> moment < event_time))").alias("stretch")
+    moments = days.select(*USER_DAY, F.col("reached.reached_at").alias("moments"))
+    candidates = (
+        lookup_join(with_play_date(events), moments, USER_DAY, "inner")
+        .groupBy(*DAILY_KEY, stretch)
+        .agg(F.min("event_time").alias("event_time"))
+        .groupBy(USER_DAY)
+        .agg(F.collect_list(F.struct("event_time", "game_id")).alias("firsts"))
+    )
+    following = F.expr("array_min(filter(firsts, e -> e.game_id != game_id AND e.event_time > reached_at))")
     return (
-        moments.join(materialize(wanted, "limit-minutes"), [*USER_DAY, "minute"])
-        .select(*DAILY_KEY, "minutes_after", "played", "event_time")
-        .distinct()
-        .withColumn("reached_at", reached_at)
-        .groupBy(*DAILY_KEY, "reached_at", "minutes_after")
-        .agg(F.min(F.when(comes_next, F.struct("event_time", "played"))).alias("next"))
-        .withColumns({"next_game_id": F.col("next.played"), "next_event_time": F.col("next.event_time")})
+        days.join(candidates, USER_DAY)
+        .select(*USER_DAY, "firsts", F.inline("reached"))
+        .select(*DAILY_KEY, "reached_at", "minutes_after", following.alias("next"))
+        .withColumns({"next_game_id": F.col("next.game_id"), "next_event_time": F.col("next.event_time")})
         .drop("next")
     )
 
@@ -159,6 +135,11 @@ def first_beginnings(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
     return minute_beginnings(events).groupBy(DAILY_KEY).agg(earliest.alias("beginnings"))
 
 
+def united_beginnings(beginnings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The ``first_beginnings`` of several sets of events together."""
+    return first_beginnings(beginnings.withColumn("event_time", F.explode("beginnings")), limits)
+
+
 def limit_alerts(beginnings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """One row per limit reached, from the ``first_beginnings`` of any number of sets of events."""
 

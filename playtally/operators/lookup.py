@@ -13,30 +13,42 @@ from playtally.operators.hot_keys import lookup_join
 _ASKED = ["user_id", "game_id", "as_of_date"]
 
 
-def _by_request_date(daily: DataFrame) -> DataFrame:
-    return daily.select("user_id", "game_id", F.col("play_date").alias("as_of_date"), "distinct_minutes")
+def games_by_day(rows: DataFrame, *values: str) -> DataFrame:
+    """Per ``user_id`` and ``as_of_date``, ``all_games``: each ``game_id`` with the given values, in order."""
+    return (
+        rows.select("user_id", F.col("play_date").alias("as_of_date"), "game_id", *values)
+        # Partial lists would be no smaller than their rows, so the rows are shuffled first.
+        .repartition("user_id", "as_of_date")
+        .groupBy("user_id", "as_of_date")
+        .agg(F.sort_array(F.collect_list(F.struct("game_id", *values))).alias("all_games"))
+    )
 
 
-def _answer(requests: DataFrame, daily: DataFrame) -> DataFrame:
-    """Answer requests that already carry their ``cached_minutes``, in one pass over them."""
-    rows = _by_request_date(daily)
-    match_kind = (
-        F.when(F.col("game_id").isNull(), "all")
-        .when(F.col("cached_minutes").isNotNull(), "cache")
-        .when(F.col("distinct_minutes").isNotNull(), "exact")
-        .otherwise("fallback_all")
+def with_chosen_games(requests: DataFrame) -> DataFrame:
+    """Turn each request's ``all_games`` into the ``games`` that it returns, and its ``match_kind``."""
+    is_exact = F.array_size("requested") > 0
+    match_kind = F.when(F.col("game_id").isNull(), "all").when(is_exact, "exact").otherwise("fallback_all")
+    games = F.coalesce(F.when(is_exact, F.col("requested")), "all_games", F.array())
+    return (
+        requests.withColumn("requested", F.filter("all_games", lambda game: game["game_id"] == F.col("game_id")))
+        .withColumns({"match_kind": match_kind, "games": games})
+        .drop("requested", "all_games")
     )
-    found = F.coalesce("cached_minutes", "distinct_minutes")
-    matched = lookup_join(requests, rows, _ASKED).withColumns({"match_kind": match_kind, "wants_all": found.isNull()})
 
-    # Joining on the flag as well lets the answered requests pass without meeting their user's other games.
-    all_games = rows.withColumnsRenamed({"game_id": "listed_game", "distinct_minutes": "listed_minutes"})
-    return (
-        lookup_join(matched, all_games.withColumn("wants_all", F.lit(True)), ["user_id", "as_of_date", "wants_all"])
-        .withColumn("game_id", F.coalesce("listed_game", "game_id"))
-        .withColumn("distinct_minutes", F.coalesce("listed_minutes", found))
-        .where(F.col("distinct_minutes").isNotNull())
-        .drop("cached_minutes", "wants_all", "listed_game", "listed_minutes")
+
+def _with_stored_games(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    """One join to a row per user and day, so that a shared account's requests are not multiplied in it."""
+    return with_chosen_games(lookup_join(requests, games_by_day(daily, "distinct_minutes"), ["user_id", "as_of_date"]))
+
+
+def _answer(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    """Answer requests that already carry their ``cached_minutes``."""
+    is_hit = F.col("cached_minutes").isNotNull()
+    cached = F.array(F.struct("game_id", F.col("cached_minutes").alias("distinct_minutes")))
+    return _with_stored_games(requests, daily).select(
+        *(name for name in requests.columns if name not in ("game_id", "cached_minutes")),
+        F.inline(F.when(is_hit, cached).otherwise(F.col("games"))),
+        F.when(is_hit, "cache").otherwise(F.col("match_kind")).alias("match_kind"),
     )
 
 
@@ -65,22 +77,4 @@ def served_from_table(requests: DataFrame, daily: DataFrame, cache: DataFrame) -
 
 def responses(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """One nested response per request, straight from the table; ``games`` is empty if nothing is found."""
-    days = (
-        _by_request_date(daily)
-        # Partial lists would be no smaller than their rows, so the rows are shuffled first.
-        .repartition("user_id", "as_of_date")
-        .groupBy("user_id", "as_of_date")
-        .agg(F.sort_array(F.collect_list(F.struct("game_id", "distinct_minutes"))).alias("all_games"))
-    )
-    is_exact = F.array_size("requested") > 0
-    match_kind = F.when(F.col("game_id").isNull(), "all").when(is_exact, "exact").otherwise("fallback_all")
-    return (
-        lookup_join(requests, days, ["user_id", "as_of_date"])
-        .withColumn("requested", F.filter("all_games", lambda game: game["game_id"] == F.col("game_id")))
-        .select(
-            "request_id",
-            "user_id",
-            match_kind.alias("match_kind"),
-            F.coalesce(F.when(is_exact, F.col("requested")), "all_games", F.array()).alias("games"),
-        )
-    )
+    return _with_stored_games(requests, daily).select("request_id", "user_id", "match_kind", "games")

@@ -51,22 +51,15 @@ def upserted(
     update: Sequence[str] | None = None,
     version: str | None = None,
 ) -> DataFrame:
-    """The stored rows after applying changes, which may lack some of their columns.
+    """The rows that are new or different after applying changes, one per key, which may lack some columns.
 
-    A new key is inserted whole. By default the changes of a stored key replace all its rows. With
-    ``update``, only these columns are replaced. With ``version``, a change only applies if that column
-    is higher than the stored one, so old changes can be replayed. Only the default, with all columns,
-    allows several rows per key.
+    A new key is inserted whole. By default a change replaces all columns that it has, and with ``update`` only
+    these. With ``version``, it does not apply if that column is lower than the stored one, so old changes can be
+    replayed.
     """
-    if update is None and version is None and changes.columns == stored.columns:
-        return without_keys_of(stored, changes, key).unionByName(changes)
-
     old = stored.withColumn("present", F.lit(True)).alias("old")
-    new = changes.withColumn("present", F.lit(True)).alias("new")
     inserts = F.col("old.present").isNull()
-    applies = F.col("new.present").isNotNull()
-    if version is not None:
-        applies &= F.coalesce(F.col(f"new.{version}") > F.col(f"old.{version}"), F.lit(True))
+    applies = F.expr(f"coalesce(new.{version} >= old.{version}, true)" if version else "true")
 
     def merged(name: str) -> Column:
         if name not in changes.columns:
@@ -74,4 +67,6 @@ def upserted(
         takes_new = applies if update is None or name in update or name == version else inserts
         return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
 
-    return old.join(new, _same_key(key), "full").select([merged(name) for name in stored.columns])
+    after = [merged(name) for name in stored.columns]
+    differs = inserts | ~F.struct(*after).eqNullSafe(F.struct(*(f"old.{name}" for name in stored.columns)))
+    return changes.alias("new").join(old, _same_key(key), "left").where(differs).select(after)

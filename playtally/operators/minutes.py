@@ -34,6 +34,11 @@ def active_hours(events: DataFrame, key: Sequence[str] = DAILY_KEY) -> DataFrame
     )
 
 
+def united_hours(hours: DataFrame) -> DataFrame:
+    """The ``active_hours`` of several sets of events together."""
+    return hours.groupBy(*DAILY_KEY, "hour").agg(F.bit_or("word").alias("word"))
+
+
 def each_minute(hours: DataFrame) -> DataFrame:
     """Unfold ``active_hours`` into one row per active ``minute`` of the UTC day, without a shuffle."""
     return (

@@ -27,3 +27,8 @@ def play_time_requests(log: DataFrame) -> DataFrame:
         .withColumn("game_id", F.nullif("game_id", F.lit("")))
         .distinct()
     )
+
+
+def askers(requests: DataFrame) -> DataFrame:
+    """The different ``(user_id, play_date)`` that the requests ask about."""
+    return requests.select("user_id", F.col("as_of_date").alias("play_date")).distinct()

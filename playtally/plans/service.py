@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.jobs import service
-from playtally.operators import cache, limit_checks, lookup
+from playtally.operators import cache, enforcement, limit_checks, lookup
 from playtally.plans import inputs
 from playtally.plans.inputs import new_locations
 from playtally.sources.cache_table import CacheTable
@@ -80,6 +80,11 @@ def restriction_missed_by_delay(spark: SparkSession, data_dir: str) -> DataFrame
     return limit_checks.missed_by_delay(inputs.limit_checks(spark, data_dir), inputs.topic_events(spark, data_dir))
 
 
+def limit_enforcement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game and day, the minutes played after an allowed check, after a denial, and without a check."""
+    return enforcement.enforcement_audit(inputs.limit_checks(spark, data_dir), inputs.played(spark, data_dir))
+
+
 def limit_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many logged checks and users each candidate pair of limits would deny."""
     return limit_checks.what_if(inputs.limit_checks(spark, data_dir), inputs.requested_days(spark, data_dir))

@@ -7,12 +7,12 @@ from playtally.jobs.deployment import topic_to_answers
 from playtally.operators.cache import unexpired
 from playtally.operators.updates import has_key
 from playtally.plans.inputs import copy_of_daily, new_locations
-from playtally.schemas import DAILY_KEY
+from playtally.schemas import DAILY_KEY, DAILY_UPDATES
 from playtally.sources import layouts
 from playtally.sources.cache_table import CacheTable
 from playtally.sources.keyed_table import KeyedTable
-from playtally.sources.parquet import read_parquet, read_table, table_path
-from playtally.streaming import checks, events, processors, replay, updates
+from playtally.sources.parquet import read_parquet, read_table, table_path, write_new
+from playtally.streaming import checks, events, play_time, processors, replay, updates
 from playtally.streaming.runtime import run_flows
 
 
@@ -108,15 +108,39 @@ def stream_restriction_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and game, the limit checks that the stored table denies."""
-    output, progress = new_locations(spark, "denials", "progress")
+    output, state, progress = new_locations(spark, "denials", "state", "progress")
     requests, table = table_path(data_dir, "service_requests"), table_path(data_dir, "daily_play_time")
-    run_flows(checks.watch_denials(spark, requests, table, output), progress)
-    return KeyedTable(spark, output, layouts.DENIAL_RATES).read().drop("last_batch_id", "request_date")
+    run_flows(checks.watch_denials(spark, requests, table, output, state), progress)
+    return KeyedTable(spark, output, layouts.DENIAL_RATES).read().drop("request_date")
 
 
 def stream_play_after_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each limit check with the play in the ten minutes after it."""
-    output, progress = new_locations(spark, "matches", "progress")
+    output, state, progress = new_locations(spark, "matches", "state", "progress")
     requests, feed = table_path(data_dir, "service_requests"), table_path(data_dir, "play_events")
-    run_flows(checks.match_play_after_checks(spark, requests, feed, output), progress)
-    return read_parquet(spark, output, checks.MATCHES_SCHEMA)
+    run_flows(checks.match_play_after_checks(spark, requests, feed, output, state), progress)
+    return KeyedTable(spark, output, layouts.PLAY_AFTER_CHECKS).read().drop("play_date")
+
+
+def stream_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates that the topic adds to a copy of the log: one for each rise of a running count."""
+    log, quarantine, progress = new_locations(spark, "updates", "quarantine", "progress")
+    earlier = write_new(read_table(spark, data_dir, "daily_updates"), log)
+    run_flows(processors.log_count_updates(spark, table_path(data_dir, "topic_records"), log, quarantine), progress)
+    is_new = F.coalesce(F.col("update_id") > earlier.agg(F.max("update_id")).scalar(), F.lit(True))
+    return read_parquet(spark, log, DAILY_UPDATES).where(is_new)
+
+
+def stream_cache_outage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running processor's counts next to its cache's, after the cache was down for the day before the last."""
+    table, cache = new_locations(spark, "daily", "cache")
+    return replay.rehearse_cache_outage(spark, table_path(data_dir, "topic_records"), table, cache)
+
+
+def stream_cache_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to all play-time requests in their order, through a copy of the cache that they refill."""
+    cache, output, progress = new_locations(spark, "cache", "answers", "progress")
+    CacheTable(spark, cache).put(read_table(spark, data_dir, "cache_entries"))
+    inputs = (table_path(data_dir, table) for table in ("service_requests", "daily_updates", "daily_play_time"))
+    run_flows(play_time.serve_play_time(spark, *inputs, cache, output), progress)
+    return KeyedTable(spark, output, layouts.PLAY_TIME_ANSWERS).read().drop("as_of_date")

@@ -1,14 +1,24 @@
-"""A Redis server as the target of cache entries. The executors need the ``redis`` package for it."""
+"""A Redis server, version 7 or later, as the cache. The executors need the ``redis`` package for it."""
 
 from collections.abc import Iterator
+from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.clock import to_instant
+from playtally.functions.clock import from_instant, to_instant
 from playtally.sources.cache_table import CacheTable
 
 
+class Cache(Protocol):
+    """Where ``(cache_key, cache_value, expires_at)`` entries are kept."""
+
+    def get(self, keys: DataFrame) -> DataFrame: ...
+
+    def put(self, entries: DataFrame, version: str | None = None) -> None: ...
+
+
 class CacheServer:
     """The cache at a ``redis://`` or ``rediss://`` URL."""
 
@@ -16,11 +26,43 @@ class CacheServer:
         self.url = url
         self.entries_per_request = entries_per_request
 
-    def put(self, entries: DataFrame) -> None:
-        """Set each entry from the task that holds it. Expiry times are absolute, so a retry changes nothing."""
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The entries of the keys in a ``cache_key`` column. The server is asked whenever the result is computed."""
         url, entries_per_request = self.url, self.entries_per_request
 
         # Defined here so that it travels with the task and executors need not import this package.
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            import redis
+
+            with redis.Redis.from_url(url) as server, server.pipeline(transaction=False) as request:
+                for batch in batches:
+                    for start in range(0, len(batch), entries_per_request):
+                        asked = batch["cache_key"].slice(start, entries_per_request)
+                        for key in asked.to_pylist():
+                            request.get(key)
+                            request.pexpiretime(key)
+                        replies = request.execute()
+                        found = pa.array(replies[::2], pa.binary()), pa.array(replies[1::2], pa.int64())
+                        yield pa.record_batch([asked, *found], ["cache_key", "value", "expires_ms"])
+
+        wanted = keys.select("cache_key").dropna().distinct()
+        return (
+            wanted.mapInArrow(fetch, "cache_key string, value binary, expires_ms bigint")
+            .dropna()
+            .select(
+                "cache_key",
+                F.col("value").cast("string").alias("cache_value"),
+                from_instant(F.timestamp_millis("expires_ms")).alias("expires_at"),
+            )
+        )
+
+    def put(self, entries: DataFrame, version: str | None = None) -> None:
+        """Set each entry from the task that holds it. Expiry times are absolute, so a retry changes nothing.
+
+        A server keeps no versions: there the last write wins.
+        """
+        url, entries_per_request = self.url, self.entries_per_request
+
         def send(rows: Iterator[Row]) -> None:
             import redis
 
@@ -34,6 +76,8 @@ class CacheServer:
         entries.select("cache_key", "cache_value", F.unix_millis(to_instant("expires_at"))).foreachPartition(send)
 
 
-def open_cache(spark: SparkSession, location: str) -> CacheServer | CacheTable:
-    """The cache for writing: a server for a Redis URL, else a table in that folder."""
+def open_cache(spark: SparkSession, location: str | Cache) -> Cache:
+    """A server for a Redis URL, a table for any other location, and an open cache as it is."""
+    if not isinstance(location, str):
+        return location
     return CacheServer(location) if location.startswith(("redis://", "rediss://")) else CacheTable(spark, location)

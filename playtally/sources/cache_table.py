@@ -1,22 +1,39 @@
-"""A cache snapshot kept as a keyed table, partitioned by the date that each key ends in."""
+"""The cache kept as a keyed table, partitioned by the date that each key ends in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.keys import cache_key_date
 from playtally.sources import layouts
-from playtally.sources.keyed_table import KeyedTable, Layout
+from playtally.sources.files import Location
+from playtally.sources.keyed_table import KeyedTable, Layout, dates_in, read_rows
 
 
 class CacheTable:
-    """One row per cache key. A key/value store can be loaded from it, and the lookups can read it."""
+    """One row per cache key. A dump of entries in plain Parquet files can be read in the same way, but not changed."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = layouts.CACHE) -> None:
         self._table = KeyedTable(spark, path, layout)
 
-    def read(self) -> DataFrame:
-        """All entries, expired or not."""
-        return self._table.read().drop("key_date")
+    def read(self, dates: list[str] | None = None) -> DataFrame:
+        """All entries, expired or not; with ``dates``, at least those whose keys end in one of them."""
+        table = self._table
+        names = Location(table.spark, table.path).names()
+        is_dump = not table.exists() and any(not name.startswith(("_", ".")) for name in names)
+        return (read_rows(table.spark, table.path, table.layout) if is_dump else table.read(dates)).drop("key_date")
+
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The entries, expired or not, of the keys in a ``cache_key`` column."""
+        dates = dates_in(self._dated(keys), "key_date")
+        return self.read(dates).join(keys.select("cache_key").distinct(), "cache_key", "left_semi")
 
     def put(self, entries: DataFrame, version: str | None = None) -> None:
-        """Set one entry per key. With ``version``, only over entries in which that column is lower."""
-        self._table.upsert(entries.withColumn("key_date", cache_key_date()), version=version)
+        """Set one entry per key. With ``version``, only over entries in which that column is not higher."""
+        self._table.upsert(self._dated(entries), version=version)
+
+    def replace_all(self, entries: DataFrame) -> None:
+        """Make these the only entries."""
+        self._table.replace_all(self._dated(entries))
+
+    @staticmethod
+    def _dated(entries: DataFrame) -> DataFrame:
+        return entries.withColumn("key_date", cache_key_date())

@@ -6,11 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally import schemas
 from playtally.sources import layouts
 from playtally.sources.database import DatabaseTable
-from playtally.sources.keyed_table import KeyedTable, on_dates
-from playtally.sources.parquet import read_parquet
+from playtally.sources.keyed_table import KeyedTable, read_rows
 
 
 def _is_database(location: str) -> bool:
@@ -37,12 +35,17 @@ def read_daily_table(
 ) -> DataFrame:
     """All rows, or those of the given ISO dates. Parquet files need not be partitioned."""
     if _is_database(location):
-        return DatabaseTable(spark, location, options=options).read(dates)
-    table = KeyedTable(spark, location, layouts.DAILY)
-    if table.exists():
-        return table.read(dates)
-    rows = read_parquet(spark, location, schemas.DAILY_PLAY_TIME)
-    return rows if dates is None else rows.where(on_dates(dates))
+        return DatabaseTable(spark, location, options).read(dates)
+    return read_rows(spark, location, layouts.DAILY, dates)
+
+
+def read_user_day(
+    spark: SparkSession, location: str, user_id: str, day: datetime.date, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One user's rows of one date. The filter reaches the files, or the database's key."""
+    if _is_database(location):
+        return DatabaseTable(spark, location, options).read_user(user_id, day.isoformat())
+    return read_daily_table(spark, location, [day.isoformat()]).where(F.col("user_id") == user_id)
 
 
 def today() -> datetime.date:

@@ -34,13 +34,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def is_smaller_than(self, size: int) -> bool:
-        """Whether the files at or under this path, which may be a pattern, hold fewer bytes. Stops listing early."""
-        for match in self._system.globStatus(self._path) or []:
-            files = self._system.listFiles(match.getPath(), True)
-            while size > 0 and files.hasNext():
-                size -= files.next().getLen()
-        return size > 0
+    def size(self) -> int:
+        """The bytes of the files at or under this path."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -52,6 +48,14 @@ class Location:
         with closing(self._system.create(self._path)) as stream:
             stream.write(content, 0, len(content))
 
+    def read_bytes(self) -> bytes:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def remove(self) -> None:
+        """Remove a folder that this run made, with all that it holds."""
+        self._system.delete(self._path, True)
+
     def move_to(self, target: "Location") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -1,26 +1,27 @@
 """Parquet tables with a key, partitioned by date.
 
-Every write touches only the dates that its rows fall on, and repeating a write leaves the table as it
-was. That is what lets a failed job, or a replayed micro-batch, simply run again. A table has one writer
-at a time.
+A write adds one *part* to each date that its rows fall on, and holds only those rows. A read takes each key from the
+latest part that has it, and now and then a date's parts are merged. Stored files never change, so a write costs what it
+changes and does not disturb a read in progress. Repeating a write leaves the rows as they were, which lets a failed
+job, or a replayed micro-batch, simply run again. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.operators.merge import upserted, with_keys_of, without_keys_of
 from playtally.session import is_single_process, persisted, session_settings
 from playtally.sources.files import Location
-from playtally.sources.parquet import append_partitions, column_names, replace_partitions
+from playtally.sources.parquet import append_partitions, column_names, read_parquet
+from playtally.sources.parts import FIRST_PART, PART, DateFolder, Part
 from playtally.sources.scratch import ScratchFolder
 
-_REWRITES = "_rewrites"
-_READY = "_READY"
-_RECOVERED = "_RECOVERED"
+Condense = Callable[[DataFrame], DataFrame]
+
 # Spark lists many folders with a job of its own, which gains nothing without executors.
 _LIST_WITHOUT_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
@@ -66,24 +67,15 @@ class KeyedTable:
 
     def dates(self) -> list[str]:
         """The dates that hold rows, as ISO text."""
-        prefix = f"{self.layout.date_column}="
-        return [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
+        return [date for date, folder in self._date_folders().items() if folder.has_rows()]
 
     def exists(self) -> bool:
         """Whether the folder holds a partitioned table."""
-        return bool(self.dates() or self._unfinished_rewrites())
+        return bool(self._written_dates())
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or the given dates without listing the files of any other.
-
-        Dates whose rewrite is unfinished come from its copy, so a crashed writer never makes rows go missing.
-        """
-        rows, date = self._read_with_kept(dates), self.layout.date_column
-        for copy in self._unfinished_rewrites():
-            copied = self._read_copy(copy)
-            wanted = copied if dates is None else copied.where(on_dates(dates, date))
-            rows = rows.where(~on_dates(dates_in(copied, date), date)).unionByName(wanted)
-        return rows.select(self._columns)
+        """The whole table as it is now, or the given dates without listing the files of any other."""
+        return self._read_with_kept(dates).select(self._columns)
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that must not exist yet, for snapshots in which a missing row means something."""
@@ -91,61 +83,124 @@ class KeyedTable:
             raise FileExistsError(f"{self.path} is in use; write to a new folder")
         self.append(rows)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the key, for logs whose readers are indifferent to repeats."""
-        append_partitions(self._arranged(rows), self.path, self.layout.date_column)
+    def append(self, rows: DataFrame, condense: Condense | None = None) -> None:
+        """Add rows without looking at the key, for logs whose readers are indifferent to repeats.
+
+        When parts are merged, ``condense`` may turn their rows into fewer that mean the same.
+        """
+        self._write(rows, lambda _: rows, replaces=False, condense=condense)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. No stored file is rewritten."""
-        self._prepare_write()
-        if not self.dates():
-            self.append(rows)
-            return
-        with persisted(rows):
-            if dates := dates_in(rows, self.layout.date_column):
-                # Asked this way round, a few new rows are checked against many stored ones without shuffling those.
-                known = with_keys_of(self.read(dates), rows, self.layout.key)
-                self.append(without_keys_of(rows, known, self.layout.key))
+        """Add the rows whose key is not stored yet."""
+        self._write(rows, lambda stored: without_keys_of(rows, stored, self.layout.key), replaces=False)
 
     def upsert(self, rows: DataFrame, update: Sequence[str] | None = None, version: str | None = None) -> None:
         """Insert new keys and change stored ones; see ``upserted`` for ``update`` and ``version``."""
-        self.merge(rows, lambda stored, changes: upserted(stored, changes, self.layout.key, update, version))
+        if update is None and version is None and not self.layout.kept:
+            self._write(rows, lambda _: rows, replaces=True)
+        else:
+            self.merge(rows, lambda stored, changes: upserted(stored, changes, self.layout.key, update, version))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the dates that ``rows`` fall on by ``combine(stored rows of those dates, rows)``.
-
-        Where nothing is stored on any of these dates, the rows are written as they are.
-        """
-        self._prepare_write()
-        stored_dates = set(self.dates())
-        if not stored_dates:
-            self._replace_dates(self._arranged(rows))
+        """Store ``combine(the stored rows with the keys of rows, rows)``, or on new dates the rows as they are."""
+        self._write(rows, lambda stored: combine(stored, rows.select(self._columns)), replaces=True)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make these the only rows. They may come from the table itself."""
+        self._refuse_other_files()
+        whole = {date: Part(folder.last_write + 1, 0, replaces=False) for date, folder in self._date_folders().items()}
+        self._put_in_place(rows, whole)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        given_stored: Callable[[DataFrame], DataFrame],
+        replaces: bool,
+        condense: Condense | None = None,
+    ) -> None:
+        self._refuse_other_files()
+        if not self.exists():
+            self._add_part(rows, FIRST_PART)
             return
         with persisted(rows):
-            dates = dates_in(rows, self.layout.date_column)
-            if stored_dates.intersection(dates):
-                self._rewrite(combine(self._read_with_kept(dates), rows.select(self._columns)))
-            elif dates:
-                self._replace_dates(self._arranged(rows))
+            if not (dates := dates_in(rows, self.layout.date_column)):
+                return
+            folders = self._date_folders(dates)
+            number = 1 + max((folder.last_write for folder in folders.values()), default=0)
+            # Asked this way round, a few new rows are checked against many stored ones without shuffling those.
+            stored = with_keys_of(self._read_with_kept(dates), rows, self.layout.key)
+            self._add_part(given_stored(stored) if folders else rows, Part(number, number, replaces))
+        self._compact(self._date_folders(folders), condense)
+
+    def _add_part(self, rows: DataFrame, part: Part) -> None:
+        labelled = self._arranged(rows).withColumn(PART, F.lit(part.label))
+        append_partitions(labelled, self.path, self.layout.date_column, PART)
+
+    def _compact(self, folders: Mapping[str, DateFolder], condense: Condense | None) -> None:
+        due = {date: (folder, parts) for date, folder in folders.items() if (parts := folder.parts_to_merge())}
+        if due:
+            rows = self._latest(due.values())
+            merged = {date: folder.standing_for(parts) for date, (folder, parts) in due.items()}
+            self._put_in_place(condense(rows) if condense else rows, merged)
+
+    def _put_in_place(self, rows: DataFrame, parts: Mapping[str, Part]) -> None:
+        """Write, by date, parts that stand for earlier ones, also where they are empty. Other dates must be new.
+
+        Half of such a part would hide rows, so it is written aside and appears by a single rename.
+        """
+        aside = ScratchFolder(self._folder, "_unfinished")
+        append_partitions(self._arranged(rows), aside.path, self.layout.date_column)
+        for date in {*parts, *self._written_dates(aside)}:
+            written, target = self._at_date(date, aside), self._at_date(date)
+            for folder in (written, target):
+                folder.make_folder()
+            written.move_to(DateFolder(target).location_of(parts.get(date, FIRST_PART)))
+            DateFolder(target).remove_own_superseded()
+        aside.remove()
+
+    def _at_date(self, date: str, root: Location | None = None) -> Location:
+        return (root or self._folder) / f"{self.layout.date_column}={date}"
+
+    def _written_dates(self, root: Location | None = None) -> list[str]:
+        prefix = f"{self.layout.date_column}="
+        return [name.removeprefix(prefix) for name in (root or self._folder).names() if name.startswith(prefix)]
+
+    def _date_folders(self, dates: Collection[str] | None = None) -> dict[str, DateFolder]:
+        wanted = [date for date in self._written_dates() if dates is None or date in dates]
+        return {date: DateFolder(self._at_date(date)) for date in wanted}
 
     def _read_with_kept(self, dates: Collection[str] | None) -> DataFrame:
-        stored = set(self.dates())
-        wanted = stored if dates is None else stored.intersection(dates)
-        if not wanted:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+        folders = self._date_folders(dates).values()
+        plain_files = [path for folder in folders for path in folder.plain_files]
+        return self._latest([(folder, folder.parts) for folder in folders], plain_files)
+
+    def _latest(self, chosen: Iterable[tuple[DateFolder, list[Part]]], plain_files: Sequence[str] = ()) -> DataFrame:
+        """Each key's rows from the latest of the parts that have it. Only the changed rows are ranked."""
+        settled, changed = [], []
+        for folder, parts in chosen:
+            for place, part in enumerate(parts):
+                (changed if part.replaces and (place or plain_files) else settled).append(folder.path_of(part))
+        rows = self._scan(settled)
+        if plain_files:
+            rows = rows.unionByName(self._scan(plain_files))
+        if changed:
+            changes, key = self._scan(changed), self.layout.key
+            newest = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(PART))) == 1
+            latest = changes.withColumn("is_newest", newest).where("is_newest").drop("is_newest")
+            rows = without_keys_of(rows, changes, key).unionByName(latest)
+        return rows.select(self._schema.names)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add(PART, "string")
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        folders = [f"{self.path}/{self.layout.date_column}={date}" for date in sorted(wanted)]
         with session_settings(self.spark, _LIST_WITHOUT_TASKS if is_single_process(self.spark) else {}):
-            return reader.parquet(*([self.path] if wanted == stored else folders)).select(self._schema.names)
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _prepare_write(self) -> None:
-        """Refuse a folder that holds anything but this table's dates, and complete what a crashed writer left."""
+    def _refuse_other_files(self) -> None:
         if any(not name.startswith((f"{self.layout.date_column}=", "_", ".")) for name in self._folder.names()):
             raise ValueError(f"{self.path} is not partitioned by {self.layout.date_column}; write to a new folder")
-        for copy in self._unfinished_rewrites():
-            self._replace_dates(self._read_copy(copy))
-            (copy / _RECOVERED).touch()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         written = {*self._columns, *rows.columns}
@@ -156,27 +211,18 @@ class KeyedTable:
         date = self.layout.date_column
         return rows.hint("rebalance", date).sortWithinPartitions(date, *self.layout.key)
 
-    def _replace_dates(self, rows: DataFrame) -> None:
-        replace_partitions(rows, self.path, self.layout.date_column)
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Replace dates by rows that were computed from them.
+def read_rows(spark: SparkSession, path: str, layout: Layout, dates: Collection[str] | None = None) -> DataFrame:
+    """A keyed table or, if the path holds none, plain Parquet files; all rows or those of the given ISO dates."""
+    table = KeyedTable(spark, path, layout)
+    if table.exists():
+        return table.read(dates)
+    rows = read_parquet(spark, path, layout.schema)
+    return rows if dates is None else rows.where(on_dates(dates, layout.date_column))
 
-        Spark drops a partition before it moves the new one in, and a job that died between the two
-        would lose the stored rows. So a full copy is written first, and it is marked as ready for as
-        long as the table may be incomplete.
-        """
-        copy = ScratchFolder(self._folder / _REWRITES, "copy")
-        self._arranged(rows).write.parquet(copy.path)
-        (copy / _READY).touch()
-        self._replace_dates(self._read_copy(copy))
-        copy.remove_file(_READY)
-        copy.remove()
-
-    def _read_copy(self, copy: Location) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(copy.path)
-
-    def _unfinished_rewrites(self) -> list[Location]:
-        rewrites = self._folder / _REWRITES
-        copies = (rewrites / name for name in rewrites.names())
-        return [copy for copy in copies if (copy / _READY).exists() and not (copy / _RECOVERED).exists()]
+
+def unused_parts(spark: SparkSession, table: str) -> DataFrame:
+    """List the folders of a Parquet table that no new read opens. They may go once earlier reads have ended."""
+    root = Location(spark, table)
+    folders = [DateFolder(root / name) for name in root.names() if "=" in name]
+    return spark.createDataFrame([(date.path_of(part),) for date in folders for part in date.unused()], "path string")

@@ -36,15 +36,21 @@ REFUSED_UPDATES = Layout(schemas.DAILY_UPDATES, ["update_id"])
 INVALID_REQUESTS = Layout(schemas.SERVICE_REQUESTS, ["request_id"], date_column="as_of_date")
 UNREADABLE_STATES = Layout(f"{schemas.WINDOW_STATES}, play_date date", ["change_id"])
 
+# The entries of the running processor also remember their update, so that an older one cannot replace them.
+_UPDATE_ID, _WRITTEN = "update_id bigint", "written_minutes bigint"
 CACHE = Layout(f"{schemas.CACHE_ENTRIES}, key_date date", ["cache_key"], date_column="key_date")
-REFRESHED_CACHE = Layout(f"{CACHE.schema}, written_minutes bigint", CACHE.key, CACHE.date_column)
-VERSIONED_CACHE = Layout(f"{CACHE.schema}, update_id bigint", CACHE.key, CACHE.date_column)
+REFRESHED_CACHE = Layout(f"{CACHE.schema}, {_WRITTEN}", CACHE.key, CACHE.date_column)
+VERSIONED_CACHE = Layout(f"{CACHE.schema}, {_UPDATE_ID}", CACHE.key, CACHE.date_column)
+ANY_CACHE = Layout(f"{CACHE.schema}, {_WRITTEN}, {_UPDATE_ID}", CACHE.key, CACHE.date_column)
 
 PLAY_TIME_ANSWERS = Layout(
     "request_id bigint, user_id string, game_id string, distinct_minutes bigint, match_kind string, as_of_date date",
     ["request_id"],
     date_column="as_of_date",
 )
+TIMED_PLAY_TIME_ANSWERS = Layout(
+    f"{PLAY_TIME_ANSWERS.schema}, requested_at timestamp_ntz", PLAY_TIME_ANSWERS.key, PLAY_TIME_ANSWERS.date_column
+)
 LIMIT_ANSWERS = Layout(
     "request_id bigint, user_id string, game_id string, as_of_date date, "
     "current_game_time bigint, total_play_time bigint, can_play boolean",
@@ -69,10 +75,21 @@ LIMIT_ALERTS = Layout(
 )
 DENIAL_RATES = Layout(
     "hour_start timestamp_ntz, game_id string, requests bigint, at_game_limit bigint, at_total_limit bigint, "
-    "denied bigint, denial_rate double, last_batch_id bigint, request_date date",
+    "denied bigint, denial_rate double, request_date date",
     ["hour_start", "game_id"],
     date_column="request_date",
 )
+JUDGED_CHECKS = Layout(
+    "request_id bigint, hour_start timestamp_ntz, game_id string, current_game_time bigint, total_play_time bigint, "
+    "request_date date",
+    ["hour_start", "request_id"],
+    date_column="request_date",
+)
+PLAY_AFTER_CHECKS = Layout(
+    "request_id bigint, user_id string, game_id string, event_time timestamp_ntz, delay_ms bigint, play_date date",
+    ["request_id", "event_time"],
+    gather=False,
+)
 LIVE_PLAYERS = Layout(
     "game_id string, window_start timestamp_ntz, window_end timestamp_ntz, players bigint, "
     "player_minutes bigint, window_date date",
@@ -88,3 +105,14 @@ UPDATES_LOG = Layout(
     "distinct_minutes bigint",
     DAILY_KEY,
 )
+CHECKS_LOG = Layout(
+    "request_id bigint, user_id string, game_id string, requested_at timestamp_ntz, request_date date",
+    ["requested_at"],
+    date_column="request_date",
+)
+EVENTS_LOG = Layout(
+    "user_id string, game_id string, event_time timestamp_ntz, play_date date", ["event_time"], gather=False
+)
+COUNTED_MINUTES_LOG = Layout(
+    "user_id string, game_id string, play_date date, mask array<bigint>, batch_id bigint", DAILY_KEY
+)

@@ -56,13 +56,7 @@ def append_missing(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance").write.mode("append").parquet(path)
 
 
-def append_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Add rows to a folder that is partitioned by a column."""
+def append_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Add rows to a folder that is partitioned by some columns."""
     with session_settings(rows.sparkSession, _PARALLEL_WRITES):
-        rows.write.mode("append").partitionBy(column).parquet(path)
-
-
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Write rows partitioned by a column, replacing only the partitions that they fall into."""
-    with session_settings(rows.sparkSession, _PARALLEL_WRITES):
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+        rows.write.mode("append").partitionBy(*columns).parquet(path)

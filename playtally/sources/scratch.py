@@ -19,17 +19,11 @@ _SCRATCH_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level":
 
 
 class ScratchFolder(Location):
-    """A folder with a fresh name that this run made, and the only kind that the library removes."""
+    """A folder with a fresh name, which this run makes and may therefore remove."""
 
     def __init__(self, parent: Location, purpose: str) -> None:
         super().__init__(parent.spark, posixpath.join(parent.path, f"{purpose}-{uuid.uuid4().hex}"))
 
-    def remove_file(self, name: str) -> None:
-        self._system.delete((self / name)._path, False)
-
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
-
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 

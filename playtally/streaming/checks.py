@@ -1,29 +1,35 @@
-"""Streams over limit checks: answering them, watching their denials and auditing the play after them."""
+"""Streams over limit checks: answering them, watching their denials and auditing the play after them.
+
+They have no watermark and drop nothing. What they must remember lies in tables partitioned by date, and a
+micro-batch reads only the dates that it touches.
+"""
+
+import posixpath
+from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.functions import clock
-from playtally.operators.events import complete_events
+from playtally.operators.enforcement import AUDIT_SPAN, play_after_checks
 from playtally.operators.hot_keys import lookup_join
-from playtally.operators.limit_checks import DENIAL_COUNTS, answer_from_updates, hourly_denials
-from playtally.operators.requests import is_limit_check
+from playtally.operators.limit_checks import answer_from_updates, hourly_denials, with_stored_minutes
+from playtally.operators.minutes import with_play_date
+from playtally.operators.requests import askers, is_limit_check
 from playtally.operators.updates import last_update_per_moment
 from playtally.rules import DEFAULT_LIMITS, Limits
+from playtally.schemas import USER_DAY
 from playtally.session import persisted
 from playtally.sources import layouts
 from playtally.sources.daily_store import read_daily_table
 from playtally.sources.keyed_table import KeyedTable, dates_in
 from playtally.sources.parquet import stream_parquet
-from playtally.streaming.runtime import WAIT_FOR_DATA, Flow, batch_flow, with_watermark
+from playtally.streaming.events import stream_events
+from playtally.streaming.runtime import Flow, batch_flow
 from playtally.streaming.updates import stream_updates
 
-# Offline play is sent up to four days late.
-DEFAULT_LATENESS = "4 days"
-AUDIT_SPAN = 10 * clock.MINUTE
-MATCHES_SCHEMA = "request_id bigint, user_id string, game_id string, event_time timestamp_ntz, delay_ms bigint"
-
 _CHECK_COLUMNS = ["request_id", "user_id", "game_id", "as_of_date", "requested_at"]
 
 
@@ -31,9 +37,8 @@ def _stream_checks(spark: SparkSession, requests: str) -> DataFrame:
     return stream_parquet(spark, requests, schemas.SERVICE_REQUESTS).where(is_limit_check()).select(_CHECK_COLUMNS)
 
 
-def _distinct_checks(spark: SparkSession, requests: str, lateness: str) -> DataFrame:
-    checks = with_watermark(_stream_checks(spark, requests), "requested_at", lateness, name="asked")
-    return checks.dropDuplicates(["request_id", "asked"])
+def _with_request_date(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("request_date", clock.date_of(time))
 
 
 def answer_checks(
@@ -56,77 +61,71 @@ def answer_checks(
         fresh = batch.where(F.col("update_id").isNotNull())
         asked = batch.where(F.col("request_id").isNotNull()).select(_CHECK_COLUMNS)
         with persisted(batch), persisted(asked.unionByName(overtaken_checks(fresh)).distinct()) as checks:
-            history.append(last_update_per_moment(fresh))
-            answers.upsert(answer_from_updates(checks, history.read(dates_in(checks, "as_of_date")), limits))
+            history.append(last_update_per_moment(fresh), condense=last_update_per_moment)
+            their_updates = history.read(dates_in(checks, "as_of_date")).join(askers(checks), USER_DAY, "left_semi")
+            answers.upsert(answer_from_updates(checks, their_updates, limits))
 
     both = _stream_checks(spark, requests).unionByName(stream_updates(spark, updates), allowMissingColumns=True)
     return [batch_flow("limit_answers", both.drop("window_start", "window_end"), write)]
 
 
-def _with_denial_rate(hours: DataFrame) -> DataFrame:
-    return hours.withColumns(
-        {"denial_rate": F.col("denied") / F.col("requests"), "request_date": clock.date_of("hour_start")}
-    )
-
-
-def _add_denials(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """Add a batch's counts to the stored rows that do not include that batch yet."""
-    key = list(layouts.DENIAL_RATES.key)
-    unseen = added.join(stored, [*key, "last_batch_id"], "left_anti")
-    sums = (F.sum(name).alias(name) for name in DENIAL_COUNTS)
-    return _with_denial_rate(
-        stored.unionByName(unseen).groupBy(key).agg(*sums, F.max("last_batch_id").alias("last_batch_id"))
-    )
-
-
 def watch_denials(
     spark: SparkSession,
     requests: str,
     table: str,
     output: str,
+    state: str,
     limits: Limits = DEFAULT_LIMITS,
-    lateness: str = DEFAULT_LATENESS,
+    database_options: Mapping[str, str] | None = None,
 ) -> list[Flow]:
     """Keep hourly figures per game on the checks that the daily table denies, and by which limit.
 
-    The output remembers batch numbers, so it belongs to one saved progress and starts afresh with it.
+    A check is judged once, by the table as it is then. Each batch recounts the hours and games that it touches.
     """
     rates = KeyedTable(spark, output, layouts.DENIAL_RATES)
+    judged = KeyedTable(spark, state, layouts.JUDGED_CHECKS)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch):
-            daily = read_daily_table(spark, table, dates_in(batch, "as_of_date"))
-            added = hourly_denials(batch, daily, limits).withColumn("last_batch_id", F.lit(batch_id))
-            rates.merge(_with_denial_rate(added), _add_denials)
+    def write(batch: DataFrame, _: int) -> None:
+        hourly = batch.distinct().withColumn("hour_start", clock.cut_to("requested_at", clock.HOUR))
+        with persisted(_with_request_date(hourly, "hour_start")) as checks:
+            daily = read_daily_table(spark, table, dates_in(checks, "as_of_date"), database_options)
+            judged.insert_new(with_stored_minutes(checks, daily.join(askers(checks), USER_DAY, "left_semi")))
+            key = list(rates.layout.key)
+            touched = judged.read(dates_in(checks, "request_date")).join(checks.select(key).distinct(), key, "left_semi")
+            rates.upsert(_with_request_date(hourly_denials(touched, limits), "hour_start"))
 
-    return [batch_flow("denial_rates", _distinct_checks(spark, requests, lateness), write)]
+    return [batch_flow("denial_rates", _stream_checks(spark, requests), write)]
 
 
-def match_play_after_checks(
-    spark: SparkSession, requests: str, events: str, output: str, lateness: str = DEFAULT_LATENESS
-) -> list[Flow]:
+def _dates_within(rows: DataFrame, time: str, reach: timedelta) -> list[str]:
+    """The dates of the rows' times, and of those times moved by less than a day."""
+    both = F.array(clock.date_of(time), clock.date_of(clock.shift(time, reach)))
+    return dates_in(rows.select(F.explode(both).alias("play_date")))
+
+
+def match_play_after_checks(spark: SparkSession, requests: str, events: str, output: str, state: str) -> list[Flow]:
     """Match each limit check with its user's events in that game during the ten minutes after it.
 
-    The streams are also joined on a ten-minute slot. That spreads a shared account over the state
-    partitions and lets a row meet only those of the other stream that are near it in time.
+    A match is written once, by the batch that brings the later of its two rows.
     """
-    first_slot = clock.slot_number("requested_at", AUDIT_SPAN)
-    both_slots = F.explode(F.array(first_slot, first_slot + 1))
-    checks = _distinct_checks(spark, requests, lateness).drop("as_of_date").withColumn("slot", both_slots)
-    played = complete_events(stream_parquet(spark, events, schemas.PLAY_EVENTS)).drop("role_id")
-    played = with_watermark(played, "event_time", lateness, name="played").dropDuplicates()
-    played = played.withColumn("slot", clock.slot_number("event_time", AUDIT_SPAN))
-
-    # The bounds on the watermarked times let Spark free state; those on the plain times are exact.
-    within_reach = F.col("played").between(F.col("asked"), clock.shift("asked", AUDIT_SPAN))
-    follows = F.col("event_time").between(
-        clock.shift("requested_at", clock.MICROSECOND), clock.shift("requested_at", AUDIT_SPAN)
-    )
-    delay_ms = clock.elapsed("requested_at", "event_time", clock.MILLISECOND)
-    matches = (
-        checks.join(played, ["user_id", "game_id", "slot"])
-        .where(within_reach & follows)
-        .select("request_id", "user_id", "game_id", "event_time", delay_ms.alias("delay_ms"))
-    )
-    writer = matches.writeStream.format("parquet").option("path", output)
-    return [Flow("play_after_checks", spark, writer, WAIT_FOR_DATA)]
+    matches = KeyedTable(spark, output, layouts.PLAY_AFTER_CHECKS)
+    seen_checks = KeyedTable(spark, posixpath.join(state, "checks"), layouts.CHECKS_LOG)
+    seen_events = KeyedTable(spark, posixpath.join(state, "events"), layouts.EVENTS_LOG)
+
+    def of_players_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
+        return stored.join(batch.select("user_id", "game_id").distinct(), ["user_id", "game_id"], "left_semi")
+
+    def write(batch: DataFrame, _: int) -> None:
+        checks = batch.select("request_id", "user_id", "game_id", "requested_at").dropna().distinct()
+        played = batch.select("user_id", "game_id", "event_time").dropna().distinct()
+        with persisted(checks), persisted(played):
+            earlier_checks = of_players_in(played, seen_checks.read(_dates_within(played, "event_time", -AUDIT_SPAN)))
+            earlier_play = of_players_in(checks, seen_events.read(_dates_within(checks, "requested_at", AUDIT_SPAN)))
+            for_new_checks = play_after_checks(checks, played.unionByName(earlier_play.drop("play_date")))
+            for_new_play = play_after_checks(earlier_checks, played)
+            matches.insert_new(with_play_date(for_new_checks.unionByName(for_new_play).distinct()))
+            seen_checks.append(_with_request_date(checks, "requested_at"))
+            seen_events.append(with_play_date(played))
+
+    both = _stream_checks(spark, requests).unionByName(stream_events(spark, events), allowMissingColumns=True)
+    return [batch_flow("play_after_checks", both, write)]

@@ -4,8 +4,6 @@ Offline play arrives days late, so these jobs have no watermark and drop nothing
 lies in tables partitioned by date, and a micro-batch reads only the dates that it touches.
 """
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from playtally import schemas
 from playtally.functions import clock
 from playtally.jobs.ingest import publish_rows
 from playtally.operators.events import complete_events
-from playtally.operators.limit_effects import first_beginnings, limit_alerts
-from playtally.operators.minutes import active_hours, with_play_date
+from playtally.operators.limit_effects import first_beginnings, limit_alerts, united_beginnings
+from playtally.operators.minutes import active_hours, united_hours, with_play_date
 from playtally.operators.play_patterns import sliding_players
 from playtally.operators.records import decode_events
 from playtally.rules import DEFAULT_LIMITS, Limits
@@ -28,7 +26,8 @@ from playtally.streaming.processors import quarantine_flows
 from playtally.streaming.runtime import Flow, batch_flow
 
 
-def _stream_events(spark: SparkSession, events: str) -> DataFrame:
+def stream_events(spark: SparkSession, events: str) -> DataFrame:
+    """The complete events of a feed, without their roles, as a stream."""
     return complete_events(stream_parquet(spark, events, schemas.PLAY_EVENTS)).drop("role_id")
 
 
@@ -61,9 +60,9 @@ def raise_limit_alerts(
         with persisted(first_beginnings(batch, limits)) as fresh:
             earlier = seen.read(dates_in(fresh)).join(fresh, USER_DAY, "left_semi")
             alerts.upsert(limit_alerts(fresh.unionByName(earlier), limits))
-            seen.append(fresh)
+            seen.append(fresh, condense=lambda rows: united_beginnings(rows, limits))
 
-    return [batch_flow("limit_alerts", _stream_events(spark, events), write)]
+    return [batch_flow("limit_alerts", stream_events(spark, events), write)]
 
 
 def _hour_number(time: Column) -> Column:
@@ -91,10 +90,11 @@ def count_live_players(spark: SparkSession, events: str, output: str, state: str
             if not touched:
                 return
             needed = {hour + step for hour in touched for step in (-1, 0, 1)}
-            dates = {(datetime.date(1970, 1, 1) + hour // 24 * clock.DAY).isoformat() for hour in needed}
+            nearby = F.array(*(clock.date_of(clock.shift(hour_start, step * clock.HOUR)) for step in (-1, 1)))
+            dates = dates_in(fresh.select(F.explode(nearby).alias("play_date")))
             earlier = _in_hours(seen.read(dates), needed, hour_start)
             windows = _in_hours(sliding_players(fresh.unionByName(earlier)), touched, first_minute, last_minute)
             counts.upsert(windows.withColumn("window_date", clock.date_of("window_start")))
-            seen.append(fresh)
+            seen.append(fresh, condense=united_hours)
 
-    return [batch_flow("live_players", _stream_events(spark, events), write)]
+    return [batch_flow("live_players", stream_events(spark, events), write)]

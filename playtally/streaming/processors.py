@@ -4,6 +4,7 @@ Both keep one fixed-size day mask per user, game and open day as state. The *fin
 once, after it has closed; the *running* processor writes a count whenever an event touches it.
 """
 
+import logging
 import posixpath
 from collections.abc import Mapping
 
@@ -12,24 +13,26 @@ from pyspark.sql import functions as F
 
 from playtally.functions import clock, masks
 from playtally.jobs.ingest import store_records
-from playtally.operators.cache import one_per_cache_key, with_processor_entry
+from playtally.operators.cache import processor_entries
 from playtally.operators.minutes import daily_rows, day_masks, with_play_date
 from playtally.operators.records import decode_events, rejected_records
+from playtally.operators.updates import arrived_masks, count_rises, minute_arrivals
 from playtally.rules import CLOSING_GRACE_SECONDS
 from playtally.schemas import DAILY_KEY
 from playtally.session import persisted
 from playtally.sources import layouts
-from playtally.sources.cache_server import open_cache
+from playtally.sources.cache_server import Cache, open_cache
 from playtally.sources.daily_store import open_daily_table
-from playtally.sources.keyed_table import KeyedTable
+from playtally.sources.keyed_table import KeyedTable, dates_in
 from playtally.sources.parquet import write_new
 from playtally.sources.topic import stream_topic
 from playtally.streaming import runtime
 from playtally.streaming.runtime import Flow, batch_flow, with_watermark
+from playtally.streaming.update_log import UpdateLog
+
+log = logging.getLogger(__name__)
 
 _FINAL_COUNTS = "final_counts"
-# Room for 16,384 state partitions with 67 million changed counts each, and for 8 million batches.
-_PARTITION_BITS, _RANK_BITS = 14, 26
 
 
 def windowed_masks(events: DataFrame, time: str, grace_seconds: int) -> DataFrame:
@@ -69,33 +72,32 @@ def final_processor(
     return [counting, *quarantine_flows(records, quarantine)]
 
 
-def _with_update_id(counts: DataFrame, batch_id: int) -> DataFrame:
-    """Number a batch's counts above those of all earlier batches, and alike if the batch is replayed.
-
-    From the top, an id holds the batch, the state partition and the key's rank within that partition.
-    """
-    partition = F.shiftleft(F.spark_partition_id().cast("bigint"), _RANK_BITS)
-    rank = F.monotonically_increasing_id() % 2**_RANK_BITS
-    first_id = batch_id << (_PARTITION_BITS + _RANK_BITS)
-    return counts.sortWithinPartitions(DAILY_KEY).withColumn("update_id", first_id + partition + rank)
+def _cache_counts(spark: SparkSession, cache: str | Cache, counts: DataFrame, batch_id: int) -> None:
+    """The cache is only a copy, so no failure of it may stop the counting. Its entries stay as they were."""
+    try:
+        open_cache(spark, cache).put(processor_entries(counts, "emitted_at"))
+    except Exception as error:
+        log.error("the counts of batch %d were not cached: %s", batch_id, error)
 
 
 def running_processor(
     spark: SparkSession,
     topic: str,
     table: str,
-    cache: str | None = None,
+    cache: str | Cache | None = None,
     quarantine: str | None = None,
     updates: str | None = None,
     database_options: Mapping[str, str] | None = None,
 ) -> list[Flow]:
     """Count minutes by record time and write every changed count to the table and the cache.
 
-    There is no grace: once a record of a later day has been processed, those of earlier days are dropped.
-    With ``updates``, the counts are also appended to a log in that folder, which other streams can follow.
+    There is no grace: once a record of a later day has been processed, those of earlier days are dropped. A failed
+    write to the cache is logged and not made up for. With ``updates``, the counts are also appended to a log in that
+    folder, which other streams can follow.
     """
     records = stream_topic(spark, topic)
     daily = open_daily_table(spark, table, database_options, quarantine)
+    update_log = UpdateLog(spark, updates) if updates else None
     counts = daily_rows(windowed_masks(decode_events(records), "record_time", grace_seconds=0), label_hours=0)
     # In a stream this is the time of the micro-batch, which a replay repeats.
     stamped = counts.withColumn("emitted_at", clock.from_instant(F.current_timestamp()))
@@ -104,15 +106,47 @@ def running_processor(
         with persisted(batch):
             daily.upsert(batch, update=["distinct_minutes"])
             if cache is not None:
-                open_cache(spark, cache).put(one_per_cache_key(with_processor_entry(batch, "emitted_at")))
-            if updates is not None:
-                _with_update_id(batch, batch_id).write.mode("append").parquet(updates)
+                _cache_counts(spark, cache, batch, batch_id)
+            if update_log:
+                update_log.append(batch, batch_id)
 
     settings = runtime.SINGLE_STATEFUL_STEP | runtime.WAIT_FOR_DATA
-    counting = batch_flow("running_counts", stamped, write, "update", settings)
+    counting = batch_flow("running_counts", stamped, write, "update", settings, update_log and update_log.resume)
     return [counting, *quarantine_flows(records, quarantine)]
 
 
+class _CountRises:
+    """Turns batches of events into updates. The minutes counted so far are a table beside the saved progress."""
+
+    def __init__(self, spark: SparkSession, updates: str) -> None:
+        self._spark, self._log = spark, UpdateLog(spark, updates)
+        self._counted: KeyedTable | None = None
+
+    def resume(self, progress: str) -> None:
+        self._log.resume(progress)
+        self._counted = KeyedTable(self._spark, posixpath.join(progress, "minutes"), layouts.COUNTED_MINUTES_LOG)
+
+    def write(self, events: DataFrame, batch_id: int) -> None:
+        # A replayed batch must not see the minutes that it counted itself, so those are never united with earlier ones.
+        is_earlier = F.col("batch_id") < batch_id
+
+        def united(rows: DataFrame) -> DataFrame:
+            both = masks.united_masks("mask").alias("mask"), F.max("batch_id").alias("batch_id")
+            return rows.groupBy(*DAILY_KEY, is_earlier).agg(*both)
+
+        with persisted(minute_arrivals(events)) as arrivals:
+            earlier = self._counted.read(dates_in(arrivals)).where(is_earlier).join(arrivals, DAILY_KEY, "left_semi")
+            self._log.append(count_rises(arrivals, earlier), batch_id)
+            self._counted.append(arrived_masks(arrivals).withColumn("batch_id", F.lit(batch_id)), united)
+
+
+def log_count_updates(spark: SparkSession, topic: str, updates: str, quarantine: str | None = None) -> list[Flow]:
+    """Append one update to a log for every rise of a running count, however late its record arrives."""
+    records, rises = stream_topic(spark, topic), _CountRises(spark, updates)
+    logging_flow = batch_flow("count_updates", decode_events(records), rises.write, on_start=rises.resume)
+    return [logging_flow, *quarantine_flows(records, quarantine)]
+
+
 def open_days(spark: SparkSession, progress: str) -> DataFrame:
     """The days that the final processor still holds open, read from its saved state alone."""
     state = spark.read.format("statestore").load(posixpath.join(progress, _FINAL_COUNTS))

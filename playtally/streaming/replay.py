@@ -8,15 +8,19 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions import clock
+from playtally.functions.keys import cache_key
+from playtally.rules import PROCESSOR_KEY_PREFIX
 from playtally.schemas import DAILY_KEY
 from playtally.sources import layouts
+from playtally.sources.cache_table import CacheTable
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.scratch import materialize, new_folder
 from playtally.sources.topic import read_topic
 from playtally.streaming.processors import final_processor, running_processor
-from playtally.streaming.runtime import WAIT_FOR_DATA, run_flows
+from playtally.streaming.runtime import WAIT_FOR_DATA, run_flows, started
 
 # Small row groups let many tasks share a delivery that lies in few files.
 _ROW_GROUP_BYTES = 4 * 2**20
@@ -40,6 +44,14 @@ class Replay:
         """Put one of the ``deliveries`` into ``topic``."""
         (self._waiting / f"delivery={number}").move_to(self._delivered / str(number))
 
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Wait until a query that keeps running has finished a batch for every delivery so far."""
+        delivered = len(self._delivered.names())
+        while sum(batch.numInputRows > 0 for batch in query.recentProgress) < delivered:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError("the stream was stopped before it had taken all deliveries")
+
 
 def replay_by_day(spark: SparkSession, topic: str, table: str) -> KeyedTable:
     """Run the final processor over one delivery per date of arrival, dropping what comes too late."""
@@ -71,3 +83,37 @@ def rehearse_restart(spark: SparkSession, topic: str, table: str, hours_before_e
             at_stop = materialize(daily.read(), "counts-at-stop")
     before = at_stop.select(*DAILY_KEY, F.col("distinct_minutes").alias("minutes_at_stop"))
     return daily.read().join(before, DAILY_KEY, "left").select(*DAILY_KEY, "minutes_at_stop", "distinct_minutes")
+
+
+class _InterruptedCache(CacheTable):
+    """A cache that refuses all writes while it ``is_down``."""
+
+    is_down = False
+
+    def put(self, entries: DataFrame, version: str | None = None) -> None:
+        if self.is_down:
+            raise ConnectionError("the cache is switched off for a rehearsal")
+        super().put(entries, version)
+
+
+def rehearse_cache_outage(
+    spark: SparkSession, topic: str, table: str, cache: str, hours_before_end: int = 48, hours_down: int = 24
+) -> DataFrame:
+    """Run the running processor, without a restart, through an outage of its cache before the topic's end.
+
+    Returns each key's final count next to its ``cached_minutes``, which shows what the outage leaves stale or missing.
+    """
+    records = read_topic(spark, topic)
+    start = clock.shift(records.agg(F.max("record_time")).scalar(), -timedelta(hours=hours_before_end))
+    sent, before, during, after = F.col("record_time"), 1, 2, 3
+    end = clock.shift(start, timedelta(hours=hours_down))
+    replay = Replay(records, F.when(sent < start, before).when(sent < end, during).otherwise(after))
+    entries = _InterruptedCache(spark, cache)
+    with started(running_processor(spark, replay.topic, table, entries), replay.progress, "0 seconds") as (processor,):
+        for number in replay.deliveries:
+            entries.is_down = number == during
+            replay.deliver(number)
+            replay.wait_for(processor)
+    cached = entries.read().select("cache_key", F.col("cache_value").try_cast("bigint").alias("cached_minutes"))
+    counts = KeyedTable(spark, table, layouts.DAILY).read().withColumn("cache_key", cache_key(PROCESSOR_KEY_PREFIX))
+    return counts.join(cached, "cache_key", "left").select(*DAILY_KEY, "distinct_minutes", "cached_minutes")

@@ -5,8 +5,8 @@ import posixpath
 import threading
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +40,16 @@ _STOP_REQUESTS = "stop_requests"
 
 @dataclass(frozen=True)
 class Flow:
-    """A streaming query that is ready to start. ``name`` is its folder within the job's saved progress."""
+    """A streaming query that is ready to start. ``name`` is its folder within the job's saved progress.
+
+    ``on_start`` is given the path of that folder before the first batch of each run.
+    """
 
     name: str
     spark: SparkSession
     writer: DataStreamWriter
     settings: Mapping[str, str] = field(default_factory=dict)
+    on_start: Callable[[str], None] | None = None
 
     def with_settings(self, settings: Mapping[str, str]) -> "Flow":
         """The same flow with some settings overridden."""
@@ -58,6 +62,7 @@ def batch_flow(
     write: Callable[[DataFrame, int], None],
     mode: str = "append",
     settings: Mapping[str, str] = WAIT_FOR_DATA,
+    on_start: Callable[[str], None] | None = None,
 ) -> Flow:
     """A flow that hands each micro-batch and its id to ``write``, which must tolerate replays."""
 
@@ -66,7 +71,8 @@ def batch_flow(
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             write(batch, batch_id)
 
-    return Flow(name, stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_batch), settings)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+    return Flow(name, stream.sparkSession, writer, settings, on_start)
 
 
 def with_watermark(stream: DataFrame, column: str, delay: str, name: str = "stream_time") -> DataFrame:
@@ -103,8 +109,11 @@ def _start(flow: Flow, progress: str, every: str | None) -> StreamingQuery:
         partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    folder = posixpath.join(progress, flow.name)
+    if flow.on_start:
+        flow.on_start(folder)
     with session_settings(spark, {**settings, **flow.settings}):
-        return flow.writer.option("checkpointLocation", posixpath.join(progress, flow.name)).trigger(**trigger).start()
+        return flow.writer.option("checkpointLocation", folder).trigger(**trigger).start()
 
 
 def _stop_after_batch(query: StreamingQuery) -> None:
@@ -119,6 +128,17 @@ def _stop_after_batch(query: StreamingQuery) -> None:
     query.stop()
 
 
+@contextmanager
+def started(flows: Sequence[Flow], progress: str, every: str | None) -> Iterator[list[StreamingQuery]]:
+    """The flows as running queries, which are stopped after their batches in progress when the block ends."""
+    with ExitStack() as stack:
+        running = []
+        for flow in flows:
+            running.append(_start(flow, progress, every))
+            stack.callback(_stop_after_batch, running[-1])
+        yield running
+
+
 def request_stop(spark: SparkSession, progress: str) -> None:
     """Ask the stream that is running on this saved progress to stop, wherever it runs."""
     (Location(spark, progress) / _STOP_REQUESTS / uuid.uuid4().hex).touch()
@@ -136,11 +156,7 @@ def run_flows(
     stop = stop or threading.Event()
     stop_requests = Location(flows[0].spark, progress) / _STOP_REQUESTS
     earlier_requests = stop_requests.names()
-    with ExitStack() as stack:
-        running = []
-        for flow in flows:
-            running.append(_start(flow, progress, every))
-            stack.callback(_stop_after_batch, running[-1])
+    with started(flows, progress, every) as running:
         while running := [query for query in running if not query.awaitTermination(_POLL_SECONDS)]:
             if every and (stop.wait(_STOP_CHECK_SECONDS) or stop_requests.names() != earlier_requests):
                 break

@@ -50,7 +50,7 @@ def maintain_user_totals(
         with persisted(net_row_updates(batch)) as changes:
             counts.upsert(changes, version="last_update_id")
             dates = dates_in(changes)
-            updated = counts.read(dates).join(changes, USER_DAY, "left_semi")
-            totals.upsert(totals_after_updates(read_daily_table(spark, table, dates), updated, limits))
+            both = read_daily_table(spark, table, dates), counts.read(dates)
+            totals.upsert(totals_after_updates(*(rows.join(changes, USER_DAY, "left_semi") for rows in both), limits))
 
     return [batch_flow("user_totals", stream_updates(spark, updates), write)]

@@ -29,14 +29,22 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataFolders(dict):
+    """The sample folder is looked up only when a test asks for it."""
+
+    def __missing__(self, name):
+        if name != "sample":
+            raise KeyError(name)
+        return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: the sample tables, small tables full of odd rows, and tables without rows."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(schemas.BY_TABLE, ())),
-    }
+    return DataFolders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(schemas.BY_TABLE, ())),
+    )
 
 
 @pytest.fixture

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from playtally import schemas
+from playtally.sources.keyed_table import KeyedTable
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -92,6 +93,9 @@ class Workspace:
         unfinished.rename(folder / f"part-{number}.parquet")
         return str(folder)
 
+    def table(self, spark, name, layout):
+        return KeyedTable(spark, self(name), layout).read()
+
     def data_files(self, name):
         return {path: path.stat().st_mtime_ns for path in (self.folder / name).rglob("*.parquet")}
 

@@ -1,12 +1,15 @@
-"""Writing to a cache server, with a stand-in for its client package that notes each request in a file."""
+"""A cache server, with a stand-in for its client package that notes each request to write in a file."""
 
 import json
 from datetime import UTC
 
+import pytest
+
 from playtally import schemas
-from playtally.jobs.service import warm_cache
+from playtally.jobs import one_user
+from playtally.jobs.service import answer_play_time, warm_cache
 from playtally.sources.cache_server import CacheServer
-from tests.support import DAY_1, DAY_2, daily_row, frame, on
+from tests.support import DAY_1, DAY_2, bag, daily_row, frame, on, request
 
 STAND_IN = """
 import contextlib, json
@@ -16,7 +19,7 @@ class Redis(list):
     @classmethod
     def from_url(cls, url):
         client = cls()
-        client.path = url.removeprefix("redis://")
+        client.path, client.replies = url.removeprefix("redis://"), []
         return contextlib.nullcontext(client)
 
     def pipeline(self, transaction):
@@ -25,17 +28,35 @@ class Redis(list):
     def set(self, name, value, pxat):
         self.append([name, value, pxat])
 
+    def entry(self, name):
+        with open(self.path) as requests:
+            stored = {key: (value.encode(), pxat) for line in requests for key, value, pxat in json.loads(line)}
+        return stored.get(name, (None, -2))
+
+    def get(self, name):
+        self.replies.append(self.entry(name)[0])
+
+    def pexpiretime(self, name):
+        self.replies.append(self.entry(name)[1])
+
     def execute(self):
         if self:
             with open(self.path, "a") as requests:
                 print(json.dumps(self), file=requests)
         self.clear()
+        replies, self.replies = self.replies, []
+        return replies
 """
 
 
+@pytest.fixture(scope="module", autouse=True)
+def stand_in(spark, tmp_path_factory):
+    module = tmp_path_factory.mktemp("client") / "redis.py"
+    module.write_text(STAND_IN)
+    spark.sparkContext.addPyFile(str(module))
+
+
 def test_entries_are_sent_in_bounded_requests_with_their_expiry(spark, at):
-    (at.folder / "redis.py").write_text(STAND_IN)
-    spark.sparkContext.addPyFile(at("redis.py"))
     url, expires_ms = f"redis://{at('requests')}", on(DAY_2).replace(tzinfo=UTC).timestamp() * 1000
     entries = frame(spark, schemas.CACHE_ENTRIES, [(key, "1", on(DAY_2)) for key in "abc"]).coalesce(1)
 
@@ -47,3 +68,19 @@ def test_entries_are_sent_in_bounded_requests_with_their_expiry(spark, at):
         [["c", "1", expires_ms]],
         [[f"user_game_time:u1:g1:{DAY_1}", '{"user_id":"u1","game_id":"g1","distinct_minutes":5}', expires_ms]],
     ]
+    keys = frame(spark, "cache_key string", [(key,) for key in [*"abccd", None]])
+    assert bag(CacheServer(url, entries_per_request=2).get(keys)) == bag(entries)
+
+
+def test_both_lookups_read_and_refill_the_server(spark, at):
+    url = f"redis://{at('requests')}"
+    warm_cache(spark, at.add("daily_play_time", [daily_row(5)]), url, DAY_1, on(DAY_1))
+    table = f"{at.add('daily_play_time', [daily_row(9, game=game) for game in ('g1', 'g2', 'g3')])}/part-1.parquet"
+    log = at.add("service_requests", [request(number, "play_time", game=f"g{number}") for number in (1, 2, 3)])
+
+    alone = [one_user.play_time(spark, table, "u1", game, DAY_1, url, on(DAY_1, "11:00")) for game in ("g1", "g2")]
+    answers = answer_play_time(spark, log, url, table, at("answers")).read()
+
+    assert [answer.first().distinct_minutes for answer in alone] == [5, 9]
+    assert bag(answers.select("distinct_minutes", "match_kind")) == bag([(5, "cache"), (9, "cache"), (9, "exact")])
+    assert f"user_game_time:u1:g3:{DAY_1}" in (at.folder / "requests").read_text()

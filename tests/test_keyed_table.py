@@ -1,11 +1,13 @@
 import pytest
+from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.jobs import daily_table
 from playtally.operators.merge import ConstraintError
-from playtally.sources import keyed_table, layouts
+from playtally.sources import layouts, parts
 from playtally.sources.daily_store import read_daily_table
-from playtally.sources.keyed_table import KeyedTable
+from playtally.sources.files import Location
+from playtally.sources.keyed_table import KeyedTable, unused_parts
 from tests.support import DAY_1, DAY_2, DAY_3, bag, daily_row, frame, update
 
 STORED = [daily_row(10), daily_row(20, "u2"), daily_row(30, day=DAY_2)]
@@ -60,14 +62,45 @@ def test_an_upsert_replaces_the_chosen_columns_and_leaves_other_dates_alone(spar
     assert at.data_files(f"daily/play_date={DAY_2}") == other_date
 
 
-def test_a_write_that_died_after_dropping_a_date_hides_no_rows_and_is_finished_later(spark, at, table, monkeypatch):
-    def drop_the_date_and_die(*_):
-        for path in at.data_files(f"daily/play_date={DAY_1}"):
-            path.unlink()
+def test_one_changed_row_costs_the_same_on_a_small_and_on_a_large_day(spark, at):
+    def bytes_written(name, stored_rows):
+        table = KeyedTable(spark, at(name), layouts.DAILY)
+        many = rows(spark, daily_row(1)).withColumn("user_id", F.explode(F.sequence(F.lit(1), F.lit(stored_rows))))
+        table.upsert(many.withColumn("user_id", F.concat(F.lit("u"), "user_id")))
+        before = at.data_files(name)
+        table.upsert(rows(spark, daily_row(5)), update=["distinct_minutes"])
+        assert bag(table.read().groupBy("distinct_minutes").count()) == bag([(1, stored_rows - 1), (5, 1)])
+        assert before.items() <= at.data_files(name).items()
+        return sum(path.stat().st_size for path in at.data_files(name).keys() - before.keys())
+
+    assert bytes_written("small", 2) == bytes_written("large", 100_000)
+
+
+def test_many_writes_leave_few_files_spare_the_large_part_and_disturb_no_reader(spark, at, table, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_PARTS", 2)
+    crowd = [daily_row(1, str(hash((user, 1))), day=DAY_3) for user in range(3_000)]
+    table.upsert(rows(spark, *crowd))
+    large_part = at.data_files(f"daily/play_date={DAY_3}")
+
+    earlier = []
+    for minutes in range(6):
+        begun = table.read([str(DAY_3)]).where("user_id = 'u1'")
+        table.upsert(rows(spark, daily_row(minutes, day=DAY_3)))
+        assert bag(begun) == bag(earlier)
+        earlier = [daily_row(minutes, day=DAY_3)]
+
+    assert bag(table.read()) == bag([*STORED, *crowd, *earlier])
+    assert large_part.items() <= at.data_files(f"daily/play_date={DAY_3}").items()
+    assert len(at.data_files(f"daily/play_date={DAY_3}")) <= len(large_part) + 3
+
+
+def test_a_merge_of_parts_that_dies_hides_no_rows_and_is_done_later(spark, at, table, monkeypatch):
+    def die(*_):
         raise OSError("made-up crash")
 
+    monkeypatch.setattr(parts, "MAX_PARTS", 1)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(keyed_table, "replace_partitions", drop_the_date_and_die)
+        patch.setattr(Location, "move_to", die)
         table.upsert(rows(spark, daily_row(5)))
 
     assert bag(read_daily_table(spark, at("daily"))) == bag([daily_row(5), *STORED[1:]])
@@ -78,6 +111,22 @@ def test_a_write_that_died_after_dropping_a_date_hides_no_rows_and_is_finished_l
         KeyedTable(spark, at("daily"), layouts.DAILY).upsert(rows(spark, daily_row(minutes, f"u{minutes}")))
 
     assert bag(table.read()) == bag([daily_row(5), *STORED[1:], daily_row(6, "u6"), daily_row(7, "u7")])
+    assert len(table.read([str(DAY_1)]).inputFiles()) == 1
+
+
+def test_files_of_other_programs_and_runs_are_read_and_never_removed(spark, at, monkeypatch):
+    rows(spark, *STORED).write.partitionBy("play_date").parquet(at("daily"))
+    of_another_run = at(f"daily/play_date={DAY_1}/part={parts.Part(1, 1, True, 'other').label}")
+    rows(spark, daily_row(11)).drop("play_date").write.parquet(of_another_run)
+    table, before = KeyedTable(spark, at("daily"), layouts.DAILY), at.data_files("daily")
+    monkeypatch.setattr(parts, "MAX_PARTS", 1)
+
+    for minutes in range(3):
+        table.upsert(rows(spark, daily_row(minutes, "u3")))
+
+    assert bag(table.read()) == bag([daily_row(11), *STORED[1:], daily_row(2, "u3")])
+    assert before.items() <= at.data_files("daily").items()
+    assert (of_another_run,) in bag(unused_parts(spark, at("daily")))
 
 
 def test_merged_counts_survive_the_replay_of_older_updates(spark, at, table):

@@ -1,12 +1,17 @@
 import json
 from datetime import timedelta, timezone
 
+import pytest
+
 from playtally import schemas
 from playtally.jobs import one_user, service
+from playtally.operators.cache import entries_from_updates
 from playtally.operators.lookup import look_up
 from playtally.operators.requests import play_time_requests
+from playtally.sources import layouts
 from playtally.sources.cache_table import CacheTable
-from tests.support import DAY_1, DAY_2, bag, daily_row, frame, on, request
+from playtally.sources.keyed_table import KeyedTable
+from tests.support import DAY_1, DAY_2, DAY_3, bag, daily_row, frame, on, request, update
 
 STORED = [daily_row(10), daily_row(0, game="g2")]
 BOTH_GAMES = [("g1", 10), ("g2", 0)]
@@ -89,3 +94,20 @@ def test_eviction_keeps_only_entries_that_expire_later(spark, at):
     cache = at.add("cache_entries", [*live, service_entry(2, on(DAY_2), game="g2")])
 
     assert bag(service.evict_expired(spark, cache, at("kept"), on(DAY_2)).read()) == bag(live)
+
+
+@pytest.mark.parametrize("target", [None, "kept"])
+def test_repeated_eviction_evicts_and_an_older_update_still_loses_afterwards(spark, at, target):
+    def cache_updates(name, *updates):
+        entries = entries_from_updates(frame(spark, schemas.DAILY_UPDATES, updates))
+        CacheTable(spark, at(name), layouts.VERSIONED_CACHE).put(entries, version="update_id")
+
+    cache_updates("cache", update(1, 1), update(2, 2, on(DAY_2), user="u2"), update(9, 50, on(DAY_3), day=DAY_3))
+
+    for now, left in [(on(DAY_2), 2), (on(DAY_3), 1)]:
+        kept = service.evict_expired(spark, at("cache"), target and at(target), now)
+        assert kept.read().count() == left
+    cache_updates(target or "cache", update(3, 5, on(DAY_3), day=DAY_3))
+
+    assert bag(kept.read().select("cache_value")) == bag([("50",)])
+    assert KeyedTable(spark, at(target or "cache"), layouts.CACHE).dates() == [str(DAY_3)]

@@ -67,7 +67,7 @@ def test_the_running_processor_caches_each_count_for_a_day(spark, at):
     assert started <= expires_at - timedelta(days=1) <= datetime.now(UTC).replace(tzinfo=None)
 
 
-def test_the_running_processors_log_rebuilds_its_table_and_a_replay_only_repeats_rows(spark, at):
+def test_the_running_processors_log_rebuilds_its_table_and_a_replay_adds_nothing(spark, at):
     for minute in range(2):
         records = [record(50 * minute + user, on(DAY_1, f"10:0{minute}"), str(user)) for user in range(50)]
         flows = running_processor(spark, at.add("topic_records", records), at("daily"), updates=at("log"))
@@ -75,11 +75,27 @@ def test_the_running_processors_log_rebuilds_its_table_and_a_replay_only_repeats
         at.forget_last_commits()
 
     log = spark.read.parquet(at("log"))
-    assert (log.count(), log.distinct().count(), log.select("update_id").distinct().count()) == (150, 100, 100)
+    assert (log.count(), log.distinct().count(), log.select("update_id").distinct().count()) == (100, 100, 100)
     rebuilt = daily_table.merge_counts(spark, at("log"), at("rebuilt"), at("refused"))
     assert bag(rebuilt.read().drop("last_update_id")) == stored(spark, at)
 
 
+def test_counts_logged_under_new_progress_beat_all_earlier_updates(spark, at):
+    log, topic = at.add("daily_updates", [update(2**60, 50)]), at.add("topic_records", [record(1, on(DAY_1))])
+
+    run_flows(running_processor(spark, topic, at("daily"), updates=log), at("progress"))
+
+    merged = daily_table.merge_counts(spark, log, at("merged"), at("refused"))
+    assert bag(merged.read().select("distinct_minutes")) == bag([(1,)])
+
+
+def test_a_cache_that_cannot_be_written_is_logged_and_the_counting_goes_on(spark, at, caplog):
+    (at.folder / "cache").write_text("a file where the folder should be")
+
+    assert run_running(spark, at, record(1, on(DAY_1))) == bag([daily_row(1, label="00:00")])
+    assert "batch 0 were not cached" in caplog.text
+
+
 @pytest.mark.parametrize("run", [run_final, run_running])
 def test_a_crash_between_write_and_commit_doubles_nothing(spark, at, run):
     before = run(spark, at, record(1, on(DAY_1, "10:00")), raw_record(2, None), record(3, on(DAY_2, "10:00")))

@@ -18,9 +18,9 @@ class Run(NamedTuple):
     changed_settings: set
 
 
-def _run(spark, query, data_dir):
+def _run(spark, query, data_dirs, data):
     settings = spark.conf.getAll
-    result = QUERIES[query](spark, data_dir)
+    result = QUERIES[query](spark, data_dirs[data])
     return Run(result.toArrow(), physical_plan(result), settings.items() ^ spark.conf.getAll.items())
 
 
@@ -30,7 +30,7 @@ def runs(request, spark, data_dirs):
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
-        (case["query"], case["data"]): pool.submit(_run, spark.newSession(), case["query"], data_dirs[case["data"]])
+        (case["query"], case["data"]): pool.submit(_run, spark.newSession(), case["query"], data_dirs, case["data"])
         for case in cases
     }
     pool.shutdown(cancel_futures=True)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.jobs import daily_table, one_user
-from playtally.operators import cache, limit_checks, lookup, minutes, updates
-from playtally.plans import inputs, reports
+from playtally.models import automation
+from playtally.operators import as_of, cache, enforcement, limit_checks, limit_effects, lookup, minutes, updates
+from playtally.plans import inputs, reports, topic
 from playtally.sources import scratch
-from tests.support import DAY_1, daily_row, frame, physical_plan
+from tests.support import DAY_1, daily_row, event, frame, on, physical_plan
 
 ROWS, USERS, TASKS = 90_000, 3_000, 64
 
@@ -72,6 +73,53 @@ def test_the_history_of_one_key_is_spread_over_tasks_however_dense_its_ids(clust
     assert largest_share(updates.count_history(log)) < 0.1
 
 
+def moment(step_us, name):
+    return f"TIMESTAMP_NTZ '{DAY_1} 00:00' + id * {step_us} * INTERVAL '0.000001' SECOND AS {name}"
+
+
+def test_the_checks_of_one_user_game_and_slot_are_matched_in_many_tasks(cluster):
+    asked = with_one_hot_key(cluster, "id AS request_id", moment(1, "requested_at"))
+    played = frame(cluster, schemas.PLAY_EVENTS, [event(on(DAY_1, "00:05"), str(user)) for user in range(USERS)])
+
+    assert largest_share(enforcement.play_after_checks(asked, played)) < 0.1
+
+
+def test_the_pauses_within_one_busy_hour_are_compared_in_many_tasks(cluster):
+    assert largest_share(automation.timed_events(with_one_hot_key(cluster, moment(120_000, "event_time")))) < 0.1
+
+
+def test_the_cache_history_of_one_key_is_read_in_many_tasks(cluster):
+    asked = with_one_hot_key(cluster, "id AS request_id", moment(10_000, "requested_at"))
+    writes = with_one_hot_key(cluster, "id AS value", moment(10_000, "at"))
+
+    assert largest_share(as_of.highest_before(asked, writes, ["user_id", "game_id"])) < 0.1
+
+
+def test_events_are_neither_multiplied_nor_ranked_to_find_the_next_game(cluster):
+    events = with_one_hot_key(cluster, moment(500_000, "event_time")).withColumn("game_id", F.second("event_time") % 3)
+
+    following = limit_effects.next_game_after_limit(events)
+
+    assert len(following.collect()) == 3
+    assert "skew=true" in physical_plan(following)
+    assert "Window" not in physical_plan(following)
+
+
+@pytest.mark.parametrize("operator", [limit_checks.answer_from_table, lookup.look_up])
+def test_requests_meet_the_daily_table_in_one_scan_and_one_join(spark, data_dirs, operator):
+    plan = physical_plan(operator(*(read(spark, data_dirs["awkward"]) for read in (inputs.limit_checks, inputs.daily))))
+
+    assert len(re.findall("FileScan", plan)) == 2
+    assert len(re.findall(r"\w+Join ", plan)) == 1
+
+
+def test_partition_health_shuffles_no_payload(spark, data_dirs):
+    exchanges = re.findall("Exchange .*", physical_plan(topic.topic_partition_health(spark, data_dirs["awkward"])))
+
+    assert exchanges
+    assert not any("record_value" in exchange for exchange in exchanges)
+
+
 def test_counting_minutes_combines_before_its_only_shuffle_and_reads_three_columns(spark, data_dirs):
     plan = physical_plan(minutes.daily_minutes(inputs.played(spark, data_dirs["awkward"])))
 

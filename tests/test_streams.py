@@ -1,9 +1,13 @@
 """Streams that get their input in instalments, out of order and across a crash, end with the one-go result."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from playtally.plans import plain_sql
+from playtally.sources import layouts, parts
+from playtally.sources.files import Location
 from playtally.sources.topic import read_topic
 from playtally.streaming import checks, events, updates
 from playtally.streaming.runtime import run_flows
@@ -11,7 +15,6 @@ from tests.awkward_tables import awkward_tables
 from tests.support import DAY_1, bag, event, on, run_sql
 
 INSTALMENTS = 3
-NOTHING_IS_LATE = "30000 days"
 
 # Per query: the tables that arrive as streams, and the job, given the test's locations.
 JOBS = {
@@ -46,20 +49,31 @@ JOBS = {
     "stream_denial_rates": (
         ["service_requests"],
         lambda spark, at: checks.watch_denials(
-            spark, at("service_requests"), at("daily_play_time"), at("output"), lateness=NOTHING_IS_LATE
+            spark, at("service_requests"), at("daily_play_time"), at("output"), at("state")
         ),
     ),
     "stream_play_after_check": (
         ["service_requests", "play_events"],
         lambda spark, at: checks.match_play_after_checks(
-            spark, at("service_requests"), at("play_events"), at("output"), NOTHING_IS_LATE
+            spark, at("service_requests"), at("play_events"), at("output"), at("state")
         ),
     ),
 }
+OUTPUTS = {
+    "stream_unique_events": layouts.EVENT_ARCHIVE,
+    "stream_limit_alerts": layouts.LIMIT_ALERTS,
+    "stream_live_players": layouts.LIVE_PLAYERS,
+    "stream_updates_to_cache": layouts.CACHE,
+    "stream_user_totals": layouts.USER_TOTALS,
+    "stream_restriction_answers": layouts.LIMIT_ANSWERS,
+    "stream_denial_rates": layouts.DENIAL_RATES,
+    "stream_play_after_check": layouts.PLAY_AFTER_CHECKS,
+}
 
 
 @pytest.mark.parametrize("query", JOBS)
-def test_instalments_and_a_crash_leave_no_trace(spark, data_dirs, at, query):
+def test_instalments_a_crash_and_merged_parts_leave_no_trace(spark, data_dirs, at, query, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_PARTS", 2)
     tables, (streamed, job) = awkward_tables(), JOBS[query]
     at.add("daily_play_time", tables["daily_play_time"])
 
@@ -70,7 +84,9 @@ def test_instalments_and_a_crash_leave_no_trace(spark, data_dirs, at, query):
         if instalment == 1:
             at.forget_last_commits()
 
-    written = spark.read.parquet(at("output"))
+    dates = [*at.folder.glob("output/*_date=*"), *at.folder.glob("state/**/*_date=*")]
+    assert max(len(parts.DateFolder(Location(spark, str(date))).parts) for date in dates) <= 2
+    written = at.table(spark, "output", OUTPUTS[query])
     expected = run_sql(data_dirs["awkward"], plain_sql.statement(query))
     if query == "stream_updates_to_cache":
         last_sent = max(row[-1] for row in tables["daily_updates"] if None not in row)
@@ -82,10 +98,10 @@ def test_an_alert_is_written_in_the_minute_that_reaches_the_limit(spark, at):
     def alerts_after(minutes):
         feed = at.add("play_events", [event(on(DAY_1, f"10:{minute:02}:30")) for minute in minutes])
         run_flows(events.raise_limit_alerts(spark, feed, at("output"), at("state")), at("progress"))
-        return at.data_files("output") and bag(spark.read.parquet(at("output")))
+        return bag(at.table(spark, "output", layouts.LIMIT_ALERTS))
 
     assert not alerts_after(range(59))
-    assert alerts_after([58, 59]) == bag([("u1", "game", "g1", on(DAY_1, "10:59:30"), DAY_1)])
+    assert alerts_after([58, 59]) == bag([("u1", DAY_1, "game", "g1", on(DAY_1, "10:59:30"))])
 
 
 def test_live_counts_follow_an_event_into_the_windows_of_the_neighbouring_hour(spark, at):
@@ -94,11 +110,21 @@ def test_live_counts_follow_an_event_into_the_windows_of_the_neighbouring_hour(s
         run_flows(events.count_live_players(spark, feed, at("output"), at("state")), at("progress"))
 
     players = {"10:45": 1, "10:50": 2, "10:55": 2, "11:00": 1}
-    assert bag(spark.read.parquet(at("output")).select("window_start", "players")) == bag(
+    assert bag(at.table(spark, "output", layouts.LIVE_PLAYERS).select("window_start", "players")) == bag(
         [(on(DAY_1, start), count) for start, count in players.items()]
     )
 
 
+def test_events_at_the_ends_of_the_calendar_do_not_stop_the_live_counts(spark, at):
+    for user in ("u1", "u2"):
+        feed = at.add("play_events", [event(on(date.min, "00:30"), user), event(on(date.max, "23:30"), user)])
+        run_flows(events.count_live_players(spark, feed, at("output"), at("state")), at("progress"))
+
+    assert bag(at.table(spark, "output", layouts.LIVE_PLAYERS).select("window_date", "players")) == bag(
+        [(date.min, 2), (date.max, 2)] * 3
+    )
+
+
 def test_the_publisher_sends_each_file_once(spark, at):
     for user in ("u1", None, "u2"):
         feed = at.add("play_events", [event(on(DAY_1), user)])
