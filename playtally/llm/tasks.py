@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -27,21 +28,26 @@ Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | Sequence]
 SLICE_BYTES = 2 * 2**20
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, unless it came in an archive that they get anyway."""
-    context, package = spark.sparkContext, Path(playtally.__file__).parent
-    if context in _supplied or not package.is_dir():
-        return
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = new_folder(spark, "code") / "playtally-modules.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
-    _supplied.add(context)
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, unless it came in an archive that they get anyway."""
+    context, package = spark.sparkContext, Path(playtally.__file__).parent
+    with _supplying:
+        if context not in _supplied and package.is_dir():
+            target = new_folder(spark, "code") / "playtally-modules.zip"
+            target.write_bytes(_zipped(package))
+            context.addPyFile(target.uri())
+            _supplied.add(context)
 
 
 class Output:
