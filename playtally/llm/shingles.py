@@ -138,9 +138,8 @@ def profile_texts(
 
     ``probes`` are in the order of rarity, in which the first has ``first_position``.
     """
-    blocks = parts_for(total_bytes, block_bytes)
+    blocks = max(parts_for(total_bytes, block_bytes), shuffle_partitions(texts.sparkSession))
     steps = _Profiler(words_per_shingle, threshold, (blocks // _BLOCKS_PER_RANGE).bit_length())
-    blocks = max(blocks, shuffle_partitions(texts.sparkSession))
 
     def in_blocks() -> DataFrame:
         block = F.pmod(F.xxhash64("text_id"), F.lit(blocks)).cast("int")
