@@ -29,7 +29,9 @@ from playtally.sources.scratch import Workbench, materialize
 # The customary size of an archive file.
 FILE_BYTES = 10**9
 UNKNOWN_DATE = datetime(1970, 1, 1)
-MANIFEST = "file_name string, records bigint, file_bytes bigint, sha256 string, first_page_id bigint, last_page_id bigint"
+MANIFEST = (
+    "file_name string, records bigint, file_bytes bigint, sha256 string, first_page_id bigint, last_page_id bigint"
+)
 RECORDS = (
     "page_id bigint, url string, record_type string, record_id string, refers_to_record string, "
     "payload_digest string, payload_bytes bigint, payload binary"
@@ -73,7 +75,7 @@ def write_archives(
         ordered = (
             ranges.deal(payloads, "page_id")
             .join(ranges.deal(revisits, "page_id"), ["shard", "page_id", "content"], "left")
-            .sortWithinPartitions("shard", "page_id", "content", "url")
+            .sortWithinPartitions("shard", "page_id", "content", F.desc("url"))
         )
         write = partial(_write_shard, target.uri, file_bytes, captured_at.strftime("%Y-%m-%dT%H:%M:%SZ"))
         with session_settings(spark, _JOIN_WITHIN_SHARDS):
@@ -81,16 +83,22 @@ def write_archives(
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """``(page_id, content, original_id)`` of the pages whose content a page with a larger id has too."""
-    originals = pages.groupBy("content").agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
-    copies = lookup_join(pages, originals.where("copies > 1"), ["content"], "inner")
-    return copies.where("page_id < original_id").select("page_id", "content", "original_id").distinct()
+    """The pages whose content a page with a larger id has too, with the id and the url of the largest."""
+    original = F.max(F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url")))
+    contents = pages.groupBy("content").agg(original.alias("original"), F.count("*").alias("copies"))
+    copies = lookup_join(pages, contents.where("copies > 1"), ["content"], "inner")
+    return copies.select("page_id", "content", "original.*").where("page_id < original_id").distinct()
 
 
 def _record_id(page_id: int | None, content: bytes, repeat: int = 0) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{content.hex()}/{repeat}').urn}>"
 
 
+def _as_uri(url: str) -> str:
+    """The url with spaces and control characters escaped, so that it cannot break out of its header."""
+    return _UNFIT_FOR_URI.sub(lambda found: quote(found[0]), url)
+
+
 def _members(pages: Iterable[dict], date: str) -> Iterator[tuple[int | None, bytes]]:
     """The id and the compressed record of each page."""
     for (page_id, content), equal_pages in groupby(pages, itemgetter("page_id", "content")):
@@ -100,13 +108,18 @@ def _members(pages: Iterable[dict], date: str) -> Iterator[tuple[int | None, byt
                 "WARC-Type": "revisit" if is_revisit else "response",
                 "WARC-Record-ID": _record_id(page_id, content, repeat),
                 "WARC-Date": date,
-                "WARC-Target-URI": _UNFIT_FOR_URI.sub(lambda found: quote(found[0]), page["url"]),
-                "WARC-Profile": warc_format.IDENTICAL_PAYLOAD if is_revisit else None,
-                "WARC-Refers-To": _record_id(page["original_id"], content) if is_revisit else None,
+                "WARC-Target-URI": _as_uri(page["url"]),
                 "WARC-Payload-Digest": warc_format.labelled_digest(page["payload"]),
                 "Page-ID": page_id,
                 "Content-Type": "application/http; msgtype=response",
             }
+            if is_revisit:
+                fields |= {
+                    "WARC-Profile": warc_format.IDENTICAL_PAYLOAD,
+                    "WARC-Refers-To": _record_id(page["original_id"], content),
+                    "WARC-Refers-To-Target-URI": _as_uri(page["original_url"]),
+                    "WARC-Refers-To-Date": date,
+                }
             block = warc_format.http_head(page["payload"]) + (b"" if is_revisit else page["payload"])
             yield page_id, zlib.compress(warc_format.format_record(fields, block), wbits=16 + zlib.MAX_WBITS)
 
