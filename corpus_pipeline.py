@@ -4,10 +4,13 @@ Each stage is a function of ``(spark, docs, data_dir)`` and works on all that th
 return the columns that they were given. Nulls, repeated rows and empty tables are treated as each operator states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.llm import decontamination, jaccard_join, packing, quality, queries, repeats
 from playtally.llm.tokenizing import tokenizer_file
+from playtally.session import build_session
 from playtally.sources.scratch import materialize
 
 
@@ -51,3 +54,18 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the padded training sequences of a data folder's documents."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args()
+    with build_session("playtally corpus pipeline") as spark:
+        pieces = run(spark, options.data_dir)
+        packing.assemble_sequences(pieces, pad_id=queries.PACKING_END_ID).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

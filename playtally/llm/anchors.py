@@ -68,4 +68,5 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor_leng
     lengths = np.minimum(cuts[1:] - 1 + window, offsets[rows + 1]) - firsts
     whole = lengths >= window
     firsts, rows = firsts[whole], rows[whole]
-    return Segments(rows, firsts - offsets[rows], lengths[whole], anchors[np.searchsorted(changes, firsts, "right") - 1])
+    last_changes = np.searchsorted(changes, firsts, "right") - 1
+    return Segments(rows, firsts - offsets[rows], lengths[whole], anchors[last_changes])

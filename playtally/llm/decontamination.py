@@ -58,8 +58,8 @@ def completion_items(benchmark: DataFrame, answer_share: float = 0.25) -> DataFr
     """Items for ``(item_id, text)`` rows of running text: the last words are the answer to those before them."""
     words = F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
     asked = F.ceil(F.size(words) * (1 - answer_share)).cast("int")
-    parts = F.slice(words, 1, asked), F.slice(words, asked + 1, F.size(words))
-    return benchmark.select("item_id", *(F.array_join(part, " ") for part in parts)).toDF("item_id", "question", "answer")
+    parts = {"question": F.slice(words, 1, asked), "answer": F.slice(words, asked + 1, F.size(words))}
+    return benchmark.select("item_id", *(F.array_join(part, " ").alias(name) for name, part in parts.items()))
 
 
 def mark_leaks(

@@ -1,8 +1,8 @@
 """Quality rules that compare each document with what is usual for its language, in built-in functions only.
 
 A language's *reference* is two histograms over all its text: of character classes, and of its most common short words
-with one bin for all others. A document's own histograms are compared with them by the Jensen-Shannon distance. Shouting,
-symbol litter, tables and keyword lists all lie far from running text in one of the two.
+with one bin for all others. A document's own histograms are compared with them by the Jensen-Shannon distance.
+Shouting, symbol litter, tables and keyword lists all lie far from running text in one of the two.
 """
 
 import math

@@ -21,7 +21,8 @@ def prose(seed, words):
     """Text in which a few words are common and most are rare, with stops and capitals."""
     chance = random.Random(seed)
     chosen = chance.choices(WORDS, cum_weights=_ZIPF, k=words)
-    return " ".join(word.title() if n % 12 == 0 else f"{word}." if n % 12 == 11 else word for n, word in enumerate(chosen))
+    shapes = {0: str.title, 11: "{}.".format}
+    return " ".join(shapes.get(place % 12, str)(word) for place, word in enumerate(chosen))
 
 
 def edited(text, seed, edits):

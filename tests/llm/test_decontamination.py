@@ -49,7 +49,8 @@ def test_block_max_wand_retrieves_exactly_what_scoring_every_entry_does(threshol
 @pytest.mark.parametrize("index_bytes", [10**6, 8_000])
 def test_planted_items_are_found_anywhere_and_clean_texts_are_left_alone(spark, index_bytes):
     items = [(number, prose(f"q{number}", 30), prose(f"a{number}", 8)) for number in range(50)]
-    items += [(50, prose("long question", 300), "yes"), (None, prose("no id", 20)[::-1], None), (52, None, "a"), items[0]]
+    items += [(50, prose("long question", 300), "yes"), (None, prose("no id", 20)[::-1], None)]
+    items += [(52, None, "a"), items[0]]
     _, question, answer = items[0]
     leaks = {
         **{f"{prose(n, n)} {question}\n{answer} {prose(-n, 90)}": [0] for n in range(0, 140, 9)},

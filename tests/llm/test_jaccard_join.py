@@ -78,7 +78,12 @@ def test_no_link_between_different_texts_is_lost(spark):
 
 def test_a_large_group_is_connected_by_few_comparisons_and_one_row_of_it_stays(spark, monkeypatch):
     compared, verify = [], jaccard_join._Join.links
-    monkeypatch.setattr(jaccard_join._Join, "links", lambda join, pairs: compared.append(pairs.count()) or verify(join, pairs))
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._Join, "links", counting)
     family = [(number, edited(prose("family", 300), number, 1)) for number in range(500)]
     others = [(600, None), (601, ""), (602, "twice"), (None, "no id")]
 

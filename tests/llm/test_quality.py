@@ -51,7 +51,8 @@ def test_junk_goes_and_running_text_of_any_length_and_language_stays(spark):
     def other_language(text):
         return text.translate(str.maketrans("aeioukt", "яеиоукт"))
 
-    clean = [(prose(n, 50 + n * n), "one") for n in range(40)] + [(other_language(prose(n, 300)), "two") for n in range(20)]
+    clean = [(prose(n, 50 + n * n), "one") for n in range(40)]
+    clean += [(other_language(prose(n, 300)), "two") for n in range(20)]
     unjudged = [(prose(1, 300).upper(), None), (prose(2, 300).upper(), "too rare")]
     junk = [
         prose(3, 200).upper().replace(" ", "!! "),

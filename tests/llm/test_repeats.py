@@ -53,8 +53,10 @@ def test_each_window_lies_in_one_segment_and_equal_windows_share_their_anchor(wi
     chance = random.Random(window)
     texts = [bytes(chance.choices(b"aab", k=length)) for length in (0, window - 1, window, 40_000, 0, 77)] + [b"a" * 99]
 
+    segments = cut_segments(*bytes_of(pa.array(texts)), window, anchor_length)
+
     places, anchors = [], {}
-    for row, start, length, anchor in zip(*cut_segments(*bytes_of(pa.array(texts)), window, anchor_length), strict=True):
+    for row, start, length, anchor in zip(*segments, strict=True):
         starts = range(start, start + length - window + 1)
         windows = {texts[row][first : first + window] for first in starts}
         assert len(windows) == len(starts)
@@ -91,6 +93,5 @@ def test_removal_keeps_whole_characters_and_drops_only_documents_that_it_empties
     rows = [(1, "one 0123456789é!"), (2, "two-0123456789è?"), (3, " 0123456789\n"), (4, None), (5, " "), (6, "clean")]
     docs = documents(spark, rows, "kept", "row").withColumn("n_chars", F.lit(-1))
 
-    assert bag(remove_repeats(docs, min_length=10)) == bag(
-        [(1, "one!", "kept", "row", 4), (2, "two-?", "kept", "row", 5), *((*row, "kept", "row", -1) for row in rows[3:])]
-    )
+    expected = [(1, "one!", 4), (2, "two-?", 5), *((*row, -1) for row in rows[3:])]
+    assert bag(remove_repeats(docs, min_length=10)) == bag([(*row[:2], "kept", "row", row[2]) for row in expected])

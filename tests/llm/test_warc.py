@@ -37,7 +37,8 @@ def expected_records(rows, min_revisit_bytes=0):
         largest = max(other for other, _, text in rows if (text or "") == (html or "") and other is not None)
         revisits = page_id is not None and page_id < largest and len(payload) >= min_revisit_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        records.append((page_id, payload, len(payload), digest, *(("revisit", largest) if revisits else ("response", None))))
+        kind = ("revisit", largest) if revisits else ("response", None)
+        records.append((page_id, payload, len(payload), digest, *kind))
     return bag(records)
 
 
