@@ -37,8 +37,8 @@ def _cautious_share(part: str, whole: str, padding: int) -> Column:
 def _is_timed(order: WindowSpec) -> Column:
     pause = F.col("time") - F.lag("time").over(order)
     earlier_pause = F.lag("time").over(order) - F.lag("time", 2).over(order)
-    is_regular = (F.abs(pause - earlier_pause) < TIMER_TOLERANCE * pause) & (pause >= SHORTEST_TIMER // clock.MICROSECOND)
-    return F.when(earlier_pause.isNotNull(), is_regular)
+    is_regular = F.abs(pause - earlier_pause) < TIMER_TOLERANCE * pause
+    return F.when(earlier_pause.isNotNull(), is_regular & (pause >= SHORTEST_TIMER // clock.MICROSECOND))
 
 
 def timed_events(events: DataFrame) -> DataFrame:

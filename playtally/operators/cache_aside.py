@@ -30,7 +30,8 @@ def answer_in_order(
     Each sees ``daily`` with the ``updates`` sent up to its time. ``entries`` are the writes of others to the cache.
     """
     from_table = bench.table(_table_answers(requests, daily, updates))
-    others = entries.select("cache_key", clock.shift("expires_at", -TTL).alias("at"), service_minutes().alias("minutes"))
+    written_at = clock.shift("expires_at", -TTL).alias("at")
+    others = entries.select("cache_key", written_at, service_minutes().alias("minutes"))
     lookups = with_service_key(requests)
     misses, known_hits = from_table, (0, None)
     while True:
@@ -54,7 +55,8 @@ def _table_answers(requests: DataFrame, daily: DataFrame, updates: DataFrame) ->
     existing = F.filter("all_games", lambda game: game["stored"].isNotNull() | (game["since"] <= F.col("requested_at")))
     with_games = lookup_join(requests, games_by_day(keys, "stored", "since"), ["user_id", "as_of_date"])
     rows = with_chosen_games(with_games.withColumn("all_games", existing)).drop("game_id")
-    counts = sent.select(*DAILY_KEY, "emitted_at", F.struct("update_id", "distinct_minutes")).toDF(*_ASKED, "at", "value")
+    versioned_count = F.struct("update_id", "distinct_minutes")
+    counts = sent.select(*DAILY_KEY, "emitted_at", versioned_count).toDF(*_ASKED, "at", "value")
     return (
         highest_before(rows.select("*", F.inline("games")).drop("games", "since"), counts, _ASKED)
         .withColumn("distinct_minutes", F.coalesce("highest.distinct_minutes", "stored"))
@@ -64,8 +66,8 @@ def _table_answers(requests: DataFrame, daily: DataFrame, updates: DataFrame) ->
 
 def _hits(lookups: DataFrame, misses: DataFrame, others: DataFrame) -> DataFrame:
     """The answers of the lookups whose key's latest write is readable and has not expired."""
-    own = with_service_key(misses).selectExpr("cache_key", "requested_at AS at", "request_id", "distinct_minutes AS minutes")
-    writes = own.unionByName(others, allowMissingColumns=True)
+    own = with_service_key(misses).withColumnsRenamed({"requested_at": "at", "distinct_minutes": "minutes"})
+    writes = own.select(*others.columns, "request_id").unionByName(others, allowMissingColumns=True)
     history = writes.withColumn("value", F.struct("at", "request_id", "minutes")).drop("minutes")
     return (
         highest_before(lookups, history, ["cache_key"])

@@ -61,8 +61,8 @@ class Dialect(ABC):
         return [" AND ".join(ends) for ends in zip(lower, upper, strict=True)]
 
     def rows_with_text_labels(self, table: str) -> str:
-        columns = (f'CAST("{name}" AS {_TEXT_LABEL}) AS "{name}"' if name in LABELS else quoted(name) for name in STORED)
-        return f"(SELECT {', '.join(columns)} FROM {table}) r"
+        as_text = {name: f'CAST("{name}" AS {_TEXT_LABEL}) AS "{name}"' for name in LABELS}
+        return f"(SELECT {', '.join(as_text.get(name, quoted(name)) for name in STORED)} FROM {table}) r"
 
     @abstractmethod
     def merge(self, table: str, staging: str, update: Sequence[str]) -> Iterator[str]:

@@ -90,8 +90,8 @@ def watch_denials(
         with persisted(_with_request_date(hourly, "hour_start")) as checks:
             daily = read_daily_table(spark, table, dates_in(checks, "as_of_date"), database_options)
             judged.insert_new(with_stored_minutes(checks, daily.join(askers(checks), USER_DAY, "left_semi")))
-            key = list(rates.layout.key)
-            touched = judged.read(dates_in(checks, "request_date")).join(checks.select(key).distinct(), key, "left_semi")
+            hours = checks.select(*rates.layout.key).distinct()
+            touched = judged.read(dates_in(checks, "request_date")).join(hours, hours.columns, "left_semi")
             rates.upsert(_with_request_date(hourly_denials(touched, limits), "hour_start"))
 
     return [batch_flow("denial_rates", _stream_checks(spark, requests), write)]

@@ -21,6 +21,10 @@ def with_update_ids(updates: DataFrame, above: int) -> DataFrame:
     return updates.withColumn("update_id", F.coalesce(update_id, F.raise_error("update ids have run out")))
 
 
+def _highest_id(updates: DataFrame) -> int:
+    return updates.agg(F.max("update_id")).first()[0] or 0
+
+
 class UpdateLog:
     """A folder of plain Parquet files that other streams can follow. It has one writer at a time.
 
@@ -38,20 +42,20 @@ class UpdateLog:
 
     def append(self, updates: DataFrame, batch_id: int) -> None:
         """Number and append a batch. Only the first of a run can be a replay, so only that one reads the log."""
-        logged = self._logged(updates.sparkSession) if self._highest is None else None
-        base = self._base_of(batch_id)
-        if base is None:
-            base = (self._highest if logged is None else logged.agg(F.max("update_id")).first()[0]) or 0
+        logged = None
+        if self._highest is None:
+            Location(self._spark, self._path).make_folder()
+            logged = read_parquet(updates.sparkSession, self._path, schemas.DAILY_UPDATES)
+            self._highest = _highest_id(logged)
+        if (base := self._base_of(batch_id)) is None:
+            base = self._highest
             self._saved_base.write_bytes(f"{batch_id} {base}\n".encode())
         with persisted(with_update_ids(updates, base).select(column_names(schemas.DAILY_UPDATES))) as rows:
-            self._highest = rows.agg(F.greatest(F.max("update_id"), F.lit(base))).first()[0]
+            self._highest = max(self._highest, _highest_id(rows))
             if logged is not None:
                 rows = rows.join(logged.where(F.col("update_id") > base), "update_id", "left_anti")
             rows.write.mode("append").parquet(self._path)
 
-    def _logged(self, spark: SparkSession) -> DataFrame | None:
-        return read_parquet(spark, self._path, schemas.DAILY_UPDATES) if Location(spark, self._path).exists() else None
-
     def _base_of(self, batch_id: int) -> int | None:
         line = self._saved_base.read_bytes().decode() if self._saved_base.exists() else ""
         return int(line.split()[1]) if line.startswith(f"{batch_id} ") and line.endswith("\n") else None

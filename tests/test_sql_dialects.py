@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from playtally.sources.sql_dialects import COLUMNS, VALUES, PostgreSql, quoted
-from tests.support import DAY_1, DAY_2, bag, daily_row
+from tests.support import DAY_2, bag, daily_row
 
 
 @pytest.mark.parametrize(

@@ -46,7 +46,7 @@ def play(start, minutes, user="u1", game="g1", role=None):
     return [event(moment, user, game, role) for moment in minutes_from(start, minutes)]
 
 
-def check(number, clock, game="g1", user="u1", day=DAY_1):
+def check(number, clock="10:00", game="g1", user="u1", day=DAY_1):
     return request(number, "restriction", user, game, day, on(DAY_1, clock))
 
 
@@ -204,7 +204,7 @@ example(
     "linked_accounts",
     [("b", "B", 3, 1), ("c", "B", 3, 2), ("B", "B", 3, 1), *((user, user, 1, 0) for user in "def")],
     play_events=[
-        *(event(on(DAY_1), user, role=role) for role, users in {"r1": "bc", "r2": "cB", "": "ef"}.items() for user in users),
+        *(event(on(DAY_1), use[0], role=use[1:]) for use in ["b1", "c1", "c2", "B2", "e", "f"]),
         event(on(DAY_1), "d", "g2"),
         event(None, "a"),
     ],
@@ -236,7 +236,7 @@ example(
         for total_limit in total_limits
     ],
     daily_play_time=[daily_row(60), daily_row(60, game="g2")],
-    service_requests=[check(1, "10:00"), check(2, "10:00", ""), check(3, "10:00", user="u2"), check(4, "10:00", None)] * 2,
+    service_requests=[check(1), check(2, game=""), check(3, user="u2"), check(4, game=None)] * 2,
 )
 example(
     "restriction_at_request_time",
@@ -266,7 +266,11 @@ example(
 example(
     "limit_enforcement_audit",
     [("g1", DAY_1, 59, 2, 2, 1), ("g2", DAY_1, 0, 1, 58, 1)],
-    play_events=[*play(on(DAY_1, "10:00"), 62), *play(on(DAY_1, "12:00"), 59, game="g2"), event(on(DAY_1, "10:00"), "u2")],
+    play_events=[
+        *play(on(DAY_1, "10:00"), 62),
+        *play(on(DAY_1, "12:00"), 59, game="g2"),
+        event(on(DAY_1, "10:00"), "u2"),
+    ],
     service_requests=[
         check(1, "10:00"),
         check(2, "10:59"),
@@ -301,7 +305,7 @@ example(
     "cache_staleness_audit",
     [(f"{key}:{DAY_1}", *verdict) for key, (_, *verdict) in _AUDITED.items()],
     daily_play_time=[daily_row(5), daily_row(1, "a:b", "c"), daily_row(1, "a", "b:c")],
-    cache_entries=[("other", "1", on(DAY_1)), *((f"{key}:{DAY_1}", row[0], on(DAY_1)) for key, row in _AUDITED.items())],
+    cache_entries=[("x", "1", on(DAY_1)), *((f"{key}:{DAY_1}", row[0], on(DAY_1)) for key, row in _AUDITED.items())],
 )
 example(
     "cache_hit_rates",
@@ -465,8 +469,8 @@ example(
     ],
     service_requests=[check(1, "23:55"), check(2, "23:56", day=DAY_3), check(3, "23:55", "g2")] * 2,
     play_events=[
-        event(moment, role=role)
-        for moment in (on(DAY_1, "23:55"), on(DAY_1, "23:55:00.000999"), on(DAY_2, "00:05"), on(DAY_2, "00:05:00.000001"))
+        event(on(*moment), role=role)
+        for moment in [(DAY_1, "23:55"), (DAY_1, "23:55:00.000999"), (DAY_2, "00:05"), (DAY_2, "00:05:00.000001")]
         for role in ("r1", "r2")
     ],
 )
