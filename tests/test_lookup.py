@@ -77,7 +77,7 @@ def test_answering_writes_the_same_cache_as_refreshing_alone(spark, data_dirs, a
     service.answer_play_time(spark, *inputs, at("answers"), at("after_answers"))
     refreshed = service.refresh_cache(spark, *inputs, at("refreshed"))
 
-    assert bag(spark.read.parquet(at("after_answers")).drop("key_date")) == bag(refreshed.read())
+    assert bag(CacheTable(spark, at("after_answers"), layouts.REFRESHED_CACHE).read()) == bag(refreshed.read())
 
 
 def test_warming_loads_one_day_and_gives_a_shared_key_to_the_first_user(spark, at):

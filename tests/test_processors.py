@@ -12,7 +12,7 @@ from playtally.sources.daily_store import open_daily_table
 from playtally.sources.topic import stream_topic
 from playtally.streaming.processors import final_processor, open_days, running_processor
 from playtally.streaming.runtime import batch_flow, request_stop, run_flows
-from tests.support import DAY_1, DAY_2, DAY_3, bag, daily_row, on, raw_record, record
+from tests.support import DAY_1, DAY_2, DAY_3, bag, daily_row, on, raw_record, record, update
 
 
 def stored(spark, at):
