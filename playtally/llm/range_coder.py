@@ -37,14 +37,15 @@ class _Predictor:
         self._slots = np.zeros(contexts, np.int32)
 
     def look_up(self, contexts: np.ndarray) -> None:
-        self._contexts, self._held = contexts, self._slots[contexts].astype(np.int64)
+        self._contexts, self._held = contexts, self._slots.take(contexts).astype(np.int64)
         self.expected, self.confidence = self._held >> 2, self._held & 3
 
     def learn(self, ids: np.ndarray) -> np.ndarray:
         """Return which predictions were right. Of lanes in the same context, the last one has its way."""
         right = self.expected == ids
         outcome = 2 * self.confidence + right
-        self._slots[self._contexts] = np.where(outcome, self._held + _CONFIDENCE_CHANGE[outcome], ids << 2)
+        replacement = ((ids << 2) - self._held) * (outcome == 0)
+        self._slots[self._contexts] = (self._held + _CONFIDENCE_CHANGE.take(outcome) + replacement).astype(np.int32)
         return right
 
 
@@ -79,13 +80,13 @@ class _Model:
         one.look_up(self._last)
         two.look_up((self._before_last * 40_503 + self._last) & (2**_CONTEXT_BITS - 1))
         self._situation = 2 * (one.confidence * _CONFIDENCES + two.confidence) + (one.expected == two.expected)
-        self._scale, self._mass_1, self._mass_2 = (weights[self._situation] for weights in self._weights)
+        self._scale, self._mass_1, self._mass_2 = (weights.take(self._situation) for weights in self._weights)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mixed mass of all smaller ids, and that of each id itself."""
         one, two = self._order_1.expected, self._order_2.expected
-        start = self._scale * self._below[ids] + self._mass_1 * (one < ids) + self._mass_2 * (two < ids)
-        size = self._scale * self._frequencies[ids] + self._mass_1 * (one == ids) + self._mass_2 * (two == ids)
+        start = self._scale * self._below.take(ids) + self._mass_1 * (one < ids) + self._mass_2 * (two < ids)
+        size = self._scale * self._frequencies.take(ids) + self._mass_1 * (one == ids) + self._mass_2 * (two == ids)
         return start.view(np.uint64), size.view(np.uint64)
 
     def find(self, points: np.ndarray) -> np.ndarray:
@@ -93,10 +94,10 @@ class _Model:
         if self._id_at is None:
             self._id_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
         one, two = self._order_1.expected, self._order_2.expected
-        into_1 = points - self._scale * self._below[one] - self._mass_2 * (two < one)
-        into_2 = points - self._scale * self._below[two] - self._mass_1 * (one <= two)
+        into_1 = points - self._scale * self._below.take(one) - self._mass_2 * (two < one)
+        into_2 = points - self._scale * self._below.take(two) - self._mass_1 * (one <= two)
         passed = np.minimum(np.maximum(into_1, 0), self._mass_1) + np.minimum(np.maximum(into_2, 0), self._mass_2)
-        return self._id_at[((points - passed) / self._scale).astype(np.int64)].astype(np.int64)
+        return self._id_at.take(((points - passed) / self._scale).astype(np.int64)).astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
         """Credit the highest order that was right, and move on to the next step."""

@@ -8,7 +8,8 @@ import json
 import os
 import re
 from array import array
-from functools import cache, lru_cache
+from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from playtally.llm.arrays import binary_column, bytes_of, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PARTS = 400_000
+_REMEMBERED_PARTS = 650_000
 # The two splitting schemes for which the cuts are known to be safe, as their files state them.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -48,6 +49,20 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+class _Memory(dict[str, bytes]):
+    """The ids of parts. When it is full it forgets the newest quarter, as common words are among the first seen."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self._encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= _REMEMBERED_PARTS:
+            for _ in range(len(self) // 4):
+                self.popitem()
+        ids = self[part] = self._encode(part)
+        return ids
+
+
 class Encoder:
     """Encodes texts without adding special tokens; their names within a text count as ordinary text."""
 
@@ -64,7 +79,7 @@ class Encoder:
         if self._may_cut:
             self._merge = self._tokenizer.model.tokenize
             self._spelling = {ord(letter): self._spelled(letter + "a")[:-1] for letter in " " + _LATIN_LETTERS}
-            self._ids_of = lru_cache(_REMEMBERED_PARTS)(self._encode_part)
+            self._ids_of = _Memory(self._encode_part).__getitem__
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of each text's."""
@@ -72,6 +87,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
             is_cut[1 : len(data)] = _is_safe_cut(data)
+            # A cut before a text's last byte may have been judged by the first byte of the next text.
+            is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_column(data, cuts).dictionary_encode()
@@ -102,13 +119,20 @@ class Encoder:
 def _is_safe_cut(data: np.ndarray) -> np.ndarray:
     """Between which neighbouring bytes both schemes split.
 
-    They do where ASCII letters give way to another ASCII character, and before a space that has a visible ASCII
-    character on either side.
+    They do where Latin letters give way to another ASCII character, before a space that has a visible character on
+    either side, and around a line break that one follows. Only characters of Latin-1 count as visible here.
     """
-    is_letter = (data | 32) - np.uint8(ord("a")) < 26
-    is_visible = np.append(data - np.uint8(ord("!")) <= ord("~") - ord("!"), False)
-    ends_word = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
-    return ends_word | (data[1:] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+    padded = np.pad(data, 1)
+    # The characters from À to ÿ share their first byte, and all but × and ÷ are letters.
+    opens_accented = padded == 0xC3
+    ends_letter = (padded | 32) - np.uint8(ord("a")) < 26
+    ends_letter[1:] |= opens_accented[:-1] & (padded[1:] | 32 != 0xB7)
+    is_visible = (padded - np.uint8(ord("!")) <= ord("~") - ord("!")) | opens_accented
+    before, after, next_after = slice(1, -2), slice(2, -1), slice(3, None)
+    ends_word = ends_letter[before] & ~ends_letter[after] & (padded[after] < 128)
+    at_space = (padded[after] == ord(" ")) & (is_visible[before] | is_visible[next_after])
+    starts_line = (data == ord("\n")) & is_visible[2:]
+    return ends_word | at_space | starts_line[:-1] | starts_line[1:]
 
 
 @cache

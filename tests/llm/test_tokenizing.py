@@ -4,23 +4,26 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from playtally.llm.tokenizing import Encoder, encoder, tokenizer_file
+from playtally.llm import tokenizing
+from playtally.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpus import plain_ids
 
-PIECES = [*" " * 6, *"\n\t\r\x1c\x85\u00a0\u2003'.,1²sSaéÉßµªİΣ中🎲\u0301\x00", "'ll", "'RE", "<|endoftext|>", "word"]
+PIECES = [*" \n" * 4, *"×÷\t\r\x1c\x85\u00a0\u2003'.,1²sSaéÉßµªİΣ中🎲\u0301\x00", "'ll", "'RE", "<|endoftext|>", "word"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text(max_size=8)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_equal_those_of_whole_texts(name):
-    cutting = encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+def test_ids_equal_those_of_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_PARTS", 100)
+    cutting = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(TEXTS, max_size=6))
+    @example(["\n\n", "0"])
     def check(texts):
         ids, offsets = cutting.encode(pa.array(texts, pa.string()), 7)
 
