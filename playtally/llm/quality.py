@@ -17,7 +17,9 @@ from playtally.sources.scratch import materialize
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = [*COUNTS, "base_failed", "kept", "class_distance", "word_distance"]
 
-_BLANKS = r"\x20\x09-\x0D"
+# Java looks characters that are listed one by one up in a table, which is several times faster than ranges.
+_BLANKS = r" \t\n\x0B\f\r"
+_LATIN_SMALL_LETTERS = "".join(filter(str.islower, map(chr, range(256))))
 # Besides these, the classes are spaces, lower-case or caseless letters, and all other characters.
 _RARE_CLASSES = {
     "capitals": r"\p{Lu}\p{Lt}",
@@ -27,6 +29,7 @@ _RARE_CLASSES = {
     "other_punctuation": r"""!?'"()\-\p{Pi}\p{Pf}\p{Pd}¿¡""",
 }
 _CLASSES = len(_RARE_CLASSES) + 3
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,8 @@ def _words(text: Column) -> Column:
 
 def _rare_characters(text: Column) -> Column:
     """The text without spaces and small letters, which is short enough to be searched once per class."""
-    return F.regexp_replace(text, r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
+    rest = F.regexp_replace(text, f"[ {_LATIN_SMALL_LETTERS}]+", "")
+    return F.regexp_replace(rest, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
 
 
 def _count(text: Column, characters: str) -> Column:
@@ -90,7 +94,7 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
 def language_references(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """``(lang, class_shares, common_words, word_shares)`` for each ``lang`` with enough text, from all of it.
 
-    Words are counted as they are written, and ties go to the word that sorts first.
+    Words are counted as they are written. None with a comma is common, and ties go to the word that sorts first.
     """
     texts = docs.where(F.col("lang").isNotNull()).select("lang", whole_text())
     rare = texts.withColumn("rare", _rare_characters(F.col("text")))
@@ -107,7 +111,7 @@ def language_references(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
     totals = counts.groupBy("lang").agg(F.sum("count").alias("words"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (
-        counts.where("word IS NOT NULL")
+        counts.where(~F.col("word").contains(","))
         .withColumn("rank", rank)
         .where(F.col("rank") <= rules.common_words)
         .groupBy("lang")
@@ -125,22 +129,36 @@ def language_references(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
     return materialize(references.select("lang", *named(columns)), "language-references")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """All three-word windows with their positions, equal ones next to each other."""
-    count = F.size(words) - 2
-    parts = [F.slice(words, place + 1, count).alias(f"word_{place}") for place in range(3)]
-    return F.when(count > 0, F.sort_array(F.arrays_zip(*parts, F.sequence(F.lit(1), count).alias("start"))))
+def _hashed_windows(words: Column) -> Column:
+    """A number for each three-word window, in ascending order: its hash in the upper bits, its start in the lower."""
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, place + 1, count) for place in range(3)))
+    numbers = F.transform(windows, lambda window, start: F.shiftleft(F.xxhash64(window), _START_BITS) + start)
+    return F.sort_array(numbers)
+
+
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The words and the starts of the windows that share their hash with another, equal ones next to each other."""
+
+    def shares_hash(number: Column, place: Column) -> Column:
+        return F.shiftright(number.bitwiseXOR(F.get(hashed, place)), _START_BITS) == 0
+
+    def window(start: Column) -> Column:
+        return F.struct(*(F.get(words, start + n).alias(f"word_{n}") for n in range(3)), start.alias("start"))
+
+    suspects = F.filter(hashed, lambda number, place: shares_hash(number, place - 1) | shares_hash(number, place + 1))
+    starts = F.transform(suspects, lambda number: number.bitwiseAND(2**_START_BITS - 1).cast("int"))
+    return F.sort_array(F.transform(starts, window))
 
 
 def _repeated_words(windows: Column) -> Column:
     def equals(window: Column, place: Column) -> Column:
-        # Neighbours in the order differ most often in their last word.
         first, second, third = (window[f"word_{n}"] == F.get(windows, place)[f"word_{n}"] for n in range(3))
-        return third & second & first
+        return first & second & third
 
     repeated = F.filter(windows, lambda window, place: equals(window, place - 1) | equals(window, place + 1))
     covered = F.flatten(F.transform(repeated, lambda window: F.array(*(window["start"] + n for n in range(3)))))
-    return F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0))
+    return F.size(F.array_distinct(covered))
 
 
 def _strays(distance: Column, bins: Column, length: Column, limit: float, rules: QualityRules) -> Column:
@@ -154,6 +172,7 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     An array that later steps use gets a column of its own, so that it is built once and not once per element.
     """
     references = language_references(docs, rules) if references is None else references
+    references = references.withColumn("listed", F.array_join("common_words", ","))
     text, words, rare, ranks = F.col("text"), F.col("words"), F.col("rare"), F.col("ranks")
     rows = docs.select(F.struct("*").alias("row"), "lang", whole_text()).join(references, "lang", "left")
     rows = rows.withColumns(
@@ -163,13 +182,13 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANKS}]")),
         }
     )
-    short_words = F.filter(words, lambda word: F.octet_length(word) <= rules.common_word_bytes)
     rows = rows.withColumns(
         {
-            "windows": _sorted_windows(words),
-            "ranks": F.array_remove(F.transform(short_words, lambda word: F.array_position("common_words", word)), 0),
+            "hashed": _hashed_windows(words),
+            "ranks": F.array_remove(F.transform(words, lambda word: F.find_in_set(word, "listed")), 0),
         }
     )
+    rows = rows.withColumn("windows", _suspect_windows(words, F.col("hashed")))
     per_word = F.transform("common_words", lambda _, n: F.size(ranks) - F.size(F.array_remove(ranks, n + 1)))
     rows = rows.withColumns(
         {

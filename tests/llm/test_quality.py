@@ -67,8 +67,9 @@ def test_junk_goes_and_running_text_of_any_length_and_language_stays(spark):
 
     references = language_references(docs)
     kept = drop_low_quality(docs.withColumn("kept", F.lit("own")), references)
+    plan = physical_plan(kept)
 
     assert bag(references.select("lang", F.col("common_words")[0])) == bag([("one", "a"), ("two", "я")])
     assert bag(kept) == bag([(*row, "own") for row in clean + unjudged])
-    assert not re.search("Python|Pandas|Arrow", physical_plan(kept))
-    assert physical_plan(kept).count("sort_array") <= 2
+    assert not re.search("Python|Pandas|Arrow", plan)
+    assert plan.count("arrays_zip") == 1

@@ -79,7 +79,7 @@ def test_quality_and_held_out_toxicity_agree_with_the_labels(on_sample, sample):
     sample.register("scored", on_sample[queries.toxicity_scores].result())
 
     def share(condition, rows):
-        return sample.sql(f"SELECT avg(({condition})::INT) FROM labels JOIN {rows}").fetchone()[0]
+        return sample.sql(f"SELECT avg(({condition})::INT) FROM labels JOIN {rows}").fetchall()[0][0]
 
     assert share("kept", "judged USING (doc_id) WHERE quality = 1 AND NOT base_failed") > 0.95
     assert share("kept", "judged USING (doc_id) WHERE quality = 0") < 0.25
