@@ -92,7 +92,8 @@ def _mark_repeats(passages: DataFrame, window: int, shard_bytes: int, bench: Wor
         segments = _segments_with_company(passages, window, anchor_length, bench)
         one_place = F.min(F.struct(*_PASSAGE, "start")).alias("place")
         variants = bench.table(segments.groupBy(_CONTENT).agg(F.count("*").alias("copies"), one_place))
-        copied = segments.join(variants.where("copies > 1"), _CONTENT, "left_semi")
+        # Asked by place and not by content, so that the copies of one segment do not meet in one task.
+        copied = segments.join(variants.where("copies = 1").select("place.*"), [*_PASSAGE, "start"], "left_anti")
         marks.append(copied.select(*ROW_KEY, (F.col("base") + F.col("start")).alias("start"), "length"))
 
         texts = bench.table(_texts_to_compare(variants, passages, shard_bytes))
