@@ -12,6 +12,7 @@ _SECONDS_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
 _MILLISECONDS_LENGTH = len("yyyy-MM-ddTHH:mm:ss.SSS")
 _MICROSECONDS_LENGTH = len("yyyy-MM-ddTHH:mm:ss.SSSSSS")
 
+_JSON_BLANKS = r"[ \t\n\r]*+"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -44,7 +45,7 @@ def with_quoted_numbers(text: Column) -> Column:
 
     A quote that follows a letter or digit is neither escaped nor the start of a string, so no string is touched.
     """
-    return F.regexp_replace(text, rf'("(?<=\w")\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+    return F.regexp_replace(text, rf'"(?<=\w"){_JSON_BLANKS}:{_JSON_BLANKS}({_JSON_NUMBER})(?=\s*+[,}}])', '":"$1"')
 
 
 def parse_iso_time(text: Column) -> Column:

@@ -14,16 +14,20 @@ from playtally.functions.text import (
 from playtally.rules import TOPIC_PARTITIONS
 from playtally.schemas import RECORD_POSITION
 
-EVENT_MEMBERS = "struct<user_id:string, role_id:string, game_id:string, event_time:string>"
+_MEMBER_NAMES = ["user_id", "role_id", "game_id", "event_time"]
+EVENT_MEMBERS = f"struct<{', '.join(f'{name}:string' for name in _MEMBER_NAMES)}>"
 
-# Nearly all records look like this: the four members in order, plain ids, and a time that is real in any year.
-_PLAIN_ID = r'"[\w:.-]*"'
+# Nearly all records have the four members in order, as strings without escapes.
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 _DATE_IN_ANY_YEAR = r"2\d{3}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
-_PLAINLY_USABLE = (
-    rf'\A\{{"user_id": ?{_PLAIN_ID}, ?"role_id": ?{_PLAIN_ID}, ?"game_id": ?{_PLAIN_ID}, ?'
-    rf'"event_time": ?"{_DATE_IN_ANY_YEAR}T{_TIME_OF_DAY}"\}}\z'
-)
+
+
+def _is_plain(value: Column, event_time: str = _PLAIN_TEXT) -> Column:
+    """Whether a value has that usual form, with a time that matches the given pattern."""
+    patterns = zip(_MEMBER_NAMES, [*[_PLAIN_TEXT] * 3, event_time], strict=True)
+    members = ", ?".join(f'"{name}": ?"{pattern}"' for name, pattern in patterns)
+    return value.rlike(rf"\A\{{{members}\}}\z")
 
 
 def encode_events(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
@@ -37,8 +41,16 @@ def encode_events(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Data
 
 
 def with_members(records: DataFrame) -> DataFrame:
-    """Add ``members``: the four event members as text, or null if the value is no JSON object."""
-    return with_parsed(records, "members", strict_json(with_quoted_numbers(F.col("record_value")), EVENT_MEMBERS))
+    """Add ``members``: the four event members as text, or null if the value is no JSON object.
+
+    A value of the usual form is simply cut at its quotes. Only the others need the JSON parser.
+    """
+    value, pieces = F.col("record_value"), F.col("pieces")
+    cut = records.withColumn("pieces", F.when(_is_plain(value), F.split(value, '"')))
+    cut_out = F.struct(*(pieces[4 * place + 3].alias(name) for place, name in enumerate(_MEMBER_NAMES)))
+    # Inside a branch, the parser would run once for each mention of its result. So it always runs, mostly on null.
+    parsed = strict_json(F.when(pieces.isNull(), with_quoted_numbers(value)), EVENT_MEMBERS)
+    return with_parsed(cut, "members", F.coalesce(parsed, F.when(pieces.isNotNull(), cut_out))).drop("pieces")
 
 
 def _parsed(records: DataFrame) -> DataFrame:
@@ -67,10 +79,10 @@ def decode_events(records: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that ``decode_events`` leaves out, untouched, with the first reason that applies.
 
-    Only doubtful records are parsed; a pattern clears the others at less than half the cost.
+    Only doubtful records are parsed; one pattern clears the others.
     """
     value = F.col("record_value")
-    doubtful = records.where(value.isNull() | ~value.rlike(_PLAINLY_USABLE))
+    doubtful = records.where(value.isNull() | ~_is_plain(value, f"{_DATE_IN_ANY_YEAR}T{_TIME_OF_DAY}"))
     reason = (
         F.when(value.isNull() | value.rlike(r"\A[ \t\r\n]*\z"), "empty")
         .when(F.col("members").isNull(), "bad_json")
