@@ -18,12 +18,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.text import json_object
-from playtally.jobs import daily_table, deployment, ingest, learning, one_user, service
+from playtally.jobs import daily_table, deployment, ingest, learning, one_user, service, upkeep
 from playtally.models.player_risk import Outcome, outcome_named
 from playtally.plans.catalog import run_query
 from playtally.rules import DEFAULT_LIMITS, Limits
 from playtally.session import build_session
-from playtally.sources.keyed_table import unused_parts
 from playtally.streaming import checks, events, play_time, processors, replay, updates
 from playtally.streaming.runtime import ProgressLog, request_stop, run_flows
 
@@ -39,6 +38,7 @@ BATCH_JOBS = {
     "upsert-database": daily_table.upsert_into_database,
     "reconcile": daily_table.reconcile,
     "repair": daily_table.repair_late_days,
+    "export": upkeep.export_table,
     "export-open-days": processors.export_open_days,
     "replay-by-day": replay.replay_by_day,
     "answer-play-time": service.answer_play_time,
@@ -72,7 +72,7 @@ STREAMS = {
     "watch-denials": checks.watch_denials,
     "play-after-checks": checks.match_play_after_checks,
 }
-QUESTIONS = {"play-time": one_user.play_time, "can-play": one_user.can_play, "unused-parts": unused_parts}
+QUESTIONS = {"play-time": one_user.play_time, "can-play": one_user.can_play, "unused-parts": upkeep.unused_parts}
 
 _READERS = {
     int: int,
@@ -93,6 +93,7 @@ _HELP = {
     "quarantine": "folder for input that cannot be used",
     "state": "folder for the table in which the stream remembers earlier input",
     "output": "folder for the result",
+    "kind": "what the table holds, such as daily, cache or limit_answers",
     "outcome": "reached_limit or lapsed",
     "day": "yyyy-MM-dd",
 }

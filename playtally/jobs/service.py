@@ -51,7 +51,8 @@ def answer_play_time(
     """
     log, daily = _log_and_its_days(spark, requests, table, database_options)
     asked, answers = play_time_requests(log), KeyedTable(spark, output, layouts.PLAY_TIME_ANSWERS)
-    entries = CacheTable(spark, cache).read() if new_cache else open_cache(spark, cache).get(with_service_key(asked))
+    keys = with_service_key(asked)
+    entries = CacheTable(spark, cache).snapshot() if new_cache else open_cache(spark, cache).get(keys)
     with persisted(lookup.look_up(asked, daily, entries)) as found:
         answers.upsert(found)
         if new_cache:
@@ -71,7 +72,7 @@ def refresh_cache(
 ) -> CacheTable:
     """Write the cache as it stands after the play-time requests, without producing their answers."""
     log, daily = _log_and_its_days(spark, requests, table, database_options)
-    entries = CacheTable(spark, cache).read()
+    entries = CacheTable(spark, cache).snapshot()
     return _write_back(lookup.served_from_table(play_time_requests(log), daily, entries), entries, new_cache)
 
 
@@ -95,7 +96,8 @@ def evict_expired(
 
     The others keep all their columns. With ``new_cache``, the cache is only read and they replace what is there.
     """
-    live = unexpired(CacheTable(spark, cache, layouts.ANY_CACHE).read(), clock.time_literal(now or clock.now()))
+    entries = CacheTable(spark, cache, layouts.ANY_CACHE).snapshot()
+    live = unexpired(entries, clock.time_literal(now or clock.now()))
     CacheTable(spark, new_cache or cache, layouts.ANY_CACHE).replace_all(live)
     return CacheTable(spark, new_cache or cache)
 

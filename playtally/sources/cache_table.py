@@ -13,13 +13,16 @@ class CacheTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = layouts.CACHE) -> None:
         self._table = KeyedTable(spark, path, layout)
+        self._location = Location(spark, path)
 
     def read(self, dates: list[str] | None = None) -> DataFrame:
         """All entries, expired or not; with ``dates``, at least those whose keys end in one of them."""
-        table = self._table
-        names = Location(table.spark, table.path).names()
-        is_dump = not table.exists() and any(not name.startswith(("_", ".")) for name in names)
-        return (read_rows(table.spark, table.path, table.layout) if is_dump else table.read(dates)).drop("key_date")
+        is_dump = not self._table.exists() and any(not name.startswith(("_", ".")) for name in self._location.names())
+        return self.snapshot() if is_dump else self._table.read(dates).drop("key_date")
+
+    def snapshot(self) -> DataFrame:
+        """All entries of a cache that is to be copied, where a wrong path must not pass for an empty cache."""
+        return read_rows(self._table.spark, self._table.path, self._table.layout).drop("key_date")
 
     def get(self, keys: DataFrame) -> DataFrame:
         """The entries, expired or not, of the keys in a ``cache_key`` column."""

@@ -219,10 +219,3 @@ def read_rows(spark: SparkSession, path: str, layout: Layout, dates: Collection[
         return table.read(dates)
     rows = read_parquet(spark, path, layout.schema)
     return rows if dates is None else rows.where(on_dates(dates, layout.date_column))
-
-
-def unused_parts(spark: SparkSession, table: str) -> DataFrame:
-    """List the folders of a Parquet table that no new read opens. They may go once earlier reads have ended."""
-    root = Location(spark, table)
-    folders = [DateFolder(root / name) for name in root.names() if "=" in name]
-    return spark.createDataFrame([(date.path_of(part),) for date in folders for part in date.unused()], "path string")

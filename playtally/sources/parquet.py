@@ -1,8 +1,9 @@
 """Parquet inputs, read with declared schemas in batch or as streams."""
 
 import posixpath
+import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import schemas
@@ -48,15 +49,23 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds to a folder.
+
+    Its temporary files get a place of their own. Otherwise its commit would take in those of a job that was killed.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 def append_missing(rows: DataFrame, path: str) -> None:
     """Add rows that have no key to a folder, leaving out as many copies of each as it holds already."""
     spark = rows.sparkSession
     if Location(spark, path).exists():
         rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(path))
-    rows.hint("rebalance").write.mode("append").parquet(path)
+    appending(rows.hint("rebalance")).parquet(path)
 
 
 def append_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Add rows to a folder that is partitioned by some columns."""
     with session_settings(rows.sparkSession, _PARALLEL_WRITES):
-        rows.write.mode("append").partitionBy(*columns).parquet(path)
+        appending(rows).partitionBy(*columns).parquet(path)

@@ -7,7 +7,7 @@ from playtally import schemas
 from playtally.schemas import DAILY_KEY
 from playtally.session import persisted
 from playtally.sources.files import Location
-from playtally.sources.parquet import column_names, read_parquet
+from playtally.sources.parquet import appending, column_names, read_parquet
 
 # Keys are dealt into lanes that take turns at the ids. Lanes are counted side by side, and alike on any cluster.
 _LANES = 2**14
@@ -54,7 +54,7 @@ class UpdateLog:
             self._highest = max(self._highest, _highest_id(rows))
             if logged is not None:
                 rows = rows.join(logged.where(F.col("update_id") > base), "update_id", "left_anti")
-            rows.write.mode("append").parquet(self._path)
+            appending(rows).parquet(self._path)
 
     def _base_of(self, batch_id: int) -> int | None:
         line = self._saved_base.read_bytes().decode() if self._saved_base.exists() else ""

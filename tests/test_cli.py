@@ -74,11 +74,13 @@ def test_the_whole_deployment_can_run_again_as_the_topic_grows(spark, run, at):
     history = at.add("daily_play_time", [daily_row(70), daily_row(5, game="g2")])
     requests = at.add("service_requests", [request(1, "restriction")])
 
-    for minutes, arrivals in [(1, [record(1, on(DAY_1))]), (1, []), (2, [record(2, on(DAY_1, "00:01"))])]:
+    steps = {"first": (1, [record(1, on(DAY_1))]), "again": (1, []), "more": (2, [record(2, on(DAY_1, "00:01"))])}
+    for step, (minutes, arrivals) in steps.items():
         topic = at.add("topic_records", arrivals)
         run("topic-to-answers", topic=topic, history=history, requests=requests, output=at("all"))
+        run("export", table=at("all/answers"), kind="limit_answers", output=at(step))
 
-        answers = spark.read.parquet(at("all/answers")).select("current_game_time", "total_play_time")
+        answers = spark.read.parquet(at(step)).select("current_game_time", "total_play_time")
         assert bag(answers) == bag([(minutes, minutes + 5)])
 
 

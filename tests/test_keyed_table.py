@@ -3,11 +3,12 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.jobs import daily_table
+from playtally.jobs.upkeep import unused_parts
 from playtally.operators.merge import ConstraintError
 from playtally.sources import layouts, parts
 from playtally.sources.daily_store import read_daily_table
 from playtally.sources.files import Location
-from playtally.sources.keyed_table import KeyedTable, unused_parts
+from playtally.sources.keyed_table import KeyedTable
 from tests.support import DAY_1, DAY_2, DAY_3, bag, daily_row, frame, update
 
 STORED = [daily_row(10), daily_row(20, "u2"), daily_row(30, day=DAY_2)]
@@ -114,6 +115,15 @@ def test_a_merge_of_parts_that_dies_hides_no_rows_and_is_done_later(spark, at, t
     assert len(table.read([str(DAY_1)]).inputFiles()) == 1
 
 
+def test_what_a_killed_writer_left_behind_never_reaches_the_table(spark, at, table):
+    left_behind = at(f"daily/_temporary/0/task_1_m_0/play_date={DAY_1}/part={parts.Part(2, 2, False, 'dead').label}")
+    rows(spark, daily_row(1, "u3")).drop("play_date").write.parquet(left_behind)
+
+    table.insert_new(rows(spark, daily_row(1, "u3")))
+
+    assert bag(table.read()) == bag([*STORED, daily_row(1, "u3")])
+
+
 def test_files_of_other_programs_and_runs_are_read_and_never_removed(spark, at, monkeypatch):
     rows(spark, *STORED).write.partitionBy("play_date").parquet(at("daily"))
     of_another_run = at(f"daily/play_date={DAY_1}/part={parts.Part(1, 1, True, 'other').label}")

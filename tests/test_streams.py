@@ -12,7 +12,7 @@ from playtally.sources.topic import read_topic
 from playtally.streaming import checks, events, updates
 from playtally.streaming.runtime import run_flows
 from tests.awkward_tables import awkward_tables
-from tests.support import DAY_1, bag, event, on, run_sql
+from tests.support import DAY_1, Workspace, bag, event, on, run_sql
 
 INSTALMENTS = 3
 
@@ -71,18 +71,31 @@ OUTPUTS = {
 }
 
 
-@pytest.mark.parametrize("query", JOBS)
-def test_instalments_a_crash_and_merged_parts_leave_no_trace(spark, data_dirs, at, query, monkeypatch):
-    monkeypatch.setattr(parts, "MAX_PARTS", 2)
+def feed_in_instalments(spark, at, query):
     tables, (streamed, job) = awkward_tables(), JOBS[query]
     at.add("daily_play_time", tables["daily_play_time"])
-
     for instalment in range(INSTALMENTS):
         for name in streamed:
             at.add(name, tables[name][instalment::INSTALMENTS])
         run_flows(job(spark, at), at("progress"))
         if instalment == 1:
             at.forget_last_commits()
+    return at
+
+
+@pytest.fixture(scope="module")
+def fed(request, spark, tmp_path_factory):
+    """The selected jobs, fed side by side. With room for only two parts, every table is merged on the way."""
+    queries = [item.callspec.params["query"] for item in request.session.items if "fed" in item.fixturenames]
+    folders = {query: Workspace(tmp_path_factory.mktemp(query)) for query in queries}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(parts, "MAX_PARTS", 2)
+        return {query: pool.submit(feed_in_instalments, spark.newSession(), at, query) for query, at in folders.items()}
+
+
+@pytest.mark.parametrize("query", JOBS)
+def test_instalments_a_crash_and_merged_parts_leave_no_trace(spark, data_dirs, fed, query):
+    tables, at = awkward_tables(), fed[query].result()
 
     dates = [*at.folder.glob("output/*_date=*"), *at.folder.glob("state/**/*_date=*")]
     assert max(len(parts.DateFolder(Location(spark, str(date))).parts) for date in dates) <= 2
