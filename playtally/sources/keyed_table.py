@@ -88,38 +88,38 @@ class KeyedTable:
 
         When parts are merged, ``condense`` may turn their rows into fewer that mean the same.
         """
-        self._write(rows, lambda _: rows, replaces=False, condense=condense)
+        self._write(rows, replaces=False, condense=condense)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        self._write(rows, lambda stored: without_keys_of(rows, stored, self.layout.key), replaces=False)
+        self._write(rows, replaces=False, given_stored=lambda stored: without_keys_of(rows, stored, self.layout.key))
 
     def upsert(self, rows: DataFrame, update: Sequence[str] | None = None, version: str | None = None) -> None:
         """Insert new keys and change stored ones; see ``upserted`` for ``update`` and ``version``."""
         if update is None and version is None and not self.layout.kept:
-            self._write(rows, lambda _: rows, replaces=True)
+            self._write(rows, replaces=True)
         else:
             self.merge(rows, lambda stored, changes: upserted(stored, changes, self.layout.key, update, version))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(the stored rows with the keys of rows, rows)``, or on new dates the rows as they are."""
-        self._write(rows, lambda stored: combine(stored, rows.select(self._columns)), replaces=True)
+        self._write(rows, replaces=True, given_stored=lambda stored: combine(stored, rows.select(self._columns)))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these the only rows. They may come from the table itself."""
-        self._refuse_other_files()
-        whole = {date: Part(folder.last_write + 1, 0, replaces=False) for date, folder in self._date_folders().items()}
+        folders = self._date_folders(self._checked_dates())
+        whole = {date: Part(folder.last_write + 1, 0, replaces=False) for date, folder in folders.items()}
         self._put_in_place(rows, whole)
 
     def _write(
         self,
         rows: DataFrame,
-        given_stored: Callable[[DataFrame], DataFrame],
         replaces: bool,
+        given_stored: Callable[[DataFrame], DataFrame] | None = None,
         condense: Condense | None = None,
     ) -> None:
-        self._refuse_other_files()
-        if not self.exists():
+        """Add a part with the rows, or with what ``given_stored`` makes of the stored rows that have their keys."""
+        if not self._checked_dates():
             self._add_part(rows, FIRST_PART)
             return
         with persisted(rows):
@@ -127,9 +127,10 @@ class KeyedTable:
                 return
             folders = self._date_folders(dates)
             number = 1 + max((folder.last_write for folder in folders.values()), default=0)
-            # Asked this way round, a few new rows are checked against many stored ones without shuffling those.
-            stored = with_keys_of(self._read_with_kept(dates), rows, self.layout.key)
-            self._add_part(given_stored(stored) if folders else rows, Part(number, number, replaces))
+            if given_stored and folders:
+                # Asked this way round, a few new rows are checked against many stored ones without shuffling those.
+                rows = given_stored(with_keys_of(self._read_with_kept(dates), rows, self.layout.key))
+            self._add_part(rows, Part(number, number, replaces))
         self._compact(self._date_folders(folders), condense)
 
     def _add_part(self, rows: DataFrame, part: Part) -> None:
@@ -166,8 +167,8 @@ class KeyedTable:
         return [name.removeprefix(prefix) for name in (root or self._folder).names() if name.startswith(prefix)]
 
     def _date_folders(self, dates: Collection[str] | None = None) -> dict[str, DateFolder]:
-        wanted = [date for date in self._written_dates() if dates is None or date in dates]
-        return {date: DateFolder(self._at_date(date)) for date in wanted}
+        wanted = {date: self._at_date(date) for date in (self._written_dates() if dates is None else dates)}
+        return {date: DateFolder(folder) for date, folder in wanted.items() if folder.exists()}
 
     def _read_with_kept(self, dates: Collection[str] | None) -> DataFrame:
         folders = self._date_folders(dates).values()
@@ -198,9 +199,13 @@ class KeyedTable:
         with session_settings(self.spark, _LIST_WITHOUT_TASKS if is_single_process(self.spark) else {}):
             return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _refuse_other_files(self) -> None:
-        if any(not name.startswith((f"{self.layout.date_column}=", "_", ".")) for name in self._folder.names()):
+    def _checked_dates(self) -> list[str]:
+        """The dates written so far. A folder that holds anything else is refused."""
+        prefix = f"{self.layout.date_column}="
+        names = [name for name in self._folder.names() if not name.startswith(("_", "."))]
+        if not all(name.startswith(prefix) for name in names):
             raise ValueError(f"{self.path} is not partitioned by {self.layout.date_column}; write to a new folder")
+        return [name.removeprefix(prefix) for name in names]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         written = {*self._columns, *rows.columns}

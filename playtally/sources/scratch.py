@@ -24,6 +24,10 @@ class ScratchFolder(Location):
     def __init__(self, parent: Location, purpose: str) -> None:
         super().__init__(parent.spark, posixpath.join(parent.path, f"{purpose}-{uuid.uuid4().hex}"))
 
+    def remove(self) -> None:
+        super().remove()
+        self._system.cancelDeleteOnExit(self._path)
+
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 
