@@ -72,15 +72,15 @@ def _as_array(column: pa.Array | pa.ChunkedArray | np.ndarray | Sequence, kind:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole rows that hold about ``SLICE_BYTES``."""
+def _slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole rows that hold about ``size`` bytes."""
     starts = offsets_of(np.asarray(pc.binary_length(texts)))[:-1]
-    return (slice(*ends) for ends in pairwise([*run_starts(starts // SLICE_BYTES).tolist(), len(texts)]))
+    return (slice(*ends) for ends in pairwise([*run_starts(starts // size).tolist(), len(texts)]))
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``SLICE_BYTES`` of ``text``, which must not be null."""
-    return (batch[part] for batch in batches for part in _slices(batch["text"]))
+def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``size`` bytes of ``text``, which must not be null."""
+    return (batch[part] for batch in batches for part in _slices(batch["text"], size))
 
 
 def map_partitions(
@@ -91,9 +91,11 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: map(output.batch, work(batches)), output.schema)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """The columns that ``work`` returns for each slice of the rows, whose ``text`` must not be null."""
-    return map_partitions(rows, lambda batches: map(work, sliced(batches)), schema)
+    return map_partitions(rows, lambda batches: map(work, sliced(batches, size)), schema)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str | StructType) -> DataFrame:

@@ -28,6 +28,8 @@ NGRAM_LENGTHS = range(3, 7)
 _HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _EXAMPLES_PER_TASK = 5_000
+# Listing all n-grams of a text takes well over a hundred times its size.
+_COUNTED_BYTES = 2**19
 _MARKS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
@@ -119,7 +121,7 @@ def _log_count_ratios(examples: DataFrame, toxic: int, harmless: int, max_featur
     dependence = (in_toxic * total - texts * toxic) ** 2 / (texts * (total - texts + 1))
     ratio = F.log((in_toxic + 1) / (toxic + 2)) - F.log((texts - in_toxic + 1) / (harmless + 2))
     chosen = (
-        map_slices(examples, count, "ngram int, texts int, in_toxic int")
+        map_slices(examples, count, "ngram int, texts int, in_toxic int", _COUNTED_BYTES)
         .groupBy("ngram")
         .agg(F.sum("texts").alias("texts"), F.sum("in_toxic").alias("in_toxic"))
         .orderBy(dependence.desc(), "ngram")
