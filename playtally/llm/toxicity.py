@@ -124,6 +124,7 @@ def _log_count_ratios(examples: DataFrame, toxic: int, harmless: int, max_featur
         map_slices(examples, count, "ngram int, texts int, in_toxic int", _COUNTED_BYTES)
         .groupBy("ngram")
         .agg(F.sum("texts").alias("texts"), F.sum("in_toxic").alias("in_toxic"))
+        .coalesce(parts_for(toxic + harmless, _EXAMPLES_PER_TASK))
         .orderBy(dependence.desc(), "ngram")
         .limit(max_features)
         .select("ngram", ratio.alias("ratio"))
