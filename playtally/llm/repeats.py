@@ -101,7 +101,8 @@ def _mark_repeats(passages: DataFrame, window: int, shard_bytes: int, bench: Wor
         if False in sizes:
             shard = F.pmod(F.xxhash64("anchor"), F.lit(parts_for(sizes[False], shard_bytes)))
             shards = texts.where("NOT is_crowded").select(*_PASSAGE, "text", shard.alias("shard")).distinct()
-            marks.append(map_groups(shards, "shard", partial(_long_matches, window), _MARKS))
+            # Indexing is the costliest step. Written out, it is not repeated when a later shuffle loses an executor.
+            marks.append(bench.table(map_groups(shards, "shard", partial(_long_matches, window), _MARKS)))
         if True not in sizes:
             break
         passages = texts.where("is_crowded").select(*_PASSAGE, "text")
