@@ -8,11 +8,9 @@ array operation find the blocks that can matter to each of many queries (Dimopou
 
 import math
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, field
-from itertools import accumulate
-from operator import itemgetter
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,97 +21,124 @@ BLOCK_ENTRIES = 4
 # An entry's lightest terms, up to this part of the threshold, are taken as matched when blocks are chosen. They are the
 # common words, whose long lists would otherwise be most of the work.
 _ASSUMED_SHARE = 0.2
+# Queries are taken in runs that touch about this many block maxima, so a larger index needs no more working memory.
+_MAXIMA_AT_ONCE = 2**18
 _ROUNDING = 1e-9
+_AFTER_ALL_KEYS = np.iinfo(np.int64).max
 
 
-@dataclass
-class _Postings:
-    """The entries that have one term, in order, with its weight in each and the highest in each block and in all."""
+class Statistics(NamedTuple):
+    """What BM25 needs to know of a whole collection, of which one index may hold only a part."""
 
-    entries: list[int] = field(default_factory=list)
-    weights: dict[int, float] = field(default_factory=dict)
-    block_maxima: dict[int, float] = field(default_factory=dict)
-    maximum: float = 0.0
+    entries: int
+    mean_length: float
+    entries_with_term: np.ndarray
 
-    def add(self, entry: int, weight: float) -> None:
-        self.entries.append(entry)
-        self.weights[entry] = weight
-        _raise_to(self.block_maxima, entry // BLOCK_ENTRIES, weight)
-        self.maximum = max(self.maximum, weight)
 
+class Postings(NamedTuple):
+    entry: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
 
-def _raise_to(maxima: dict[int, float], block: int, weight: float) -> None:
-    maxima[block] = max(maxima.get(block, 0.0), weight)
 
+def term_weights(terms: np.ndarray, offsets: np.ndarray, collection: Statistics) -> Postings:
+    """The BM25 weights for a ragged array of term numbers, scaled so that those of each entry add up to 1."""
+    lengths, vocabulary = np.diff(offsets), len(collection.entries_with_term)
+    pairs, counts = np.unique(arrays.owners_of(lengths) * vocabulary + terms, return_counts=True)
+    entry, term = np.divmod(pairs, vocabulary)
+    holders = collection.entries_with_term[term]
+    rarity = np.log1p((collection.entries - holders + 0.5) / (holders + 0.5))
+    damping = K1 * (1 - B + B * lengths[entry] / collection.mean_length)
+    weights = rarity * counts * (K1 + 1) / (counts + damping)
+    return Postings(entry, term, weights / np.bincount(entry, weights)[entry])
 
-def term_weights(entries: Sequence[Sequence[int]]) -> Iterator[dict[int, float]]:
-    """The BM25 weight of each entry's terms, scaled so that they add up to 1."""
-    holders = Counter(term for terms in entries for term in set(terms))
-    rarity = {term: math.log(1 + (len(entries) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
-    total_length = sum(map(len, entries))
-    for terms in entries:
-        damping = K1 * (1 - B + B * len(terms) * len(entries) / total_length)
-        weights = {term: rarity[term] * n * (K1 + 1) / (n + damping) for term, n in Counter(terms).items()}
-        own_score = sum(weights.values())
-        yield {term: weight / own_score for term, weight in weights.items()}
+
+def _without_lightest(postings: Postings, share: float) -> Postings:
+    """The postings that are left when each entry gives up its lightest, which weigh less than ``share`` together."""
+    order = np.lexsort((postings.weight, postings.entry))
+    entry, running = postings.entry[order], np.append(0.0, np.cumsum(postings.weight[order]))
+    is_heavy = running[1:] - running[np.searchsorted(entry, entry)] > share - _ROUNDING
+    return Postings(*(column[order[is_heavy]] for column in postings))
+
+
+class _Lists:
+    """For each term, ascending numbers below ``span`` with the highest weight of each, all in two flat arrays."""
+
+    def __init__(self, terms: np.ndarray, numbers: np.ndarray | int, weights: np.ndarray, span: int) -> None:
+        keys, order = arrays.sort_with_order(terms * span + numbers)
+        firsts = arrays.run_starts(keys)
+        self.span = span
+        self.keys = np.append(keys[firsts], _AFTER_ALL_KEYS)
+        self.weights = np.append(np.maximum.reduceat(weights[order], firsts), 0.0)
+
+    def place_of(self, terms: np.ndarray, number: int) -> np.ndarray:
+        return np.searchsorted(self.keys, terms * self.span + number)
+
+    def next_from(self, terms: np.ndarray, number: int) -> np.ndarray:
+        """The first number of each list that is at least this one; ``span`` or more where there is none."""
+        return self.keys[self.place_of(terms, number)] - terms * self.span
+
+    def weights_at(self, terms: np.ndarray, number: int) -> np.ndarray:
+        """What each list holds for this number, or 0."""
+        places = self.place_of(terms, number)
+        return self.weights[places] * (self.keys[places] == terms * self.span + number)
 
 
 class Bm25Index:
-    """An index of entries, each a non-empty sequence of term numbers below ``terms``."""
+    """An index of the postings of term numbers below ``terms``. It takes about fifty bytes a posting."""
 
-    def __init__(self, entries: Sequence[Sequence[int]], terms: int, threshold: float) -> None:
+    def __init__(self, postings: Postings, terms: int, threshold: float) -> None:
+        self._terms = terms
         self._threshold = threshold - _ROUNDING
         self._assumed = threshold * _ASSUMED_SHARE
-        self._blocks = len(entries) // BLOCK_ENTRIES + 1
-        self._postings = [_Postings() for _ in range(terms)]
-        heavy: list[dict[int, float]] = [{} for _ in range(terms)]
-        for entry, weights in enumerate(term_weights(entries)):
-            lighter = 0.0
-            for term, weight in sorted(weights.items(), key=itemgetter(1)):
-                self._postings[term].add(entry, weight)
-                lighter += weight
-                if lighter > self._assumed:
-                    _raise_to(heavy[term], entry // BLOCK_ENTRIES, weight)
-        self._heavy_counts = np.array([len(maxima) for maxima in heavy], np.int64)
-        self._heavy_starts = arrays.offsets_of(self._heavy_counts)
-        self._heavy_blocks = np.array([block for maxima in heavy for block in maxima], np.int64)
-        self._heavy_maxima = np.array([weight for maxima in heavy for weight in maxima.values()])
+        entry, term, weight = postings
+        blocks = int(entry.max(initial=0)) // BLOCK_ENTRIES + 1
+        self._postings = _Lists(term, entry, weight, blocks * BLOCK_ENTRIES)
+        self._block_maxima = _Lists(term, entry // BLOCK_ENTRIES, weight, blocks)
+        self._maxima = _Lists(term, 0, weight, 1).weights_at(np.arange(terms), 0)
+        entry, term, weight = _without_lightest(postings, self._assumed)
+        self._heavy = _Lists(term, entry // BLOCK_ENTRIES, weight, blocks)
+        self._heavy_starts = self._heavy.place_of(np.arange(terms + 1), 0)
 
     def live_blocks(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, list[int]]]:
         """Given pairs of a query's number and a term: the queries that can have results, and in which blocks."""
-        queries, terms = np.divmod(arrays.distinct(queries * len(self._postings) + terms), len(self._postings))
-        counts = self._heavy_counts[terms]
-        cells = arrays.ranges(self._heavy_starts[terms], counts)
-        pairs, order = arrays.sort_with_order(np.repeat(queries, counts) * self._blocks + self._heavy_blocks[cells])
+        queries, terms = np.divmod(arrays.distinct(queries * self._terms + terms), self._terms)
+        counts, firsts = np.diff(self._heavy_starts)[terms], arrays.run_starts(queries)
+        cuts = firsts[arrays.run_starts(arrays.offsets_of(counts)[firsts] // _MAXIMA_AT_ONCE)]
+        for start, end in pairwise([*cuts.tolist(), len(queries)]):
+            yield from self._live_blocks_of(queries[start:end], terms[start:end], counts[start:end])
+
+    def _live_blocks_of(
+        self, queries: np.ndarray, terms: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[int, list[int]]]:
+        heavy, cells = self._heavy, arrays.ranges(self._heavy_starts[terms], counts)
+        # The query takes the place of the term in each key.
+        pairs, order = arrays.sort_with_order(heavy.keys[cells] + np.repeat((queries - terms) * heavy.span, counts))
         firsts = arrays.run_starts(pairs)
-        bounds = self._assumed + np.add.reduceat(self._heavy_maxima[cells[order]], firsts)
-        queries, blocks = np.divmod(pairs[firsts[bounds >= self._threshold]], self._blocks)
+        bounds = self._assumed + np.add.reduceat(heavy.weights[cells[order]], firsts)
+        queries, blocks = np.divmod(pairs[firsts[bounds >= self._threshold]], heavy.span)
         firsts = arrays.run_starts(queries)
         return zip(queries[firsts].tolist(), (own.tolist() for own in np.split(blocks, firsts[1:])))
 
-    def search(self, terms: Collection[int], blocks: Sequence[int]) -> Iterator[tuple[int, float]]:
+    def search(self, query: Collection[int], blocks: Sequence[int]) -> Iterator[tuple[int, float]]:
         """The entries in the given ascending blocks that reach the threshold for a set of terms, with their scores."""
-        cursors, target = [(-1, self._postings[term]) for term in terms if self._postings[term].entries], 0
+        terms, target = np.fromiter(query, np.int64), 0
         while (place := bisect_left(blocks, target // BLOCK_ENTRIES)) < len(blocks):
             target = max(target, blocks[place] * BLOCK_ENTRIES)
-            cursors = [
-                (entry if entry >= target else postings.entries[bisect_left(postings.entries, target)], postings)
-                for entry, postings in cursors
-                if postings.entries[-1] >= target
-            ]
-            cursors.sort(key=itemgetter(0))
+            cursors = self._postings.next_from(terms, target)
+            order = np.argsort(cursors)[: np.count_nonzero(cursors < self._postings.span)]
+            terms, cursors = terms[order], cursors[order]
 
             # No entry before the pivot is in enough lists to reach the threshold.
-            enough = bisect_left(list(accumulate(postings.maximum for _, postings in cursors)), self._threshold)
-            if enough == len(cursors):
+            enough = np.searchsorted(np.cumsum(self._maxima[terms]), self._threshold)
+            if enough == len(terms):
                 return
-            pivot = cursors[enough][0]
-            leading = [postings for entry, postings in cursors if entry <= pivot]
-            block = pivot // BLOCK_ENTRIES
-            if sum(postings.block_maxima.get(block, 0.0) for postings in leading) < self._threshold:
+            pivot = int(cursors[enough])
+            leading, block = terms[cursors <= pivot], pivot // BLOCK_ENTRIES
+            if self._block_maxima.weights_at(leading, block).sum() < self._threshold:
                 # These lists cannot do it in this block, so go to the next, or to where another list joins them.
-                target = min([(block + 1) * BLOCK_ENTRIES, *(entry for entry, _ in cursors[len(leading) :][:1])])
+                target = int(cursors[len(leading) :].min(initial=(block + 1) * BLOCK_ENTRIES))
                 continue
-            if (score := math.fsum(postings.weights.get(pivot, 0.0) for postings in leading)) >= self._threshold:
+            if (score := math.fsum(self._postings.weights_at(leading, pivot))) >= self._threshold:
                 yield pivot, score
             target = pivot + 1

@@ -4,7 +4,8 @@ The questions are indexed, and every passage of every document is a BM25 query a
 that is retrieved is then verified by word order: how much of its question and of its answer do runs of words around
 the passage cover? Case and punctuation are ignored throughout.
 
-Documents are never shuffled to be searched. The index goes to them, in shards of bounded size with one pass each.
+Documents are never shuffled to be searched. The index goes to them, in shards of bounded size with one pass each. Terms
+are weighted by counts over all items, so the scores do not depend on how the items are divided.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,15 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm import arrays
-from playtally.llm.bm25 import Bm25Index
+from playtally.llm.bm25 import Bm25Index, Statistics, term_weights
 from playtally.llm.rows import ROW_KEY, attach, named, row_key, whole_text
 from playtally.llm.tasks import Columns, map_slices, parts_for
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import Workbench, materialize
 
-INDEX_BYTES = 4 * 2**20
+# The index of this much text takes about a hundred megabytes in each Python worker.
+INDEX_BYTES = 16 * 2**20
 # Longer questions are indexed in parts. Passages are twice as long and overlap by half, so one holds any part whole.
 ENTRY_WORDS = 64
 
+_ENTRIES = "shard bigint, terms array<string>"
 _LEAK = ["item_id", "score", "question_overlap", "answer_overlap"]
 _LEAKS = "id_key bigint, text_key bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 _WITHOUT_ASCII_MARKS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -70,6 +73,7 @@ def mark_leaks(
     ``items`` has ``item_id``, ``question`` and ``answer``. A null text or question holds no words and matches nothing.
     Without an answer, ``answer_overlap`` is null and the question decides. Repeated items count once. Ids may be null
     or repeated on either side: every document row is judged by its own text. Without items, all documents are clean.
+    ``index_bytes`` changes the work and never the result.
     """
     leaks = F.sort_array(F.collect_set(F.struct(*_LEAK))).alias("leaks")
     marked = attach(docs, _find_leaks(docs, items, rule, index_bytes).groupBy(ROW_KEY).agg(leaks), row_key())
@@ -83,21 +87,44 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = DEFAUL
 
 def _find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, index_bytes: int) -> DataFrame:
     texts, found = docs.select(*named(row_key()), whole_text()), []
-    for shard in _item_shards(items, index_bytes):
-        finder = docs.sparkSession.sparkContext.broadcast(LeakFinder(shard, rule))
-        found.append(materialize(map_slices(texts, partial(_leaks_in, finder), _LEAKS), "leaks"))
-        finder.unpersist()
+    with Workbench(docs.sparkSession, "items") as bench:
+        for shard in _finders(items, rule, index_bytes, bench):
+            finder = docs.sparkSession.sparkContext.broadcast(shard)
+            found.append(materialize(map_slices(texts, partial(_leaks_in, finder), _LEAKS), "leaks"))
+            finder.unpersist()
     return reduce(DataFrame.unionByName, found)
 
 
-def _item_shards(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    """The different items, dealt by hash into shards of about this size. Each is weighted by its own statistics."""
+def _finders(items: DataFrame, rule: LeakRule, index_bytes: int, bench: Workbench) -> Iterator["LeakFinder"]:
+    """A finder for each shard of about this size, into which the different items are dealt by hash."""
     texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer"))
-    items = items.select(F.col("item_id").cast("bigint"), *texts).distinct()
+    items = bench.table(items.select(F.col("item_id").cast("bigint"), *texts).distinct())
     shards = parts_for(items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0], index_bytes)
+    items = items.withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(shards)))
+
+    entries = bench.table(map_slices(items.select("shard", F.col("question").alias("text")), _entries_in, _ENTRIES))
+    count, mean_length = entries.agg(F.count("*"), F.zeroifnull(F.avg(F.size("terms")))).first()
+    held = entries.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
+    terms = bench.table(held.groupBy("term").agg(F.count("*").alias("entries"), F.collect_set("shard").alias("shards")))
     for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("*"), F.lit(shards)) == shard).toArrow()
-        yield own.sort_by([(name, "ascending") for name in items.columns])
+        own_items = items.where(F.col("shard") == shard).toArrow().sort_by("question")
+        own_terms = terms.where(F.array_contains("shards", shard)).drop("shards").toArrow().sort_by("term")
+        collection = Statistics(count, mean_length, own_terms["entries"].to_numpy())
+        yield LeakFinder(own_items, own_terms["term"].combine_chunks(), collection, rule)
+
+
+def _entries_in(questions: pa.RecordBatch) -> Columns:
+    words, offsets = _terms(questions["text"])
+    rows, offsets = _entries(offsets)
+    return questions["shard"].take(rows), pa.ListArray.from_arrays(offsets, words)
+
+
+def _entries(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For questions with these offsets: the question of each entry of the index, and the offsets of the entries."""
+    lengths = np.diff(offsets)
+    parts = -(-lengths // ENTRY_WORDS)
+    rows = arrays.owners_of(parts)
+    return rows, np.append(offsets[rows] + arrays.ranges(0, parts) * lengths[rows] // parts[rows], offsets[-1])
 
 
 def _leaks_in(finder: Broadcast, batch: pa.RecordBatch) -> Columns:
@@ -124,23 +151,18 @@ def _overlap(wanted: Sequence[int], around: Sequence[int], run_words: int) -> fl
 
 
 class LeakFinder:
-    """Retrieves and verifies the items of one shard."""
+    """Retrieves and verifies the items of one shard. ``asked`` lists the questions' terms as ``collection`` does."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+    def __init__(self, items: pa.Table, asked: pa.Array, collection: Statistics, rule: LeakRule) -> None:
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
-        parts = [_terms(items[name].combine_chunks()) for name in ("question", "answer")]
-        self._vocabulary = pc.unique(pa.concat_arrays([words for words, _ in parts]))
-        self._questions, self._answers = (
-            [own.tolist() for own in np.split(self._numbers(words), offsets[1:])[:-1]] for words, offsets in parts
-        )
-        entries = [
-            (item, part.tolist())
-            for item, question in enumerate(self._questions)
-            if question
-            for part in np.array_split(question, parts_for(len(question), ENTRY_WORDS))
-        ]
-        self._item_of = [item for item, _ in entries]
-        self._index = Bm25Index([terms for _, terms in entries], len(self._vocabulary), rule.min_score)
+        questions, answers = (_terms(items[name].combine_chunks()) for name in ("question", "answer"))
+        # Terms that only answers have are numbered after those of the index.
+        self._indexed_terms = len(asked)
+        self._vocabulary = pc.unique(pa.concat_arrays([asked.cast(pa.large_string()), answers[0]]))
+        self._parts = [(self._numbers(words), offsets) for words, offsets in (questions, answers)]
+        terms, offsets = self._parts[0]
+        self._item_of, offsets = _entries(offsets)
+        self._index = Bm25Index(term_weights(terms, offsets, collection), len(asked), rule.min_score)
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         return np.asarray(pc.index_in(words, self._vocabulary).fill_null(-1), np.int64)
@@ -151,7 +173,7 @@ class LeakFinder:
         terms = self._numbers(words)
         best = {}
         for row, start, item, score in self._retrieve(terms, offsets):
-            question, answer = self._questions[item], self._answers[item]
+            question, answer = (own[bounds[item] : bounds[item + 1]].tolist() for own, bounds in self._parts)
             reach = len(question) + len(answer)
             around = terms[max(start - reach, offsets[row]) : min(start + 2 * ENTRY_WORDS + reach, offsets[row + 1])]
             overlaps = [_overlap(part, around.tolist(), self._rule.run_words) for part in (question, answer)]
@@ -166,9 +188,10 @@ class LeakFinder:
         starts = offsets[rows] + ENTRY_WORDS * arrays.ranges(0, passages)
         ends = np.minimum(starts + 2 * ENTRY_WORDS, offsets[rows + 1])
 
-        known, known_before = terms[terms >= 0], arrays.offsets_of(terms >= 0)
+        is_known = (terms >= 0) & (terms < self._indexed_terms)
+        known, known_before = terms[is_known], arrays.offsets_of(is_known)
         firsts, counts = known_before[starts], known_before[ends] - known_before[starts]
         for passage, blocks in self._index.live_blocks(arrays.owners_of(counts), known[arrays.ranges(firsts, counts)]):
             query = set(known[firsts[passage] : firsts[passage] + counts[passage]].tolist())
             for entry, score in self._index.search(query, blocks):
-                yield int(rows[passage]), int(starts[passage]), self._item_of[entry], score
+                yield int(rows[passage]), int(starts[passage]), int(self._item_of[entry]), score

@@ -4,7 +4,9 @@ import random
 import numpy as np
 import pytest
 
-from playtally.llm.bm25 import Bm25Index, term_weights
+from playtally.llm import bm25
+from playtally.llm.arrays import offsets_of
+from playtally.llm.bm25 import Bm25Index, Statistics, term_weights
 from playtally.llm.decontamination import completion_items, drop_contaminated, mark_leaks
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, documents, edited, prose
 from tests.support import bag, frame
@@ -12,19 +14,34 @@ from tests.support import bag, frame
 ITEMS = "item_id bigint, question string, answer string"
 
 
+def postings_of(entries):
+    lengths = np.array([len(terms) for terms in entries])
+    collection = Statistics(len(entries), lengths.mean(), np.bincount([term for own in entries for term in set(own)]))
+    return term_weights(np.concatenate(entries), offsets_of(lengths), collection)
+
+
+def weights_of(entries):
+    weights = [{} for _ in entries]
+    for entry, term, weight in zip(*postings_of(entries), strict=True):
+        weights[entry][term] = weight
+    return weights
+
+
 def test_weights_are_those_of_bm25():
     common, rare = math.log(1 + 0.5 / 2.5), math.log(1 + 1.5 / 1.5)
     damping = 1.2 * (0.25 + 0.75 * 3 / 2)
     raw = {0: common * 2 * 2.2 / (2 + damping), 1: rare * 2.2 / (1 + damping)}
 
-    first, second = term_weights([[0, 0, 1], [0]])
+    first, second = weights_of([[0, 0, 1], [0]])
 
     assert first == pytest.approx({term: weight / sum(raw.values()) for term, weight in raw.items()})
     assert second == {0: 1.0}
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
-def test_block_max_wand_retrieves_exactly_what_scoring_every_entry_does(threshold):
+@pytest.mark.parametrize("maxima_at_once", [50, 10**6])
+def test_block_max_wand_retrieves_exactly_what_scoring_every_entry_does(threshold, maxima_at_once, monkeypatch):
+    monkeypatch.setattr(bm25, "_MAXIMA_AT_ONCE", maxima_at_once)
     chance = random.Random(1)
 
     def terms(count):
@@ -34,10 +51,10 @@ def test_block_max_wand_retrieves_exactly_what_scoring_every_entry_does(threshol
     queries = [set(terms(chance.randrange(80))) for _ in range(100)] + [set(entry) for entry in entries[::7]]
     scores = {
         (number, entry): sum(weights.get(term, 0) for term in query)
-        for entry, weights in enumerate(term_weights(entries))
+        for entry, weights in enumerate(weights_of(entries))
         for number, query in enumerate(queries)
     }
-    index = Bm25Index(entries, 600, threshold)
+    index = Bm25Index(postings_of(entries), 600, threshold)
 
     live = dict(index.live_blocks(*np.array([(n, term) for n, query in enumerate(queries) for term in query]).T))
     found = {(n, entry): score for n, blocks in live.items() for entry, score in index.search(queries[n], blocks)}
@@ -71,6 +88,21 @@ def test_planted_items_are_found_anywhere_and_clean_texts_are_left_alone(spark,
     )
 
 
+def test_scores_do_not_depend_on_how_the_index_is_divided(spark):
+    rows = [(number, prose(f"q{number}", 20 + 3 * number), prose(f"a{number}", 8)) for number in range(30)]
+    docs = documents(spark, [(number, f"{edited(question, number, 1)} {answer}") for number, question, answer in rows])
+
+    def leaks(index_bytes):
+        marked = mark_leaks(docs, frame(spark, ITEMS, rows), index_bytes=index_bytes)
+        return sorted(marked.selectExpr("doc_id", "inline(leaks)").collect())
+
+    whole = leaks(10**6)
+
+    assert [(leak.doc_id, leak.item_id) for leak in whole] == [(number, number) for number in range(30)]
+    assert min(leak.score for leak in whole) < 0.99
+    assert leaks(5_000) == whole
+
+
 def test_running_text_is_split_into_question_and_answer_and_its_holders_go(spark):
     item = "one two three four\nfive six seven eight"
     items = completion_items(frame(spark, "item_id bigint, text string", [(1, item), (2, None)]))
