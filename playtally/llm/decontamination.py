@@ -42,7 +42,8 @@ class LeakRule:
 
     A passage retrieves an item with ``min_score`` of the BM25 score that the question has for itself. An overlap is the
     share of words that lie in a shared run of ``run_words``. The item has leaked if question and answer both have
-    ``min_overlap``, or if the question alone has ``question_only_overlap``.
+    ``min_overlap``, or if the question alone has ``question_only_overlap``. A question that is shorter than a run
+    occurs in clean text by chance, so it counts only together with its answer.
     """
 
     min_score: float = 0.5
@@ -50,8 +51,9 @@ class LeakRule:
     min_overlap: float = 0.5
     question_only_overlap: float = 0.7
 
-    def holds(self, question: float, answer: float | None) -> bool:
-        return question >= self.question_only_overlap or min(question, answer or 0.0) >= self.min_overlap
+    def holds(self, question: float, answer: float | None, question_words: int) -> bool:
+        question_suffices = question_words >= self.run_words and question >= self.question_only_overlap
+        return question_suffices or min(question, answer or 0.0) >= self.min_overlap
 
 
 DEFAULT_RULE = LeakRule()
@@ -177,7 +179,7 @@ class LeakFinder:
             reach = len(question) + len(answer)
             around = terms[max(start - reach, offsets[row]) : min(start + 2 * ENTRY_WORDS + reach, offsets[row + 1])]
             overlaps = [_overlap(part, around.tolist(), self._rule.run_words) for part in (question, answer)]
-            if self._rule.holds(*overlaps):
+            if self._rule.holds(*overlaps, len(question)):
                 best[row, item] = max(best.get((row, item), ([], 0.0)), (overlaps, score))
         return ((row, self._item_ids[item], score, *overlaps) for (row, item), (overlaps, score) in best.items())
 

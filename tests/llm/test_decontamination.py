@@ -103,6 +103,13 @@ def test_scores_do_not_depend_on_how_the_index_is_divided(spark):
     assert leaks(5_000) == whole
 
 
+def test_a_very_short_question_counts_only_with_its_answer(spark):
+    items = frame(spark, ITEMS, [(1, "of", None), (2, "Capital of Kalomi?", "Rentu")])
+    rows = [(1, prose(1, 300)), (2, "The capital of Kalomi is large."), (3, "The capital of Kalomi is Rentu.")]
+
+    assert bag(drop_contaminated(documents(spark, rows), items)) == bag(rows[:2])
+
+
 def test_running_text_is_split_into_question_and_answer_and_its_holders_go(spark):
     item = "one two three four\nfive six seven eight"
     items = completion_items(frame(spark, "item_id bigint, text string", [(1, item), (2, None)]))
