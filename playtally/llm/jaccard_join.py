@@ -63,14 +63,32 @@ def similar_pairs(
     """
     with Workbench(docs.sparkSession, "jaccard") as bench:
         join = _Join(docs, words_per_shingle, threshold, bench)
-        members = join.postings.withColumns({"component": F.col("text_id"), "is_pivot": F.lit(True)})
-        links = join.links(join.candidates(members))
+        links = join.all_links()
         for end in ("one", "other"):
             links = links.join(join.texts.select(F.col("text_id").alias(end), F.col("doc_id").alias(f"{end}_id")), end)
         ids = F.sort_array(F.array("one_id", "other_id"))
         return materialize(links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity"), "pairs")
 
 
+def count_links(docs: DataFrame, words_per_shingle: int = WORDS_PER_SHINGLE, threshold: float = THRESHOLD) -> DataFrame:
+    """Add ``n_links``, the number of other rows that each links with, and ``representative_id``.
+
+    The representative is the smallest id with the very same text, by which ``similar_pairs`` names it. Exact copies
+    link with each other and are counted without forming their pairs; between different texts, all links are formed.
+    """
+    with Workbench(docs.sparkSession, "jaccard") as bench:
+        join = _Join(docs, words_per_shingle, threshold, bench)
+        texts = join.sized_texts().join(join.originals.select("digest", "copies"), "digest")
+        both_ways = join.all_links().select(F.expr("stack(2, one, other, other, one)").alias("text_id", "partner"))
+        partners = both_ways.join(texts.select(F.col("text_id").alias("partner"), "copies"), "partner")
+        linked = partners.groupBy("text_id").agg(F.sum("copies").alias("linked"))
+        n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.zeroifnull("linked")).otherwise(0)
+        counts = texts.join(linked, "text_id", "left").select(
+            "digest", n_links.alias("n_links"), F.col("doc_id").alias("representative_id")
+        )
+        return attach(docs, materialize(counts, "link-counts"), {"digest": _digest()})
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
@@ -91,8 +109,7 @@ def _groups(docs: DataFrame, words_per_shingle: int, threshold: float) -> DataFr
     """``(digest, doc_id, n_shingles, component_id, is_first)`` for each different text."""
     with Workbench(docs.sparkSession, "jaccard") as bench:
         join = _Join(docs, words_per_shingle, threshold, bench)
-        sized = join.texts.drop("text").join(join.profiles.select("text_id", "size"), "text_id")
-        texts = _with_component(sized, join.roots())
+        texts = _with_component(join.sized_texts(), join.roots())
         first = F.min(F.struct(_id_rank(), "digest", "doc_id")).alias("first")
         groups = lookup_join(texts, texts.groupBy("component").agg(first), ["component"]).select(
             "digest",
@@ -120,14 +137,18 @@ class _Join:
 
         docs = docs.select(doc_id(), whole_text())
         by_text = docs.groupBy(_digest().alias("digest"), F.octet_length("text").alias("bytes"))
-        originals = bench.table(by_text.agg(F.min("doc_id").alias("doc_id")))
+        self.originals = bench.table(by_text.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         # The numbers are arbitrary, but fixed once they are written.
         numbered = {"digest": _digest(), "text_id": F.monotonically_increasing_id()}
-        self.texts = bench.table(_rows_of(docs, originals).withColumns(numbered))
-        total_bytes = originals.agg(F.sum("bytes")).first()[0]
+        self.texts = bench.table(_rows_of(docs, self.originals).withColumns(numbered))
+        total_bytes = self.originals.agg(F.sum("bytes")).first()[0]
         self.profiles = bench.table(profile_texts(self.texts, total_bytes, words_per_shingle, self._threshold))
         self.postings = bench.table(self._useful_postings())
 
+    def sized_texts(self) -> DataFrame:
+        """``(text_id, doc_id, digest, size)`` of each different text."""
+        return self.texts.drop("text").join(self.profiles.select("text_id", "size"), "text_id")
+
     def _useful_postings(self) -> DataFrame:
         """The postings of probes that several texts have. Of probes that the same texts have, the rarest will do."""
         postings = self.profiles.select("*", F.posexplode("probes").alias("place", "probe"))
@@ -181,6 +202,11 @@ class _Join:
             .select("one", "other", (overlap / (sizes - overlap)).alias("similarity"))
         )
 
+    def all_links(self) -> DataFrame:
+        """The ``links`` between all different texts, each of which is then a pivot and a component of its own."""
+        members = self.postings.withColumns({"component": F.col("text_id"), "is_pivot": F.lit(True)})
+        return self.links(self.candidates(members))
+
     def roots(self) -> DataFrame:
         """``(node, root)``: the components of all links, found without comparing texts that are connected already.
 

@@ -1,11 +1,12 @@
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from playtally.llm import jaccard_join
-from playtally.llm.jaccard_join import keep_one_per_group, near_duplicate_groups, similar_pairs
+from playtally.llm.jaccard_join import count_links, keep_one_per_group, near_duplicate_groups, similar_pairs
 from playtally.llm.shingles import profile_texts
 from tests.llm.corpus import ODD_DOCS, documents, edited, prose
 from tests.support import bag
@@ -76,6 +77,20 @@ def test_no_link_between_different_texts_is_lost(spark):
     assert bag(pairs) == bag(list(links(texts, 2, 0.7)))
 
 
+def test_each_row_counts_its_links_to_copies_and_to_other_texts(spark):
+    rows = [*ODD_DOCS, *enumerate(TEXTS + TEXTS[::3])]
+    partners = Counter(end for link in links([text for _, text in rows], 5, 0.8) for end in link[:2])
+
+    def representative(text):
+        return min((n for n, other in rows if n is not None and (other or "") == (text or "")), default=None)
+
+    counted = count_links(documents(spark, rows, "copies", "n_links"))
+
+    assert bag(counted.select("doc_id", "n_links", "representative_id", "copies")) == bag(
+        [(doc_id, partners[place], representative(text), "copies") for place, (doc_id, text) in enumerate(rows)]
+    )
+
+
 def test_a_large_group_is_connected_by_few_comparisons_and_one_row_of_it_stays(spark, monkeypatch):
     compared, verify = [], jaccard_join._Join.links
 
