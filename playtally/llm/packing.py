@@ -1,7 +1,8 @@
 """Packing documents into training sequences by first-fit decreasing.
 
 Documents are cut only where they exceed a sequence. The pieces are dealt into random groups of bounded size, and each
-group is packed on its own, so the work is one shuffle and sequences mix documents from all over the corpus.
+group is packed on its own, so the work is one shuffle and sequences mix documents from all over the corpus. Rows
+that are equal in id and text are numbered first, so that they too are dealt to different groups.
 """
 
 from collections.abc import Iterable
@@ -12,14 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import binary_column, owners_of, ranges
-from playtally.llm.rows import doc_id, spare_name, whole_text
+from playtally.llm.rows import attach, doc_id, row_key, spare_name, whole_text
 from playtally.llm.tasks import Columns, map_groups, map_slices, parts_for
 from playtally.llm.tokenizing import ID_TYPE, broadcast_tokenizer, encoder
+from playtally.session import shuffle_partitions
+from playtally.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
 # Larger groups pack hardly any tighter, and the ids of this many pieces fit any task.
 PIECES_PER_GROUP = 8192
 _BYTES_PER_TOKEN = 2
+_COPIES_PER_RUN = 1024
 
 
 def first_fit(lengths: Iterable[int], capacity: int) -> list[tuple[int, int]]:
@@ -46,11 +50,33 @@ def first_fit(lengths: Iterable[int], capacity: int) -> list[tuple[int, int]]:
     return places
 
 
+def _numbered_copies(texts: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts equal ``(doc_id, text)`` rows from 0. Only texts whose id repeats are shuffled.
+
+    Equal rows are combined before that shuffle and made again in runs, so no task gets all copies of a row.
+    """
+    id_key = row_key()["id_key"]
+    ids = materialize(texts.groupBy(id_key.alias("id_key")).count().where("count > 1").drop("count"), "repeated-ids")
+    if ids.isEmpty():
+        return texts.withColumn("copy", F.lit(0).cast("bigint"))
+    single, repeated = (attach(texts, ids, {"id_key": id_key}, how) for how in ("left_anti", "left_semi"))
+    last = F.col("count") - 1
+    runs = (
+        repeated.groupBy("doc_id", "text")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+        .repartition(shuffle_partitions(texts.sparkSession), "doc_id", "text", "first")
+    )
+    copy = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN - 1, last))).alias("copy")
+    return runs.select("doc_id", "text", copy).unionByName(single.withColumn("copy", F.lit(0)))
+
+
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """``(doc_id, start, length, doc_tokens, ids)``: each document's ids and ``end_id`` in full pieces and a rest.
+    """``(doc_id, start, length, doc_tokens, ids, copy)``: each document's ids and ``end_id`` in full pieces and a rest.
 
     ``ids`` holds little-endian 32-bit integers. A null or empty text is one piece with the end id alone. Every row
-    is a document of its own, also if its id is null or repeated; other columns are ignored.
+    is a document of its own, also if its id is null or repeated: ``copy`` counts rows with the same id and text from
+    0. Other columns are ignored.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
@@ -60,10 +86,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQ
         pieces = -(-tokens // capacity)
         doc, start = owners_of(pieces), ranges(0, pieces) * capacity
         cuts = np.append(offsets[doc] + start, len(ids))
-        return batch["doc_id"].take(doc), start, np.diff(cuts), tokens[doc], binary_column(ids, cuts)
+        doc_ids, copies = batch.select(["doc_id", "copy"]).take(doc).columns
+        return doc_ids, start, np.diff(cuts), tokens[doc], binary_column(ids, cuts), copies
 
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return map_slices(docs.select(doc_id(), whole_text()), cut, schema)
+    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, copy bigint"
+    return map_slices(_numbered_copies(docs.select(doc_id(), whole_text())), cut, schema)
 
 
 def group_count(docs: DataFrame, capacity: int = SEQUENCE_LENGTH) -> int:
@@ -76,6 +103,7 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_LENGTH
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequence ids are unique but have gaps.
 
     The places depend on the pieces, ``groups`` and ``seed`` alone: equal lengths are ordered by a hash of the row.
+    That hash also picks the group, so pieces should differ in some column, as those of ``cut_pieces`` do.
     """
     pieces = pieces.drop("sequence_id", "offset")
     columns, lot, group = pieces.columns, spare_name(pieces, "lot"), spare_name(pieces, "group")

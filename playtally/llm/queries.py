@@ -48,8 +48,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
     docs = read_corpus_table(spark, data_dir)
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(summed, packing.group_count(docs))
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "copy")
+    return packing.place_pieces(summed, packing.group_count(docs)).drop("copy")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

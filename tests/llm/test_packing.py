@@ -1,10 +1,10 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from playtally.llm.packing import assemble_sequences, first_fit, pack_documents, place_pieces
+from playtally.llm.packing import assemble_sequences, cut_pieces, first_fit, pack_documents, place_pieces
 from playtally.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_DOCS, documents, plain_ids, prose
 from tests.support import bag, frame
@@ -65,6 +65,17 @@ def test_groups_are_packed_apart_and_ties_fall_alike_on_any_partitioning(spark):
     assert {(group, offset) for _, length, group, _, offset in placed if length == 7} == {("own", 0)}
 
 
+def test_very_many_equal_rows_are_spread_over_the_groups(spark):
+    rows = [(None, None)] * 2_500 + [(7, "same")] * 1_024 + [(number, "other") for number in range(476)]
+
+    placed = place_pieces(cut_pieces(documents(spark, rows, "copy"), tokenizer_file(NAME), 0), groups=10).collect()
+
+    assert bag([(piece.doc_id, piece["copy"]) for piece in placed]) == bag(
+        [(doc_id, copy) for (doc_id, _), copies in Counter(rows).items() for copy in range(copies)]
+    )
+    assert max(Counter(piece.sequence_id % 10 for piece in placed).values()) < 1.25 * len(rows) / 10
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def piece(doc_id, ids, sequence, offset):
         return doc_id, len(ids), np.array(ids, "<u4").tobytes(), sequence, offset
