@@ -2,8 +2,8 @@
 
 Passes of the large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014) settle chains of any length in a number of passes that grows with its logarithm. The small-star
-step brings each node's links to one task, which joins up all that it holds. Tasks do the same before that
-shuffle, so a node with very many links sends one from each of them.
+step brings each node's links together in one task, which joins up its links a bounded number at a time. Tasks
+do the same before that shuffle, so a node with very many links sends only a few from each of them.
 """
 
 from collections.abc import Iterator
@@ -18,16 +18,20 @@ from playtally.operators.hot_keys import lookup_join
 from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
+# Joining up this many links takes about a hundred megabytes.
+LINKS_AT_ONCE = 2**19
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """``(node, root)`` for every linked node but the roots; a component's root is its smallest node.
 
     ``links`` has two columns of text or of integers. Throughout, a link points from a node to a smaller ``root``.
+    ``links_at_once`` bounds a task's memory and never changes the result.
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
     while True:
-        links = materialize(_small_star(links), "links")
+        links = materialize(_small_star(links, links_at_once), "links")
         if _is_settled(links):
             return links
         links = _large_star(links)
@@ -39,10 +43,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     return lookup_join(links, onward, ["root"]).select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, at_once: int) -> DataFrame:
     """Link each node and all its roots to the smallest of them."""
     tasks = shuffle_partitions(links.sparkSession)
-    return _join_up_within_tasks(_join_up_within_tasks(links).repartition(tasks, "node"))
+    by_node = _join_up_within_tasks(links, at_once).repartition(tasks, "node").sortWithinPartitions("node")
+    return _join_up_within_tasks(by_node, at_once)
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -52,14 +57,11 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.where("has_root AND links > 1").isEmpty()
 
 
-def _join_up_within_tasks(links: DataFrame) -> DataFrame:
-    """Point each node at the smallest one that its task connects it to."""
+def _join_up_within_tasks(links: DataFrame, at_once: int) -> DataFrame:
+    """Point each node at the smallest one that a run of about ``at_once`` of its task's links connects it to."""
 
-    # Defined here so that it travels with the task and executors need not import this package.
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
+    # Both are defined here so that they travel with the task and executors need not import this package.
+    def join_up(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.chunked_array([batch[column] for column in ("node", "root") for batch in held])
         names = pc.unique(ends).sort()
         left, right = np.split(pc.index_in(ends, value_set=names).to_numpy(), 2)
@@ -69,6 +71,18 @@ def _join_up_within_tasks(links: DataFrame) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         nodes = np.flatnonzero(root != np.arange(len(names)))
-        yield pa.record_batch({"node": names.take(nodes), "root": names.take(root[nodes])})
-
-    return links.mapInArrow(join_up, links.schema.toNullable())
+        return pa.record_batch({"node": names.take(nodes), "root": names.take(root[nodes])})
+
+    def join_up_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for part in (batch.slice(start, at_once) for batch in batches for start in range(0, len(batch), at_once)):
+            if sum(map(len, held)) >= at_once:
+                # In sorted links the largest node may have more to come, so its link goes on to the next run.
+                joined = join_up(held)
+                yield joined[:-1]
+                held = [joined[-1:]]
+            held.append(part)
+        if held:
+            yield join_up(held)
+
+    return links.mapInArrow(join_up_in_runs, links.schema.toNullable())

@@ -32,6 +32,13 @@ def test_every_node_finds_the_smallest_of_its_component(spark, graph):
     assert bag(roots) == bag(roots_by_brute_force(GRAPHS[graph]))
 
 
+@pytest.mark.parametrize("graph", GRAPHS)
+def test_tasks_need_not_hold_all_their_links(spark, graph):
+    roots = connected_components(frame(spark, "one string, other string", GRAPHS[graph]), links_at_once=2)
+
+    assert bag(roots) == bag(roots_by_brute_force(GRAPHS[graph]))
+
+
 def test_nodes_may_be_integers(spark):
     links = list(pairwise(_chance.sample(range(-1000, 1000), 2000)))
 
