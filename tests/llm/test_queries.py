@@ -13,8 +13,9 @@ from playtally.llm import plain_sql, queries
 from tests.llm.corpus import ODD_DOCS, edited, plain_ids, prose
 from tests.support import bag
 
+CLASHING = ["digest", "copy", "count", "ROW", "id_key", "found", "kept", "shard", "size", "with.dot"]
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "digest": pa.string()}),
+    "documents": pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", *CLASHING], pa.string())}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
