@@ -17,7 +17,8 @@ import numpy as np
 from playtally.llm import arrays
 
 K1, B = 1.2, 0.75
-BLOCK_ENTRIES = 4
+# A block's bound adds up what a query shares with any of its entries, so long queries need small blocks.
+BLOCK_ENTRIES = 2
 # An entry's lightest terms, up to this part of the threshold, are taken as matched when blocks are chosen. They are the
 # common words, whose long lists would otherwise be most of the work.
 _ASSUMED_SHARE = 0.2

@@ -109,7 +109,7 @@ def _finders(items: DataFrame, rule: LeakRule, index_bytes: int, bench: Workbenc
     held = entries.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
     terms = bench.table(held.groupBy("term").agg(F.count("*").alias("entries"), F.collect_set("shard").alias("shards")))
     for shard in range(shards):
-        own_items = items.where(F.col("shard") == shard).toArrow().sort_by("question")
+        own_items = items.where(F.col("shard") == shard).toArrow().sort_by("item_id")
         own_terms = terms.where(F.array_contains("shards", shard)).drop("shards").toArrow().sort_by("term")
         collection = Statistics(count, mean_length, own_terms["entries"].to_numpy())
         yield LeakFinder(own_items, own_terms["term"].combine_chunks(), collection, rule)

@@ -39,9 +39,11 @@ def test_weights_are_those_of_bm25():
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
-@pytest.mark.parametrize("maxima_at_once", [50, 10**6])
-def test_block_max_wand_retrieves_exactly_what_scoring_every_entry_does(threshold, maxima_at_once, monkeypatch):
-    monkeypatch.setattr(bm25, "_MAXIMA_AT_ONCE", maxima_at_once)
+@pytest.mark.parametrize("at_once", [50, 10**6])
+@pytest.mark.parametrize("block", [bm25.BLOCK_ENTRIES, 4])
+def test_block_max_wand_retrieves_exactly_what_scoring_every_entry_does(threshold, at_once, block, monkeypatch):
+    monkeypatch.setattr(bm25, "_MAXIMA_AT_ONCE", at_once)
+    monkeypatch.setattr(bm25, "BLOCK_ENTRIES", block)
     chance = random.Random(1)
 
     def terms(count):
@@ -60,7 +62,7 @@ def test_block_max_wand_retrieves_exactly_what_scoring_every_entry_does(threshol
     found = {(n, entry): score for n, blocks in live.items() for entry, score in index.search(queries[n], blocks)}
 
     assert found == pytest.approx({pair: score for pair, score in scores.items() if score >= threshold - 1e-9})
-    assert sum(map(len, live.values())) < len(queries) * 38
+    assert sum(map(len, live.values())) < len(queries) * math.ceil(len(entries) / block)
 
 
 @pytest.mark.parametrize("index_bytes", [10**6, 8_000])
