@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
-from playtally.operators.hot_keys import salted
+from playtally.operators.hot_keys import salted, with_hot_mark
 from playtally.schemas import DAILY_KEY, USER_DAY
 
 
@@ -40,22 +40,21 @@ def highest_before(requests: DataFrame, history: DataFrame, key: Sequence[str])
     ``history`` has the key, ``value``, a time ``at`` and the ``request_id`` that caused the row, if one did. Rows of
     the same time count for the requests with higher ids, and without an id for all.
 
-    Both sides may be large for one key, so a timeline is cut into seconds. Each is sorted on its own, and only one row
-    per second meets in a window over the whole key.
+    Both go on one timeline, which is shuffled and sorted once. Both may be large for one key, so the timeline of a hot
+    key is cut into seconds. Each of these begins with a row without time that carries the value of all earlier ones.
     """
-    timeline = (
-        requests.withColumn("at", F.col("requested_at"))
-        .unionByName(history, allowMissingColumns=True)
-        .withColumn("second", clock.slot_number("at", clock.SECOND))
-    )
+    timeline = requests.withColumn("at", F.col("requested_at")).unionByName(history, allowMissingColumns=True)
+    second = F.when(F.col("is_hot"), clock.slot_number("at", clock.SECOND))
+    timeline = with_hot_mark(timeline, key).withColumn("second", second)
     so_far = Window.unboundedPreceding, -1
-    earlier_seconds = Window.partitionBy(*key).orderBy("second").rowsBetween(*so_far)
-    carried = timeline.groupBy(*key, "second").agg(F.max(F.max("value")).over(earlier_seconds).alias("carried"))
     is_history = F.col("value").isNotNull()
-    same_second = Window.partitionBy(*key, "second").orderBy("at", "request_id", is_history).rowsBetween(*so_far)
+    of_earlier_seconds = F.max(F.max("value")).over(Window.partitionBy(*key).orderBy("second").rowsBetween(*so_far))
+    carried = timeline.where("is_hot").groupBy(*key, "second").agg(of_earlier_seconds.alias("value")).where(is_history)
+    # Keys often begin alike, so sorting by their hash first saves most comparisons of text.
+    in_order = Window.partitionBy(F.xxhash64(*key), *key, "second").orderBy("at", "request_id", is_history)
     return (
-        timeline.withColumn("recent", F.max("value").over(same_second))
+        timeline.unionByName(carried, allowMissingColumns=True)
+        .withColumn("highest", F.max("value").over(in_order.rowsBetween(*so_far)))
         .where(~is_history)
-        .join(carried.where("carried IS NOT NULL"), [*key, "second"], "left")
-        .select(*requests.columns, F.greatest("carried", "recent").alias("highest"))
+        .select(*requests.columns, "highest")
     )

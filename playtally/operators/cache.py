@@ -71,8 +71,12 @@ def warm_entries(day_rows: DataFrame, load_time: Column) -> DataFrame:
 
 def written_back(answers: DataFrame) -> DataFrame:
     """The entries that answers leave behind: per key, the row that the last request was served from the table."""
-    writes = with_service_entry(answers.where("match_kind != 'cache'"), "requested_at", "as_of_date")
-    return latest_per_key(writes.select(*ENTRY, "request_id"), ["cache_key"], "expires_at", "request_id").select(ENTRY)
+    served = answers.where("match_kind != 'cache'").drop("match_kind")
+    key = cache_key(SERVICE_KEY_PREFIX, "as_of_date")
+    # All keys begin alike, so their hash sorts far faster. Only the rows that remain are turned into JSON.
+    keys = {"key_hash": F.xxhash64(key), "cache_key": key}
+    last = latest_per_key(served.withColumns(keys), list(keys), "requested_at", "request_id")
+    return with_service_entry(last, "requested_at", "as_of_date").select(ENTRY)
 
 
 def with_service_key(requests: DataFrame) -> DataFrame:

@@ -19,6 +19,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.withColumns(hashed).join(lookup.withColumns(hashed), ["key_hash", *key], how).drop("key_hash")
 
 
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``hot_hash`` of each key with more than one task's share of the rows, and as many ``salts`` as shares."""
+    counts = rows.groupBy(F.xxhash64(*key).alias("hot_hash")).count()
+    share = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    return counts.select("hot_hash", F.ceil(F.col("count") / share).alias("salts")).where("salts > 1")
+
+
+def with_hot_mark(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``is_hot``: whether the row's key has more than one task's share of the rows."""
+    marked = rows.join(F.broadcast(_hot_keys(rows, key)), F.xxhash64(*key) == F.col("hot_hash"), "left")
+    return marked.select(*rows.columns, F.col("hot_hash").isNotNull().alias("is_hot"))
+
+
 def salted(rows: DataFrame, context: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` to both sides, for windows and other work by key that adaptive execution cannot split.
 
@@ -26,9 +39,7 @@ def salted(rows: DataFrame, context: DataFrame, key: Sequence[str]) -> tuple[Dat
     the key's ``context`` is copied to each. There are fewer hot keys than tasks, so their list can be broadcast.
     """
     key_hash = F.xxhash64(*key)
-    counts = rows.groupBy(key_hash.alias("hot_hash")).count()
-    share = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
-    hot = counts.select("hot_hash", F.ceil(F.col("count") / share).alias("salts")).where("salts > 1")
+    hot = _hot_keys(rows, key)
     salts = F.coalesce("salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from playtally import schemas
 from playtally.jobs import one_user, service
+from playtally.operators import as_of, cache_aside
 from playtally.sources import layouts
 from playtally.sources.cache_table import CacheTable
 from playtally.streaming.play_time import serve_play_time
@@ -92,6 +93,53 @@ def test_answers_equal_those_of_a_service_that_takes_one_request_at_a_time(spark
     assert answers == bag(one_by_one(tables))
 
 
+def test_a_chain_of_expiries_is_followed_without_going_through_all_writes_again(spark, at, monkeypatch):
+    games = [daily_row(number, "guest", f"g{number}") for number in range(20)]
+    for_all_games = [request(100 + number, "play_time", "guest", None) for number in range(50)]
+    chain = [request(number, "play_time", asked=on(DAY_1) + number * timedelta(hours=18)) for number in range(6)]
+    tables = {
+        "daily_play_time": [daily_row(1), *games],
+        "daily_updates": [update(1, 7, on(DAY_2))],
+        "service_requests": [*chain, *for_all_games, request(200, "play_time", "guest", "g3")],
+        "cache_entries": [],
+    }
+    for name in ("daily_play_time", "daily_updates"):
+        at.add(name, tables[name])
+    history_sizes = []
+
+    def counting(requests, history, key):
+        history_sizes.append(history.count())
+        return as_of.highest_before(requests, history, key)
+
+    monkeypatch.setattr(cache_aside, "highest_before", counting)
+
+    assert serve(spark, at, tables["service_requests"]) == bag(one_by_one(tables))
+    assert sum(history_sizes) < 1.1 * len(games) * len(for_all_games)
+
+
+def test_hot_and_ordinary_keys_both_see_the_highest_earlier_value(spark):
+    chance = random.Random(3)
+
+    def key_and_time():
+        key = chance.choice(["hot", str(chance.randrange(30))])
+        return key, on(DAY_1) + chance.randrange(80) * timedelta(milliseconds=250)
+
+    asked = [(*key_and_time(), number) for number in range(200)]
+    history = [(*key_and_time(), chance.choice([None, number]), chance.randrange(1000)) for number in range(1, 200)]
+
+    def highest(key, now, number):
+        earlier = (row[3] for row in history if row[0] == key and (row[1], row[2] or -1) < (now, number))
+        return max(earlier, default=None)
+
+    found = as_of.highest_before(
+        frame(spark, "key string, requested_at timestamp_ntz, request_id bigint", asked),
+        frame(spark, "key string, at timestamp_ntz, request_id bigint, value bigint", history),
+        ["key"],
+    )
+
+    assert bag(found) == bag([(*row, highest(*row)) for row in asked])
+
+
 def test_the_stream_the_batch_and_a_single_lookup_share_one_cache_also_across_a_crash(spark, at):
     table = at.add("daily_play_time", [daily_row(1), daily_row(2, game="g2"), daily_row(3, game="g3")])
     at.add("daily_updates", [update(number, 10 * number, game=f"g{number}") for number in (1, 2, 3)])
