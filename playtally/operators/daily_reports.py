@@ -141,29 +141,33 @@ def top_players(daily: DataFrame, places: int = 10, limits: Limits = DEFAULT_LIM
 def rollup(daily: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Minutes and players by day, week and month, per game and, with a null game, over all games.
 
-    One shuffle by user serves all the steps that tell players apart, so only small sums cross the second.
+    A player counts on the first date that they play in a period, which one sort by user, game and date shows. After
+    that all figures are plain sums per game and date, so no task keeps a table of users in memory.
     """
-    period = ["grain", "period_start", "game_id"]
-    figures = ("total_minutes", "player_days", "rows_at_game_limit")
-    minutes, days, at_limit = (F.sum(name).alias(name) for name in figures)
-    each_period = F.expr(
-        "stack(3, 'day', play_date, 'week', trunc(play_date, 'week'), 'month', trunc(play_date, 'month'))"
+    by_date = Window.partitionBy("user_id", "game_id").orderBy("play_date")
+    period_starts = {"day": F.col, "week": week_start, "month": lambda date: F.trunc(date, "month")}
+    new_players = (
+        F.count_if(F.col("is_first") | ~start("previous_date").eqNullSafe(start("play_date"))).alias(grain)
+        for grain, start in period_starts.items()
+    )
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), start("play_date").alias("period_start"), F.col(grain).alias("players"))
+        for grain, start in period_starts.items()
     )
     return (
         _played(daily)
         .repartition("user_id")
         .withColumn("game_id", F.explode(F.array("game_id", F.lit(None))))
-        .groupBy(DAILY_KEY)
+        .withColumns({"is_first": F.row_number().over(by_date) == 1, "previous_date": F.lag("play_date").over(by_date)})
+        .groupBy("game_id", "play_date")
         .agg(
             F.sum("distinct_minutes").alias("total_minutes"),
-            F.lit(1).alias("player_days"),
             F.count_if(_at_game_limit(limits)).alias("rows_at_game_limit"),
+            *new_players,
         )
-        .select("*", each_period.alias("grain", "period_start"))
-        .groupBy(*period, "user_id")
-        .agg(minutes, days, at_limit)
-        .groupBy(period)
-        .agg(minutes, F.count("*").alias("players"), days, at_limit)
+        .select("*", F.col("day").alias("player_days"), F.inline(F.array(*periods)))
+        .groupBy("grain", "period_start", "game_id")
+        .agg(*(F.sum(name).alias(name) for name in ("total_minutes", "players", "player_days", "rows_at_game_limit")))
     )
 
 
