topic_partition_health: shuffle the value digests once

Symptom: The report shuffled 355 MB for 59 MB of topic records.
Evidence: Counting distinct offsets took two exchanges of 171 and 163 MB, each with a 32-byte digest for nearly every record; combining before them removed under 1% of the rows.
Fix: Sort the repeats of each record by offset in one window, which marks both sender retries and repeated deliveries, and sum those marks per key.
Effect: at 1 GB of input CPU 350 -> 289 s, shuffle 3.81 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 252 MB; at 6 GB of input CPU 1338 -> 921 s, shuffle 23.98 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.53 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 235 MB; with hot keys, at 1 GB of input CPU 338 -> 282 s, shuffle 3.73 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 252 MB.

@@ -4,7 +4,7 @@ The topic has only a few partitions, so nothing here is grouped or sorted by par
 been reduced to one row per hour or day.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import clock
@@ -22,19 +22,25 @@ def partition_health(records: DataFrame) -> DataFrame:
     """Hourly load, repeated deliveries, sender retries and key skew of each partition.
 
     A sender retry repeats key, value and time under a new offset, so each such group holds one original. Values are
-    reduced to a digest and a length before any shuffle.
+    reduced to a digest and a length, which are shuffled once: sorting a group by offset shows both its retries and its
+    repeated deliveries. A group holds only the repeats of one record, so a busy key is spread over all tasks.
     """
     digest = F.unhex(F.sha2("record_value", 256)).alias("digest")
     size = F.zeroifnull(F.octet_length("record_value")).alias("size")
-    sent = records.groupBy("partition_no", "record_time", "record_key", digest, size).agg(
-        F.count("*").alias("delivered_rows"), F.count_distinct("record_offset").alias("records")
+    # The time comes first because it settles most comparisons of the sort.
+    repeats = Window.partitionBy("record_time", "partition_no", "record_key", "digest").orderBy("record_offset")
+    deliveries = records.select("partition_no", "record_key", size, "record_time", digest, "record_offset").withColumns(
+        {
+            "is_original": F.row_number().over(repeats) == 1,
+            "is_new_offset": ~F.lag("record_offset").over(repeats).eqNullSafe(F.col("record_offset")),
+        }
     )
     hour_start = clock.cut_to("record_time", clock.HOUR).alias("hour_start")
-    per_key = sent.groupBy("partition_no", hour_start, "record_key").agg(
-        F.sum("delivered_rows").alias("delivered_rows"),
-        F.sum("records").alias("records"),
-        F.count("*").alias("originals"),
-        F.sum(F.col("records") * F.col("size")).alias("value_bytes"),
+    per_key = deliveries.groupBy("partition_no", hour_start, "record_key").agg(
+        F.count("*").alias("delivered_rows"),
+        F.count_if("is_new_offset").alias("records"),
+        F.count_if("is_original").alias("originals"),
+        F.sum(F.when(F.col("is_new_offset"), F.col("size")).otherwise(0)).alias("value_bytes"),
     )
     keyless = F.col("record_key").isNull()
     return per_key.groupBy("partition_no", "hour_start").agg(

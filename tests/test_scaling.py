@@ -120,6 +120,12 @@ def test_partition_health_shuffles_no_payload(spark, data_dirs):
     assert not any("record_value" in exchange for exchange in exchanges)
 
 
+def test_partition_health_shuffles_digests_once_and_deals_a_busy_key_out_by_them(spark, data_dirs):
+    exchanges = re.findall("Exchange .*", physical_plan(topic.topic_partition_health(spark, data_dirs["awkward"])))
+
+    assert ["digest" in exchange for exchange in exchanges] == [False, False, True]
+
+
 def test_counting_minutes_combines_before_its_only_shuffle_and_reads_three_columns(spark, data_dirs):
     plan = physical_plan(minutes.daily_minutes(inputs.played(spark, data_dirs["awkward"])))
 
